@@ -1,0 +1,22 @@
+"""Size checks that guard every broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from moodgauge import config
+
+
+def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = config.MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when its row count is proven small.
+
+    Larger inputs are returned unmarked, so the planner falls back to a
+    shuffled join instead of shipping an unbounded table to every executor.
+    """
+    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
