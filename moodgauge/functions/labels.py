@@ -12,10 +12,10 @@ def sentiment_label(prediction: Column) -> Column:
 
 
 def percent_share(part: Column, whole: Column) -> Column:
-    """100 * part / whole rounded to one decimal, halves to even (6.25 -> 6.2)."""
-    return F.bround(F.lit(100.0) * part / whole, 1)
+    """100 * part / whole rounded to one decimal, halves to even (6.25 -> 6.2); null when whole is 0."""
+    return F.bround(F.try_divide(F.lit(100.0) * part, whole), 1)
 
 
 def ratio(part: Column, whole: Column) -> Column:
     """part / whole as a double, null when whole is 0."""
-    return F.when(whole != F.lit(0), part.cast("double") / whole)
+    return F.try_divide(part.cast("double"), whole)

@@ -11,6 +11,91 @@ from moodgauge.sources.tables import read_table
 from moodgauge.sources.terms import load_tracked_terms
 
 
+# DuckDB reference SQL over the same tables, used by the tests.
+
+_LABEL = "CASE WHEN prediction = 1.0 THEN 'Positive' ELSE 'Negative' END"
+_ACTIVE = "SELECT keyword FROM tracked_terms WHERE active"
+_HOUR = "to_timestamp(floor(epoch(dateTime) / 3600) * 3600)"
+
+SENTIMENT_TOTALS_SQL = f"""
+SELECT keyword, {_LABEL} AS prediction, CAST(SUM(total) AS BIGINT) AS total
+FROM prediction_counts
+GROUP BY 1, 2
+"""
+
+SENTIMENT_SHARE_SQL = f"""
+WITH totals AS ({SENTIMENT_TOTALS_SQL})
+SELECT keyword, prediction, total,
+       round_even(100.0::DOUBLE * total / SUM(total) OVER (PARTITION BY keyword), 1) AS pct
+FROM totals
+"""
+
+KEYWORD_SENTIMENT_REPORT_SQL = f"""
+WITH active AS (SELECT keyword, position, title FROM tracked_terms WHERE active),
+totals AS (
+  SELECT keyword, {_LABEL} AS prediction, CAST(SUM(total) AS BIGINT) AS total
+  FROM prediction_counts
+  WHERE keyword IN (SELECT keyword FROM active)
+  GROUP BY 1, 2)
+SELECT a.position, a.title, t.keyword, t.prediction, t.total,
+       round_even(100.0::DOUBLE * t.total / SUM(t.total) OVER (PARTITION BY t.keyword), 1) AS pct
+FROM totals t JOIN active a ON a.keyword = t.keyword
+"""
+
+KEYWORD_REPORT_SLICE_SWAMP_SQL = f"""
+SELECT * FROM ({KEYWORD_SENTIMENT_REPORT_SQL}) WHERE keyword = 'swamp'
+"""
+
+HOURLY_KEYWORD_TREND_SQL = f"""
+SELECT keyword, {_HOUR} AS hour_start, prediction, CAST(SUM(total) AS BIGINT) AS total
+FROM prediction_counts
+GROUP BY 1, 2, 3
+"""
+
+DAILY_SENTIMENT_SHARE_SQL = f"""
+WITH d AS (
+  SELECT keyword,
+         CAST(DATE '1970-01-01' + CAST(floor(epoch(dateTime) / 86400) AS INTEGER) AS DATE) AS day,
+         CAST(SUM(total) AS BIGINT) AS total,
+         CAST(COALESCE(SUM(CASE WHEN prediction = 1.0 THEN total END), 0) AS BIGINT) AS positive
+  FROM prediction_counts
+  WHERE keyword IN ({_ACTIVE})
+  GROUP BY 1, 2)
+SELECT keyword, day, total, positive, round_even(100.0::DOUBLE * positive / total, 1) AS pct_positive
+FROM d
+"""
+
+SENTIMENT_SHIFT_ALERTS_SQL = f"""
+WITH hourly AS (
+  SELECT keyword, {_HOUR} AS hour_start,
+         CAST(SUM(total) AS BIGINT) AS total,
+         COALESCE(SUM(CASE WHEN prediction = 1.0 THEN total END), 0) AS positive
+  FROM prediction_counts
+  WHERE keyword IN ({_ACTIVE})
+  GROUP BY 1, 2),
+shares AS (SELECT *, positive::DOUBLE / total AS share FROM hourly),
+lagged AS (
+  SELECT *,
+         lag(share) OVER (PARTITION BY keyword ORDER BY hour_start) AS previous_share,
+         lag(total) OVER (PARTITION BY keyword ORDER BY hour_start) AS previous_total
+  FROM shares)
+SELECT keyword, hour_start, total, share, previous_share
+FROM lagged
+WHERE previous_share IS NOT NULL AND abs(share - previous_share) > 0.15
+  AND total >= 20 AND previous_total >= 20
+"""
+
+DEDUPE_COUNT_REPLAYS_SQL = """
+SELECT DISTINCT keyword, prediction, dateTime, total FROM prediction_counts
+"""
+
+COMPACT_COUNT_TABLE_SQL = """
+SELECT keyword, prediction, dateTime, CAST(SUM(total) AS BIGINT) AS total
+FROM prediction_counts
+GROUP BY 1, 2, 3
+"""
+
+
 def _counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "prediction_counts")
 

@@ -17,6 +17,59 @@ from moodgauge.sources.tables import FEED_COLUMNS, read_table
 from moodgauge.sources.terms import load_tracked_terms
 
 
+# DuckDB reference SQL over the same tables, used by the tests.
+
+LANGUAGE_FILTER_POSTS_SQL = """
+SELECT * FROM feed_posts
+WHERE lang IN (SELECT lang FROM tracked_terms WHERE active)
+"""
+
+CAP_POSTS_PER_CYCLE_SQL = """
+WITH ranked AS (
+  SELECT *, CAST(row_number() OVER (
+           PARTITION BY floor(epoch(created_at) / 120)
+           ORDER BY created_at, post_id, fetched_at) AS INTEGER) AS "rank"
+  FROM feed_posts)
+SELECT to_timestamp(floor(epoch(created_at) / 120) * 120) AS cycle_start, "rank", post_id, created_at, fetched_at
+FROM ranked
+WHERE "rank" <= 4000
+"""
+
+HIGH_VOLUME_ACCOUNTS_SQL = """
+WITH latest AS (
+  SELECT * FROM feed_posts
+  QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY fetched_at DESC) = 1),
+per_minute AS (
+  SELECT user_id, floor(epoch(created_at) / 60) AS minute, count(*) AS n FROM latest GROUP BY 1, 2),
+per_user AS (
+  SELECT user_id, CAST(SUM(n) AS BIGINT) AS posts, count(*) AS active_minutes,
+         CAST(max(n) AS BIGINT) AS max_per_minute
+  FROM per_minute GROUP BY 1)
+SELECT user_id, posts, active_minutes, max_per_minute,
+       posts::DOUBLE / (SELECT SUM(posts) FROM per_user) AS share
+FROM per_user
+WHERE posts::DOUBLE / (SELECT SUM(posts) FROM per_user) >= 0.01 OR max_per_minute >= 10
+"""
+
+TERM_FILTER_POSTS_SQL = """
+SELECT f.* FROM feed_posts f
+WHERE f.text IS NOT NULL
+  AND EXISTS (SELECT 1 FROM tracked_terms t
+              WHERE t.active AND contains(lower(f.text), lower(t.track_term)))
+"""
+
+RELAY_CYCLE_DROPS_SQL = f"""
+WITH passing AS (
+  {TERM_FILTER_POSTS_SQL.strip()}
+  AND f.lang IN (SELECT lang FROM tracked_terms WHERE active)),
+cycles AS (
+  SELECT to_timestamp(floor(epoch(created_at) / 120) * 120) AS cycle_start, count(*) AS passing
+  FROM passing GROUP BY 1)
+SELECT cycle_start, passing, least(passing, 4000) AS kept, passing - least(passing, 4000) AS dropped
+FROM cycles
+"""
+
+
 def _feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "feed_posts")
 

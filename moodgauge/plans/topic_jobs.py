@@ -20,6 +20,16 @@ from moodgauge.sources.tables import read_table
 from moodgauge.sources.terms import load_tracked_terms
 
 
+# DuckDB reference SQL over the same tables, used by the tests.
+
+ASSIGN_SCORING_WINDOWS_SQL = """
+SELECT "partition", "offset",
+       to_timestamp(floor(epoch("timestamp") / 60) * 60) AS window_start,
+       to_timestamp(floor(epoch("timestamp") / 60) * 60 + 60) AS "dateTime"
+FROM topic_messages
+"""
+
+
 def _topic(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "topic_messages")
 
@@ -105,6 +115,18 @@ def count_scored_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.count_mentions(_scored_mentions(spark, base_dir))
 
 
+def topic_sentiment_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score the stored topic with the frozen model and report each keyword's class shares.
+
+    The batch form of the scoring service end to end: decode, clean, tag,
+    score, count per batch window, then sum, label and share per keyword.
+    """
+    from moodgauge.operators.report import keyword_sentiment_report
+
+    terms = load_tracked_terms(read_table(spark, base_dir, "tracked_terms"))
+    return keyword_sentiment_report(count_scored_mentions(spark, base_dir), terms)
+
+
 def frozen_counts_between(spark: SparkSession, base_dir: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Batch counts whose batch time lies in [start, end).
 

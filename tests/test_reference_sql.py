@@ -1,0 +1,36 @@
+"""Each job with reference SQL returns exactly what DuckDB computes from the same tables."""
+
+import pytest
+
+from moodgauge.plans import count_jobs, feed_jobs, topic_jobs
+from tests.helpers import duck_rows, spark_rows
+
+TABLES = ["feed_posts", "topic_messages", "prediction_counts", "tracked_terms"]
+
+CASES = [
+    (count_jobs.sentiment_totals, count_jobs.SENTIMENT_TOTALS_SQL),
+    (count_jobs.sentiment_share, count_jobs.SENTIMENT_SHARE_SQL),
+    (count_jobs.keyword_sentiment_report, count_jobs.KEYWORD_SENTIMENT_REPORT_SQL),
+    (count_jobs.keyword_report_slice, count_jobs.KEYWORD_REPORT_SLICE_SWAMP_SQL),
+    (count_jobs.hourly_keyword_trend, count_jobs.HOURLY_KEYWORD_TREND_SQL),
+    (count_jobs.daily_sentiment_share, count_jobs.DAILY_SENTIMENT_SHARE_SQL),
+    (count_jobs.sentiment_shift_alerts, count_jobs.SENTIMENT_SHIFT_ALERTS_SQL),
+    (count_jobs.dedupe_count_replays, count_jobs.DEDUPE_COUNT_REPLAYS_SQL),
+    (count_jobs.compact_count_table, count_jobs.COMPACT_COUNT_TABLE_SQL),
+    (feed_jobs.language_filter_posts, feed_jobs.LANGUAGE_FILTER_POSTS_SQL),
+    (feed_jobs.term_filter_posts, feed_jobs.TERM_FILTER_POSTS_SQL),
+    (feed_jobs.relay_cycle_drops, feed_jobs.RELAY_CYCLE_DROPS_SQL),
+    (feed_jobs.cap_posts_per_cycle, feed_jobs.CAP_POSTS_PER_CYCLE_SQL),
+    (feed_jobs.high_volume_accounts, feed_jobs.HIGH_VOLUME_ACCOUNTS_SQL),
+    (topic_jobs.assign_scoring_windows, topic_jobs.ASSIGN_SCORING_WINDOWS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_job_matches_reference_sql(spark, data_root, job, sql, scale):
+    base = f"{data_root}/{scale}"
+    got = spark_rows(job(spark, base))
+    want = duck_rows(sql, base, TABLES)
+    assert sum(want.values()) > 0
+    assert got == want
