@@ -178,9 +178,14 @@ def keyword_context_words(spark: SparkSession, base_dir: str, top: int = 10) ->
     keywords = _keywords(spark, base_dir)
     stop = F.array(*[F.lit(w) for w in default_stop_words()])
     words = F.array_distinct(F.split(F.col("text"), " "))
-    words = F.filter(words, lambda w: (w != F.lit("")) & ~F.array_contains(stop, w))
-    for k in keywords:
-        words = F.filter(words, lambda w, k=k: ~w.contains(k))
+
+    def keep(w):
+        cond = (w != F.lit("")) & ~F.array_contains(stop, w)
+        for k in keywords:
+            cond = cond & ~w.contains(k)
+        return cond
+
+    words = F.filter(words, keep)
     counted = (
         _mentions(spark, base_dir)
         .select("keyword", F.explode(words).alias("word"))
@@ -305,7 +310,7 @@ def sliding_sentiment_share(spark: SparkSession, base_dir: str, size_minutes: in
         "bucket",
     ).withColumn(
         "window_start",
-        F.timestamp_micros(F.unix_micros("bucket") - F.col("k") * F.lit(slide * 1_000_000)),
+        F.timestamp_micros(F.unix_micros("bucket") - F.col("k").cast("bigint") * F.lit(slide * 1_000_000).cast("bigint")),
     )
     return (
         fanned.groupBy("keyword", "window_start")
