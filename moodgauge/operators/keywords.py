@@ -7,17 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodgauge.functions.once import with_columns_once
 from moodgauge.functions.text import clean_text, contains_any, matching_terms
 
 
 def with_clean_text(df: DataFrame, text_col: str = "text", out_col: str = "text") -> DataFrame:
     """Replace (or add) ``out_col`` with the cleaned form of ``text_col``."""
-    return df.withColumn(out_col, clean_text(F.col(text_col)))
+    return with_columns_once(df, {out_col: clean_text(F.col(text_col))})
 
 
 def with_keywords(df: DataFrame, keywords: Sequence[str], text_col: str = "text", out_col: str = "keywords") -> DataFrame:
     """Add the array of keywords found as substrings of ``text_col`` (null text: none)."""
-    return df.withColumn(out_col, F.coalesce(matching_terms(F.col(text_col), keywords), F.array().cast("array<string>")))
+    found = F.coalesce(matching_terms(F.col(text_col), keywords), F.array().cast("array<string>"))
+    return with_columns_once(df, {out_col: found})
 
 
 def tag_mentions(df: DataFrame, keywords: Sequence[str], text_col: str = "text") -> DataFrame:

@@ -11,9 +11,11 @@ path lookup, and indented, compact, escaped and unescaped forms decode alike.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodgauge.functions.once import with_columns_once
+
 _ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}(:?\d{2})?)$"
 
 DECODED_COLUMNS = [
@@ -26,41 +28,51 @@ def decode_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``reason`` and the decoded post fields to every message.
 
     ``reason`` is null for accepted messages.  Decoded fields are null for
-    rejected ones.
+    rejected ones.  The value is parsed once per message, and the decoded
+    columns are evaluated once even when a later step filters on them.
     """
-    parsed = messages.withColumn(
-        "_json", F.expr(f"try_parse_json(cast({value_col} as string))")
-    ).withColumn("_is_object", F.expr(f"cast({value_col} as string)").rlike("^[ \\t\\n\\r]*\\{"))
-    text_node = F.expr("try_variant_get(_json, '$.text', 'variant')")
-    text_type = F.expr("schema_of_variant(try_variant_get(_json, '$.text', 'variant'))")
+    value_text = F.col(value_col).cast("string")
+    parsed = with_columns_once(
+        messages,
+        {"_json": F.try_parse_json(value_text), "_is_object": value_text.rlike("^[ \\t\\n\\r]*\\{")},
+    )
+
+    def node(path: str) -> Column:
+        return F.expr(f"try_variant_get(_json, '{path}', 'variant')")
+
+    def kind(path: str) -> Column:
+        return F.schema_of_variant(node(path))
+
     reason = (
         F.when(F.col("_json").isNull(), F.lit("corrupt"))
         .when(~F.col("_is_object"), F.lit("not_object"))
-        .when(text_node.isNull() | F.expr("is_variant_null(try_variant_get(_json, '$.text', 'variant'))"), F.lit("no_text"))
-        .when(text_type != F.lit("STRING"), F.lit("bad_text"))
+        .when(node("$.text").isNull() | F.is_variant_null(node("$.text")), F.lit("no_text"))
+        .when(kind("$.text") != F.lit("STRING"), F.lit("bad_text"))
     )
-    ok = F.col("reason").isNull()
+    ok = reason.isNull()
+
+    def integer_at(path: str) -> Column:
+        return F.when(ok & (kind(path) == F.lit("BIGINT")), F.expr(f"try_variant_get(_json, '{path}', 'bigint')"))
 
-    def integer_at(path: str) -> F.Column:
-        kind = F.expr(f"schema_of_variant(try_variant_get(_json, '{path}', 'variant'))")
-        return F.when(ok & (kind == F.lit("BIGINT")), F.expr(f"try_variant_get(_json, '{path}', 'bigint')"))
+    def string_at(path: str) -> Column:
+        return F.when(ok, F.expr(f"try_variant_get(_json, '{path}', 'string')"))
 
     ts_text = F.expr("try_variant_get(_json, '$.ts', 'string')")
-    ts_kind = F.expr("schema_of_variant(try_variant_get(_json, '$.ts', 'variant'))")
-    return (
-        parsed.withColumn("reason", reason)
-        .withColumn("post_id", integer_at("$.post_id"))
-        .withColumn(
-            "ts",
-            F.when(ok & (ts_kind == F.lit("STRING")) & ts_text.rlike(_ISO_INSTANT), ts_text.try_cast("timestamp")),
-        )
-        .withColumn("lang", F.when(ok, F.expr("try_variant_get(_json, '$.lang', 'string')")))
-        .withColumn("user_id", integer_at("$.user.id"))
-        .withColumn("handle", F.when(ok, F.expr("try_variant_get(_json, '$.user.handle', 'string')")))
-        .withColumn("text", F.when(ok, F.expr("try_variant_get(_json, '$.text', 'string')")))
-        .withColumn("hashtags", F.when(ok, F.expr("try_variant_get(_json, '$.hashtags', 'array<string>')")))
-        .drop("_json", "_is_object")
+    ts = F.when(ok & (kind("$.ts") == F.lit("STRING")) & ts_text.rlike(_ISO_INSTANT), ts_text.try_cast("timestamp"))
+    decoded = with_columns_once(
+        parsed,
+        {
+            "reason": reason,
+            "post_id": integer_at("$.post_id"),
+            "ts": ts,
+            "lang": string_at("$.lang"),
+            "user_id": integer_at("$.user.id"),
+            "handle": string_at("$.user.handle"),
+            "text": string_at("$.text"),
+            "hashtags": F.when(ok, F.expr("try_variant_get(_json, '$.hashtags', 'array<string>')")),
+        },
     )
+    return decoded.drop("_json", "_is_object")
 
 
 def accepted_messages(messages: DataFrame) -> DataFrame:

@@ -20,10 +20,10 @@ def stream_id(spark: SparkSession, checkpoint: str) -> str:
 def write_batch(df: DataFrame, path: str, sid: str, batch_id: int) -> None:
     """Write ``df`` as the (stream, batch) partition of ``path``, replacing any earlier copy.
 
-    An empty batch writes nothing.
+    Dynamic partition overwrite replaces only the partitions present in
+    ``df``, so an empty result creates no partition and replaces nothing.
+    The frame is not probed for emptiness first: that would run its plan twice.
     """
-    if df.isEmpty():
-        return
     (
         df.withColumn("stream_id", F.lit(sid))
         .withColumn("batch_id", F.lit(int(batch_id)))
