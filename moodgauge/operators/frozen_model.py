@@ -77,8 +77,9 @@ def embed_tokens(
     exploded = df.select(*key_cols, *carry_cols, F.explode_outer(F.col(tokens_col)).alias("_tok"))
     joined = exploded.join(vocab, on="_tok", how="left")
     sums = [F.sum(F.col("_vec")[i]).alias(f"_s{i}") for i in range(dim)]
-    carried = [F.first(c).alias(c) for c in carry_cols]
-    agg = joined.groupBy(*key_cols).agg(*carried, F.count("_tok").alias("_n"), *sums)
+    # Carried columns depend on the key, so grouping by them changes nothing
+    # but keeps the aggregate a hash aggregate (no sort of token rows).
+    agg = joined.groupBy(*key_cols, *carry_cols).agg(F.count("_tok").alias("_n"), *sums)
     features = F.when(
         F.col("_n") > 0,
         F.array(*[F.coalesce(F.col(f"_s{i}"), F.lit(0.0)) / F.col("_n") for i in range(dim)]),

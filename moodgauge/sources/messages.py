@@ -28,8 +28,9 @@ def decode_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``reason`` and the decoded post fields to every message.
 
     ``reason`` is null for accepted messages.  Decoded fields are null for
-    rejected ones.  The value is parsed once per message, and the decoded
-    columns are evaluated once even when a later step filters on them.
+    rejected ones.  The value is parsed once per message and the reason is
+    judged once, even when a later step filters on it; the fields themselves
+    are plain projections, so a job pays only for the fields it reads.
     """
     value_text = F.col(value_col).cast("string")
     parsed = with_columns_once(
@@ -49,7 +50,8 @@ def decode_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
         .when(node("$.text").isNull() | F.is_variant_null(node("$.text")), F.lit("no_text"))
         .when(kind("$.text") != F.lit("STRING"), F.lit("bad_text"))
     )
-    ok = reason.isNull()
+    judged = with_columns_once(parsed, {"reason": reason})
+    ok = F.col("reason").isNull()
 
     def integer_at(path: str) -> Column:
         return F.when(ok & (kind(path) == F.lit("BIGINT")), F.expr(f"try_variant_get(_json, '{path}', 'bigint')"))
@@ -59,20 +61,19 @@ def decode_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
 
     ts_text = F.expr("try_variant_get(_json, '$.ts', 'string')")
     ts = F.when(ok & (kind("$.ts") == F.lit("STRING")) & ts_text.rlike(_ISO_INSTANT), ts_text.try_cast("timestamp"))
-    decoded = with_columns_once(
-        parsed,
-        {
-            "reason": reason,
-            "post_id": integer_at("$.post_id"),
-            "ts": ts,
-            "lang": string_at("$.lang"),
-            "user_id": integer_at("$.user.id"),
-            "handle": string_at("$.user.handle"),
-            "text": string_at("$.text"),
-            "hashtags": F.when(ok, F.expr("try_variant_get(_json, '$.hashtags', 'array<string>')")),
-        },
+    # Plain projections: fields a job does not use are pruned away.
+    kept = [c for c in messages.columns if c not in ("post_id", "ts", "lang", "user_id", "handle", "text", "hashtags")]
+    return judged.select(
+        *kept,
+        "reason",
+        integer_at("$.post_id").alias("post_id"),
+        ts.alias("ts"),
+        string_at("$.lang").alias("lang"),
+        integer_at("$.user.id").alias("user_id"),
+        string_at("$.user.handle").alias("handle"),
+        string_at("$.text").alias("text"),
+        F.when(ok, F.expr("try_variant_get(_json, '$.hashtags', 'array<string>')")).alias("hashtags"),
     )
-    return decoded.drop("_json", "_is_object")
 
 
 def accepted_messages(messages: DataFrame) -> DataFrame:
