@@ -58,6 +58,8 @@ def score_texts(
     """
     cols = list(dict.fromkeys([*key_cols, *carry_cols, text_col]))
     tokens = with_base_words(df.select(*cols), text_col)
+    if text_col not in carry_cols:
+        tokens = tokens.drop(text_col)
     embedded = embed_tokens(tokens, key_cols, "base_words", word_vectors,
                             dim=len(classifier.coefficients), carry_cols=carry_cols)
     return classify(embedded, classifier)
@@ -70,22 +72,26 @@ def scored_mentions(
     classifier: Classifier,
     interval_seconds: int = config.SCORING_INTERVAL_SECONDS,
     extra_cols: Sequence[str] = (),
+    with_text: bool = False,
 ) -> DataFrame:
     """One row per (message, keyword) with the message's frozen-model score.
 
-    Columns: topic, partition, offset, keyword, dateTime, text, probability,
-    prediction, plus ``extra_cols`` of the decoded message.
+    Columns: topic, partition, offset, keyword, dateTime, probability,
+    prediction, the cleaned ``text`` when ``with_text`` is set, plus
+    ``extra_cols`` of the decoded message.  Only the requested columns travel
+    through the per-message shuffle.
     """
     tagged = with_keywords(cleaned_messages(topic_messages), keywords)
     tagged = tagged.where(F.size("keywords") > 0)
     tagged = with_batch_time(tagged, "timestamp", interval_seconds)
-    carry = ["dateTime", "text", "keywords", *extra_cols]
+    text = ["text"] if with_text else []
+    carry = ["dateTime", "keywords", *text, *extra_cols]
     scored = score_texts(tagged, MESSAGE_KEY, word_vectors, classifier, "text", carry_cols=carry)
     return scored.select(
         *MESSAGE_KEY,
         F.explode("keywords").alias("keyword"),
         "dateTime",
-        "text",
+        *text,
         "probability",
         "prediction",
         *extra_cols,

@@ -78,8 +78,8 @@ def _terms(spark: SparkSession, base_dir: str):
     return load_tracked_terms(read_table(spark, base_dir, "tracked_terms"))
 
 
-def _latest(spark: SparkSession, base_dir: str) -> DataFrame:
-    return latest_post_versions(_feed(spark, base_dir))
+def _latest(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    return latest_post_versions(_feed(spark, base_dir), ["text", *columns])
 
 
 def term_filter_posts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -116,7 +116,7 @@ def _model(spark: SparkSession, base_dir: str):
 
 def _scored_feed_mentions(spark: SparkSession, base_dir: str, carry=("user_id", "created_at")) -> DataFrame:
     vectors, classifier = _model(spark, base_dir)
-    posts = mentioning_posts(_latest(spark, base_dir), _terms(spark, base_dir).keywords)
+    posts = mentioning_posts(_latest(spark, base_dir, *carry), _terms(spark, base_dir).keywords)
     scored = score_posts(posts, vectors, classifier, carry_cols=["keywords", *carry])
     return scored.select("post_id", F.explode("keywords").alias("keyword"), *carry, "probability", "prediction")
 
@@ -131,7 +131,7 @@ def score_feed_posts_frozen(spark: SparkSession, base_dir: str) -> DataFrame:
 def sentiment_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
     """Frozen-model positive share of feed mentions per keyword and geotag country."""
     vectors, classifier = _model(spark, base_dir)
-    posts = mentioning_posts(_latest(spark, base_dir), _terms(spark, base_dir).keywords).withColumn(
+    posts = mentioning_posts(_latest(spark, base_dir, "place"), _terms(spark, base_dir).keywords).withColumn(
         "country_code", F.col("place.country_code")
     )
     scored = score_posts(posts, vectors, classifier, carry_cols=["keywords", "country_code"])
@@ -149,27 +149,30 @@ def sentiment_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
 def reply_sentiment_by_parent_keyword(spark: SparkSession, base_dir: str) -> DataFrame:
     """Frozen-model sentiment of replies to feed posts, per keyword the parent mentions."""
     vectors, classifier = _model(spark, base_dir)
-    latest = with_post_keywords(_latest(spark, base_dir), _terms(spark, base_dir).keywords)
+    latest = with_post_keywords(_latest(spark, base_dir, "reply_to_id"), _terms(spark, base_dir).keywords)
     parents = latest.where(F.size("keywords") > 0).select(
         F.col("post_id").alias("parent_id"), F.col("keywords").alias("parent_keywords")
     )
     replies = latest.where(F.col("reply_to_id").isNotNull())
     scored = score_posts(replies, vectors, classifier, carry_cols=["reply_to_id"])
-    joined = scored.join(parents, scored.reply_to_id == parents.parent_id, "inner")
+    # Replies are counted per parent before the join, so a viral parent is one
+    # row on each side of the join rather than a skewed key.
+    per_parent = scored.groupBy("reply_to_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(F.col("prediction") == 1.0, 1)).alias("pos"),
+    )
+    joined = per_parent.join(parents, per_parent.reply_to_id == parents.parent_id, "inner")
     return (
-        joined.select(F.explode("parent_keywords").alias("keyword"), "prediction")
+        joined.select(F.explode("parent_keywords").alias("keyword"), "n", "pos")
         .groupBy("keyword")
-        .agg(
-            F.count(F.lit(1)).alias("replies"),
-            F.count(F.when(F.col("prediction") == 1.0, 1)).alias("positive_replies"),
-        )
+        .agg(F.sum("n").cast("bigint").alias("replies"), F.sum("pos").cast("bigint").alias("positive_replies"))
         .withColumn("positive_share", ratio(F.col("positive_replies"), F.col("replies")))
     )
 
 
 def most_reposted_posts(spark: SparkSession, base_dir: str, top: int = 20) -> DataFrame:
     """The most reposted deduplicated feed posts that mention a tracked keyword."""
-    latest = _latest(spark, base_dir)
+    latest = _latest(spark, base_dir, "user_id", "repost_of_id")
     reposts = (
         latest.where(F.col("repost_of_id").isNotNull())
         .groupBy(F.col("repost_of_id").alias("post_id"))
@@ -193,7 +196,7 @@ def most_reposted_posts(spark: SparkSession, base_dir: str, top: int = 20) -> Da
 
 def top_hashtags_per_keyword(spark: SparkSession, base_dir: str, top: int = 10) -> DataFrame:
     """Most used hashtags among deduplicated feed posts mentioning each keyword."""
-    posts = mentioning_posts(_latest(spark, base_dir), _terms(spark, base_dir).keywords)
+    posts = mentioning_posts(_latest(spark, base_dir, "hashtags"), _terms(spark, base_dir).keywords)
     tags = F.array_distinct(F.transform(F.coalesce(F.col("hashtags"), F.array().cast("array<string>")), lambda h: F.lower(h)))
     counted = (
         posts.select(F.explode("keywords").alias("keyword"), tags.alias("tags"))
@@ -208,7 +211,7 @@ def top_hashtags_per_keyword(spark: SparkSession, base_dir: str, top: int = 10)
 
 def top_accounts_per_keyword(spark: SparkSession, base_dir: str, top: int = 5) -> DataFrame:
     """Most active authors per keyword in the deduplicated feed."""
-    posts = mentioning_posts(_latest(spark, base_dir), _terms(spark, base_dir).keywords)
+    posts = mentioning_posts(_latest(spark, base_dir, "user_id"), _terms(spark, base_dir).keywords)
     counted = (
         posts.select(F.explode("keywords").alias("keyword"), "user_id")
         .groupBy("keyword", "user_id")
@@ -222,7 +225,7 @@ def high_volume_accounts(
     spark: SparkSession, base_dir: str, min_share: float = 0.01, min_per_minute: int = 10
 ) -> DataFrame:
     """Accounts whose share of all posts or peak posts per minute look automated."""
-    latest = _latest(spark, base_dir)
+    latest = latest_post_versions(_feed(spark, base_dir), ["user_id", "created_at"])
     per_minute = (
         latest.withColumn("minute", epoch_floor(F.col("created_at"), 60))
         .groupBy("user_id", "minute")
@@ -243,7 +246,7 @@ def high_volume_accounts(
 
 def repost_share_per_keyword(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of each keyword's deduplicated feed mentions that are reposts."""
-    posts = mentioning_posts(_latest(spark, base_dir), _terms(spark, base_dir).keywords)
+    posts = mentioning_posts(_latest(spark, base_dir, "repost_of_id"), _terms(spark, base_dir).keywords)
     return (
         posts.select(F.explode("keywords").alias("keyword"), "repost_of_id")
         .groupBy("keyword")

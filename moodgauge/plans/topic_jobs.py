@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodgauge import config
@@ -98,9 +98,11 @@ def classify_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored.select("partition", "offset", "raw_margin", "probability", "prediction")
 
 
-def _scored_mentions(spark: SparkSession, base_dir: str, extra=()) -> DataFrame:
+def _scored_mentions(spark: SparkSession, base_dir: str, extra=(), with_text: bool = False) -> DataFrame:
     vectors, classifier = _model(spark, base_dir)
-    return M.scored_mentions(_topic(spark, base_dir), _keywords(spark, base_dir), vectors, classifier, extra_cols=extra)
+    return M.scored_mentions(
+        _topic(spark, base_dir), _keywords(spark, base_dir), vectors, classifier, extra_cols=extra, with_text=with_text
+    )
 
 
 def score_mentions_frozen(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -146,7 +148,7 @@ def frozen_counts_between(spark: SparkSession, base_dir: str, start: dt.datetime
 def preview_scored_mentions(spark: SparkSession, base_dir: str, rows: int = 20) -> DataFrame:
     """The first scored mentions in (partition, offset, keyword) order."""
     return (
-        _scored_mentions(spark, base_dir)
+        _scored_mentions(spark, base_dir, with_text=True)
         .select("partition", "offset", "keyword", "text", "probability", "prediction")
         .orderBy("partition", "offset", "keyword")
         .limit(rows)
@@ -206,10 +208,13 @@ def keyword_spike_minutes(spark: SparkSession, base_dir: str, sigmas: float = 3.
         .groupBy("keyword", "minute_start")
         .agg(F.count(F.lit(1)).alias("mentions"))
     )
-    w = Window.partitionBy("keyword")
+    # One statistics row per keyword: a broadcast join instead of a window
+    # that would put all of a keyword's minutes in one task.
+    stats = per_minute.groupBy("keyword").agg(
+        F.avg("mentions").alias("mean_mentions"), F.stddev_pop("mentions").alias("sd_mentions")
+    )
     return (
-        per_minute.withColumn("mean_mentions", F.avg("mentions").over(w))
-        .withColumn("sd_mentions", F.stddev_pop("mentions").over(w))
+        per_minute.join(broadcast_if_small(stats, config.MAX_TRACKED_TERMS), "keyword")
         .where(F.col("mentions") > F.col("mean_mentions") + F.lit(sigmas) * F.col("sd_mentions"))
         .select("keyword", "minute_start", "mentions", "mean_mentions", "sd_mentions")
     )

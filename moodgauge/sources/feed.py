@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,14 +11,16 @@ from moodgauge.functions.time import utc_day
 from moodgauge.sources.tables import FEED_COLUMNS
 
 
-def latest_post_versions(feed: DataFrame) -> DataFrame:
-    """One row per ``post_id``: every column from the copy fetched last.
+def latest_post_versions(feed: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per ``post_id``: every column (or ``columns``) from the copy fetched last.
 
     ``max_by`` is a mergeable aggregate, so re-deliveries collapse map-side
     before the shuffle on ``post_id``.  Copies with equal ``post_id`` and
-    ``fetched_at`` are identical, so ties cannot change the result.
+    ``fetched_at`` are identical, so ties cannot change the result.  Naming
+    ``columns`` keeps the scan to the columns a job reads.
     """
-    others = [c for c in FEED_COLUMNS if c != "post_id"]
+    wanted = FEED_COLUMNS if columns is None else columns
+    others = [c for c in wanted if c != "post_id"]
     return (
         feed.groupBy("post_id")
         .agg(F.max_by(F.struct(*others), F.col("fetched_at")).alias("_latest"))
