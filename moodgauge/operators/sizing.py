@@ -20,3 +20,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = config.MAX_BROADCAST_ROWS)
     shuffled join instead of shipping an unbounded table to every executor.
     """
     return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+
+
+def spread_if_narrow(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``min_partitions`` tasks when its scan is narrower.
+
+    A small file arrives as one partition, so CPU-heavy per-row work (JSON
+    parsing, text cleaning, tokenizing) would run in a single task.  Wide
+    inputs are returned unchanged: they need no extra shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from moodgauge.functions.labels import ratio
 from moodgauge.functions.text import remove_stop_words as drop_stop_words
 from moodgauge.functions.text import tokenize
+from moodgauge.operators.sizing import spread_if_narrow
 from moodgauge.sources import corpus
 from moodgauge.sources.tables import read_table
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "corpus_lines")
+    return spread_if_narrow(read_table(spark, base_dir, "corpus_lines"))
 
 
 def parse_labeled_corpus(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from moodgauge.functions.time import epoch_floor
 from moodgauge.operators import relay
 from moodgauge.operators.feed_mentions import mentioning_posts, score_posts, with_post_keywords
 from moodgauge.operators.frozen_model import load_classifier
+from moodgauge.operators.sizing import spread_if_narrow
 from moodgauge.operators.topk import top_k_per_group
 from moodgauge.sources.feed import latest_post_versions
 from moodgauge.sources.tables import FEED_COLUMNS, read_table
@@ -71,7 +72,7 @@ FROM cycles
 
 
 def _feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "feed_posts")
+    return spread_if_narrow(read_table(spark, base_dir, "feed_posts"))
 
 
 def _terms(spark: SparkSession, base_dir: str):

@@ -13,7 +13,7 @@ from moodgauge.functions.time import epoch_floor, seconds_between, utc_day
 from moodgauge.operators import mentions as M
 from moodgauge.operators.frozen_model import classify, embed_tokens, load_classifier
 from moodgauge.operators.keywords import filter_keyword, tag_mentions, with_keywords
-from moodgauge.operators.sizing import broadcast_if_small
+from moodgauge.operators.sizing import broadcast_if_small, spread_if_narrow
 from moodgauge.operators.topk import top_k_per_group
 from moodgauge.sources import messages
 from moodgauge.sources.tables import read_table
@@ -31,7 +31,7 @@ FROM topic_messages
 
 
 def _topic(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "topic_messages")
+    return spread_if_narrow(read_table(spark, base_dir, "topic_messages"))
 
 
 def _keywords(spark: SparkSession, base_dir: str) -> tuple[str, ...]:

@@ -21,6 +21,7 @@ from moodgauge import config
 from moodgauge.operators import mentions as M
 from moodgauge.operators.frozen_model import Classifier
 from moodgauge.operators.keywords import with_clean_text, with_keywords
+from moodgauge.operators.sizing import spread_if_narrow
 from moodgauge.sources.messages import DECODED_COLUMNS, decode_messages
 from moodgauge.sources.tables import COUNT_COLUMNS
 from moodgauge.streaming.sinks import batch_handler, write_batch
@@ -86,7 +87,7 @@ def start_count_stream(
     """
 
     def process(batch: DataFrame, batch_id: int, sid: str) -> None:
-        decoded = decode_messages(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        decoded = decode_messages(spread_if_narrow(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rejects = decoded.where(F.col("reason").isNotNull()).select("partition", "offset", "reason")
             write_batch(rejects, rejects_path, sid, batch_id)
