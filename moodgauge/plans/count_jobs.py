@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from moodgauge.operators import counts_table, report
-from moodgauge.sources.tables import read_table
+from moodgauge.session import run_folder
+from moodgauge.sources.tables import COUNT_COLUMNS, read_table
 from moodgauge.sources.terms import load_tracked_terms
 
 
@@ -144,17 +145,40 @@ def dedupe_count_replays(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts_table.dedupe_replays(_counts(spark, base_dir))
 
 
+def _catalog_copy(spark: SparkSession, base_dir: str, job: str) -> tuple[str, str]:
+    """Register a working copy of the stored count table in the catalog.
+
+    Returns the table name and the folder that holds its versions.
+    """
+    root = run_folder(spark, job)
+    name = "counts_" + root.rsplit("-", 1)[-1]
+    counts_table.publish_version(spark, _counts(spark, base_dir), name, root)
+    return name, root
+
+
+def _replace_table(spark: SparkSession, name: str, root: str, new_version: DataFrame) -> DataFrame:
+    """Write ``new_version`` (cut from the old files first) and switch the table to it."""
+    counts_table.publish_version(spark, new_version.checkpoint(), name, root)
+    return spark.table(name).select(*COUNT_COLUMNS)
+
+
 def compact_count_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The count table compacted to one row per keyword, class and batch time."""
-    return counts_table.compact(_counts(spark, base_dir))
+    """Rewrite the count table with one row per keyword, class and batch time.
+
+    The compacted rows replace the table in one catalog switch; reports give
+    the same numbers before and after.
+    """
+    name, root = _catalog_copy(spark, base_dir, "compact")
+    return _replace_table(spark, name, root, counts_table.compact(spark.table(name)))
 
 
 def merge_batch_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The count table after upserting freshly computed batch counts of the topic."""
+    """Upsert freshly computed batch counts of the topic into the count table."""
     from moodgauge.plans.topic_jobs import count_scored_mentions
 
-    fresh = count_scored_mentions(spark, base_dir)
-    return counts_table.merge_counts(_counts(spark, base_dir), fresh)
+    name, root = _catalog_copy(spark, base_dir, "merge")
+    merged = counts_table.merge_counts(spark.table(name), count_scored_mentions(spark, base_dir))
+    return _replace_table(spark, name, root, merged)
 
 
 BACKFILL_FROM = dt.datetime(2026, 5, 6, tzinfo=dt.timezone.utc)
@@ -167,8 +191,10 @@ def backfill_keyword_counts(
     start: dt.datetime = BACKFILL_FROM,
     end: dt.datetime = BACKFILL_TO,
 ) -> DataFrame:
-    """The count table after recounting the topic for [start, end) with the frozen model."""
+    """Recount the topic for [start, end) with the frozen model and replace that range of the count table."""
     from moodgauge.plans.topic_jobs import frozen_counts_between
 
+    name, root = _catalog_copy(spark, base_dir, "backfill")
     fresh = frozen_counts_between(spark, base_dir, start, end)
-    return counts_table.replace_range(_counts(spark, base_dir), fresh, start, end)
+    replaced = counts_table.replace_range(spark.table(name), fresh, start, end)
+    return _replace_table(spark, name, root, replaced)
