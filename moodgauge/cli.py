@@ -125,16 +125,18 @@ def cmd_score_stream(args):
 
 
 def cmd_train_and_stream(args):
-    from moodgauge.operators.model import fit_sentiment_model
-    from moodgauge.streaming.scoring import pipeline_scorer, start_count_stream
+    from moodgauge.operators.model import classifier_of, fit_sentiment_model
+    from moodgauge.streaming.scoring import pipeline_scorer, refit_embedding_scorer, start_count_stream
 
     spark = build_session("moodgauge-train-and-stream")
-    model = fit_sentiment_model(_corpus(spark, args.corpus, args.name, args.quarantine), _model_params(args))
+    params = _model_params(args)
+    model = fit_sentiment_model(_corpus(spark, args.corpus, args.name, args.quarantine), params)
     if args.model:
         model.write().overwrite().save(args.model)
     keywords = args.keywords.split(",") if args.keywords else list(config.KEYWORDS)
+    scorer = refit_embedding_scorer(classifier_of(model), params) if args.refit_embedding else pipeline_scorer(model)
     q = start_count_stream(
-        _topic_stream(spark, args), keywords, pipeline_scorer(model), args.counts,
+        _topic_stream(spark, args), keywords, scorer, args.counts,
         args.rejects or f"{args.counts}-rejects", args.checkpoint, args.interval, _trigger(args),
     )
     q.awaitTermination()
@@ -220,6 +222,10 @@ def main(argv=None) -> None:
             p.add_argument("--name", default="stream_train")
             p.add_argument("--model")
             p.add_argument("--quarantine")
+            p.add_argument(
+                "--refit-embedding", action="store_true",
+                help="fit a new embedding on every batch under the fixed classifier (original behavior)",
+            )
             _add_model_args(p)
         p.set_defaults(fn=fn)
 

@@ -39,3 +39,18 @@ def filter_keyword(df: DataFrame, keyword: str, text_col: str = "text") -> DataF
 def mentions_any(df: DataFrame, keywords: Sequence[str], text_col: str = "text") -> DataFrame:
     """Rows whose ``text_col`` contains at least one keyword."""
     return df.where(contains_any(F.col(text_col), keywords))
+
+
+def union_mentions(df: DataFrame, keywords: Sequence[str], text_col: str = "text") -> DataFrame:
+    """One filtered branch per keyword, concatenated with duplicates kept.
+
+    Equal to :func:`tag_mentions` as a multiset; ``tag_mentions`` does it in
+    one pass over the input, which is what the jobs use.
+    """
+    branches = [filter_keyword(df, k, text_col).withColumn("keyword", F.lit(k)) for k in keywords]
+    if not branches:
+        return df.withColumn("keyword", F.lit(None).cast("string")).where(F.lit(False))
+    out = branches[0]
+    for b in branches[1:]:
+        out = out.unionByName(b)
+    return out

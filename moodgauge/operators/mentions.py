@@ -101,3 +101,20 @@ def scored_mentions(
 def count_mentions(scored: DataFrame) -> DataFrame:
     """Mentions per keyword, predicted class and batch time (no zero rows)."""
     return scored.groupBy("keyword", "prediction", "dateTime").agg(F.count(F.lit(1)).alias("total"))
+
+
+COUNT_SQL = """
+SELECT keyword, prediction, dateTime, count(*) AS total
+FROM {view}
+GROUP BY keyword, prediction, dateTime
+"""
+
+
+def count_mentions_sql(scored: DataFrame, view: str = "scored_mentions") -> DataFrame:
+    """The per-batch count written in SQL over a temporary view of the scored mentions.
+
+    Gives the same rows as :func:`count_mentions`; useful where counting rules
+    are kept as SQL text.
+    """
+    scored.createOrReplaceTempView(view)
+    return scored.sparkSession.sql(COUNT_SQL.format(view=view))

@@ -1,7 +1,7 @@
 """The relay stream: raw feed in, capped JSON topic messages out.
 
 Per micro-batch the passing rows (tracked term and language) are staged
-replay-safe; then, for the hours whose cycles the batch touched, all staged
+replay-safe, partitioned by the hour of their cycle; then, for the hours whose cycles the batch touched, all staged
 rows of those hours are ranked per cycle and the first ``cap`` of each cycle
 are (re)published, replacing that hour's messages.  Publishing by hour keeps
 the number of output folders small while cycles stay the unit of the cap.  A cycle that straddles batches is therefore ranked over all
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,6 +32,10 @@ RELAY_SCHEMA = (
 )
 
 
+# A batch touching more hours than this is pruned with a join instead of a literal list.
+MAX_HOURS_PER_BATCH = 1000
+
+
 def _staged_schema() -> str:
     return SCHEMAS["feed_posts"] + ", cycle_start timestamp, cycle bigint, cycle_hour bigint"
 
@@ -76,17 +81,27 @@ def start_relay_stream(
     )
 
     def process(batch: DataFrame, batch_id: int, sid: str) -> None:
-        write_batch(batch.select(*FEED_COLUMNS, "cycle_start", "cycle", "cycle_hour"), staging_path, sid, batch_id)
-        spark = batch.sparkSession
+        batch = batch.select(*FEED_COLUMNS, "cycle_start", "cycle", "cycle_hour").persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            staged_all = read_batches(spark, staging_path, _staged_schema())
-        except Exception:
+            write_batch(batch, staging_path, sid, batch_id, by=("cycle_hour",))
+            hours = [r.cycle_hour for r in batch.select("cycle_hour").distinct().limit(MAX_HOURS_PER_BATCH + 1).collect()]
+        finally:
+            batch.unpersist()
+        if not hours:
             return
-        touched = broadcast_if_small(batch.select("cycle_hour").distinct())
-        staged = staged_all.where(F.col("stream_id") == sid).join(touched, "cycle_hour").drop("stream_id", "batch_id")
-        published = publish_cycles(staged, cap, interval_seconds, topic)
+        staged = read_batches(batch.sparkSession, staging_path, _staged_schema()).where(F.col("stream_id") == sid)
+        if len(hours) <= MAX_HOURS_PER_BATCH:
+            # Static partition pruning: only the touched hours are read.
+            staged = staged.where(F.col("cycle_hour").isin(hours))
+        else:
+            touched = batch.select("cycle_hour").distinct()
+            staged = staged.join(broadcast_if_small(touched), "cycle_hour", "left_semi")
+        published = publish_cycles(staged.drop("stream_id", "batch_id"), cap, interval_seconds, topic)
+        # An hour holds at most cap x cycles-per-hour messages: one task (and
+        # one file) per hour stays small.
         (
-            published.write.mode("overwrite")
+            published.repartition("cycle_hour")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("cycle_hour")
             .parquet(out_path)

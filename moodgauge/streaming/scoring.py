@@ -56,6 +56,41 @@ def pipeline_scorer(model: PipelineModel) -> Scorer:
     return score
 
 
+def refit_embedding_scorer(classifier, params=None) -> Scorer:
+    """Fit a new embedding on each batch's mention rows, then apply a fixed classifier.
+
+    This reproduces the original stream's behavior, where the vector space
+    changes from batch to batch under an unchanged classifier; a message's class
+    then depends on its batch.  Offered as an opt-in only: the default scorers
+    keep the fitted embedding frozen.  The embedding is fitted on one row per
+    mention (a message with two keywords counts twice), as the original did.
+    """
+    from pyspark.ml.feature import StopWordsRemover, Tokenizer
+
+    from moodgauge.operators.model import ModelParams, embedding_stages
+
+    params = params or ModelParams()
+
+    def score(df: DataFrame, key_cols: Sequence[str], carry: Sequence[str]) -> DataFrame:
+        cols = list(dict.fromkeys([*key_cols, *carry, "text"]))
+        rows = df.select(*cols).withColumn("sentence", F.coalesce(F.col("text"), F.lit("")))
+        tokens = StopWordsRemover(inputCol="words", outputCol="base_words").transform(
+            Tokenizer(inputCol="sentence", outputCol="words").transform(rows)
+        )
+        mentions = tokens.select("base_words", F.explode("keywords").alias("_k"))
+        w2v = embedding_stages(params)[-1]
+        if mentions.isEmpty():
+            return rows.select(*cols).withColumn("probability", F.lit(None).cast("double")).withColumn(
+                "prediction", F.lit(None).cast("double")).where(F.lit(False))
+        embedding = w2v.fit(mentions)
+        scored = classifier.transform(embedding.transform(tokens))
+        return scored.withColumn("probability", vector_to_array(F.col("probability"))[1]).select(
+            *cols, "probability", "prediction"
+        )
+
+    return score
+
+
 def count_batch(
     messages: DataFrame,
     keywords: Sequence[str],

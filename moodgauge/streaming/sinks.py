@@ -17,19 +17,23 @@ def stream_id(spark: SparkSession, checkpoint: str) -> str:
     return json.loads(text)["id"]
 
 
-def write_batch(df: DataFrame, path: str, sid: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, sid: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
     """Write ``df`` as the (stream, batch) partition of ``path``, replacing any earlier copy.
 
     Dynamic partition overwrite replaces only the partitions present in
     ``df``, so an empty result creates no partition and replaces nothing.
     The frame is not probed for emptiness first: that would run its plan twice.
+    Columns in ``by`` become partition levels between the stream id and the
+    batch id, so readers can prune on them.  The rebalance hint lets adaptive
+    execution merge small outputs into few files and split large ones.
     """
     (
-        df.withColumn("stream_id", F.lit(sid))
+        df.hint("rebalance", *by)
+        .withColumn("stream_id", F.lit(sid))
         .withColumn("batch_id", F.lit(int(batch_id)))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*BATCH_COLUMNS)
+        .partitionBy("stream_id", *by, "batch_id")
         .parquet(path)
     )
 

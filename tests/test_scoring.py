@@ -147,3 +147,39 @@ def test_quantiles_are_observed_lengths(spark, sf001):
         for q, v in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75), (0.99, r.p99)):
             ranks = [i + 1 for i, x in enumerate(xs) if x == v]
             assert ranks and min(abs(i - q * n) for i in ranks) <= max(0.01 * n, 1)
+
+
+def test_union_of_keyword_branches_equals_one_pass_tagging(spark, sf001):
+    from moodgauge.operators.keywords import tag_mentions, union_mentions
+    from moodgauge.operators.mentions import cleaned_messages
+    from tests.helpers import spark_rows
+
+    cleaned = cleaned_messages(read_table(spark, sf001, "topic_messages")).select("partition", "offset", "text")
+    assert spark_rows(tag_mentions(cleaned, KEYWORDS)) == spark_rows(union_mentions(cleaned, KEYWORDS).select("partition", "offset", "text", "keyword"))
+
+
+def test_sql_view_count_equals_dataframe_count(spark, sf001):
+    from moodgauge.operators.mentions import count_mentions, count_mentions_sql
+    from tests.helpers import spark_rows
+
+    scored = topic_jobs.score_mentions_frozen(spark, sf001)
+    assert spark_rows(count_mentions_sql(scored)) == spark_rows(count_mentions(scored))
+
+
+def test_refit_scorer_keeps_mention_totals(spark, sf001, tmp_path):
+    from moodgauge.operators import model as mdl
+    from moodgauge.sources import corpus
+    from moodgauge.sources.messages import DECODED_COLUMNS, decode_messages
+    from moodgauge.streaming.scoring import count_batch, refit_embedding_scorer
+
+    sentences = corpus.labeled_sentences(read_table(spark, sf001, "corpus_lines"), "stream_train")
+    classifier = mdl.classifier_of(mdl.fit_sentiment_model(sentences))
+    msgs = decode_messages(read_table(spark, sf001, "topic_messages")).where("reason IS NULL").select(*DECODED_COLUMNS)
+    counts = count_batch(msgs, KEYWORDS, refit_embedding_scorer(classifier))
+    per_key = {(r.keyword, r.dateTime): 0 for r in counts.collect()}
+    for r in counts.collect():
+        per_key[(r.keyword, r.dateTime)] += r.total
+    frozen = {}
+    for r in topic_jobs.count_scored_mentions(spark, sf001).collect():
+        frozen[(r.keyword, r.dateTime)] = frozen.get((r.keyword, r.dateTime), 0) + r.total
+    assert per_key == frozen
