@@ -13,6 +13,7 @@ from moodgauge.operators.feed_mentions import mentioning_posts, score_posts, wit
 from moodgauge.operators.frozen_model import load_classifier
 from moodgauge.operators.sizing import spread_if_narrow
 from moodgauge.operators.topk import top_k_per_group
+from moodgauge.plans.topic_jobs import duckdb_clean
 from moodgauge.sources.feed import latest_post_versions
 from moodgauge.sources.tables import FEED_COLUMNS, read_table
 from moodgauge.sources.terms import load_tracked_terms
@@ -71,6 +72,65 @@ FROM cycles
 """
 
 
+_LATEST_CLEANED = f"""
+latest AS (
+  SELECT * FROM feed_posts
+  QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY fetched_at DESC) = 1),
+cleaned AS (SELECT *, {duckdb_clean("text")} AS clean FROM latest WHERE text IS NOT NULL),
+kw AS (SELECT keyword FROM tracked_terms WHERE active),
+mentions AS (SELECT c.*, kw.keyword FROM cleaned c JOIN kw ON contains(c.clean, kw.keyword))
+"""
+
+KEYWORD_LANGUAGE_MIX_SQL = f"""
+WITH cleaned AS (SELECT lang, {duckdb_clean("text")} AS clean FROM feed_posts WHERE text IS NOT NULL),
+kw AS (SELECT keyword FROM tracked_terms WHERE active)
+SELECT kw.keyword, c.lang, count(*) AS posts
+FROM cleaned c JOIN kw ON contains(c.clean, kw.keyword)
+GROUP BY 1, 2
+"""
+
+REPOST_SHARE_PER_KEYWORD_SQL = f"""
+WITH {_LATEST_CLEANED.strip()}
+SELECT keyword, count(*) AS posts, count(repost_of_id) AS reposts,
+       count(repost_of_id)::DOUBLE / count(*) AS repost_share
+FROM mentions GROUP BY 1
+"""
+
+TOP_ACCOUNTS_PER_KEYWORD_SQL = f"""
+WITH {_LATEST_CLEANED.strip()},
+counted AS (SELECT keyword, user_id, count(*) AS posts FROM mentions GROUP BY 1, 2),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY keyword ORDER BY posts DESC, user_id ASC) AS INTEGER) AS "rank"
+  FROM counted)
+SELECT keyword, "rank", user_id, posts FROM ranked WHERE "rank" <= 5
+"""
+
+TOP_HASHTAGS_PER_KEYWORD_SQL = f"""
+WITH {_LATEST_CLEANED.strip()},
+tags AS (
+  SELECT keyword, unnest(list_distinct(list_transform(hashtags, lambda h: lower(h)))) AS hashtag
+  FROM mentions),
+counted AS (SELECT keyword, hashtag, count(*) AS posts FROM tags WHERE hashtag IS NOT NULL GROUP BY 1, 2),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY keyword ORDER BY posts DESC, hashtag ASC) AS INTEGER) AS "rank"
+  FROM counted)
+SELECT keyword, "rank", hashtag, posts FROM ranked WHERE "rank" <= 10
+"""
+
+MOST_REPOSTED_POSTS_SQL = f"""
+WITH {_LATEST_CLEANED.strip()},
+reposts AS (SELECT repost_of_id AS post_id, count(*) AS reposts FROM latest WHERE repost_of_id IS NOT NULL GROUP BY 1),
+candidates AS (SELECT post_id, any_value(user_id) AS user_id, list_sort(list(keyword)) AS keywords FROM mentions GROUP BY 1),
+best AS (
+  SELECT c.post_id, c.user_id, r.reposts, c.keywords
+  FROM candidates c JOIN reposts r USING (post_id)
+  ORDER BY r.reposts DESC, c.post_id ASC LIMIT 20)
+SELECT CAST(row_number() OVER (ORDER BY reposts DESC, post_id ASC) AS INTEGER) AS "rank",
+       post_id, user_id, reposts, keywords
+FROM best
+"""
+
+
 def _feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return spread_if_narrow(read_table(spark, base_dir, "feed_posts"))
 

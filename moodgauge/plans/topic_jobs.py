@@ -30,6 +30,96 @@ FROM topic_messages
 """
 
 
+# Text rules in DuckDB terms: Unicode whitespace, full lower-casing (DuckDB's
+# lower maps final sigma and dotted capital I simply, so those two are mapped
+# first), deleted punctuation and dropped token prefixes.
+_WS = r"[\t-\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+
+def duckdb_clean(col: str) -> str:
+    """DuckDB expression for the cleaned form of text column ``col``."""
+    stripped = f"regexp_replace({col}, '^{_WS}+|{_WS}+$', '', 'g')"
+    full = f"replace(regexp_replace({stripped}, '(\\pL)\u03a3([^\\pL]|$)', '\\1\u03c2\\2', 'g'), '\u0130', 'i\u0307')"
+    lowered = f"translate(lower({full}), '.()!|?;\"/,~{{}}-`', '')"
+    tokens = f"regexp_split_to_array({lowered}, '{_WS}+')"
+    kept = (
+        f"list_filter({tokens}, lambda t: t <> '' AND NOT (starts_with(t, '@') OR starts_with(t, 'http') "
+        "OR starts_with(t, '\"') OR starts_with(t, '&') OR starts_with(t, 'rt')))"
+    )
+    return f"array_to_string({kept}, ' ')"
+
+
+DECODED_MESSAGES_SQL = """
+WITH raw AS (
+  SELECT "partition", "offset", "timestamp", decode(value) AS s FROM topic_messages),
+parsed AS (
+  SELECT *, CASE WHEN s <> '' AND json_valid(s) THEN s END AS j FROM raw)
+SELECT "partition", "offset", "timestamp", j,
+  CASE WHEN j IS NULL THEN 'corrupt'
+       WHEN json_type(j) <> 'OBJECT' THEN 'not_object'
+       WHEN json_type(j, '$.text') IS NULL OR json_type(j, '$.text') = 'NULL' THEN 'no_text'
+       WHEN json_type(j, '$.text') <> 'VARCHAR' THEN 'bad_text' END AS reason
+FROM parsed
+"""
+
+MESSAGE_REJECTS_SQL = f"""
+SELECT "partition", "offset", reason FROM ({DECODED_MESSAGES_SQL}) WHERE reason IS NOT NULL
+"""
+
+CLEAN_POST_TEXT_SQL = f"""
+SELECT "partition", "offset", {duckdb_clean("(j ->> '$.text')")} AS text
+FROM ({DECODED_MESSAGES_SQL}) WHERE reason IS NULL
+"""
+
+TAG_KEYWORD_MENTIONS_SQL = f"""
+WITH cleaned AS ({CLEAN_POST_TEXT_SQL}),
+kw AS (SELECT keyword FROM tracked_terms WHERE active)
+SELECT c."partition", c."offset", kw.keyword, c.text
+FROM cleaned c JOIN kw ON contains(c.text, kw.keyword)
+"""
+
+POSTS_CONTAINING_KEYWORD_SWAMP_SQL = f"""
+SELECT "partition", "offset", text FROM ({CLEAN_POST_TEXT_SQL}) WHERE contains(text, 'swamp')
+"""
+
+KEYWORD_COOCCURRENCE_SQL = f"""
+WITH tagged AS ({TAG_KEYWORD_MENTIONS_SQL})
+SELECT a.keyword AS keyword_a, b.keyword AS keyword_b, count(*) AS messages
+FROM tagged a JOIN tagged b
+  ON a."partition" = b."partition" AND a."offset" = b."offset" AND a.keyword < b.keyword
+GROUP BY 1, 2
+"""
+
+KEYWORD_SPIKE_MINUTES_SQL = f"""
+WITH tagged AS ({TAG_KEYWORD_MENTIONS_SQL}),
+stamped AS (
+  SELECT t.keyword, to_timestamp(floor(epoch(m."timestamp") / 60) * 60) AS minute_start
+  FROM tagged t JOIN topic_messages m ON m."partition" = t."partition" AND m."offset" = t."offset"),
+per_minute AS (SELECT keyword, minute_start, count(*) AS mentions FROM stamped GROUP BY 1, 2),
+stats AS (SELECT keyword, avg(mentions) AS mean_mentions, stddev_pop(mentions) AS sd_mentions FROM per_minute GROUP BY 1)
+SELECT p.keyword, p.minute_start, p.mentions, s.mean_mentions, s.sd_mentions
+FROM per_minute p JOIN stats s USING (keyword)
+WHERE p.mentions > s.mean_mentions + 3 * s.sd_mentions
+"""
+
+LATE_ARRIVAL_REPORT_SQL = rf"""
+WITH d AS (SELECT * FROM ({DECODED_MESSAGES_SQL}) WHERE reason IS NULL),
+timed AS (
+  SELECT "timestamp",
+         CASE WHEN json_type(j, '$.ts') = 'VARCHAR'
+                AND regexp_full_match(j ->> '$.ts',
+                    '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}(:\d{{2}}(\.\d{{1,6}})?)?(Z|[+-]\d{{2}}(:?\d{{2}})?)')
+              THEN TRY_CAST(j ->> '$.ts' AS TIMESTAMPTZ) END AS ts
+  FROM d)
+SELECT to_timestamp(floor(epoch("timestamp") / 3600) * 3600) AS hour_start,
+       count(*) AS messages,
+       count(*) FILTER (WHERE (epoch_us("timestamp") - epoch_us(ts)) / 1e6 > 600) AS late_messages,
+       max((epoch_us("timestamp") - epoch_us(ts)) / 1e6) AS max_lag_seconds
+FROM timed WHERE ts IS NOT NULL
+GROUP BY 1
+"""
+
+
 def _topic(spark: SparkSession, base_dir: str) -> DataFrame:
     return spread_if_narrow(read_table(spark, base_dir, "topic_messages"))
 

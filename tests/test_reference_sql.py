@@ -23,11 +23,23 @@ CASES = [
     (feed_jobs.cap_posts_per_cycle, feed_jobs.CAP_POSTS_PER_CYCLE_SQL),
     (feed_jobs.high_volume_accounts, feed_jobs.HIGH_VOLUME_ACCOUNTS_SQL),
     (topic_jobs.assign_scoring_windows, topic_jobs.ASSIGN_SCORING_WINDOWS_SQL),
+    (topic_jobs.message_rejects, topic_jobs.MESSAGE_REJECTS_SQL),
+    (topic_jobs.clean_post_text, topic_jobs.CLEAN_POST_TEXT_SQL),
+    (topic_jobs.tag_keyword_mentions, topic_jobs.TAG_KEYWORD_MENTIONS_SQL),
+    (topic_jobs.posts_containing_keyword, topic_jobs.POSTS_CONTAINING_KEYWORD_SWAMP_SQL),
+    (topic_jobs.keyword_cooccurrence, topic_jobs.KEYWORD_COOCCURRENCE_SQL),
+    (topic_jobs.keyword_spike_minutes, topic_jobs.KEYWORD_SPIKE_MINUTES_SQL),
+    (topic_jobs.late_arrival_report, topic_jobs.LATE_ARRIVAL_REPORT_SQL),
+    (feed_jobs.keyword_language_mix, feed_jobs.KEYWORD_LANGUAGE_MIX_SQL),
+    (feed_jobs.repost_share_per_keyword, feed_jobs.REPOST_SHARE_PER_KEYWORD_SQL),
+    (feed_jobs.top_accounts_per_keyword, feed_jobs.TOP_ACCOUNTS_PER_KEYWORD_SQL),
+    (feed_jobs.top_hashtags_per_keyword, feed_jobs.TOP_HASHTAGS_PER_KEYWORD_SQL),
+    (feed_jobs.most_reposted_posts, feed_jobs.MOST_REPOSTED_POSTS_SQL),
 ]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_job_matches_reference_sql(spark, data_root, job, sql, scale):
     base = f"{data_root}/{scale}"
     got = spark_rows(job(spark, base))
