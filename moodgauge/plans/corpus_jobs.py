@@ -13,6 +13,74 @@ from moodgauge.sources import corpus
 from moodgauge.sources.tables import read_table
 
 
+# Reference SQL (DuckDB) for the corpus jobs: the same field grammar as the
+# parser, written with RE2 regular expressions.
+_F = '(?:"(?:[^"]|"")*(?:"[^,]*)?|[^,"][^,]*|)'
+_WS = r"[\t-\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+
+def _duck_field(index: int) -> str:
+    raw = f"regexp_extract(line, '^(?s)(?:{_F},){{{index}}}({_F})', 1)"
+    quoted = f"""replace(regexp_extract({raw}, '^(?s)"((?:[^"]|"")*)"?(.*)$', 1), '""', '"') || regexp_extract({raw}, '^(?s)"((?:[^"]|"")*)"?(.*)$', 2)"""
+    return f"""CASE WHEN starts_with({raw}, '"') THEN {quoted} ELSE {raw} END"""
+
+
+def _duck_strip(expr: str) -> str:
+    return f"regexp_replace({expr}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+PARSED_LINES_SQL = f"""
+WITH f AS (
+  SELECT line_id, file, line_no, line,
+         regexp_matches(line, '^(?s)(?:{_F},){{3}}') AS enough,
+         {_duck_strip(_duck_field(1))} AS label_text,
+         {_duck_field(3)} AS tweet
+  FROM corpus_lines)
+SELECT line_id, file, line_no, tweet,
+       CASE WHEN regexp_full_match(label_text, '[+-]?[0-9]+') THEN TRY_CAST(label_text AS BIGINT) END AS label,
+       CASE WHEN length(line) = 0 THEN 'empty'
+            WHEN NOT enough THEN 'short'
+            WHEN NOT regexp_full_match(label_text, '[+-]?[0-9]+') OR TRY_CAST(label_text AS BIGINT) IS NULL THEN 'label'
+       END AS reason
+FROM f
+"""
+
+PARSE_LABELED_CORPUS_SQL = f"""
+SELECT line_id, file, label, {_duck_strip("tweet")} AS sentence, tweet
+FROM ({PARSED_LINES_SQL}) WHERE reason IS NULL
+"""
+
+CORPUS_LINE_REJECTS_SQL = f"""
+SELECT line_id, file, line_no, reason FROM ({PARSED_LINES_SQL}) WHERE reason IS NOT NULL
+"""
+
+CORPUS_LABEL_BALANCE_SQL = f"""
+WITH p AS (SELECT split_part(file, '/', 1) AS corpus, reason, label FROM ({PARSED_LINES_SQL}))
+SELECT corpus, count(*) AS lines,
+       count(*) FILTER (WHERE reason IS NULL) AS accepted,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS rejected,
+       count(*) FILTER (WHERE reason IS NULL AND label = 1) AS positive,
+       count(*) FILTER (WHERE reason IS NULL AND label = 0) AS negative,
+       count(*) FILTER (WHERE reason IS NULL AND label NOT IN (0, 1)) AS other_label,
+       CASE WHEN count(*) FILTER (WHERE reason IS NULL AND label IN (0, 1)) > 0
+            THEN (count(*) FILTER (WHERE reason IS NULL AND label = 1))::DOUBLE
+                 / count(*) FILTER (WHERE reason IS NULL AND label IN (0, 1)) END AS positive_share
+FROM p GROUP BY 1
+"""
+
+TRAIN_TEST_OVERLAP_SQL = f"""
+WITH s AS (
+  SELECT split_part(file, '/', 1) AS corpus, sentence, label FROM ({PARSE_LABELED_CORPUS_SQL})
+  WHERE split_part(file, '/', 1) IN ('offline_train', 'offline_test'))
+SELECT sentence,
+       count(*) FILTER (WHERE corpus = 'offline_train') AS train_lines,
+       count(*) FILTER (WHERE corpus = 'offline_test') AS test_lines,
+       min(label) = max(label) AS labels_agree
+FROM s GROUP BY 1
+HAVING count(*) FILTER (WHERE corpus = 'offline_train') > 0 AND count(*) FILTER (WHERE corpus = 'offline_test') > 0
+"""
+
+
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return spread_if_narrow(read_table(spark, base_dir, "corpus_lines"))
 
