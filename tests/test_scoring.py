@@ -183,3 +183,64 @@ def test_refit_scorer_keeps_mention_totals(spark, sf001, tmp_path):
     for r in topic_jobs.count_scored_mentions(spark, sf001).collect():
         frozen[(r.keyword, r.dateTime)] = frozen.get((r.keyword, r.dateTime), 0) + r.total
     assert per_key == frozen
+
+
+@pytest.fixture(scope="module")
+def message_scores(spark, sf001, frozen):
+    """(timestamp, user_id, cleaned text, tokens, prediction) per accepted message, by numpy."""
+    vectors, w, b, t = frozen
+    stop = set(default_stop_words())
+    out = []
+    for r in read_table(spark, sf001, "topic_messages").collect():
+        status, obj = decode(r.value)
+        if status != "ok":
+            continue
+        text = clean(obj["text"])
+        toks = [x for x in tokenize(text) if x.lower() not in stop]
+        p = 1 / (1 + math.exp(-(float(w @ _features(text, vectors, stop)) + b)))
+        user = (obj.get("user") or {}).get("id")
+        out.append((r.timestamp, user if isinstance(user, int) else None, text, toks, 1.0 if p > t else 0.0))
+    return out
+
+
+def test_vocabulary_coverage_brute_force(spark, sf001, frozen, message_scores):
+    vectors = frozen[0]
+    want = {}
+    for ts, _, text, toks, _ in message_scores:
+        if any(k in text for k in KEYWORDS):
+            m, n, k = want.get(ts.date(), (0, 0, 0))
+            want[ts.date()] = (m + 1, n + len(toks), k + sum(1 for x in toks if x in vectors))
+    got = {r.day: (r.messages, r.tokens, r.known_tokens) for r in topic_jobs.embedding_vocabulary_coverage(spark, sf001).collect()}
+    assert got == want
+
+
+def test_user_profile_brute_force(spark, sf001, message_scores):
+    want = {}
+    for _, user, text, _, pred in message_scores:
+        if user is None:
+            continue
+        for k in KEYWORDS:
+            if k in text:
+                m, p = want.get(user, (0, 0))
+                want[user] = (m + 1, p + (pred == 1.0))
+    got = {r.user_id: (r.mentions, r.positive) for r in topic_jobs.user_sentiment_profile(spark, sf001).collect()}
+    assert got == want
+
+
+def test_sliding_share_brute_force(spark, sf001, message_scores):
+    import datetime as dt
+
+    want = {}
+    for ts, _, text, _, pred in message_scores:
+        sec = int(ts.replace(tzinfo=dt.timezone.utc).timestamp())
+        for k in KEYWORDS:
+            if k in text:
+                last = sec // 600 * 600
+                for start in range(last - 3000, last + 1, 600):
+                    m, p = want.get((k, start), (0, 0))
+                    want[(k, start)] = (m + 1, p + (pred == 1.0))
+    got = {
+        (r.keyword, int(r.window_start.replace(tzinfo=dt.timezone.utc).timestamp())): (r.mentions, r.positive)
+        for r in topic_jobs.sliding_sentiment_share(spark, sf001).collect()
+    }
+    assert got == want
