@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodgauge import config
-from moodgauge.functions.text import default_stop_words
+from moodgauge.functions.text import remove_stop_words
 from moodgauge.functions.time import epoch_floor, seconds_between, utc_day
 from moodgauge.operators import mentions as M
 from moodgauge.operators.frozen_model import classify, embed_tokens, load_classifier
@@ -266,21 +266,23 @@ def keyword_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def keyword_context_words(spark: SparkSession, base_dir: str, top: int = 10) -> DataFrame:
-    """Top words co-occurring with each keyword, stop words and keyword-bearing words excluded."""
+    """Top words co-occurring with each keyword, stop words and keyword-bearing words excluded.
+
+    Stop words are removed with MLlib's hash-set remover; each word counts once
+    per mention row.
+    """
     keywords = _keywords(spark, base_dir)
-    stop = F.array(*[F.lit(w) for w in default_stop_words()])
-    words = F.array_distinct(F.split(F.col("text"), " "))
 
     def keep(w):
-        cond = (w != F.lit("")) & ~F.array_contains(stop, w)
+        cond = w != F.lit("")
         for k in keywords:
             cond = cond & ~w.contains(k)
         return cond
 
-    words = F.filter(words, keep)
+    mentions = _mentions(spark, base_dir).withColumn("_split", F.split(F.col("text"), " "))
+    mentions = remove_stop_words(mentions, "_split", "_words")
     counted = (
-        _mentions(spark, base_dir)
-        .select("keyword", F.explode(words).alias("word"))
+        mentions.select("keyword", F.explode(F.filter(F.array_distinct("_words"), keep)).alias("word"))
         .groupBy("keyword", "word")
         .agg(F.count(F.lit(1)).alias("mentions"))
     )

@@ -182,3 +182,32 @@ def test_relay_matches_batch_cap(spark, sf001):
     per_cycle = relayed.groupBy("cycle_start").count()
     assert per_cycle.where(F.col("count") > 25).count() == 0
     assert SCHEMAS["feed_posts"]
+
+
+def test_relay_stream_equals_batch_relay(spark, sf001):
+    import json
+
+    from moodgauge.operators.relay import relay_messages
+    from moodgauge.sources.terms import load_tracked_terms
+
+    terms = load_tracked_terms(read_table(spark, sf001, "tracked_terms"))
+    batch = relay_messages(read_table(spark, sf001, "feed_posts"), terms.track_terms, terms.language, cap=25)
+    stream = stream_jobs.relay_tracked_posts(spark, sf001, cap=25)
+
+    def decoded(df):
+        return Counter(
+            (r.cycle_start, r.post_id, r.created_at, json.dumps(json.loads(bytes(r.value)), sort_keys=True))
+            for r in df.collect()
+        )
+
+    assert decoded(stream) == decoded(batch)
+
+
+def test_trained_stream_totals_are_mention_counts(spark, sf001):
+    got = Counter()
+    for r in stream_jobs.stream_keyword_sentiment(spark, sf001).collect():
+        got[(r.keyword, r.dateTime)] += r.total
+    want = Counter()
+    for r in topic_jobs.count_scored_mentions(spark, sf001).collect():
+        want[(r.keyword, r.dateTime)] += r.total
+    assert got == want
