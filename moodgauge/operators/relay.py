@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodgauge import config
@@ -42,12 +42,24 @@ def with_cycle(df: DataFrame, seconds: int = config.INGEST_INTERVAL_SECONDS, ts_
 def cap_per_cycle(df: DataFrame, cap: int = config.INGEST_CAP) -> DataFrame:
     """Keep the first ``cap`` rows of every cycle by (created_at, post_id, fetched_at).
 
-    Adds ``rank`` (1-based).  Exact repeats take consecutive ranks.  The
-    two-pass top-k keeps a burst cycle from landing in a single task.
+    Adds ``rank`` (1-based); exact repeats take consecutive ranks.  Identical
+    rows are first collapsed into one row with a multiplicity (a partial
+    aggregate, so a post copied a million times is one row before any
+    shuffle).  Distinct rows are ranked with the two-pass top-k, their rank
+    ranges come from a running sum of multiplicities, and each kept row is
+    expanded back into its copies, up to the cap.
     """
+    columns = df.columns
+    distinct = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
     order = [F.col(c).asc() for c in CYCLE_ORDER]
-    ranked = top_k_per_group(df, ["cycle_start"], order, cap, spread_col="post_id")
-    return ranked.withColumn("rank", F.col("rank").cast("int"))
+    candidates = top_k_per_group(distinct, ["cycle_start"], order, cap, spread_col="post_id", rank_col="_pos")
+    running = Window.partitionBy("cycle_start").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+    first_rank = F.coalesce(F.sum("_copies").over(running), F.lit(0)) + F.lit(1)
+    ranged = candidates.withColumn("_first", first_rank).where(F.col("_first") <= cap)
+    last_rank = F.least(F.col("_first") + F.col("_copies") - F.lit(1), F.lit(cap).cast("bigint"))
+    return ranged.select(
+        *columns, F.explode(F.sequence(F.col("_first").cast("int"), last_rank.cast("int"))).alias("rank")
+    )
 
 
 def cycle_counts(df: DataFrame, cap: int = config.INGEST_CAP) -> DataFrame:

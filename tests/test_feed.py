@@ -105,3 +105,22 @@ def test_scored_feed_and_country(spark, base, latest_pd):
     assert scored.where(~F.col("prediction").isin(0.0, 1.0)).count() == 0
     by_country = feed_jobs.sentiment_by_country(spark, base).agg(F.sum("posts")).first()[0]
     assert by_country == scored.count()
+
+
+def test_cap_with_massive_copies(spark):
+    import datetime as dt
+
+    from moodgauge.operators.relay import cap_per_cycle, with_cycle
+
+    # Made-up feed rows: one post copied 500 times inside a busy cycle, plus
+    # distinct posts before and after it and a second, quiet cycle.
+    t0 = dt.datetime(2026, 5, 4, 0, 0, 10)
+    rows = [(1, t0, t0)] * 500
+    rows += [(10 + i, t0 - dt.timedelta(seconds=5), t0) for i in range(7)]
+    rows += [(100 + i, t0 + dt.timedelta(seconds=i + 1), t0) for i in range(40)]
+    rows += [(900, t0 + dt.timedelta(minutes=5), t0)]
+    df = with_cycle(spark.createDataFrame(rows, "post_id bigint, created_at timestamp, fetched_at timestamp"))
+    got = sorted((r.cycle_start, r["rank"], r.post_id) for r in cap_per_cycle(df, 25).collect())
+    busy = sorted(rows[:547], key=lambda r: (r[1], r[0], r[2]))[:25]
+    want = sorted([(dt.datetime(2026, 5, 4, 0, 0), i + 1, r[0]) for i, r in enumerate(busy)] + [(dt.datetime(2026, 5, 4, 0, 4), 1, 900)])
+    assert got == want
