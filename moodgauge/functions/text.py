@@ -23,6 +23,32 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Unicode's Final_Sigma condition: a capital sigma lower-cases to the final
+# form when a cased letter precedes it (case-ignorable characters may sit in
+# between) and no cased letter follows (again across case-ignorables).
+_CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
+_CASE_IGNORABLE = (
+    r"[\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}'.:\u00B7\u0387\u055F\u05F4\u2018\u2019\u2024\u2027"
+    r"\uFE13\uFE52\uFE55\uFF07\uFF0E\uFF1A]"
+)
+_FINAL_SIGMA = "(?<=" + _CASED + _CASE_IGNORABLE + "{0,64})\u03a3(?!" + _CASE_IGNORABLE + "*" + _CASED + ")"
+
+
+def final_sigma_sql(col: str) -> str:
+    """The final-sigma rule as a Spark SQL expression over column ``col``."""
+    pattern = _FINAL_SIGMA.replace("\\", "\\\\").replace("'", "\\'")
+    return "replace(regexp_replace(" + col + ", '" + pattern + "', '\u03c2'), '\u03a3', '\u03c3')"
+
+
+def unicode_lower(c: Column | str) -> Column:
+    """Lower-case with full Unicode case mapping, final sigma by the Unicode rule.
+
+    Spark's ``lower`` already applies the full mappings; only the final-sigma
+    context differs, so capital sigmas are mapped by the Unicode rule first.
+    """
+    return F.lower(final_sigma(c))
+
+
 def strip_whitespace(c: Column | str) -> Column:
     """Remove Unicode whitespace (Python's ``str.strip`` set) from both ends."""
     return F.regexp_replace(_col(c), "^" + _WS + "+|" + _WS + "+\\z", "")
@@ -62,7 +88,7 @@ def clean_text(
     strip -> lower -> delete punctuation -> split -> drop prefixed tokens ->
     join with single spaces.  Null stays null.
     """
-    text = delete_punctuation(F.lower(strip_whitespace(c)), chars)
+    text = delete_punctuation(unicode_lower(strip_whitespace(c)), chars)
     return F.array_join(drop_prefixed_tokens(split_whitespace(text), prefixes), " ")
 
 
@@ -80,14 +106,21 @@ def matching_terms(text: Column, terms: Sequence[str]) -> Column:
     return F.filter(F.array(*[F.lit(t) for t in terms]), lambda t: F.contains(text, t))
 
 
+def final_sigma(c: Column | str) -> Column:
+    """Lower-case capital sigmas by the Unicode rule (final or medial form), leaving all else as is."""
+    return F.replace(F.regexp_replace(_col(c), _FINAL_SIGMA, "\u03c2"), F.lit("\u03a3"), F.lit("\u03c3"))
+
+
 def tokenize(df: DataFrame, input_col: str, output_col: str) -> DataFrame:
     """Lower-case and split at each single ASCII whitespace character.
 
-    This is MLlib's ``Tokenizer``: empty tokens at the start and between
-    adjacent separators are kept, trailing ones dropped, and an empty string
-    gives one empty token.  The input column must not be null.
+    This is MLlib's ``Tokenizer`` after final sigmas are fixed by the Unicode
+    rule: empty tokens at the start and between adjacent separators are kept,
+    trailing ones dropped, and an empty string gives one empty token.  The
+    input column must not be null.
     """
-    return Tokenizer(inputCol=input_col, outputCol=output_col).transform(df)
+    tmp = df.withColumn("_sigma_fixed", final_sigma(input_col))
+    return Tokenizer(inputCol="_sigma_fixed", outputCol=output_col).transform(tmp).drop("_sigma_fixed")
 
 
 def remove_stop_words(

@@ -12,12 +12,13 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StopWordsRemover, Tokenizer, Word2Vec
+from pyspark.ml.feature import SQLTransformer, StopWordsRemover, Tokenizer, Word2Vec
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodgauge import config
+from moodgauge.functions.text import final_sigma_sql
 
 
 @dataclass(frozen=True)
@@ -35,9 +36,10 @@ class ModelParams:
 
 
 def embedding_stages(params: ModelParams, text_col: str = "sentence") -> list:
-    """Tokenizer -> stop words -> Word2Vec (mean vector in ``features``)."""
+    """Final-sigma fix -> tokenizer -> stop words -> Word2Vec (mean vector in ``features``)."""
     return [
-        Tokenizer(inputCol=text_col, outputCol="words"),
+        SQLTransformer(statement=f"SELECT *, {final_sigma_sql(text_col)} AS _sigma_fixed FROM __THIS__"),
+        Tokenizer(inputCol="_sigma_fixed", outputCol="words"),
         StopWordsRemover(inputCol="words", outputCol="base_words"),
         Word2Vec(
             vectorSize=params.vector_size,

@@ -18,7 +18,7 @@ def test_train_saves_a_reusable_model(spark, sf0001, tmp_path):
     model_dir = str(tmp_path / "model")
     main(["train", "--corpus", sf0001, "--model", model_dir, "--quarantine", str(tmp_path / "rejects")])
     model = PipelineModel.load(model_dir)
-    assert len(model.stages) == 4
+    assert len(model.stages) == 5
     assert spark.read.parquet(str(tmp_path / "rejects")).count() > 0
 
 
