@@ -31,7 +31,10 @@ _CASE_IGNORABLE = (
     r"[\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}'.:\u00B7\u0387\u055F\u05F4\u2018\u2019\u2024\u2027"
     r"\uFE13\uFE52\uFE55\uFF07\uFF0E\uFF1A]"
 )
-_FINAL_SIGMA = "(?<=" + _CASED + _CASE_IGNORABLE + "{0,64})\u03a3(?!" + _CASE_IGNORABLE + "*" + _CASED + ")"
+# The sigma is matched first, so the look-behind runs only at sigmas.
+_FINAL_SIGMA = (
+    "\u03a3(?<=" + _CASED + _CASE_IGNORABLE + "{0,64}\u03a3)(?!" + _CASE_IGNORABLE + "*" + _CASED + ")"
+)
 
 
 def final_sigma_sql(col: str) -> str:
@@ -108,7 +111,9 @@ def matching_terms(text: Column, terms: Sequence[str]) -> Column:
 
 def final_sigma(c: Column | str) -> Column:
     """Lower-case capital sigmas by the Unicode rule (final or medial form), leaving all else as is."""
-    return F.replace(F.regexp_replace(_col(c), _FINAL_SIGMA, "\u03c2"), F.lit("\u03a3"), F.lit("\u03c3"))
+    text = _col(c)
+    mapped = F.replace(F.regexp_replace(text, _FINAL_SIGMA, "\u03c2"), F.lit("\u03a3"), F.lit("\u03c3"))
+    return F.when(text.contains("\u03a3"), mapped).otherwise(text)
 
 
 def tokenize(df: DataFrame, input_col: str, output_col: str) -> DataFrame:
