@@ -2,8 +2,9 @@
 
 Each micro-batch writes a small partial aggregate replay-safe; readers merge
 the partials.  The merge is exact for counts, exact for distinct post ids
-(kept per window), and uses mergeable HLL sketches for approximate distinct
-users, so no aggregate state has to live in executor memory between batches.
+(kept per window), uses mergeable HLL sketches for approximate distinct users
+and mergeable Misra-Gries summaries for frequent hashtags, so no aggregate
+state has to live in executor memory between batches.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from moodgauge.functions.time import epoch_floor, utc_day
 from moodgauge.operators.keywords import tag_mentions, with_clean_text
+from moodgauge.operators.sketches import merge_summaries, misra_gries
 from moodgauge.operators.topk import top_k_per_group
 from moodgauge.sources.messages import DECODED_COLUMNS, decode_messages
 from moodgauge.streaming.sinks import batch_handler, read_batches, write_batch
@@ -103,36 +105,49 @@ def read_distinct_users(spark: SparkSession, out_path: str) -> DataFrame:
     )
 
 
-# Daily hashtag counts ------------------------------------------------------------------------
+# Daily frequent hashtags -------------------------------------------------------------------
 
 HASHTAG_PARTIAL_SCHEMA = "day date, hashtag string, n bigint"
 
+# Counters kept per day; estimates are low by at most a 1/(k+1) share of the day's hashtags.
+HASHTAG_COUNTERS = 1000
 
-def start_hashtag_counts(feed_stream: DataFrame, out_path: str, checkpoint: str, trigger_seconds: int | None = None) -> StreamingQuery:
-    """Per batch: occurrences of each lower-cased hashtag per UTC day of ``created_at``."""
+
+def start_hashtag_counts(
+    feed_stream: DataFrame,
+    out_path: str,
+    checkpoint: str,
+    counters: int = HASHTAG_COUNTERS,
+    trigger_seconds: int | None = None,
+) -> StreamingQuery:
+    """Per batch: a Misra-Gries summary of lower-cased hashtags per UTC day of ``created_at``.
+
+    Each batch stores at most ``counters`` rows per day, so the stream's state
+    stays bounded however many distinct hashtags appear.
+    """
 
     def process(batch: DataFrame, batch_id: int, sid: str) -> None:
-        partial = (
+        counts = (
             batch.select(utc_day(F.col("created_at")).alias("day"), F.explode("hashtags").alias("hashtag"))
             .where(F.col("hashtag").isNotNull())
             .withColumn("hashtag", F.lower("hashtag"))
             .groupBy("day", "hashtag")
             .agg(F.count(F.lit(1)).alias("n"))
         )
-        write_batch(partial, out_path, sid, batch_id)
+        write_batch(misra_gries(counts, ["day"], "hashtag", "n", counters), out_path, sid, batch_id)
 
     return _start(feed_stream.select("created_at", "hashtags"), checkpoint, process, trigger_seconds)
 
 
-def read_top_hashtags(spark: SparkSession, out_path: str, top: int = 20) -> DataFrame:
-    """Top ``top`` hashtags per day from the merged daily counts."""
-    counts = (
-        read_batches(spark, out_path, HASHTAG_PARTIAL_SCHEMA)
-        .groupBy("day", "hashtag")
-        .agg(F.sum("n").cast("bigint").alias("count_estimate"))
-    )
+def read_top_hashtags(spark: SparkSession, out_path: str, top: int = 20, counters: int = HASHTAG_COUNTERS) -> DataFrame:
+    """Merge the per-batch summaries and report the ``top`` hashtags per day."""
+    merged = merge_summaries(read_batches(spark, out_path, HASHTAG_PARTIAL_SCHEMA), ["day"], "hashtag", "n", counters)
     ranked = top_k_per_group(
-        counts, ["day"], [F.col("count_estimate").desc(), F.col("hashtag").asc()], top, spread_col="hashtag"
+        merged.withColumnRenamed("n", "count_estimate"),
+        ["day"],
+        [F.col("count_estimate").desc(), F.col("hashtag").asc()],
+        top,
+        spread_col="hashtag",
     )
     return ranked.select("day", "hashtag", "count_estimate")
 
