@@ -73,6 +73,8 @@ def fit_sentiment_model(sentences: DataFrame, params: ModelParams = ModelParams(
     """Fit embedding and classifier on ``sentences`` (label 0/1 rows only)."""
     train = binary_training_rows(sentences).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if train.isEmpty():
+            raise ValueError("no accepted training rows with label 0 or 1: nothing to fit")
         pipeline = Pipeline(stages=[*embedding_stages(params, text_col), classifier_stage(params)])
         return pipeline.fit(train)
     finally:
@@ -101,6 +103,8 @@ def fit_logistic(features: DataFrame, params: ModelParams = ModelParams(), featu
     data = features.select(F.col("label").cast("double").alias("label"), array_to_vector(F.col(features_col)).alias("features"))
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if data.isEmpty():
+            raise ValueError("no training rows: nothing to fit")
         return classifier_stage(params).fit(data)
     finally:
         data.unpersist()

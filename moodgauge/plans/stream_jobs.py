@@ -19,7 +19,7 @@ from moodgauge.session import run_folder
 from moodgauge.sources.tables import read_table, stream_table
 from moodgauge.sources.terms import load_tracked_terms
 from moodgauge.streaming import analytics, relay, scoring
-from moodgauge.streaming.sinks import read_batches, seed_table
+from moodgauge.streaming.sinks import read_batches, read_folder, seed_table
 
 
 def _terms(spark: SparkSession, base_dir: str):
@@ -102,6 +102,9 @@ def _relay(spark: SparkSession, base_dir: str, folder: str, cap: int) -> str:
             cap=cap,
         )
     )
+    if read_folder(spark, out, relay.RELAY_SCHEMA).isEmpty():
+        # Nothing passed the filters: publish an empty topic so readers find it.
+        spark.createDataFrame([], relay.RELAY_SCHEMA).write.mode("append").partitionBy("cycle_hour").parquet(out)
     return out
 
 
@@ -109,7 +112,7 @@ def relay_tracked_posts(spark: SparkSession, base_dir: str, cap: int = config.IN
     """Relay filtered feed posts as JSON topic messages, at most ``cap`` per 120 s cycle."""
     folder = run_folder(spark, "relay")
     out = _relay(spark, base_dir, folder, cap)
-    return spark.read.schema(relay.RELAY_SCHEMA).parquet(out).select("cycle_start", "post_id", "created_at", "value")
+    return read_folder(spark, out, relay.RELAY_SCHEMA).select("cycle_start", "post_id", "created_at", "value")
 
 
 def relay_score_report_frozen(spark: SparkSession, base_dir: str) -> DataFrame:

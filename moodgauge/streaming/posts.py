@@ -10,7 +10,7 @@ from pyspark.sql.utils import AnalysisException
 from moodgauge.operators.sizing import broadcast_if_small
 from moodgauge.sources.feed import latest_post_versions, quarantined_feed_rows, valid_feed_rows
 from moodgauge.sources.tables import FEED_COLUMNS, SCHEMAS
-from moodgauge.streaming.sinks import batch_handler
+from moodgauge.streaming.sinks import batch_handler, read_folder
 
 POST_BUCKETS = 64
 
@@ -21,7 +21,7 @@ def _bucket(df: DataFrame, buckets: int) -> DataFrame:
 
 def read_posts(spark: SparkSession, path: str) -> DataFrame:
     """The post table without its bucket column."""
-    return spark.read.schema(SCHEMAS["feed_posts"] + ", bucket int").parquet(path).select(*FEED_COLUMNS)
+    return read_folder(spark, path, SCHEMAS["feed_posts"] + ", bucket int").select(*FEED_COLUMNS)
 
 
 def upsert_posts(batch: DataFrame, path: str, buckets: int = POST_BUCKETS) -> None:
@@ -79,4 +79,4 @@ def land_by_day(feed: DataFrame, table_path: str, quarantine_path: str) -> None:
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
     """The landed feed with its ``day`` partition column."""
-    return spark.read.schema(SCHEMAS["feed_posts"] + ", day date").parquet(path).select(*FEED_COLUMNS, "day")
+    return read_folder(spark, path, SCHEMAS["feed_posts"] + ", day date").select(*FEED_COLUMNS, "day")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,10 +44,19 @@ def seed_table(df: DataFrame, path: str, label: str = "seed") -> None:
     write_batch(df, path, label, -1)
 
 
+def read_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read Parquet at ``path`` with ``schema``; a folder no batch has written yet reads as empty."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read every batch partition of ``path`` (the declared columns only)."""
-    full = f"{schema}, stream_id string, batch_id bigint"
-    return spark.read.schema(full).parquet(path)
+    return read_folder(spark, path, f"{schema}, stream_id string, batch_id bigint")
 
 
 def batch_handler(checkpoint: str, fn: Callable[[DataFrame, int, str], None]) -> Callable[[DataFrame, int], None]:
