@@ -207,6 +207,26 @@ def sentiment_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def keyword_sentiment_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Frozen-model positive share of deduplicated feed mentions per keyword and posting client.
+
+    Shows whether one client (an automated relay, say) pulls a keyword's share
+    away from what other clients' posts say.
+    """
+    vectors, classifier = _model(spark, base_dir)
+    posts = mentioning_posts(_latest(spark, base_dir, "source"), _terms(spark, base_dir).keywords)
+    scored = score_posts(posts, vectors, classifier, carry_cols=["keywords", "source"])
+    return (
+        scored.select(F.explode("keywords").alias("keyword"), "source", "prediction")
+        .groupBy("keyword", "source")
+        .agg(
+            F.count(F.lit(1)).alias("posts"),
+            F.count(F.when(F.col("prediction") == 1.0, 1)).alias("positive"),
+        )
+        .withColumn("positive_share", ratio(F.col("positive"), F.col("posts")))
+    )
+
+
 def reply_sentiment_by_parent_keyword(spark: SparkSession, base_dir: str) -> DataFrame:
     """Frozen-model sentiment of replies to feed posts, per keyword the parent mentions."""
     vectors, classifier = _model(spark, base_dir)

@@ -124,3 +124,15 @@ def test_cap_with_massive_copies(spark):
     busy = sorted(rows[:547], key=lambda r: (r[1], r[0], r[2]))[:25]
     want = sorted([(dt.datetime(2026, 5, 4, 0, 0), i + 1, r[0]) for i, r in enumerate(busy)] + [(dt.datetime(2026, 5, 4, 0, 4), 1, 900)])
     assert got == want
+
+
+def test_sentiment_by_source_adds_up(spark, base):
+    by_source = feed_jobs.keyword_sentiment_by_source(spark, base)
+    scored = feed_jobs.score_feed_posts_frozen(spark, base)
+    got = {r.keyword: (r.p, r.q) for r in by_source.groupBy("keyword").agg(F.sum("posts").alias("p"), F.sum("positive").alias("q")).collect()}
+    want = {
+        r.keyword: (r.p, r.q)
+        for r in scored.groupBy("keyword").agg(F.count("*").alias("p"), F.count(F.when(F.col("prediction") == 1.0, 1)).alias("q")).collect()
+    }
+    assert got == want
+    assert by_source.where((F.col("positive_share") < 0) | (F.col("positive_share") > 1)).count() == 0
