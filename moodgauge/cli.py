@@ -107,6 +107,18 @@ def _topic_stream(spark, args):
     return stream_table(spark, args.topic, "topic_messages")
 
 
+def _await_and_register(spark, query, args):
+    """Register the count folder under ``--table`` (if given), then wait for the stream."""
+    from moodgauge.streaming.scoring import COUNTS_SCHEMA
+    from moodgauge.streaming.sinks import read_folder, register_table
+
+    if args.table:
+        register_table(spark, args.table, args.counts, COUNTS_SCHEMA)
+    query.awaitTermination()
+    if args.table and not read_folder(spark, args.counts, COUNTS_SCHEMA).isEmpty():
+        register_table(spark, args.table, args.counts, COUNTS_SCHEMA, recover=True)
+
+
 def cmd_score_stream(args):
     from moodgauge.operators.frozen_model import load_classifier
     from moodgauge.sources.tables import read_table
@@ -121,7 +133,7 @@ def cmd_score_stream(args):
         _topic_stream(spark, args), keywords, scorer, args.counts, args.rejects or f"{args.counts}-rejects",
         args.checkpoint, args.interval, _trigger(args),
     )
-    q.awaitTermination()
+    _await_and_register(spark, q, args)
 
 
 def cmd_train_and_stream(args):
@@ -139,7 +151,7 @@ def cmd_train_and_stream(args):
         _topic_stream(spark, args), keywords, scorer, args.counts,
         args.rejects or f"{args.counts}-rejects", args.checkpoint, args.interval, _trigger(args),
     )
-    q.awaitTermination()
+    _await_and_register(spark, q, args)
 
 
 def cmd_report(args):
@@ -208,7 +220,8 @@ def main(argv=None) -> None:
         p.add_argument("--topic", help="folder with topic_messages")
         p.add_argument("--brokers")
         p.add_argument("--topic-name", default="project-posts")
-        p.add_argument("--counts", required=True)
+        p.add_argument("--counts", required=True, help="folder of the count table")
+        p.add_argument("--table", help="catalog name to register the count table under")
         p.add_argument("--rejects")
         p.add_argument("--checkpoint", required=True)
         p.add_argument("--keywords")

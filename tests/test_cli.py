@@ -35,3 +35,15 @@ def test_backfill_and_compact_commands(spark, sf001, tmp_path):
     main(["compact", "--table", "counts_cli_backfill", "--root", str(tmp_path / "v")])
     rows = spark.table("counts_cli_backfill").groupBy("keyword", "prediction", "dateTime").count()
     assert rows.where("count > 1").count() == 0
+
+
+def test_score_stream_registers_count_table(spark, sf001, tmp_path):
+    main([
+        "score-stream", "--topic", sf001, "--vectors", sf001, "--weights", sf001,
+        "--counts", str(tmp_path / "counts"), "--checkpoint", str(tmp_path / "ck"), "--table", "counts_stream_cli",
+    ])
+    from moodgauge.plans.topic_jobs import count_scored_mentions
+
+    stored = spark.table("counts_stream_cli")
+    assert stored.agg({"total": "sum"}).first()[0] == count_scored_mentions(spark, sf001).agg({"total": "sum"}).first()[0]
+    main(["report", "--table", "counts_stream_cli", "--terms", sf001])

@@ -211,3 +211,31 @@ def test_trained_stream_totals_are_mention_counts(spark, sf001):
     for r in topic_jobs.count_scored_mentions(spark, sf001).collect():
         want[(r.keyword, r.dateTime)] += r.total
     assert got == want
+
+
+def test_relanding_a_day_replaces_only_that_day(spark, sf001, tmp_path):
+    from moodgauge.streaming.posts import land_by_day, read_landed
+
+    feed = read_table(spark, sf001, "feed_posts")
+    table, quarantine = str(tmp_path / "landed"), str(tmp_path / "quarantine")
+    land_by_day(feed, table, quarantine)
+    before = spark_rows(read_landed(spark, table))
+    one_day = feed.where(F.to_date("created_at") == F.lit("2026-05-05"))
+    land_by_day(one_day, table, quarantine)
+    land_by_day(one_day, table, quarantine)
+    assert spark_rows(read_landed(spark, table)) == before
+    assert spark.read.parquet(quarantine).count() == feed.where(F.col("text").isNull()).count()
+
+
+def test_upsert_batches_are_idempotent_and_order_free(spark, sf001, tmp_path):
+    from moodgauge.streaming.posts import read_posts, upsert_posts
+
+    spark.sparkContext.setCheckpointDir(str(tmp_path / "ck"))
+    feed = read_table(spark, sf001, "feed_posts")
+    late = feed.where(F.col("fetched_at") >= F.lit("2026-05-07"))
+    early = feed.where(F.col("fetched_at") < F.lit("2026-05-07"))
+    a, b = str(tmp_path / "a"), str(tmp_path / "b")
+    for part in (late, early, early):
+        upsert_posts(part, a)
+    upsert_posts(feed, b)
+    assert spark_rows(read_posts(spark, a)) == spark_rows(read_posts(spark, b))
