@@ -12,7 +12,7 @@
 ``--tables DIR`` names a folder with one Parquet dataset per table.  Streams
 run live with ``--trigger-seconds N`` and process what is available and stop
 without it.  Keywords, language, intervals, cap and hyperparameters default
-to the original service's settings.
+to the service's standard settings.
 """
 
 from __future__ import annotations
@@ -237,7 +237,7 @@ def main(argv=None) -> None:
             p.add_argument("--quarantine")
             p.add_argument(
                 "--refit-embedding", action="store_true",
-                help="fit a new embedding on every batch under the fixed classifier (original behavior)",
+                help="fit a new embedding on every batch under the fixed classifier",
             )
             _add_model_args(p)
         p.set_defaults(fn=fn)

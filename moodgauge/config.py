@@ -1,7 +1,7 @@
 """Defaults shared by every job.
 
-The values mirror the settings of the original keyword-sentiment service so
-that results match it; every job takes them as arguments as well.
+These are the service's standard settings; every job takes them as
+arguments as well.
 """
 
 # Tracked keywords in report order.

@@ -23,7 +23,7 @@ from moodgauge.functions.text import final_sigma_sql
 
 @dataclass(frozen=True)
 class ModelParams:
-    """Hyperparameters; defaults are the original service's settings plus a fixed seed."""
+    """Hyperparameters; defaults are the service's standard settings plus a fixed seed."""
 
     vector_size: int = config.EMBEDDING_SIZE
     min_count: int = config.EMBEDDING_MIN_COUNT

@@ -1,8 +1,8 @@
 """Relay side: term and language filters, per-cycle cap and message encoding.
 
-The original service asked a remote feed to filter by terms and language and
-kept the first 4,000 posts of every 120 s cycle.  Here the same work runs over
-the raw feed as DataFrame operations.
+The relay keeps raw feed posts that contain a tracked term and are in the
+tracked language, at most 4,000 of them per 120 s ingest cycle, and encodes
+them as JSON topic messages; every step is a DataFrame operation.
 """
 
 from __future__ import annotations

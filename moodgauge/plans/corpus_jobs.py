@@ -13,7 +13,7 @@ from moodgauge.sources import corpus
 from moodgauge.sources.tables import read_table
 
 
-# Reference SQL (DuckDB) for the corpus jobs: the same field grammar as the
+# DuckDB SQL stating the corpus jobs' expected results: the same field grammar as the
 # parser, written with RE2 regular expressions.
 _F = '(?:"(?:[^"]|"")*(?:"[^,]*)?|[^,"][^,]*|)'
 _WS = r"[\t-\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"

@@ -12,7 +12,7 @@ from moodgauge.sources.tables import COUNT_COLUMNS, read_table
 from moodgauge.sources.terms import load_tracked_terms
 
 
-# DuckDB reference SQL over the same tables, used by the tests.
+# DuckDB SQL stating each job's expected result over the same tables; the tests compare.
 
 _LABEL = "CASE WHEN prediction = 1.0 THEN 'Positive' ELSE 'Negative' END"
 _ACTIVE = "SELECT keyword FROM tracked_terms WHERE active"

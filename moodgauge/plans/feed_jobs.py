@@ -19,7 +19,7 @@ from moodgauge.sources.tables import FEED_COLUMNS, read_table
 from moodgauge.sources.terms import load_tracked_terms
 
 
-# DuckDB reference SQL over the same tables, used by the tests.
+# DuckDB SQL stating each job's expected result over the same tables; the tests compare.
 
 LANGUAGE_FILTER_POSTS_SQL = """
 SELECT * FROM feed_posts

@@ -82,7 +82,7 @@ def load_tracked_terms(tracked_terms: DataFrame, max_rows: int = config.MAX_TRAC
 
 
 def default_terms() -> TrackedTerms:
-    """The original service's six keywords, titles and English feed filter."""
+    """The six standard keywords with their titles and the English feed filter."""
     kws = config.KEYWORDS
     return TrackedTerms(
         keywords=kws,

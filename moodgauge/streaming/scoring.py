@@ -59,11 +59,10 @@ def pipeline_scorer(model: PipelineModel) -> Scorer:
 def refit_embedding_scorer(classifier, params=None) -> Scorer:
     """Fit a new embedding on each batch's mention rows, then apply a fixed classifier.
 
-    This reproduces the original stream's behavior, where the vector space
-    changes from batch to batch under an unchanged classifier; a message's class
-    then depends on its batch.  Offered as an opt-in only: the default scorers
+    In this mode the vector space changes from batch to batch under an
+    unchanged classifier, so a message's class depends on its batch.  Offered as an opt-in only: the default scorers
     keep the fitted embedding frozen.  The embedding is fitted on one row per
-    mention (a message with two keywords counts twice), as the original did.
+    mention (a message with two keywords counts twice).
     """
     from pyspark.ml.feature import StopWordsRemover, Tokenizer
 

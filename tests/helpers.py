@@ -1,4 +1,4 @@
-"""Plain-Python reference versions of the service's rules, and result comparison."""
+"""Plain-Python versions of the service's rules, and result comparison."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns exactly what DuckDB computes from the same tables."""
+"""Each job with DuckDB SQL returns exactly what DuckDB computes from the same tables."""
 
 import pytest
 
@@ -44,7 +44,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, data_root, job, sql, scale):
+def test_job_matches_duckdb_sql(spark, data_root, job, sql, scale):
     base = f"{data_root}/{scale}"
     got = spark_rows(job(spark, base))
     want = duck_rows(sql, base, TABLES)
