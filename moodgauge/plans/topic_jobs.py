@@ -11,7 +11,7 @@ from moodgauge import config
 from moodgauge.functions.text import remove_stop_words
 from moodgauge.functions.time import epoch_floor, seconds_between, utc_day
 from moodgauge.operators import mentions as M
-from moodgauge.operators.frozen_model import classify, embed_tokens, load_classifier
+from moodgauge.operators.frozen_model import embed_tokens, load_classifier
 from moodgauge.operators.keywords import filter_keyword, tag_mentions, with_keywords
 from moodgauge.operators.sizing import broadcast_if_small, spread_if_narrow
 from moodgauge.operators.topk import top_k_per_group
