@@ -166,6 +166,31 @@ def relay_cycle_drops(spark: SparkSession, base_dir: str, cap: int = config.INGE
     return relay.cycle_counts(relay.with_cycle(passing), cap)
 
 
+def hourly_relay_volume(spark: SparkSession, base_dir: str, cap: int = config.INGEST_CAP) -> DataFrame:
+    """Per hour and keyword: feed rows that pass the relay filters and rows the cap relays.
+
+    A gap between the two columns shows hours in which the per-cycle cap
+    dropped mentions of a keyword.
+    """
+    terms = _terms(spark, base_dir)
+    passing = relay.with_cycle(relay.language_filter(relay.term_filter(_feed(spark, base_dir), terms.track_terms), terms.language))
+    kept = relay.cap_per_cycle(passing, cap).drop("rank").withColumn("_kept", F.lit(1))
+    rows = passing.withColumn("_kept", F.lit(0)).unionByName(kept)
+    tagged = with_post_keywords(rows, terms.keywords)
+    return (
+        tagged.select(
+            epoch_floor(F.col("created_at"), 3600).alias("hour_start"),
+            F.explode("keywords").alias("keyword"),
+            "_kept",
+        )
+        .groupBy("hour_start", "keyword")
+        .agg(
+            F.count(F.when(F.col("_kept") == 0, 1)).alias("passing"),
+            F.count(F.when(F.col("_kept") == 1, 1)).alias("relayed"),
+        )
+    )
+
+
 def encode_post_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every feed row encoded as an unkeyed JSON message value."""
     return relay.encode_value(_feed(spark, base_dir)).select("post_id", "fetched_at", "value")

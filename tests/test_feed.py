@@ -136,3 +136,12 @@ def test_sentiment_by_source_adds_up(spark, base):
     }
     assert got == want
     assert by_source.where((F.col("positive_share") < 0) | (F.col("positive_share") > 1)).count() == 0
+
+
+def test_hourly_relay_volume(spark, base):
+    vol = feed_jobs.hourly_relay_volume(spark, base, cap=25)
+    assert vol.where(F.col("relayed") > F.col("passing")).count() == 0
+    relayed_rows = feed_jobs.relay_cycle_drops(spark, base, cap=25).agg(F.sum("kept")).first()[0] or 0
+    assert vol.count() > 0 and relayed_rows > 0
+    uncapped = feed_jobs.hourly_relay_volume(spark, base, cap=10**6)
+    assert uncapped.where(F.col("relayed") != F.col("passing")).count() == 0
