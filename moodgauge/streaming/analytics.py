@@ -20,7 +20,7 @@ from moodgauge.operators.keywords import tag_mentions, with_clean_text
 from moodgauge.operators.sketches import merge_summaries, misra_gries
 from moodgauge.operators.topk import top_k_per_group
 from moodgauge.sources.messages import DECODED_COLUMNS, decode_messages
-from moodgauge.streaming.sinks import batch_handler, read_batches, write_batch
+from moodgauge.streaming.sinks import batch_handler, read_batches, read_folder, upsert_lowest, write_batch
 
 
 def _start(stream: DataFrame, checkpoint: str, process, trigger_seconds: int | None) -> StreamingQuery:
@@ -157,28 +157,47 @@ def read_top_hashtags(spark: SparkSession, out_path: str, top: int = 20, counter
 DEDUPE_SCHEMA = "partition int, offset bigint, post_id bigint, text string"
 
 
-def start_dedupe(topic_stream: DataFrame, out_path: str, checkpoint: str, trigger_seconds: int | None = None) -> StreamingQuery:
-    """Drop re-sent posts: the first accepted copy of each post id passes, later copies do not.
-
-    The seen post ids live in the stream's state store, so they survive
-    batches and restarts.  Messages without a post id are all kept (each is
-    its own key).
+def start_dedupe(
+    topic_stream: DataFrame, out_path: str, checkpoint: str, trigger_seconds: int | None = None
+) -> StreamingQuery:
+    """Keep one copy of each post: the accepted copy with the lowest (partition, offset).
+
+    A streaming ``min_by`` aggregation keyed by post id holds the lowest copy
+    seen so far in the state store (kept across batches and restarts).  Its
+    partial aggregation collapses copies before the shuffle, so a post re-sent
+    a million times is still one row per task.  Each batch's changed keys are
+    upserted into the output table; a later, lower copy replaces an earlier
+    pick, so the result does not depend on arrival order.  Messages without a
+    post id are all kept (each is its own key).
     """
     decoded = decode_messages(topic_stream).where(F.col("reason").isNull())
-    keyed = decoded.withColumn(
-        "_dedupe_key",
-        F.when(F.col("post_id").isNotNull(), F.concat(F.lit("p"), F.col("post_id").cast("string"))).otherwise(
-            F.concat_ws(":", F.lit("m"), F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string"))
-        ),
+    key = F.when(F.col("post_id").isNotNull(), F.concat(F.lit("p"), F.col("post_id").cast("string"))).otherwise(
+        F.concat_ws(":", F.lit("m"), F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string"))
+    )
+    lowest = (
+        decoded.withColumn("_dedupe_key", key)
+        .groupBy("_dedupe_key")
+        .agg(
+            F.min_by(
+                F.struct("partition", "offset", "post_id", "text"), F.struct("partition", "offset")
+            ).alias("_first")
+        )
+        .select("_dedupe_key", "_first.*")
     )
-    kept = keyed.dropDuplicates(["_dedupe_key"]).select("partition", "offset", "post_id", "text")
 
     def process(batch: DataFrame, batch_id: int, sid: str) -> None:
-        write_batch(batch, out_path, sid, batch_id)
+        upsert_lowest(batch, out_path, "_dedupe_key", ("partition", "offset"))
 
-    return _start(kept, checkpoint, process, trigger_seconds)
+    writer = (
+        lowest.writeStream.outputMode("update")
+        .foreachBatch(batch_handler(checkpoint, process))
+        .option("checkpointLocation", checkpoint)
+    )
+    writer = writer.trigger(processingTime=f"{trigger_seconds} seconds") if trigger_seconds else writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def read_dedupe(spark: SparkSession, out_path: str) -> DataFrame:
     """The kept messages."""
-    return read_batches(spark, out_path, DEDUPE_SCHEMA).select("partition", "offset", "post_id", "text")
+    schema = "_dedupe_key string, " + DEDUPE_SCHEMA + ", bucket int"
+    return read_folder(spark, out_path, schema).select("partition", "offset", "post_id", "text")

@@ -92,3 +92,30 @@ def register_table(
     if recover:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     spark.sql(f"REFRESH TABLE {name}")
+
+
+def upsert_lowest(batch: DataFrame, path: str, key_col: str, order_cols: tuple[str, ...], buckets: int = 64) -> None:
+    """Merge ``batch`` into the keyed table at ``path``, keeping per key the row lowest in ``order_cols``.
+
+    The table is hash-bucketed by key; only buckets the batch touches are
+    read, merged and replaced, and the merge is idempotent, so a replayed
+    batch changes nothing.  Lineage is cut (checkpoint) before the touched
+    buckets are overwritten.
+    """
+    spark = batch.sparkSession
+    columns = batch.columns
+    bucket = F.pmod(F.xxhash64(key_col), F.lit(buckets)).cast("int")
+    incoming = batch.withColumn("bucket", bucket)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in batch.schema.fields) + ", bucket int"
+    current = read_folder(spark, path, schema)
+    touched = incoming.select("bucket").distinct()
+    merged_input = current.join(F.broadcast(touched), "bucket", "left_semi").select(*columns).unionByName(batch)
+    order = F.struct(*order_cols)
+    merged = (
+        merged_input.groupBy(key_col)
+        .agg(F.min_by(F.struct(*[c for c in columns if c != key_col]), order).alias("_row"))
+        .select(key_col, "_row.*")
+        .withColumn("bucket", bucket)
+        .checkpoint()
+    )
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)

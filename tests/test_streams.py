@@ -239,3 +239,26 @@ def test_upsert_batches_are_idempotent_and_order_free(spark, sf001, tmp_path):
         upsert_posts(part, a)
     upsert_posts(feed, b)
     assert spark_rows(read_posts(spark, a)) == spark_rows(read_posts(spark, b))
+
+
+def test_dedupe_keeps_lowest_copy_across_batches(spark, tmp_path):
+    import json
+
+    from moodgauge.sources.tables import SCHEMAS
+
+    # Made-up messages: post 42 first arrives in partition 1, then a lower copy
+    # arrives in partition 0 in a later file; one message has no post id.
+    def msg(partition, offset, post_id, text):
+        value = json.dumps({"post_id": post_id, "text": text}).encode()
+        return ("t", partition, offset, dt.datetime(2026, 5, 4), None, value)
+
+    src = tmp_path / "src" / "topic_messages.parquet"
+    first = [msg(1, 5, 42, "copy in partition one"), msg(1, 6, 7, "other post")]
+    second = [msg(0, 100, 42, "copy in partition zero"), msg(0, 101, None, "no id"), msg(0, 102, 7, "later copy")]
+    for rows in (first, second):
+        spark.createDataFrame(rows, SCHEMAS["topic_messages"]).coalesce(1).write.mode("append").parquet(str(src))
+    stream = stream_table(spark, str(tmp_path / "src"), "topic_messages")
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    analytics.start_dedupe(stream, out, ck).awaitTermination()
+    got = sorted((r.partition, r.offset, r.post_id) for r in analytics.read_dedupe(spark, out).collect())
+    assert got == [(0, 100, 42), (0, 101, None), (0, 102, 7)]
