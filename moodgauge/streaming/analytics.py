@@ -20,7 +20,7 @@ from moodgauge.operators.keywords import tag_mentions, with_clean_text
 from moodgauge.operators.sketches import merge_summaries, misra_gries
 from moodgauge.operators.topk import top_k_per_group
 from moodgauge.sources.messages import DECODED_COLUMNS, decode_messages
-from moodgauge.streaming.sinks import batch_handler, read_batches, read_folder, upsert_lowest, write_batch
+from moodgauge.streaming.sinks import batch_handler, read_batches, read_folder, upsert_keyed, write_batch
 
 
 def _start(stream: DataFrame, checkpoint: str, process, trigger_seconds: int | None) -> StreamingQuery:
@@ -186,7 +186,7 @@ def start_dedupe(
     )
 
     def process(batch: DataFrame, batch_id: int, sid: str) -> None:
-        upsert_lowest(batch, out_path, "_dedupe_key", ("partition", "offset"))
+        upsert_keyed(batch, out_path, "_dedupe_key", ("partition", "offset"), keep="lowest")
 
     writer = (
         lowest.writeStream.outputMode("update")

@@ -3,20 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
-from moodgauge.operators.sizing import broadcast_if_small
 from moodgauge.sources.feed import latest_post_versions, quarantined_feed_rows, valid_feed_rows
 from moodgauge.sources.tables import FEED_COLUMNS, SCHEMAS
-from moodgauge.streaming.sinks import batch_handler, read_folder
-
-POST_BUCKETS = 64
-
-
-def _bucket(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn("bucket", F.pmod(F.xxhash64("post_id"), F.lit(buckets)).cast("int"))
+from moodgauge.streaming.sinks import batch_handler, read_folder, upsert_keyed
 
 
 def read_posts(spark: SparkSession, path: str) -> DataFrame:
@@ -24,28 +15,15 @@ def read_posts(spark: SparkSession, path: str) -> DataFrame:
     return read_folder(spark, path, SCHEMAS["feed_posts"] + ", bucket int").select(*FEED_COLUMNS)
 
 
-def upsert_posts(batch: DataFrame, path: str, buckets: int = POST_BUCKETS) -> None:
+def upsert_posts(batch: DataFrame, path: str) -> None:
     """Merge ``batch`` into the post table at ``path``, keyed by post_id.
 
-    The table is hash-bucketed by post_id; only the buckets the batch touches
-    are read, merged (the copy with the greatest ``fetched_at`` wins) and
-    replaced.  Re-running a batch changes nothing.
+    Re-deliveries inside the batch collapse map-side first; then the copy with
+    the greatest ``fetched_at`` wins against the stored row.  Only the hash
+    buckets the batch touches are rewritten, and re-running a batch changes
+    nothing.
     """
-    spark = batch.sparkSession
-    incoming = _bucket(latest_post_versions(batch), buckets)
-    try:
-        current = spark.read.schema(SCHEMAS["feed_posts"] + ", bucket int").parquet(path)
-        touched = broadcast_if_small(incoming.select("bucket").distinct(), 100_000)
-        merged_input = current.join(touched, "bucket").select(*FEED_COLUMNS).unionByName(incoming.select(*FEED_COLUMNS))
-    except AnalysisException:
-        merged_input = incoming.select(*FEED_COLUMNS)
-    merged = _bucket(latest_post_versions(merged_input), buckets).checkpoint()
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
+    upsert_keyed(latest_post_versions(batch), path, "post_id", ("fetched_at",), keep="highest")
 
 
 def start_post_upserts(feed_stream: DataFrame, path: str, checkpoint: str, trigger_seconds: int | None = None) -> StreamingQuery:
