@@ -112,3 +112,21 @@ def sentiment_shift_alerts(
         )
         .select("keyword", "hour_start", "total", "share", "previous_share")
     )
+
+
+def sentiment_by_hour_of_day(counts: DataFrame, terms: TrackedTerms) -> DataFrame:
+    """Positive share per active keyword and UTC hour of the day (0-23), all days together.
+
+    Separates a keyword's daily rhythm from real shifts in its sentiment.
+    """
+    hour = F.pmod(F.floor(F.unix_micros(F.col("dateTime")) / F.lit(3_600_000_000)), F.lit(24)).cast("int")
+    return (
+        active_counts(counts, terms)
+        .withColumn("hour_of_day", hour)
+        .groupBy("keyword", "hour_of_day")
+        .agg(
+            F.sum("total").cast("bigint").alias("total"),
+            F.coalesce(F.sum(F.when(F.col("prediction") == 1.0, F.col("total"))), F.lit(0)).cast("bigint").alias("positive"),
+        )
+        .withColumn("positive_share", ratio(F.col("positive"), F.col("total")))
+    )

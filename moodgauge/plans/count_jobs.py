@@ -86,6 +86,16 @@ WHERE previous_share IS NOT NULL AND abs(share - previous_share) > 0.15
   AND total >= 20 AND previous_total >= 20
 """
 
+SENTIMENT_BY_HOUR_OF_DAY_SQL = f"""
+SELECT keyword, CAST(floor(epoch(dateTime) / 3600) AS BIGINT) % 24 AS hour_of_day,
+       CAST(SUM(total) AS BIGINT) AS total,
+       CAST(COALESCE(SUM(CASE WHEN prediction = 1.0 THEN total END), 0) AS BIGINT) AS positive,
+       COALESCE(SUM(CASE WHEN prediction = 1.0 THEN total END), 0)::DOUBLE / SUM(total) AS positive_share
+FROM prediction_counts
+WHERE keyword IN ({_ACTIVE})
+GROUP BY 1, 2
+"""
+
 DEDUPE_COUNT_REPLAYS_SQL = """
 SELECT DISTINCT keyword, prediction, dateTime, total FROM prediction_counts
 """
@@ -140,6 +150,11 @@ def sentiment_shift_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return report.sentiment_shift_alerts(_counts(spark, base_dir), _terms(spark, base_dir))
 
 
+def sentiment_by_hour_of_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Positive share per active keyword and UTC hour of the day across all stored days."""
+    return report.sentiment_by_hour_of_day(_counts(spark, base_dir), _terms(spark, base_dir))
+
+
 def dedupe_count_replays(spark: SparkSession, base_dir: str) -> DataFrame:
     """The count table with replayed duplicate rows kept once."""
     return counts_table.dedupe_replays(_counts(spark, base_dir))

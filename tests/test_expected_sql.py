@@ -15,6 +15,7 @@ CASES = [
     (count_jobs.hourly_keyword_trend, count_jobs.HOURLY_KEYWORD_TREND_SQL),
     (count_jobs.daily_sentiment_share, count_jobs.DAILY_SENTIMENT_SHARE_SQL),
     (count_jobs.sentiment_shift_alerts, count_jobs.SENTIMENT_SHIFT_ALERTS_SQL),
+    (count_jobs.sentiment_by_hour_of_day, count_jobs.SENTIMENT_BY_HOUR_OF_DAY_SQL),
     (count_jobs.dedupe_count_replays, count_jobs.DEDUPE_COUNT_REPLAYS_SQL),
     (count_jobs.compact_count_table, count_jobs.COMPACT_COUNT_TABLE_SQL),
     (feed_jobs.language_filter_posts, feed_jobs.LANGUAGE_FILTER_POSTS_SQL),
