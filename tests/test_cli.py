@@ -47,3 +47,22 @@ def test_score_stream_registers_count_table(spark, sf001, tmp_path):
     stored = spark.table("counts_stream_cli")
     assert stored.agg({"total": "sum"}).first()[0] == count_scored_mentions(spark, sf001).agg({"total": "sum"}).first()[0]
     main(["report", "--table", "counts_stream_cli", "--terms", sf001])
+
+
+def test_holdout_relay_and_trained_stream_commands(spark, sf0001, tmp_path):
+    main(["holdout", "--corpus", sf0001, "--model", str(tmp_path / "m"), "--scores", str(tmp_path / "scores")])
+    scores = spark.read.parquet(str(tmp_path / "scores"))
+    assert scores.columns == ["line_id", "label", "tweet", "probability", "prediction"] and scores.count() > 0
+
+    main(["relay", "--feed", sf0001, "--out", str(tmp_path / "topic"), "--checkpoint", str(tmp_path / "rck"), "--cap", "25"])
+    relayed = spark.read.parquet(str(tmp_path / "topic"))
+    assert relayed.count() > 0
+    assert relayed.groupBy("cycle_start").count().where("count > 25").count() == 0
+
+    for flag in ([], ["--refit-embedding"]):
+        out = tmp_path / ("refit" if flag else "frozen")
+        main([
+            "train-and-stream", "--corpus", sf0001, "--topic", sf0001, "--counts", str(out / "counts"),
+            "--checkpoint", str(out / "ck"), *flag,
+        ])
+        assert spark.read.parquet(str(out / "counts")).count() > 0
