@@ -262,3 +262,34 @@ def test_dedupe_keeps_lowest_copy_across_batches(spark, tmp_path):
     analytics.start_dedupe(stream, out, ck).awaitTermination()
     got = sorted((r.partition, r.offset, r.post_id) for r in analytics.read_dedupe(spark, out).collect())
     assert got == [(0, 100, 42), (0, 101, None), (0, 102, 7)]
+
+
+def test_replayed_batch_and_new_checkpoint(spark, sf001, tmp_path):
+    import os
+
+    counts, rejects = str(tmp_path / "counts"), str(tmp_path / "rejects")
+
+    def run(ck):
+        stream = stream_table(spark, sf001, "topic_messages")
+        scoring.start_count_stream(stream, KEYWORDS, _frozen_scorer(spark, sf001), counts, rejects, ck).awaitTermination()
+
+    def total():
+        return read_batches(spark, counts, scoring.COUNTS_SCHEMA).agg(F.sum("total")).first()[0]
+
+    first_ck = str(tmp_path / "ck1")
+    run(first_ck)
+    once = total()
+    # Drop the commit marker of the last batch: the restart must replay it.
+    commits = os.path.join(first_ck, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    run(first_ck)
+    assert total() == once
+    # A second stream with its own checkpoint adds its rows beside the first stream's.
+    run(str(tmp_path / "ck2"))
+    stored = read_batches(spark, counts, scoring.COUNTS_SCHEMA)
+    assert stored.select("stream_id").distinct().count() == 2
+    assert total() == 2 * once
