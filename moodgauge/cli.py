@@ -21,7 +21,7 @@ import argparse
 import datetime as dt
 
 from moodgauge import config
-from moodgauge.session import build_session
+from moodgauge.session import build_session, checkpoint_root
 
 
 def _terms(spark, folder):
@@ -167,6 +167,7 @@ def cmd_backfill(args):
     from moodgauge.plans.topic_jobs import frozen_counts_between
 
     spark = build_session("moodgauge-backfill")
+    checkpoint_root(spark)
     start = dt.datetime.fromisoformat(args.start)
     end = dt.datetime.fromisoformat(args.end)
     fresh = frozen_counts_between(spark, args.tables, start, end)
@@ -178,6 +179,7 @@ def cmd_compact(args):
     from moodgauge.operators.counts_table import compact, publish_version
 
     spark = build_session("moodgauge-compact")
+    checkpoint_root(spark)
     publish_version(spark, compact(spark.table(args.table)).checkpoint(), args.table, args.root)
 
 

@@ -38,3 +38,26 @@ def test_tokenizer_matches_python(spark, batch):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(batch)], "i int, t string")
     for r in tokenize(df, "t", "w").collect():
         assert r.w == py_tokenize(batch[r.i])
+
+
+# Made-up CSV lines: fields built from quotes, commas, spaces, digits and
+# letters, so quoting, doubled quotes, cut text and padded labels all occur.
+CSV_PIECES = ['"', '""', ",", " ", "1", "0", "-", "+", "a", "b", "x y", "\t", "é"]
+csv_lines = st.lists(st.lists(st.sampled_from(CSV_PIECES), max_size=30).map("".join), min_size=60, max_size=60)
+
+
+@settings(max_examples=5, deadline=None)
+@given(csv_lines)
+def test_csv_fields_match_python_csv(spark, lines):
+    from moodgauge.sources import corpus
+    from tests.helpers import parse_csv_line
+
+    df = spark.createDataFrame([(i, "f/x.csv", i, line) for i, line in enumerate(lines)], "line_id bigint, file string, line_no bigint, line string")
+    parsed = {r.line_id: r for r in corpus.parse_lines(df).collect()}
+    for i, line in enumerate(lines):
+        want = parse_csv_line(line)
+        got = parsed[i]
+        if isinstance(want, str):
+            assert got.reason == want, line
+        else:
+            assert got.reason is None and (got.label, got.sentence, got.tweet) == want, line
