@@ -131,7 +131,7 @@ def cmd_score_stream(args):
     keywords = args.keywords.split(",") if args.keywords else list(config.KEYWORDS)
     q = start_count_stream(
         _topic_stream(spark, args), keywords, scorer, args.counts, args.rejects or f"{args.counts}-rejects",
-        args.checkpoint, args.interval, _trigger(args),
+        args.checkpoint, args.interval, _trigger(args), stamp=args.stamp,
     )
     _await_and_register(spark, q, args)
 
@@ -149,7 +149,7 @@ def cmd_train_and_stream(args):
     scorer = refit_embedding_scorer(classifier_of(model), params) if args.refit_embedding else pipeline_scorer(model)
     q = start_count_stream(
         _topic_stream(spark, args), keywords, scorer, args.counts,
-        args.rejects or f"{args.counts}-rejects", args.checkpoint, args.interval, _trigger(args),
+        args.rejects or f"{args.counts}-rejects", args.checkpoint, args.interval, _trigger(args), stamp=args.stamp,
     )
     _await_and_register(spark, q, args)
 
@@ -229,6 +229,10 @@ def main(argv=None) -> None:
         p.add_argument("--keywords")
         p.add_argument("--interval", type=int, default=config.SCORING_INTERVAL_SECONDS)
         p.add_argument("--trigger-seconds", type=int)
+        p.add_argument(
+            "--stamp", choices=("window", "processing"), default="window",
+            help="date counts by the broker-time window (default) or by each micro-batch's trigger time",
+        )
         if name == "score-stream":
             p.add_argument("--vectors", required=True, help="folder with word_vectors")
             p.add_argument("--weights", required=True, help="folder with classifier_weights")

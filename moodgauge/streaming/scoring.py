@@ -95,10 +95,18 @@ def count_batch(
     keywords: Sequence[str],
     scorer: Scorer,
     interval_seconds: int = config.SCORING_INTERVAL_SECONDS,
+    batch_time_col: str | None = None,
 ) -> DataFrame:
-    """Counts per keyword, class and batch time for a frame of decoded, accepted messages."""
+    """Counts per keyword, class and batch time for a frame of decoded, accepted messages.
+
+    The batch time is the end of the epoch-aligned window holding the broker
+    timestamp, or the value of ``batch_time_col`` when given.
+    """
     tagged = with_keywords(with_clean_text(messages), keywords).where(F.size("keywords") > 0)
-    tagged = M.with_batch_time(tagged, "timestamp", interval_seconds)
+    if batch_time_col:
+        tagged = tagged.withColumn("dateTime", F.col(batch_time_col))
+    else:
+        tagged = M.with_batch_time(tagged, "timestamp", interval_seconds)
     scored = scorer(tagged, list(M.MESSAGE_KEY), ["dateTime", "keywords"])
     mentions = scored.select(F.explode("keywords").alias("keyword"), "prediction", "dateTime")
     return M.count_mentions(mentions).select(*COUNT_COLUMNS)
@@ -113,20 +121,30 @@ def start_count_stream(
     checkpoint: str,
     interval_seconds: int = config.SCORING_INTERVAL_SECONDS,
     trigger_seconds: int | None = None,
+    stamp: str = "window",
 ) -> StreamingQuery:
     """Start the scoring stream.
 
     With ``trigger_seconds`` it runs a batch every so many seconds; without,
-    it processes what is available and stops.
+    it processes what is available and stops.  ``stamp="window"`` dates counts
+    by the 60 s window of the broker time (independent of batching);
+    ``stamp="processing"`` dates them by the micro-batch's own trigger time,
+    which the checkpoint keeps stable when a batch is replayed.
     """
+    if stamp not in ("window", "processing"):
+        raise ValueError("stamp must be 'window' or 'processing'")
+    time_col = "_batch_time" if stamp == "processing" else None
+    if time_col:
+        topic_stream = topic_stream.withColumn(time_col, F.current_timestamp())
 
     def process(batch: DataFrame, batch_id: int, sid: str) -> None:
         decoded = decode_messages(spread_if_narrow(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rejects = decoded.where(F.col("reason").isNotNull()).select("partition", "offset", "reason")
             write_batch(rejects, rejects_path, sid, batch_id)
-            accepted = decoded.where(F.col("reason").isNull()).select(*DECODED_COLUMNS)
-            write_batch(count_batch(accepted, keywords, scorer, interval_seconds), counts_path, sid, batch_id)
+            accepted = decoded.where(F.col("reason").isNull()).select(*DECODED_COLUMNS, *([time_col] if time_col else []))
+            counts = count_batch(accepted, keywords, scorer, interval_seconds, batch_time_col=time_col)
+            write_batch(counts, counts_path, sid, batch_id)
         finally:
             decoded.unpersist()
 

@@ -293,3 +293,17 @@ def test_replayed_batch_and_new_checkpoint(spark, sf001, tmp_path):
     stored = read_batches(spark, counts, scoring.COUNTS_SCHEMA)
     assert stored.select("stream_id").distinct().count() == 2
     assert total() == 2 * once
+
+
+def test_processing_time_stamp(spark, sf001, tmp_path):
+    counts = str(tmp_path / "counts")
+    stream = stream_table(spark, sf001, "topic_messages")
+    scoring.start_count_stream(
+        stream, KEYWORDS, _frozen_scorer(spark, sf001), counts, str(tmp_path / "rejects"), str(tmp_path / "ck"),
+        stamp="processing",
+    ).awaitTermination()
+    stored = read_batches(spark, counts, scoring.COUNTS_SCHEMA)
+    assert stored.select("dateTime").distinct().count() == 1
+    got = {(r.keyword, r.prediction): r.t for r in stored.groupBy("keyword", "prediction").agg(F.sum("total").alias("t")).collect()}
+    want = {(r.keyword, r.prediction): r.t for r in topic_jobs.count_scored_mentions(spark, sf001).groupBy("keyword", "prediction").agg(F.sum("total").alias("t")).collect()}
+    assert got == want
