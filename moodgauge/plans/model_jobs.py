@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
@@ -87,17 +89,26 @@ def tune_classifier_regularization(spark: SparkSession, base_dir: str, grid=(0.0
     embedding = Pipeline(stages=mdl.embedding_stages(params)).fit(train)
     train_f = embedding.transform(train).select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
     test_f = embedding.transform(test).select("line_id", "label", "features").persist(StorageLevel.MEMORY_AND_DISK)
-    results = []
+    estimator = mdl.classifier_stage(params)
+    maps = [{estimator.regParam: float(reg)} for reg in grid]
+
+    def evaluate(fitted):
+        index, lr = fitted
+        scored = lr.transform(test_f)
+        row = scored.agg(F.count(F.lit(1)).alias("n"), _accuracy(scored).alias("acc")).first()
+        return index, (float(grid[index]), int(row.n), float(row.acc) if row.acc is not None else None)
+
     try:
-        for reg in grid:
-            lr = mdl.classifier_stage(mdl.ModelParams(reg_param=reg)).fit(train_f)
-            scored = lr.transform(test_f)
-            row = scored.agg(F.count(F.lit(1)).alias("n"), _accuracy(scored).alias("acc")).first()
-            results.append((float(reg), int(row.n), float(row.acc) if row.acc is not None else None))
+        # The fits are independent Spark jobs over one cached feature table:
+        # run them side by side, as MLlib's tuning classes do.
+        fits = estimator.fitMultiple(train_f, maps)
+        with ThreadPool(len(maps)) as pool:
+            results = dict(pool.map(lambda _: evaluate(next(fits)), range(len(maps))))
     finally:
         train_f.unpersist()
         test_f.unpersist()
-    return spark.createDataFrame(results, "reg_param double, test_rows bigint, accuracy double")
+    rows = [results[i] for i in range(len(maps))]
+    return spark.createDataFrame(rows, "reg_param double, test_rows bigint, accuracy double")
 
 
 def fit_word_embedding(spark: SparkSession, base_dir: str) -> DataFrame:

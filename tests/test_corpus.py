@@ -64,6 +64,7 @@ def test_accepted_and_rejected_cover_every_line(spark, sf001):
 
 
 def test_tokenizer_rules(spark):
+    # Made-up sentences covering negations, doubled and edge spaces, punctuation and empty input.
     cases = ["I am NOT happy", "Good  day", " x y ", "no, the end.", "", " ", "a b​c\td\n"]
     df = spark.createDataFrame([(i, c) for i, c in enumerate(cases)], "line_id int, sentence string")
     from moodgauge.functions.text import remove_stop_words, tokenize as tok

@@ -17,6 +17,7 @@ KEYWORDS = ["maga", "dictator", "impeach", "drain", "swamp", "comey"]
 
 
 def test_write_batch_replaces_only_its_own_batch(spark, tmp_path):
+    # Made-up count rows; only their identity matters here.
     path = str(tmp_path / "counts")
     schema = "keyword string, total bigint"
     rows = spark.createDataFrame([("a", 1), ("b", 2)], schema)
