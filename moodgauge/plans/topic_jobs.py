@@ -102,6 +102,20 @@ FROM per_minute p JOIN stats s USING (keyword)
 WHERE p.mentions > s.mean_mentions + 3 * s.sd_mentions
 """
 
+KEYWORD_FIRST_SEEN_SQL = f"""
+WITH tagged AS ({TAG_KEYWORD_MENTIONS_SQL}),
+stamped AS (
+  SELECT t.keyword, m."timestamp", m."partition", m."offset",
+         CAST(DATE '1970-01-01' + CAST(floor(epoch(m."timestamp") / 86400) AS INTEGER) AS DATE) AS day
+  FROM tagged t JOIN topic_messages m ON m."partition" = t."partition" AND m."offset" = t."offset"),
+firsts AS (
+  SELECT day, keyword, "timestamp" AS first_seen, "partition", "offset" FROM stamped
+  QUALIFY row_number() OVER (PARTITION BY day, keyword ORDER BY "timestamp", "partition", "offset") = 1),
+counts AS (SELECT day, keyword, count(*) AS mentions FROM stamped GROUP BY 1, 2)
+SELECT f.day, f.keyword, f.first_seen, f."partition", f."offset", c.mentions
+FROM firsts f JOIN counts c ON c.day = f.day AND c.keyword = f.keyword
+"""
+
 LATE_ARRIVAL_REPORT_SQL = rf"""
 WITH d AS (SELECT * FROM ({DECODED_MESSAGES_SQL}) WHERE reason IS NULL),
 timed AS (
@@ -328,6 +342,29 @@ def late_arrival_report(spark: SparkSession, base_dir: str, late_seconds: float
     )
 
 
+def keyword_first_seen(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC day and keyword: the first message that mentions it, by broker time, and the day's mentions.
+
+    Times how fast a topic picks up each day.  Ties in broker time go to the
+    lower (partition, offset).
+    """
+    first = F.struct("timestamp", "partition", "offset")
+    return (
+        _mentions(spark, base_dir)
+        .withColumn("day", utc_day(F.col("timestamp")))
+        .groupBy("day", "keyword")
+        .agg(F.min(first).alias("_first"), F.count(F.lit(1)).alias("mentions"))
+        .select(
+            "day",
+            "keyword",
+            F.col("_first.timestamp").alias("first_seen"),
+            F.col("_first.partition").alias("partition"),
+            F.col("_first.offset").alias("offset"),
+            "mentions",
+        )
+    )
+
+
 def text_length_quantiles_approx(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate quartiles and 99th percentile of cleaned mention length per keyword."""
     qs = F.percentile_approx(F.char_length("text"), [0.25, 0.5, 0.75, 0.99], accuracy)

@@ -244,3 +244,23 @@ def test_sliding_share_brute_force(spark, sf001, message_scores):
         for r in topic_jobs.sliding_sentiment_share(spark, sf001).collect()
     }
     assert got == want
+
+
+def test_keyword_first_seen_brute_force(spark, sf001):
+    want = {}
+    for r in read_table(spark, sf001, "topic_messages").collect():
+        status, obj = decode(r.value)
+        if status != "ok":
+            continue
+        text = clean(obj["text"])
+        for k in KEYWORDS:
+            if k in text:
+                key = (r.timestamp.date(), k)
+                first, n = want.get(key, (None, 0))
+                cand = (r.timestamp, r.partition, r.offset)
+                want[key] = (cand if first is None or cand < first else first, n + 1)
+    got = {
+        (r.day, r.keyword): ((r.first_seen, r.partition, r.offset), r.mentions)
+        for r in topic_jobs.keyword_first_seen(spark, sf001).collect()
+    }
+    assert got == want
