@@ -61,3 +61,51 @@ def test_csv_fields_match_python_csv(spark, lines):
             assert got.reason == want, line
         else:
             assert got.reason is None and (got.label, got.sentence, got.tweet) == want, line
+
+
+# Made-up message payloads: objects whose fields take every JSON type, plus
+# arrays, scalars and truncated text.
+json_scalars = st.one_of(
+    st.none(), st.booleans(), st.integers(min_value=-(2**63), max_value=2**63 - 1),
+    st.floats(allow_nan=False, allow_infinity=False), st.text(max_size=12),
+)
+json_values = st.recursive(json_scalars, lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text(max_size=5), inner, max_size=3), max_leaves=6)
+payload = st.fixed_dictionaries(
+    {},
+    optional={"text": json_values, "post_id": json_values, "lang": json_values, "user": json_values, "ts": json_values},
+)
+
+
+def _encode(obj, indent, cut):
+    import json
+
+    raw = json.dumps(obj, indent=indent, ensure_ascii=bool(indent)).encode("utf-8")
+    return raw[: max(0, len(raw) - cut)] if cut else raw
+
+
+messages_st = st.lists(
+    st.tuples(st.one_of(payload, json_values), st.sampled_from([None, 6]), st.sampled_from([0, 0, 0, 3])),
+    min_size=40, max_size=40,
+)
+
+
+@settings(max_examples=5, deadline=None)
+@given(messages_st)
+def test_decode_matches_python_json(spark, items):
+    from moodgauge.sources.messages import decode_messages
+    from tests.helpers import decode
+
+    values = [_encode(obj, indent, cut) for obj, indent, cut in items]
+    df = spark.createDataFrame(
+        [("t", 0, i, None, None, v) for i, v in enumerate(values)],
+        "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary",
+    )
+    got = {r.offset: r for r in decode_messages(df).collect()}
+    for i, v in enumerate(values):
+        status, obj = decode(v)
+        assert (got[i].reason or "ok") == status, v
+        if status == "ok":
+            assert got[i].text == obj["text"]
+            pid = obj.get("post_id")
+            want_pid = pid if isinstance(pid, int) and not isinstance(pid, bool) else None
+            assert got[i].post_id == want_pid, v
