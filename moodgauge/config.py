@@ -44,9 +44,11 @@ WHITESPACE_CLASS = (
     "\\u2028\\u2029\\u202f\\u205f\\u3000"
 )
 
-# Largest lookup table the jobs ship to every executor as a broadcast.
-# Anything larger is joined with a shuffle instead.
-MAX_BROADCAST_ROWS = 2_000_000
-
-# Largest configuration table (tracked terms) read onto the driver.
-MAX_TRACKED_TERMS = 10_000
+# Largest lookup table the jobs ship to every executor as a broadcast: a
+# vocabulary row (word and three doubles) takes about 100 bytes, so the bound
+# keeps a broadcast near 100 MB.  Anything larger is joined with a shuffle.
+MAX_BROADCAST_ROWS = 1_000_000
+
+# Largest keyword configuration read onto the driver; its values become
+# literals in every plan that tags text.
+MAX_TRACKED_TERMS = 1_000

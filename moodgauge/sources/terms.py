@@ -39,10 +39,13 @@ class TrackedTerms:
 
 
 def _lookup(mapping: dict, key: Column, kind: str) -> Column:
-    expr = F.lit(None).cast(kind)
+    """Value of ``key`` in a literal map (null when absent)."""
+    if not mapping:
+        return F.lit(None).cast(kind)
+    pairs = []
     for k, v in mapping.items():
-        expr = F.when(key == F.lit(k), F.lit(v).cast(kind)).otherwise(expr)
-    return expr
+        pairs += [F.lit(k), F.lit(v).cast(kind)]
+    return F.try_element_at(F.create_map(*pairs), key)
 
 
 def load_tracked_terms(tracked_terms: DataFrame, max_rows: int = config.MAX_TRACKED_TERMS) -> TrackedTerms:
