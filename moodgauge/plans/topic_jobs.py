@@ -326,6 +326,27 @@ def keyword_spike_minutes(spark: SparkSession, base_dir: str, sigmas: float = 3.
     )
 
 
+def keyword_burst_sources(spark: SparkSession, base_dir: str, top: int = 5, sigmas: float = 3.0) -> DataFrame:
+    """The accounts behind each keyword spike minute: the most active authors in that minute.
+
+    Tells organic bursts (many authors) from automated ones (one account).
+    Spike minutes are those of ``keyword_spike_minutes``; authors are ranked
+    by their mentions in the minute, then by user id.
+    """
+    spikes = keyword_spike_minutes(spark, base_dir, sigmas).select("keyword", "minute_start")
+    mentions = _mentions(spark, base_dir).where(F.col("user_id").isNotNull())
+    per_author = (
+        mentions.withColumn("minute_start", epoch_floor(F.col("timestamp"), 60))
+        .groupBy("keyword", "minute_start", "user_id")
+        .agg(F.count(F.lit(1)).alias("mentions"))
+        .join(broadcast_if_small(spikes, 100_000), ["keyword", "minute_start"], "left_semi")
+    )
+    ranked = top_k_per_group(
+        per_author, ["keyword", "minute_start"], [F.col("mentions").desc(), F.col("user_id").asc()], top, spread_col="user_id"
+    )
+    return ranked.select("keyword", "minute_start", F.col("rank").cast("int").alias("rank"), "user_id", "mentions")
+
+
 def late_arrival_report(spark: SparkSession, base_dir: str, late_seconds: float = 600.0) -> DataFrame:
     """Per broker hour: messages, late messages and the largest lag between post time and broker time."""
     decoded = messages.accepted_messages(_topic(spark, base_dir)).where(F.col("ts").isNotNull())

@@ -264,3 +264,28 @@ def test_keyword_first_seen_brute_force(spark, sf001):
         for r in topic_jobs.keyword_first_seen(spark, sf001).collect()
     }
     assert got == want
+
+
+def test_keyword_burst_sources_brute_force(spark, sf001):
+    import datetime as dt
+
+    spikes = {(r.keyword, r.minute_start) for r in topic_jobs.keyword_spike_minutes(spark, sf001).collect()}
+    per = Counter()
+    for r in read_table(spark, sf001, "topic_messages").collect():
+        status, obj = decode(r.value)
+        user = (obj or {}).get("user") or {}
+        uid = user.get("id") if isinstance(user, dict) else None
+        if status != "ok" or not isinstance(uid, int):
+            continue
+        minute = dt.datetime.fromtimestamp(int(r.timestamp.replace(tzinfo=dt.timezone.utc).timestamp()) // 60 * 60, dt.timezone.utc).replace(tzinfo=None)
+        text = clean(obj["text"])
+        for k in KEYWORDS:
+            if k in text and (k, minute) in spikes:
+                per[(k, minute, uid)] += 1
+    got = {(r.keyword, r.minute_start, r["rank"]): (r.user_id, r.mentions) for r in topic_jobs.keyword_burst_sources(spark, sf001).collect()}
+    want = {}
+    for k, m in spikes:
+        authors = sorted([(u, n) for (kk, mm, u), n in per.items() if (kk, mm) == (k, m)], key=lambda x: (-x[1], x[0]))[:5]
+        for i, (u, n) in enumerate(authors):
+            want[(k, m, i + 1)] = (u, n)
+    assert got == want and got
