@@ -279,6 +279,31 @@ def keyword_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def keyword_pair_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Frozen-model positive share of messages mentioning two keywords together, per pair.
+
+    Shows whether co-mentions lean differently from a keyword's overall share.
+    Each message is scored once; pairs come from its own (bounded) keyword set.
+    """
+    vectors, classifier = _model(spark, base_dir)
+    tagged = with_keywords(M.cleaned_messages(_topic(spark, base_dir)), _keywords(spark, base_dir))
+    pairs_only = tagged.where(F.size("keywords") > 1)
+    scored = M.score_texts(pairs_only, M.MESSAGE_KEY, vectors, classifier, "text", carry_cols=["keywords"])
+    kws = F.array_sort(F.col("keywords"))
+    pairs = F.flatten(
+        F.transform(kws, lambda a: F.transform(F.filter(kws, lambda b: b > a), lambda b: F.struct(a.alias("keyword_a"), b.alias("keyword_b"))))
+    )
+    return (
+        scored.select(F.explode(pairs).alias("p"), "prediction")
+        .groupBy("p.keyword_a", "p.keyword_b")
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.count(F.when(F.col("prediction") == 1.0, 1)).alias("positive"),
+        )
+        .withColumn("positive_share", F.col("positive") / F.col("messages"))
+    )
+
+
 def keyword_context_words(spark: SparkSession, base_dir: str, top: int = 10) -> DataFrame:
     """Top words co-occurring with each keyword, stop words and keyword-bearing words excluded.
 

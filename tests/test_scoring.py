@@ -289,3 +289,15 @@ def test_keyword_burst_sources_brute_force(spark, sf001):
         for i, (u, n) in enumerate(authors):
             want[(k, m, i + 1)] = (u, n)
     assert got == want and got
+
+
+def test_keyword_pair_sentiment_brute_force(spark, sf001, message_scores):
+    want = {}
+    for _, _, text, _, pred in message_scores:
+        kws = sorted(k for k in KEYWORDS if k in text)
+        for i, a in enumerate(kws):
+            for b in kws[i + 1:]:
+                m, p = want.get((a, b), (0, 0))
+                want[(a, b)] = (m + 1, p + (pred == 1.0))
+    got = {(r.keyword_a, r.keyword_b): (r.messages, r.positive) for r in topic_jobs.keyword_pair_sentiment(spark, sf001).collect()}
+    assert got == want
