@@ -91,7 +91,7 @@ def cmd_relay(args):
     spark = build_session("moodgauge-relay")
     terms = args.terms.split(",") if args.terms else [k.upper() for k in config.KEYWORDS]
     q = start_relay_stream(
-        stream_table(spark, args.feed, "feed_posts"), terms, args.language, args.out,
+        stream_table(spark, args.feed, "feed_posts", args.files_per_trigger), terms, args.language, args.out,
         args.staging or f"{args.checkpoint}-staging", args.checkpoint,
         cap=args.cap, interval_seconds=args.interval, trigger_seconds=_trigger(args),
     )
@@ -104,7 +104,7 @@ def _topic_stream(spark, args):
 
     if args.brokers:
         return kafka_stream(spark, args.brokers, args.topic_name)
-    return stream_table(spark, args.topic, "topic_messages")
+    return stream_table(spark, args.topic, "topic_messages", args.files_per_trigger)
 
 
 def _await_and_register(spark, query, args):
@@ -215,6 +215,7 @@ def main(argv=None) -> None:
     p.add_argument("--interval", type=int, default=config.INGEST_INTERVAL_SECONDS)
     p.add_argument("--cap", type=int, default=config.INGEST_CAP)
     p.add_argument("--trigger-seconds", type=int)
+    p.add_argument("--files-per-trigger", type=int, default=1, help="files read per micro-batch from a folder")
     p.set_defaults(fn=cmd_relay)
 
     for name, fn in (("score-stream", cmd_score_stream), ("train-and-stream", cmd_train_and_stream)):
@@ -229,6 +230,7 @@ def main(argv=None) -> None:
         p.add_argument("--keywords")
         p.add_argument("--interval", type=int, default=config.SCORING_INTERVAL_SECONDS)
         p.add_argument("--trigger-seconds", type=int)
+        p.add_argument("--files-per-trigger", type=int, default=1, help="files read per micro-batch from a folder")
         p.add_argument(
             "--stamp", choices=("window", "processing"), default="window",
             help="date counts by the broker-time window (default) or by each micro-batch's trigger time",
