@@ -19,7 +19,7 @@ from moodgauge.session import run_folder
 from moodgauge.sources.tables import read_table, stream_table
 from moodgauge.sources.terms import load_tracked_terms
 from moodgauge.streaming import analytics, relay, scoring
-from moodgauge.streaming.sinks import read_batches, read_folder, seed_table
+from moodgauge.streaming.sinks import read_batches, read_folder, register_table, seed_table
 
 
 def _terms(spark: SparkSession, base_dir: str):
@@ -129,7 +129,12 @@ def relay_score_report_frozen(spark: SparkSession, base_dir: str) -> DataFrame:
             relayed, terms.keywords, _frozen(spark, base_dir), counts, f"{folder}/rejects", f"{folder}/score-checkpoint"
         )
     )
-    return report.keyword_sentiment_report(_read_counts(spark, counts), terms)
+    if read_folder(spark, counts, scoring.COUNTS_SCHEMA).isEmpty():
+        return report.keyword_sentiment_report(_read_counts(spark, counts), terms)
+    # The report reads the count table through the catalog, as the report command does.
+    table = "relay_counts_" + folder.rsplit("-", 1)[-1]
+    register_table(spark, table, counts, scoring.COUNTS_SCHEMA, recover=True)
+    return report.keyword_sentiment_report(spark.table(table), terms)
 
 
 def dedupe_topic_messages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -308,3 +308,23 @@ def test_processing_time_stamp(spark, sf001, tmp_path):
     got = {(r.keyword, r.prediction): r.t for r in stored.groupBy("keyword", "prediction").agg(F.sum("total").alias("t")).collect()}
     want = {(r.keyword, r.prediction): r.t for r in topic_jobs.count_scored_mentions(spark, sf001).groupBy("keyword", "prediction").agg(F.sum("total").alias("t")).collect()}
     assert got == want
+
+
+def test_relay_score_report_counts_relayed_mentions(spark, sf001):
+    import json
+
+    from moodgauge.operators.relay import relay_messages
+    from moodgauge.sources.terms import load_tracked_terms
+
+    terms = load_tracked_terms(read_table(spark, sf001, "tracked_terms"))
+    relayed = relay_messages(read_table(spark, sf001, "feed_posts"), terms.track_terms, terms.language).collect()
+    want = Counter()
+    for r in relayed:
+        text = json.loads(bytes(r.value))["text"]
+        for k in KEYWORDS:
+            if text is not None and k in clean(text):
+                want[k] += 1
+    got = Counter()
+    for r in stream_jobs.relay_score_report_frozen(spark, sf001).collect():
+        got[r.keyword] += r.total
+    assert got == want
