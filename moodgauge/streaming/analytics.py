@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from moodgauge.functions.time import epoch_floor, utc_day
 from moodgauge.operators.keywords import tag_mentions, with_clean_text
+from moodgauge.operators.sizing import spread_if_narrow
 from moodgauge.operators.sketches import merge_summaries, misra_gries
 from moodgauge.operators.topk import top_k_per_group
 from moodgauge.sources.messages import DECODED_COLUMNS, decode_messages
@@ -45,7 +46,7 @@ def start_event_time_counts(
     """Mentions per keyword and event-time window (decoded ``ts``), with no lateness cut-off."""
 
     def process(batch: DataFrame, batch_id: int, sid: str) -> None:
-        decoded = decode_messages(batch).where(F.col("reason").isNull() & F.col("ts").isNotNull())
+        decoded = decode_messages(spread_if_narrow(batch)).where(F.col("reason").isNull() & F.col("ts").isNotNull())
         mentions = tag_mentions(with_clean_text(decoded.select(*DECODED_COLUMNS)), keywords)
         partial = (
             mentions.withColumn("window_start", epoch_floor(F.col("ts"), window_minutes * 60))
