@@ -89,6 +89,13 @@ FROM cleaned c JOIN kw ON contains(c.clean, kw.keyword)
 GROUP BY 1, 2
 """
 
+COUNTRY_HOURLY_VOLUME_SQL = f"""
+WITH {_LATEST_CLEANED.strip()}
+SELECT keyword, place.country_code AS country_code,
+       to_timestamp(floor(epoch(created_at) / 3600) * 3600) AS hour_start, count(*) AS posts
+FROM mentions GROUP BY 1, 2, 3
+"""
+
 REPOST_SHARE_PER_KEYWORD_SQL = f"""
 WITH {_LATEST_CLEANED.strip()}
 SELECT keyword, count(*) AS posts, count(repost_of_id) AS reposts,
@@ -364,6 +371,23 @@ def repost_share_per_keyword(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def country_hourly_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deduplicated feed mentions per keyword, geotag country and UTC hour of creation.
+
+    Shows where and when a topic is discussed; a null country is its own group.
+    """
+    posts = mentioning_posts(_latest(spark, base_dir, "created_at", "place"), _terms(spark, base_dir).keywords)
+    return (
+        posts.select(
+            F.explode("keywords").alias("keyword"),
+            F.col("place.country_code").alias("country_code"),
+            epoch_floor(F.col("created_at"), 3600).alias("hour_start"),
+        )
+        .groupBy("keyword", "country_code", "hour_start")
+        .agg(F.count(F.lit(1)).alias("posts"))
+    )
+
+
 def keyword_language_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mentions per keyword and raw language code, before any language filter."""
     posts = mentioning_posts(_feed(spark, base_dir), _terms(spark, base_dir).keywords)

@@ -33,6 +33,7 @@ CASES = [
     (topic_jobs.late_arrival_report, topic_jobs.LATE_ARRIVAL_REPORT_SQL),
     (topic_jobs.keyword_first_seen, topic_jobs.KEYWORD_FIRST_SEEN_SQL),
     (feed_jobs.keyword_language_mix, feed_jobs.KEYWORD_LANGUAGE_MIX_SQL),
+    (feed_jobs.country_hourly_volume, feed_jobs.COUNTRY_HOURLY_VOLUME_SQL),
     (feed_jobs.repost_share_per_keyword, feed_jobs.REPOST_SHARE_PER_KEYWORD_SQL),
     (feed_jobs.top_accounts_per_keyword, feed_jobs.TOP_ACCOUNTS_PER_KEYWORD_SQL),
     (feed_jobs.top_hashtags_per_keyword, feed_jobs.TOP_HASHTAGS_PER_KEYWORD_SQL),
