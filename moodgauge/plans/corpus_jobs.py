@@ -9,6 +9,7 @@ from moodgauge.functions.labels import ratio
 from moodgauge.functions.text import remove_stop_words as drop_stop_words
 from moodgauge.functions.text import tokenize
 from moodgauge.operators.sizing import spread_if_narrow
+from moodgauge.session import quarantine
 from moodgauge.sources import corpus
 from moodgauge.sources.tables import read_table
 
@@ -86,8 +87,10 @@ def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def parse_labeled_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Accepted corpus lines as label, stripped sentence and raw text."""
-    return corpus.labeled_sentences(_lines(spark, base_dir))
+    """Accepted corpus lines as label, stripped sentence and raw text; rejected lines go to a quarantine."""
+    parsed = corpus.parse_lines(_lines(spark, base_dir))
+    quarantine(spark, corpus.rejected_lines(parsed).select("line_id", "file", "line_no", "line", "reason"), "corpus")
+    return corpus.accepted_lines(parsed).select("line_id", "file", "label", "sentence", "tweet")
 
 
 def corpus_line_rejects(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from moodgauge.operators import model as mdl
 from moodgauge.operators.frozen_model import embed_tokens
 from moodgauge.operators.mentions import with_base_words
-from moodgauge.session import run_folder
+from moodgauge.session import quarantine, run_folder
 from moodgauge.sources import corpus
 from moodgauge.sources.tables import read_table
 
@@ -25,6 +25,13 @@ def _sentences(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return corpus.labeled_sentences(read_table(spark, base_dir, "corpus_lines"), name)
 
 
+def _quarantine_corpus(spark: SparkSession, base_dir: str, *names: str) -> None:
+    """Set aside the unparsable lines of the named corpora."""
+    lines = read_table(spark, base_dir, "corpus_lines").where(corpus.corpus_name(F.col("file")).isin(*names))
+    rejects = corpus.rejected_lines(corpus.parse_lines(lines))
+    quarantine(spark, rejects.select("line_id", "file", "line_no", "line", "reason"), "corpus")
+
+
 def _accuracy(scored: DataFrame) -> F.Column:
     return F.avg(F.when(F.col("prediction") == F.col("label").cast("double"), 1.0).otherwise(0.0))
 
@@ -39,6 +46,7 @@ def train_model(spark: SparkSession, base_dir: str, corpus_name: str = STREAM_TR
 
 def train_sentiment_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit the model on the streaming training corpus; report rows, vocabulary and training accuracy."""
+    _quarantine_corpus(spark, base_dir, STREAM_TRAIN)
     model, _ = train_model(spark, base_dir)
     train = mdl.binary_training_rows(_sentences(spark, base_dir, STREAM_TRAIN))
     scored = mdl.score_sentences(model, train)
@@ -66,6 +74,7 @@ def _holdout(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def train_and_score_holdout(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit on the offline training corpus, then score every held-out line with the model frozen."""
+    _quarantine_corpus(spark, base_dir, OFFLINE_TRAIN, OFFLINE_TEST)
     return _holdout(spark, base_dir).select("line_id", "label", "tweet", "probability", "prediction")
 
 

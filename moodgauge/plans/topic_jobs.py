@@ -15,6 +15,7 @@ from moodgauge.operators.frozen_model import embed_tokens, load_classifier
 from moodgauge.operators.keywords import filter_keyword, tag_mentions, with_keywords
 from moodgauge.operators.sizing import broadcast_if_small, spread_if_narrow
 from moodgauge.operators.topk import top_k_per_group
+from moodgauge.session import quarantine
 from moodgauge.sources import messages
 from moodgauge.sources.tables import read_table
 from moodgauge.sources.terms import load_tracked_terms
@@ -149,8 +150,10 @@ def _model(spark: SparkSession, base_dir: str):
 
 
 def decode_topic_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Accepted topic messages decoded into typed posts."""
-    return messages.accepted_messages(_topic(spark, base_dir)).drop("topic")
+    """Accepted topic messages decoded into typed posts; the others go to a quarantine with their reason."""
+    topic = _topic(spark, base_dir)
+    quarantine(spark, messages.message_rejects(topic), "messages")
+    return messages.accepted_messages(topic).drop("topic")
 
 
 def message_rejects(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "moodgauge", master: str | None = None) -> SparkSession:
@@ -48,3 +48,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of job ``name``."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def quarantine(spark: SparkSession, rejects: DataFrame, job: str) -> str:
+    """Write ``rejects`` (rows set aside with a reason) to a new quarantine folder; return it."""
+    folder = run_folder(spark, f"{job}-quarantine")
+    rejects.write.mode("errorifexists").parquet(folder)
+    return folder

@@ -121,3 +121,19 @@ def test_train_test_overlap_brute_force(spark, sf001):
     }
     got = {r.sentence: (r.train_lines, r.test_lines, r.labels_agree) for r in corpus_jobs.train_test_overlap(spark, sf001).collect()}
     assert got == want
+
+
+def test_parse_writes_rejects_to_quarantine(spark, sf001):
+    import glob
+    import os
+
+    from moodgauge.session import checkpoint_root
+
+    root = checkpoint_root(spark)
+    before = set(glob.glob(os.path.join(root.replace("file:", ""), "corpus-quarantine-*")))
+    corpus_jobs.parse_labeled_corpus(spark, sf001)
+    after = set(glob.glob(os.path.join(root.replace("file:", ""), "corpus-quarantine-*")))
+    new = after - before
+    assert len(new) == 1
+    stored = spark.read.parquet(new.pop())
+    assert stored.count() == corpus_jobs.corpus_line_rejects(spark, sf001).count()
