@@ -86,14 +86,16 @@ def _trigger(args):
 
 def cmd_relay(args):
     from moodgauge.sources.tables import stream_table
+    from moodgauge.sources.topic import write_kafka
     from moodgauge.streaming.relay import start_relay_stream
 
     spark = build_session("moodgauge-relay")
     terms = args.terms.split(",") if args.terms else [k.upper() for k in config.KEYWORDS]
+    publish = (lambda df: write_kafka(df, args.brokers, args.topic_name)) if args.brokers else None
     q = start_relay_stream(
         stream_table(spark, args.feed, "feed_posts", args.files_per_trigger), terms, args.language, args.out,
         args.staging or f"{args.checkpoint}-staging", args.checkpoint,
-        cap=args.cap, interval_seconds=args.interval, trigger_seconds=_trigger(args),
+        cap=args.cap, interval_seconds=args.interval, trigger_seconds=_trigger(args), publish=publish,
     )
     q.awaitTermination()
 
@@ -216,6 +218,8 @@ def main(argv=None) -> None:
     p.add_argument("--cap", type=int, default=config.INGEST_CAP)
     p.add_argument("--trigger-seconds", type=int)
     p.add_argument("--files-per-trigger", type=int, default=1, help="files read per micro-batch from a folder")
+    p.add_argument("--brokers", help="also publish new messages to this Kafka cluster")
+    p.add_argument("--topic-name", default="project-posts")
     p.set_defaults(fn=cmd_relay)
 
     for name, fn in (("score-stream", cmd_score_stream), ("train-and-stream", cmd_train_and_stream)):

@@ -10,7 +10,7 @@ its rows, and a restart from the checkpoint neither skips nor doubles a cycle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -20,8 +20,9 @@ from pyspark.sql.streaming import StreamingQuery
 from moodgauge import config
 from moodgauge.operators import relay
 from moodgauge.operators.sizing import broadcast_if_small
+from moodgauge.session import checkpoint_root
 from moodgauge.sources.tables import FEED_COLUMNS, SCHEMAS
-from moodgauge.streaming.sinks import batch_handler, read_batches, write_batch
+from moodgauge.streaming.sinks import batch_handler, read_batches, read_folder, write_batch
 
 # Columns of a relay output folder; ``partition``/``offset``/``timestamp``
 # give each message a position on the relay topic like a broker would.
@@ -71,8 +72,16 @@ def start_relay_stream(
     interval_seconds: int = config.INGEST_INTERVAL_SECONDS,
     topic: str = "relay",
     trigger_seconds: int | None = None,
+    publish: Callable[[DataFrame], None] | None = None,
 ) -> StreamingQuery:
-    """Start the relay; messages land in ``out_path`` partitioned by the cycle's hour."""
+    """Start the relay; messages land in ``out_path`` partitioned by the cycle's hour.
+
+    ``publish``, when given, receives each batch's messages that were not in
+    the folder before (for an append-only sink such as a Kafka topic); a
+    replayed batch can hand some of them over again (at-least-once).
+    """
+    if publish is not None:
+        checkpoint_root(feed_stream.sparkSession)
     passing = relay.language_filter(relay.term_filter(feed_stream, terms), language)
     passing = (
         relay.with_cycle(passing, interval_seconds)
@@ -99,13 +108,24 @@ def start_relay_stream(
         published = publish_cycles(staged.drop("stream_id", "batch_id"), cap, interval_seconds, topic)
         # An hour holds at most cap x cycles-per-hour messages: one task (and
         # one file) per hour stays small.
-        (
-            published.repartition("cycle_hour")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("cycle_hour")
-            .parquet(out_path)
-        )
+        published = published.repartition("cycle_hour").persist(StorageLevel.MEMORY_AND_DISK)
+        fresh = None
+        try:
+            if publish is not None:
+                before = read_folder(batch.sparkSession, out_path, RELAY_SCHEMA).where(F.col("cycle_hour").isin(hours))
+                # Checkpointed, not cached: overwriting the folder would refresh
+                # a cached frame that reads it, and the new messages would vanish.
+                fresh = published.join(before, ["cycle", "rank", "post_id", "created_at", "value"], "left_anti").checkpoint()
+            (
+                published.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("cycle_hour")
+                .parquet(out_path)
+            )
+            if fresh is not None:
+                publish(fresh)
+        finally:
+            published.unpersist()
 
     writer = passing.writeStream.foreachBatch(batch_handler(checkpoint, process)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=f"{trigger_seconds} seconds") if trigger_seconds else writer.trigger(availableNow=True)

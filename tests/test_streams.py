@@ -328,3 +328,29 @@ def test_relay_score_report_counts_relayed_mentions(spark, sf001):
     for r in stream_jobs.relay_score_report_frozen(spark, sf001).collect():
         got[r.keyword] += r.total
     assert got == want
+
+
+def test_relay_hands_each_new_message_to_the_sink_once(spark, sf001, tmp_path):
+    from moodgauge.sources.terms import load_tracked_terms
+    from moodgauge.streaming.relay import start_relay_stream
+
+    feed = read_table(spark, sf001, "feed_posts")
+    cut = dt.datetime(2026, 5, 6, 12, 0)
+    src = tmp_path / "src" / "feed_posts.parquet"
+    feed.where(F.col("created_at") < F.lit(cut)).coalesce(1).write.parquet(str(src))
+    terms = load_tracked_terms(read_table(spark, sf001, "tracked_terms"))
+    sent = []
+
+    def run():
+        q = start_relay_stream(
+            stream_table(spark, str(tmp_path / "src"), "feed_posts"), terms.track_terms, terms.language,
+            str(tmp_path / "topic"), str(tmp_path / "staging"), str(tmp_path / "ck"), cap=25,
+            publish=lambda df: sent.extend((r.cycle, r["rank"], r.post_id) for r in df.collect()),
+        )
+        q.awaitTermination()
+
+    run()
+    feed.where(F.col("created_at") >= F.lit(cut)).coalesce(1).write.mode("append").parquet(str(src))
+    run()
+    stored = spark.read.parquet(str(tmp_path / "topic")).collect()
+    assert len(sent) == len(set(sent)) == len(stored) > 0
