@@ -1,0 +1,33 @@
+"""Size guards: broadcasts only under a proven bound, spreading only narrow inputs."""
+
+from moodgauge.operators.sizing import broadcast_if_small, row_count_at_most, spread_if_narrow
+
+
+def _plan(df, capsys) -> str:
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_broadcast_only_under_the_bound(spark, capsys):
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(10).withColumnRenamed("id", "k")
+    assert row_count_at_most(small, 10) and not row_count_at_most(big, 999)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        guarded = big.join(broadcast_if_small(small, 100), "k")
+        unguarded = big.join(broadcast_if_small(big.select("k"), 100), "k")
+        assert "BroadcastHashJoin" in _plan(guarded, capsys)
+        assert "BroadcastHashJoin" not in _plan(unguarded, capsys)
+        assert unguarded.count() == 1000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_spread_only_narrow_inputs(spark):
+    wide = spark.range(0, 1000, numPartitions=4 * spark.sparkContext.defaultParallelism)
+    assert spread_if_narrow(wide) is wide
+    narrow = spark.range(0, 1000, numPartitions=1)
+    spread = spread_if_narrow(narrow)
+    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert sorted(r.id for r in spread.collect()) == list(range(1000))
