@@ -233,7 +233,9 @@ def topic_sentiment_report(spark: SparkSession, base_dir: str) -> DataFrame:
     from moodgauge.operators.report import keyword_sentiment_report
 
     terms = load_tracked_terms(read_table(spark, base_dir, "tracked_terms"))
-    return keyword_sentiment_report(count_scored_mentions(spark, base_dir), terms)
+    vectors, classifier = _model(spark, base_dir)
+    scored = M.scored_mentions(_topic(spark, base_dir), terms.keywords, vectors, classifier)
+    return keyword_sentiment_report(M.count_mentions(scored), terms)
 
 
 def frozen_counts_between(spark: SparkSession, base_dir: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
