@@ -301,3 +301,13 @@ def test_keyword_pair_sentiment_brute_force(spark, sf001, message_scores):
                 want[(a, b)] = (m + 1, p + (pred == 1.0))
     got = {(r.keyword_a, r.keyword_b): (r.messages, r.positive) for r in topic_jobs.keyword_pair_sentiment(spark, sf001).collect()}
     assert got == want
+
+
+def test_flagship_report_equals_report_of_batch_counts(spark, sf001):
+    from moodgauge.operators.report import keyword_sentiment_report
+    from moodgauge.sources.terms import load_tracked_terms
+    from tests.helpers import spark_rows
+
+    terms = load_tracked_terms(read_table(spark, sf001, "tracked_terms"))
+    expected = keyword_sentiment_report(topic_jobs.count_scored_mentions(spark, sf001), terms)
+    assert spark_rows(topic_jobs.topic_sentiment_report(spark, sf001)) == spark_rows(expected)
