@@ -34,9 +34,9 @@ def count_tokens(documents: DataFrame, tokenizer: str, common: int = COMMON) ->
     it, as is the case for byte-level BPE.
 
     A pre-token is a word with the white space before it.  Each distinct one is
-    tokenized once for the whole corpus.  The counts of the ``common`` most
-    frequent ones, a bounded table, go to every task, which sums them up within
-    each document; each document's frequencies of all others are joined to
+    tokenized once for the whole corpus.  The counts of the most frequent ones,
+    at most ``common``, go to every task, which sums them up within each
+    document; each document's frequencies of all others are joined to
     their counts.  No token ids are kept.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
@@ -46,7 +46,7 @@ def count_tokens(documents: DataFrame, tokenizer: str, common: int = COMMON) ->
         .mapInArrow(_piece_counter(tokenizer), "piece string, times long, tokens long"),
         "pre-tokens",
     )
-    frequent = counts.orderBy(F.desc("times"), "piece").limit(common).select("piece", "tokens").toArrow()
+    frequent = most_frequent(counts, common).select("piece", "tokens").toArrow()
     known = documents.sparkSession.sparkContext.broadcast(dict(zip(*(c.to_pylist() for c in frequent.columns), strict=True)))
     numbered = texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.octet_length("text").alias("n_bytes"), "text")
     entries = numbered.mapInArrow(
@@ -60,6 +60,22 @@ def count_tokens(documents: DataFrame, tokenizer: str, common: int = COMMON) ->
     )
 
 
+def most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The pieces above a frequency that at most ``most`` pieces reach.
+
+    The frequency is read from a histogram with eight bars per power of two,
+    a few hundred at most, so nothing needs to be sorted.
+    """
+    bar = F.floor(F.log2("times") * 8)
+    least, room = float("inf"), most
+    for level, pieces in sorted(counts.groupBy(bar).count().collect(), reverse=True):
+        room -= pieces
+        if room < 0:
+            break
+        least = float(level)
+    return counts.where(bar >= least)
+
+
 def pre_tokens(text: str) -> Iterator[list[str]]:
     """A text's pre-tokens, about a million characters at a time."""
     start = 0
