@@ -84,6 +84,13 @@ def text_names(texts: DataFrame, block: int = BLOCK) -> DataFrame:
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
-    """Replace ``a`` and ``b`` by the ``name`` of the pair, its number in the sorted distinct pairs."""
-    distinct = rows.select("a", "b").distinct().orderBy("a", "b").withColumn("name", F.monotonically_increasing_id())
+    """Replace ``a`` and ``b`` by the ``name`` of the pair, its number among the sorted distinct pairs.
+
+    Pairs are spread over tasks by ranges of their hash, whose borders Spark
+    finds from a sample of short numbers instead of whole blocks.
+    """
+    distinct = (
+        rows.select("a", "b").distinct().repartitionByRange(F.xxhash64("a", "b")).sortWithinPartitions("a", "b")
+        .withColumn("name", F.monotonically_increasing_id())
+    )
     return keep(rows.join(distinct, ["a", "b"]).select("owner", "place", "name"), "block-names")
