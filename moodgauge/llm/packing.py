@@ -16,6 +16,8 @@ LENGTH = 4096
 END_ID = 2
 # Sequences of a window, over which the mixture holds.
 WINDOW_SEQUENCES = 64
+# Texts tokenized at once.
+ROWS = 500
 
 
 def pack_documents(
@@ -92,12 +94,14 @@ def tokenized(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
         words = word_tokenizer(tokenizer)
         end, width = np.array([end_id], words.kind).tobytes(), words.kind.itemsize
         for batch in batches:
-            ids = [words.encode(text.as_py() or b"") + end for text in batch.column(2)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array([len(x) // width for x in ids], pa.int64()), pa.array(ids, pa.binary()),
-                 pa.array([width] * len(ids), pa.int32())],
-                ["doc_id", "queue", "tokens", "ids", "width"],
-            )
+            for i in range(0, len(batch), ROWS):
+                rows = batch.slice(i, ROWS)
+                ids = [found + end for found in words.encode([text or b"" for text in rows.column(2).to_pylist()])]
+                sizes = pa.array([len(x) // width for x in ids], pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column(0), rows.column(1), sizes, pa.array(ids, pa.binary()), pa.array([width] * len(ids), pa.int32())],
+                    ["doc_id", "queue", "tokens", "ids", "width"],
+                )
 
     queue = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
     return documents.select(F.col("doc_id").cast("long"), queue.alias("queue"), F.col("text").cast("binary")).mapInArrow(

@@ -1,41 +1,79 @@
-"""Tokenizing whole texts word by word, each distinct word once per task."""
+"""Token ids of whole texts, with most words looked up instead of tokenized again."""
 
 from __future__ import annotations
 
+import os
+import re
 from functools import lru_cache
+from itertools import filterfalse
 
 import numpy as np
-from tokenizers import Tokenizer
 
 from moodgauge.llm.shared import word_stretches
 
-# Distinct words that a task remembers.
-REMEMBERED = 500_000
+# Distinct words whose ids a task remembers: the first it meets, among them all frequent ones.
+REMEMBERED = 400_000
+# Letters and then ASCII punctuation, where a token never spans both.
+_SIMPLE = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\\[-`{-~]*)")
 
 
 class WordTokenizer:
-    """Token ids of texts, for tokenizers that drop white space and never look across it."""
+    """Ids by a tokenizer for lower-case words that drops white space and marks the last token of a word.
+
+    ``path`` names a file for the tokenizers library.  Such a tokenizer never
+    looks across white space, nor from letters to the punctuation after them,
+    so texts are put together from parts that were tokenized once.
+    """
 
     def __init__(self, path: str):
+        # Spark runs a task per core already; the library reads this before its first batch.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
         self.tokenizer = Tokenizer.from_file(path)
-        self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        vocabulary = self.tokenizer.get_vocab()
+        self.kind = np.dtype("<u2" if max(vocabulary.values()) < 1 << 16 else "<u4")
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[i for token, i in vocabulary.items() if token.endswith(self.tokenizer.model.end_of_word_suffix)]] = True
         self.known: dict[bytes, bytes] = {}
 
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text as little-endian integers of type ``kind``."""
-        parts = []
-        for words in word_stretches(text):
-            if new := list(set(words).difference(self.known)):
-                if len(self.known) > REMEMBERED:
-                    self.known.clear()
-                    new = list(set(words))
-                found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-                self.known.update((w, np.array(f.ids, self.kind).tobytes()) for w, f in zip(new, found, strict=True))
-            parts.append(b"".join(map(self.known.__getitem__, words)))
-        return b"".join(parts)
-
-
-@lru_cache(maxsize=2)
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each UTF-8 text as little-endian integers of type ``kind``."""
+        found = [[] for _ in texts]
+        for i, text in enumerate(texts):
+            for words in word_stretches(text):
+                found[i].append(words)
+        new = set()
+        for stretches in found:
+            for words in stretches:
+                new.update(filterfalse(self.known.__contains__, words))
+        self.known.update(self._tokenized(list(new)))
+        ids = [b"".join(b"".join(map(self.known.__getitem__, words)) for words in stretches) for stretches in found]
+        if len(self.known) > REMEMBERED:
+            for word in new:
+                del self.known[word]
+        return ids
+
+    def _tokenized(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """The ids of new words; their parts are tokenized together as one text."""
+        texts = [word.decode("utf-8", "replace") for word in words]
+        matches = [_SIMPLE.fullmatch(text) for text in texts]
+        parts = list({part.lower() for match in matches if match for part in match.groups()} - {""})
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(parts)], add_special_tokens=False)[0].ids, self.kind)
+        ends = ((np.flatnonzero(self.closes[ids]) + 1) * self.kind.itemsize).tolist()
+        raw = ids.tobytes()
+        of = {"": b""} | {part: raw[i:j] for part, i, j in zip(parts, [0, *ends], ends, strict=False)}
+        if len(ends) != len(parts):
+            raise ValueError("the tokenizer doesn't mark the ends of words")
+        rest = [text for text, match in zip(texts, matches, strict=True) if not match]
+        others = iter(self.tokenizer.encode_batch_fast(rest, add_special_tokens=False))
+        return {
+            word: of[match[1].lower()] + of[match[2]] if match else np.array(next(others).ids, self.kind).tobytes()
+            for word, match in zip(words, matches, strict=True)
+        }
+
+
+@lru_cache(maxsize=1)
 def word_tokenizer(path: str) -> WordTokenizer:
     """One tokenizer per worker process, so that its words outlive a batch."""
     return WordTokenizer(path)
