@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # Bounds of what is learned of each language: texts drawn, and letters taken of them in all.
 SAMPLE_TEXTS = 200
-SAMPLE_LETTERS = 24_000
+SAMPLE_LETTERS = 12_000
 UNDETERMINED = "und"
 # Letters of a text that are parsed side by side, and letters parsed at once.
 SEGMENT = 256
@@ -57,6 +57,8 @@ def language_finder(sample: dict[str, str]) -> Callable[[Column | str], Column]:
     def find(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(dict(zip(("lang_pred", "score"), _parser(key).identify(texts), strict=True)))
 
+    # Else Spark would parse every text once for a filter and once more for the result.
+    find = find.asNondeterministic()
     return lambda text: find(F.col(text).cast("binary") if isinstance(text, str) else text.cast("binary"))
 
 
@@ -65,7 +67,7 @@ def _plain(text: str) -> str:
     return " ".join("".join(c if c.isalpha() else " " for c in text.lower()).split())
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _parser(sample: tuple[tuple[str, str], ...]) -> CrossParser:
     return CrossParser(dict(sample))
 

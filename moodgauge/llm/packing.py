@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodgauge.llm.shared import keep, running_total, uniform
-from moodgauge.llm.tokens import word_tokenizer
+from moodgauge.llm.tokens import WordTokenizer
 
 LENGTH = 4096
 END_ID = 2
@@ -91,7 +91,7 @@ def tokenized(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """``doc_id``, ``queue``, ``tokens``, their ``ids`` and the ``width`` in bytes of an id, for each document."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = word_tokenizer(tokenizer)
+        words = WordTokenizer(tokenizer)
         end, width = np.array([end_id], words.kind).tobytes(), words.kind.itemsize
         for batch in batches:
             for i in range(0, len(batch), ROWS):

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import re
-from functools import lru_cache
 from itertools import filterfalse
 
 import numpy as np
@@ -12,7 +11,7 @@ import numpy as np
 from moodgauge.llm.shared import word_stretches
 
 # Distinct words whose ids a task remembers: the first it meets, among them all frequent ones.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 # Letters and then ASCII punctuation, where a token never spans both.
 _SIMPLE = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\\[-`{-~]*)")
 
@@ -71,9 +70,3 @@ class WordTokenizer:
             word: of[match[1].lower()] + of[match[2]] if match else np.array(next(others).ids, self.kind).tobytes()
             for word, match in zip(words, matches, strict=True)
         }
-
-
-@lru_cache(maxsize=1)
-def word_tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer per worker process, so that its words outlive a batch."""
-    return WordTokenizer(path)
