@@ -8,9 +8,11 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodgauge.operators.topk import top_k_per_group
+
 # Bounds of what is learned of each language: texts drawn, and letters taken of them in all.
 SAMPLE_TEXTS = 200
 SAMPLE_LETTERS = 12_000
@@ -28,11 +30,7 @@ def learn_languages(labelled: DataFrame, texts: int = SAMPLE_TEXTS, letters: int
     to the driver.  Rows with a null text or language teach nothing.
     """
     rows = labelled.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("draw"))
-    first = Window.partitionBy("lang").orderBy("draw")
-    drawn = (
-        rows.select("lang", "draw").distinct()
-        .withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= texts).drop("rank")
-    )
+    drawn = top_k_per_group(rows.select("lang", "draw").distinct(), ["lang"], [F.col("draw")], texts, "draw").drop("rank")
     # At most ``texts`` narrow rows per language.
     chosen = rows.join(F.broadcast(drawn), ["lang", "draw"], "left_semi").dropDuplicates(["lang", "draw"])
     sample: dict[str, str] = {}

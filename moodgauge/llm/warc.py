@@ -8,6 +8,7 @@ import hashlib
 import io
 import re
 from collections.abc import Iterable, Iterator
+from itertools import islice
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -21,6 +22,8 @@ ENTRY = (
     "record_type string, payload_bytes long, payload_digest string, refers_to long"
 )
 RECORDS_PER_ARCHIVE = 50_000
+# Merged entries that are passed on at once.
+ENTRIES = 10_000
 _HEADER = re.compile(rb"([^:\r\n]+):[ \t]*([^\r\n]*)")
 
 
@@ -176,7 +179,7 @@ def _merge_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in zip(*(column.to_pylist() for column in batch.columns), strict=True):
             slices.setdefault(entry[3], []).append(entry)
     merged = merge_runs(list(slices.values()))
-    while rows := [entry for entry, _ in zip(merged, range(10_000), strict=False)]:
+    while rows := list(islice(merged, ENTRIES)):
         yield _entries(rows)
 
 
