@@ -37,6 +37,7 @@ def _model_params(args):
     return ModelParams(
         vector_size=args.vector_size, min_count=args.min_count, seed=args.seed,
         max_iter=args.max_iter, reg_param=args.reg_param, elastic_net=args.elastic_net,
+        embedding_partitions=args.embedding_partitions,
     )
 
 
@@ -46,6 +47,7 @@ def _add_model_args(p):
     p.add_argument("--seed", type=int, default=config.EMBEDDING_SEED)
     p.add_argument("--max-iter", type=int, default=config.CLASSIFIER_MAX_ITER)
     p.add_argument("--reg-param", type=float, default=config.CLASSIFIER_REG_PARAM)
+    p.add_argument("--embedding-partitions", type=int, default=config.EMBEDDING_PARTITIONS, help="tasks that train the embedding")
     p.add_argument("--elastic-net", type=float, default=config.CLASSIFIER_ELASTIC_NET)
 
 
@@ -93,7 +95,7 @@ def cmd_relay(args):
     terms = args.terms.split(",") if args.terms else [k.upper() for k in config.KEYWORDS]
     publish = (lambda df: write_kafka(df, args.brokers, args.topic_name)) if args.brokers else None
     q = start_relay_stream(
-        stream_table(spark, args.feed, "feed_posts", args.files_per_trigger), terms, args.language, args.out,
+        stream_table(spark, args.feed, "feed_posts", args.files_per_trigger), terms, args.language.split(","), args.out,
         args.staging or f"{args.checkpoint}-staging", args.checkpoint,
         cap=args.cap, interval_seconds=args.interval, trigger_seconds=_trigger(args), publish=publish,
     )
@@ -160,8 +162,17 @@ def cmd_report(args):
     from moodgauge.operators.report import keyword_sentiment_report
 
     spark = build_session("moodgauge-report")
-    report = keyword_sentiment_report(spark.table(args.table), _terms(spark, args.terms))
-    report.orderBy("position", "prediction").show(truncate=False)
+    report = keyword_sentiment_report(spark.table(args.table), _terms(spark, args.terms)).orderBy("position", "keyword", "prediction")
+    if args.out:
+        report.write.mode("errorifexists").option("header", True).csv(args.out)
+    else:
+        report.show(report.count(), truncate=False)
+
+
+def _utc(text: str) -> dt.datetime:
+    """An ISO time; without a zone it means UTC."""
+    time = dt.datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=dt.timezone.utc)
 
 
 def cmd_backfill(args):
@@ -170,8 +181,7 @@ def cmd_backfill(args):
 
     spark = build_session("moodgauge-backfill")
     checkpoint_root(spark)
-    start = dt.datetime.fromisoformat(args.start)
-    end = dt.datetime.fromisoformat(args.end)
+    start, end = _utc(args.start), _utc(args.end)
     fresh = frozen_counts_between(spark, args.tables, start, end)
     table = replace_range(spark.table(args.table), fresh, start, end).checkpoint()
     publish_version(spark, table, args.table, args.root)
@@ -213,11 +223,11 @@ def main(argv=None) -> None:
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--staging")
     p.add_argument("--terms")
-    p.add_argument("--language", default=config.LANGUAGE)
+    p.add_argument("--language", default=config.LANGUAGE, help="language codes to keep, separated by commas")
     p.add_argument("--interval", type=int, default=config.INGEST_INTERVAL_SECONDS)
     p.add_argument("--cap", type=int, default=config.INGEST_CAP)
     p.add_argument("--trigger-seconds", type=int)
-    p.add_argument("--files-per-trigger", type=int, default=1, help="files read per micro-batch from a folder")
+    p.add_argument("--files-per-trigger", type=int, help="most files read per micro-batch from a folder (default: all that have arrived)")
     p.add_argument("--brokers", help="also publish new messages to this Kafka cluster")
     p.add_argument("--topic-name", default="project-posts")
     p.set_defaults(fn=cmd_relay)
@@ -234,7 +244,7 @@ def main(argv=None) -> None:
         p.add_argument("--keywords")
         p.add_argument("--interval", type=int, default=config.SCORING_INTERVAL_SECONDS)
         p.add_argument("--trigger-seconds", type=int)
-        p.add_argument("--files-per-trigger", type=int, default=1, help="files read per micro-batch from a folder")
+        p.add_argument("--files-per-trigger", type=int, help="most files read per micro-batch from a folder (default: all that have arrived)")
         p.add_argument(
             "--stamp", choices=("window", "processing"), default="window",
             help="date counts by the broker-time window (default) or by each micro-batch's trigger time",
@@ -257,6 +267,7 @@ def main(argv=None) -> None:
     p = sub.add_parser("report", help="keyword sentiment report from the count table in the catalog")
     p.add_argument("--table", required=True)
     p.add_argument("--terms")
+    p.add_argument("--out", help="new folder for the report as CSV, instead of printing it")
     p.set_defaults(fn=cmd_report)
 
     p = sub.add_parser("backfill", help="recount a time range with the frozen model and replace it")

@@ -21,6 +21,9 @@ SCORING_INTERVAL_SECONDS = 60
 EMBEDDING_SIZE = 3
 EMBEDDING_MIN_COUNT = 0
 EMBEDDING_SEED = 42
+# Tasks that train the embedding.  With more than one, a fit with the same seed
+# no longer repeats exactly, as tasks on one machine update shared vectors.
+EMBEDDING_PARTITIONS = 1
 
 # Logistic-regression settings.
 CLASSIFIER_MAX_ITER = 1000
@@ -43,12 +46,3 @@ WHITESPACE_CLASS = (
     "\\t-\\r\\x1c-\\x20\\x85\\xa0\\u1680\\u2000-\\u200a"
     "\\u2028\\u2029\\u202f\\u205f\\u3000"
 )
-
-# Largest lookup table the jobs ship to every executor as a broadcast: a
-# vocabulary row (word and three doubles) takes about 100 bytes, so the bound
-# keeps a broadcast near 100 MB.  Anything larger is joined with a shuffle.
-MAX_BROADCAST_ROWS = 1_000_000
-
-# Largest keyword configuration read onto the driver; its values become
-# literals in every plan that tags text.
-MAX_TRACKED_TERMS = 1_000

@@ -14,7 +14,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodgauge.operators.sizing import broadcast_if_small
 from moodgauge.sources.tables import COUNT_COLUMNS
 
 COUNT_KEY = ["keyword", "prediction", "dateTime"]
@@ -37,7 +36,7 @@ def merge_counts(target: DataFrame, source: DataFrame) -> DataFrame:
     row; target rows with other keys stay as stored, repeats included.
     Merging the same source twice gives the same table.
     """
-    keys = broadcast_if_small(source.select(*COUNT_KEY).distinct())
+    keys = source.select(*COUNT_KEY).distinct()
     kept = target.select(*COUNT_COLUMNS).join(keys, on=COUNT_KEY, how="left_anti")
     return kept.unionByName(source.select(*COUNT_COLUMNS))
 

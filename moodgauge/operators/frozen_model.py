@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodgauge import config
-from moodgauge.operators.sizing import broadcast_if_small
 
 
 @dataclass(frozen=True)
@@ -65,7 +64,6 @@ def embed_tokens(
     word_vectors: DataFrame,
     dim: int = config.EMBEDDING_SIZE,
     carry_cols: Sequence[str] = (),
-    max_broadcast_rows: int = config.MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Mean word vector of ``tokens_col`` per row identified by ``key_cols``.
 
@@ -73,7 +71,6 @@ def embed_tokens(
     ``array<double>`` of length ``dim``.  ``key_cols`` must identify rows.
     """
     vocab = word_vectors.select(F.col("word").alias("_tok"), F.col("vector").alias("_vec"))
-    vocab = broadcast_if_small(vocab, max_broadcast_rows)
     exploded = df.select(*key_cols, *carry_cols, F.explode_outer(F.col(tokens_col)).alias("_tok"))
     joined = exploded.join(vocab, on="_tok", how="left")
     sums = [F.sum(F.col("_vec")[i]).alias(f"_s{i}") for i in range(dim)]

@@ -28,7 +28,7 @@ class ModelParams:
     vector_size: int = config.EMBEDDING_SIZE
     min_count: int = config.EMBEDDING_MIN_COUNT
     seed: int = config.EMBEDDING_SEED
-    embedding_partitions: int = 1
+    embedding_partitions: int = config.EMBEDDING_PARTITIONS
     max_iter: int = config.CLASSIFIER_MAX_ITER
     reg_param: float = config.CLASSIFIER_REG_PARAM
     elastic_net: float = config.CLASSIFIER_ELASTIC_NET

@@ -1,7 +1,7 @@
 """Relay side: term and language filters, per-cycle cap and message encoding.
 
 The relay keeps raw feed posts that contain a tracked term and are in the
-tracked language, at most 4,000 of them per 120 s ingest cycle, and encodes
+tracked languages, at most 4,000 of them per 120 s ingest cycle, and encodes
 them as JSON topic messages; every step is a DataFrame operation.
 """
 
@@ -27,11 +27,9 @@ def term_filter(feed: DataFrame, terms: Sequence[str], text_col: str = "text") -
     return feed.where(text.isNotNull() & contains_any(F.lower(text), lowered))
 
 
-def language_filter(feed: DataFrame, language: str | None, lang_col: str = "lang") -> DataFrame:
-    """Rows whose language code equals ``language`` exactly (case-sensitive)."""
-    if language is None:
-        return feed.where(F.lit(False))
-    return feed.where(F.col(lang_col) == F.lit(language))
+def language_filter(feed: DataFrame, languages: Sequence[str], lang_col: str = "lang") -> DataFrame:
+    """Rows whose language code equals one of ``languages`` exactly (case-sensitive)."""
+    return feed.where(F.col(lang_col).isin(list(languages)))
 
 
 def with_cycle(df: DataFrame, seconds: int = config.INGEST_INTERVAL_SECONDS, ts_col: str = "created_at") -> DataFrame:
@@ -92,11 +90,11 @@ def encode_value(df: DataFrame) -> DataFrame:
 def relay_messages(
     feed: DataFrame,
     terms: Sequence[str],
-    language: str | None,
+    languages: Sequence[str],
     cap: int = config.INGEST_CAP,
     interval_seconds: int = config.INGEST_INTERVAL_SECONDS,
 ) -> DataFrame:
     """Filtered, capped and encoded feed rows: ``cycle_start, post_id, created_at, value``."""
-    passing = language_filter(term_filter(feed, terms), language)
+    passing = language_filter(term_filter(feed, terms), languages)
     capped = cap_per_cycle(with_cycle(passing, interval_seconds), cap)
     return encode_value(capped).select("cycle_start", "post_id", "created_at", "value")

@@ -11,7 +11,6 @@ from moodgauge.functions.time import epoch_floor
 from moodgauge.operators import relay
 from moodgauge.operators.feed_mentions import mentioning_posts, score_posts, with_post_keywords
 from moodgauge.operators.frozen_model import load_classifier
-from moodgauge.operators.sizing import spread_if_narrow
 from moodgauge.operators.topk import top_k_per_group
 from moodgauge.plans.topic_jobs import duckdb_clean
 from moodgauge.sources.feed import latest_post_versions
@@ -139,7 +138,7 @@ FROM best
 
 
 def _feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread_if_narrow(read_table(spark, base_dir, "feed_posts"))
+    return read_table(spark, base_dir, "feed_posts")
 
 
 def _terms(spark: SparkSession, base_dir: str):
@@ -156,20 +155,20 @@ def term_filter_posts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def language_filter_posts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Feed rows whose language code equals the tracked language exactly."""
-    return relay.language_filter(_feed(spark, base_dir), _terms(spark, base_dir).language).select(*FEED_COLUMNS)
+    """Feed rows whose language code equals a tracked language exactly."""
+    return relay.language_filter(_feed(spark, base_dir), _terms(spark, base_dir).languages).select(*FEED_COLUMNS)
 
 
 def cap_posts_per_cycle(spark: SparkSession, base_dir: str, cap: int = config.INGEST_CAP) -> DataFrame:
     """At most ``cap`` feed rows per 120 s ingest cycle, earliest first."""
-    capped = relay.cap_per_cycle(relay.with_cycle(_feed(spark, base_dir)), cap)
+    capped = relay.cap_per_cycle(relay.with_cycle(_feed(spark, base_dir).select("post_id", "created_at", "fetched_at")), cap)
     return capped.select("cycle_start", "rank", "post_id", "created_at", "fetched_at")
 
 
 def relay_cycle_drops(spark: SparkSession, base_dir: str, cap: int = config.INGEST_CAP) -> DataFrame:
     """Per ingest cycle: filtered feed rows, rows the cap keeps and rows it drops."""
     terms = _terms(spark, base_dir)
-    passing = relay.language_filter(relay.term_filter(_feed(spark, base_dir), terms.track_terms), terms.language)
+    passing = relay.language_filter(relay.term_filter(_feed(spark, base_dir), terms.track_terms), terms.languages)
     return relay.cycle_counts(relay.with_cycle(passing), cap)
 
 
@@ -180,7 +179,7 @@ def hourly_relay_volume(spark: SparkSession, base_dir: str, cap: int = config.IN
     dropped mentions of a keyword.
     """
     terms = _terms(spark, base_dir)
-    passing = relay.with_cycle(relay.language_filter(relay.term_filter(_feed(spark, base_dir), terms.track_terms), terms.language))
+    passing = relay.with_cycle(relay.language_filter(relay.term_filter(_feed(spark, base_dir), terms.track_terms), terms.languages))
     kept = relay.cap_per_cycle(passing, cap).drop("rank").withColumn("_kept", F.lit(1))
     rows = passing.withColumn("_kept", F.lit(0)).unionByName(kept)
     tagged = with_post_keywords(rows, terms.keywords)

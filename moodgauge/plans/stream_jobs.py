@@ -95,7 +95,7 @@ def _relay(spark: SparkSession, base_dir: str, folder: str, cap: int) -> str:
         relay.start_relay_stream(
             stream_table(spark, base_dir, "feed_posts"),
             terms.track_terms,
-            terms.language,
+            terms.languages,
             out,
             f"{folder}/staging",
             f"{folder}/relay-checkpoint",

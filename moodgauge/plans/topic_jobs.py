@@ -13,7 +13,6 @@ from moodgauge.functions.time import epoch_floor, seconds_between, utc_day
 from moodgauge.operators import mentions as M
 from moodgauge.operators.frozen_model import embed_tokens, load_classifier
 from moodgauge.operators.keywords import filter_keyword, tag_mentions, with_keywords
-from moodgauge.operators.sizing import broadcast_if_small, spread_if_narrow
 from moodgauge.operators.topk import top_k_per_group
 from moodgauge.session import quarantine
 from moodgauge.sources import messages
@@ -136,7 +135,7 @@ GROUP BY 1
 
 
 def _topic(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread_if_narrow(read_table(spark, base_dir, "topic_messages"))
+    return read_table(spark, base_dir, "topic_messages")
 
 
 def _keywords(spark: SparkSession, base_dir: str) -> tuple[str, ...]:
@@ -241,27 +240,25 @@ def topic_sentiment_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def frozen_counts_between(spark: SparkSession, base_dir: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Batch counts whose batch time lies in [start, end).
 
-    The range becomes a filter on the broker timestamp, which the Parquet scan
-    applies: a batch ending in [start, end) holds timestamps in
-    [start - interval, end - interval).
+    The scan is narrowed to broker timestamps that such a batch can hold, and
+    only whole batches are counted: those whose end lies in the range.
     """
     vectors, classifier = _model(spark, base_dir)
     step = dt.timedelta(seconds=config.SCORING_INTERVAL_SECONDS)
     topic = _topic(spark, base_dir).where(
-        (F.col("timestamp") >= F.lit(start - step)) & (F.col("timestamp") < F.lit(end - step))
+        (F.col("timestamp") >= F.lit(start - step)) & (F.col("timestamp") < F.lit(end))
     )
     scored = M.scored_mentions(topic, _keywords(spark, base_dir), vectors, classifier)
-    return M.count_mentions(scored)
+    return M.count_mentions(scored.where((F.col("dateTime") >= F.lit(start)) & (F.col("dateTime") < F.lit(end))))
 
 
 def preview_scored_mentions(spark: SparkSession, base_dir: str, rows: int = 20) -> DataFrame:
-    """The first scored mentions in (partition, offset, keyword) order."""
-    return (
-        _scored_mentions(spark, base_dir, with_text=True)
-        .select("partition", "offset", "keyword", "text", "probability", "prediction")
-        .orderBy("partition", "offset", "keyword")
-        .limit(rows)
-    )
+    """The first mentions in (partition, offset, keyword) order; only these are scored."""
+    vectors, classifier = _model(spark, base_dir)
+    key = ["partition", "offset", "keyword"]
+    first = _mentions(spark, base_dir).orderBy(*key).limit(rows)
+    scored = M.score_texts(first, key, vectors, classifier, "text", carry_cols=["text"])
+    return scored.select(*key, "text", "probability", "prediction").orderBy(*key)
 
 
 def _mentions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -344,13 +341,13 @@ def keyword_spike_minutes(spark: SparkSession, base_dir: str, sigmas: float = 3.
         .groupBy("keyword", "minute_start")
         .agg(F.count(F.lit(1)).alias("mentions"))
     )
-    # One statistics row per keyword: a broadcast join instead of a window
+    # One statistics row per keyword, joined back, instead of a window
     # that would put all of a keyword's minutes in one task.
     stats = per_minute.groupBy("keyword").agg(
         F.avg("mentions").alias("mean_mentions"), F.stddev_pop("mentions").alias("sd_mentions")
     )
     return (
-        per_minute.join(broadcast_if_small(stats, config.MAX_TRACKED_TERMS), "keyword")
+        per_minute.join(stats, "keyword")
         .where(F.col("mentions") > F.col("mean_mentions") + F.lit(sigmas) * F.col("sd_mentions"))
         .select("keyword", "minute_start", "mentions", "mean_mentions", "sd_mentions")
     )
@@ -369,7 +366,7 @@ def keyword_burst_sources(spark: SparkSession, base_dir: str, top: int = 5, sigm
         mentions.withColumn("minute_start", epoch_floor(F.col("timestamp"), 60))
         .groupBy("keyword", "minute_start", "user_id")
         .agg(F.count(F.lit(1)).alias("mentions"))
-        .join(broadcast_if_small(spikes, 100_000), ["keyword", "minute_start"], "left_semi")
+        .join(spikes, ["keyword", "minute_start"], "left_semi")
     )
     ranked = top_k_per_group(
         per_author, ["keyword", "minute_start"], [F.col("mentions").desc(), F.col("user_id").asc()], top, spread_col="user_id"
@@ -452,7 +449,7 @@ def embedding_vocabulary_coverage(spark: SparkSession, base_dir: str) -> DataFra
     vectors = read_table(spark, base_dir, "word_vectors")
     tagged = with_keywords(M.cleaned_messages(_topic(spark, base_dir)), _keywords(spark, base_dir))
     tokens = M.with_base_words(tagged.where(F.size("keywords") > 0))
-    vocab = broadcast_if_small(vectors.select(F.col("word").alias("token"), F.lit(True).alias("known")))
+    vocab = vectors.select(F.col("word").alias("token"), F.lit(True).alias("known"))
     exploded = tokens.select(
         utc_day(F.col("timestamp")).alias("day"),
         F.posexplode_outer("base_words").alias("pos", "token"),

@@ -32,10 +32,19 @@ def decode_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
     judged once, even when a later step filters on it; the fields themselves
     are plain projections, so a job pays only for the fields it reads.
     """
+    # Of a repeated key the last value counts, as in most JSON readers.
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     value_text = F.col(value_col).cast("string")
+    # The parser ignores what follows a value.  As the first of exactly two
+    # elements of an array, a value can't be followed by anything.
+    pair = F.try_parse_json(F.when(F.is_valid_utf8(value_text), F.concat(F.lit("["), value_text, F.lit(",0]"))))
+    paired = with_columns_once(messages, {"_pair": pair})
+    second, third = (F.expr(f"try_variant_get(_pair, '$[{i}]', 'variant')") for i in (1, 2))
+    alone = second.isNotNull() & third.isNull()
     parsed = with_columns_once(
-        messages,
-        {"_json": F.try_parse_json(value_text), "_is_object": value_text.rlike("^[ \\t\\n\\r]*\\{")},
+        paired,
+        {"_json": F.when(alone, F.expr("try_variant_get(_pair, '$[0]', 'variant')")),
+         "_is_object": value_text.rlike("^[ \\t\\n\\r]*\\{")},
     )
 
     def node(path: str) -> Column:

@@ -63,15 +63,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
-def stream_table(spark: SparkSession, base_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, base_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` as a stream of Parquet files with its declared schema.
 
-    A table stored as a folder is streamed file by file as files arrive.  A
+    A batch takes all files that have arrived, or at most ``files_per_trigger``.  A
     table stored as a single file is streamed from ``base_dir`` with a file
     name filter, since a file stream always watches a folder.
     """
     path = table_path(base_dir, name)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     files = spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles()
     single_file = len(files) == 1 and files[0].rstrip("/").endswith("/" + os.path.basename(path))
     if single_file:

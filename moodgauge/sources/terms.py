@@ -1,7 +1,7 @@
 """Tracked-keyword configuration.
 
 The configuration table is small by nature (one row per tracked keyword); it is
-read onto the driver once, with its size checked, and then used as literals in
+read onto the driver once and then used as literals in
 column expressions so that no job needs a join against it.
 """
 
@@ -25,10 +25,6 @@ class TrackedTerms:
     track_terms: tuple[str, ...]
     languages: tuple[str, ...]
 
-    @property
-    def language(self) -> str | None:
-        return self.languages[0] if self.languages else None
-
     def position_of(self, keyword: Column) -> Column:
         """Report position of a keyword column (null for other keywords)."""
         return _lookup(self.positions, keyword, "int")
@@ -48,20 +44,13 @@ def _lookup(mapping: dict, key: Column, kind: str) -> Column:
     return F.try_element_at(F.create_map(*pairs), key)
 
 
-def load_tracked_terms(tracked_terms: DataFrame, max_rows: int = config.MAX_TRACKED_TERMS) -> TrackedTerms:
-    """Collect the active rows of the keyword configuration table.
-
-    Raises when the table holds more than ``max_rows`` rows, since its values
-    become literals in every plan that uses them.
-    """
+def load_tracked_terms(tracked_terms: DataFrame) -> TrackedTerms:
+    """Collect the active rows of the keyword configuration table."""
     rows = (
         tracked_terms.where(F.col("active"))
         .select("keyword", "position", "title", "track_term", "lang")
-        .limit(max_rows + 1)
         .collect()
     )
-    if len(rows) > max_rows:
-        raise ValueError(f"tracked_terms has more than {max_rows} active rows")
     rows.sort(key=lambda r: (r.position is None, r.position if r.position is not None else 0, r.keyword))
     keywords: list[str] = []
     for r in rows:

@@ -19,7 +19,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from moodgauge import config
 from moodgauge.operators import relay
-from moodgauge.operators.sizing import broadcast_if_small
 from moodgauge.session import checkpoint_root
 from moodgauge.sources.tables import FEED_COLUMNS, SCHEMAS
 from moodgauge.streaming.sinks import batch_handler, read_batches, read_folder, write_batch
@@ -33,10 +32,6 @@ RELAY_SCHEMA = (
 )
 
 
-# A batch touching more hours than this is pruned with a join instead of a literal list.
-MAX_HOURS_PER_BATCH = 1000
-
-
 def _staged_schema() -> str:
     return SCHEMAS["feed_posts"] + ", cycle_start timestamp, cycle bigint, cycle_hour bigint"
 
@@ -64,7 +59,7 @@ def publish_cycles(staged: DataFrame, cap: int, interval_seconds: int, topic: st
 def start_relay_stream(
     feed_stream: DataFrame,
     terms: Sequence[str],
-    language: str | None,
+    languages: Sequence[str],
     out_path: str,
     staging_path: str,
     checkpoint: str,
@@ -82,7 +77,7 @@ def start_relay_stream(
     """
     if publish is not None:
         checkpoint_root(feed_stream.sparkSession)
-    passing = relay.language_filter(relay.term_filter(feed_stream, terms), language)
+    passing = relay.language_filter(relay.term_filter(feed_stream, terms), languages)
     passing = (
         relay.with_cycle(passing, interval_seconds)
         .withColumn("cycle", F.unix_seconds("cycle_start"))
@@ -93,37 +88,33 @@ def start_relay_stream(
         batch = batch.select(*FEED_COLUMNS, "cycle_start", "cycle", "cycle_hour").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_batch(batch, staging_path, sid, batch_id, by=("cycle_hour",))
-            hours = [r.cycle_hour for r in batch.select("cycle_hour").distinct().limit(MAX_HOURS_PER_BATCH + 1).collect()]
+            hours = [r.cycle_hour for r in batch.select("cycle_hour").distinct().collect()]
         finally:
             batch.unpersist()
         if not hours:
             return
         staged = read_batches(batch.sparkSession, staging_path, _staged_schema()).where(F.col("stream_id") == sid)
-        if len(hours) <= MAX_HOURS_PER_BATCH:
-            # Static partition pruning: only the touched hours are read.
-            staged = staged.where(F.col("cycle_hour").isin(hours))
-        else:
-            touched = batch.select("cycle_hour").distinct()
-            staged = staged.join(broadcast_if_small(touched), "cycle_hour", "left_semi")
+        # Static partition pruning: only the touched hours are read.
+        staged = staged.where(F.col("cycle_hour").isin(hours))
         published = publish_cycles(staged.drop("stream_id", "batch_id"), cap, interval_seconds, topic)
         # An hour holds at most cap x cycles-per-hour messages: one task (and
         # one file) per hour stays small.
         published = published.repartition("cycle_hour").persist(StorageLevel.MEMORY_AND_DISK)
-        fresh = None
         try:
             if publish is not None:
                 before = read_folder(batch.sparkSession, out_path, RELAY_SCHEMA).where(F.col("cycle_hour").isin(hours))
                 # Checkpointed, not cached: overwriting the folder would refresh
                 # a cached frame that reads it, and the new messages would vanish.
                 fresh = published.join(before, ["cycle", "rank", "post_id", "created_at", "value"], "left_anti").checkpoint()
+                # Before the folder is written: if publishing fails, these still
+                # count as new when the batch is run again.
+                publish(fresh)
             (
                 published.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("cycle_hour")
                 .parquet(out_path)
             )
-            if fresh is not None:
-                publish(fresh)
         finally:
             published.unpersist()
 

@@ -192,7 +192,7 @@ def test_relay_stream_equals_batch_relay(spark, sf001):
     from moodgauge.sources.terms import load_tracked_terms
 
     terms = load_tracked_terms(read_table(spark, sf001, "tracked_terms"))
-    batch = relay_messages(read_table(spark, sf001, "feed_posts"), terms.track_terms, terms.language, cap=25)
+    batch = relay_messages(read_table(spark, sf001, "feed_posts"), terms.track_terms, terms.languages, cap=25)
     stream = stream_jobs.relay_tracked_posts(spark, sf001, cap=25)
 
     def decoded(df):
@@ -317,7 +317,7 @@ def test_relay_score_report_counts_relayed_mentions(spark, sf001):
     from moodgauge.sources.terms import load_tracked_terms
 
     terms = load_tracked_terms(read_table(spark, sf001, "tracked_terms"))
-    relayed = relay_messages(read_table(spark, sf001, "feed_posts"), terms.track_terms, terms.language).collect()
+    relayed = relay_messages(read_table(spark, sf001, "feed_posts"), terms.track_terms, terms.languages).collect()
     want = Counter()
     for r in relayed:
         text = json.loads(bytes(r.value))["text"]
@@ -343,7 +343,7 @@ def test_relay_hands_each_new_message_to_the_sink_once(spark, sf001, tmp_path):
 
     def run():
         q = start_relay_stream(
-            stream_table(spark, str(tmp_path / "src"), "feed_posts"), terms.track_terms, terms.language,
+            stream_table(spark, str(tmp_path / "src"), "feed_posts"), terms.track_terms, terms.languages,
             str(tmp_path / "topic"), str(tmp_path / "staging"), str(tmp_path / "ck"), cap=25,
             publish=lambda df: sent.extend((r.cycle, r["rank"], r.post_id) for r in df.collect()),
         )
