@@ -3,7 +3,7 @@
     python -m moodgauge train        --corpus DIR --model OUT
     python -m moodgauge holdout      --corpus DIR --model OUT --scores OUT
     python -m moodgauge relay        --feed DIR --out DIR --checkpoint DIR
-    python -m moodgauge score-stream --topic DIR --vectors DIR --weights DIR --counts DIR --checkpoint DIR
+    python -m moodgauge score-stream --topic DIR --model DIR --counts DIR --checkpoint DIR --table DB.TABLE
     python -m moodgauge train-and-stream --corpus DIR --topic DIR --counts DIR --checkpoint DIR
     python -m moodgauge report       --table DB.TABLE [--terms DIR]
     python -m moodgauge backfill     --tables DIR --table DB.TABLE --root DIR --start ISO --end ISO
@@ -21,7 +21,7 @@ import argparse
 import datetime as dt
 
 from moodgauge import config
-from moodgauge.session import build_session, checkpoint_root
+from moodgauge.session import build_session
 
 
 def _terms(spark, folder):
@@ -42,6 +42,7 @@ def _model_params(args):
 
 
 def _add_model_args(p):
+    p.add_argument("--csv", action="store_true", help="the corpus folder holds one folder of CSV text files per corpus name")
     p.add_argument("--vector-size", type=int, default=config.EMBEDDING_SIZE)
     p.add_argument("--min-count", type=int, default=config.EMBEDDING_MIN_COUNT)
     p.add_argument("--seed", type=int, default=config.EMBEDDING_SEED)
@@ -51,16 +52,20 @@ def _add_model_args(p):
     p.add_argument("--elastic-net", type=float, default=config.CLASSIFIER_ELASTIC_NET)
 
 
-def _corpus(spark, folder, name, quarantine):
+def _corpus(spark, folder, name, quarantine, csv):
     from pyspark.sql import functions as F
 
     from moodgauge.sources import corpus
     from moodgauge.sources.tables import read_table
 
-    lines = read_table(spark, folder, "corpus_lines")
-    parsed = corpus.parse_lines(lines.where(corpus.corpus_name(F.col("file")) == name))
+    if csv:
+        lines = corpus.read_csv_lines(spark, f"{folder}/{name}")
+    else:
+        lines = read_table(spark, folder, "corpus_lines").where(corpus.corpus_name(F.col("file")) == name)
+    parsed = corpus.parse_lines(lines)
     if quarantine:
-        corpus.rejected_lines(parsed).select("line_id", "file", "line_no", "reason").write.mode("append").parquet(quarantine)
+        rejects = corpus.rejected_lines(parsed).select("line_id", "file", "line", "reason")
+        rejects.write.mode("errorifexists").parquet(f"{quarantine}/corpus={name}")
     return corpus.accepted_lines(parsed).select("line_id", "file", "label", "sentence", "tweet")
 
 
@@ -68,18 +73,18 @@ def cmd_train(args):
     from moodgauge.operators.model import fit_sentiment_model
 
     spark = build_session("moodgauge-train")
-    model = fit_sentiment_model(_corpus(spark, args.corpus, args.name, args.quarantine), _model_params(args))
-    model.write().overwrite().save(args.model)
+    model = fit_sentiment_model(_corpus(spark, args.corpus, args.name, args.quarantine, args.csv), _model_params(args))
+    model.write().save(args.model)
 
 
 def cmd_holdout(args):
     from moodgauge.operators.model import fit_sentiment_model, score_sentences
 
     spark = build_session("moodgauge-holdout")
-    model = fit_sentiment_model(_corpus(spark, args.corpus, args.train_name, args.quarantine), _model_params(args))
-    model.write().overwrite().save(args.model)
-    scored = score_sentences(model, _corpus(spark, args.corpus, args.test_name, args.quarantine))
-    scored.select("line_id", "label", "tweet", "probability", "prediction").write.mode("overwrite").parquet(args.scores)
+    model = fit_sentiment_model(_corpus(spark, args.corpus, args.train_name, args.quarantine, args.csv), _model_params(args))
+    model.write().save(args.model)
+    scored = score_sentences(model, _corpus(spark, args.corpus, args.test_name, args.quarantine, args.csv))
+    scored.select("line_id", "label", "tweet", "probability", "prediction").write.mode("errorifexists").parquet(args.scores)
 
 
 def _trigger(args):
@@ -87,19 +92,23 @@ def _trigger(args):
 
 
 def cmd_relay(args):
-    from moodgauge.sources.tables import stream_table
+    from moodgauge.sources.tables import stream_table, table_path
     from moodgauge.sources.topic import write_kafka
-    from moodgauge.streaming.relay import start_relay_stream
+    from moodgauge.streaming.relay import Relay
 
     spark = build_session("moodgauge-relay")
     terms = args.terms.split(",") if args.terms else [k.upper() for k in config.KEYWORDS]
     publish = (lambda df: write_kafka(df, args.brokers, args.topic_name)) if args.brokers else None
-    q = start_relay_stream(
-        stream_table(spark, args.feed, "feed_posts", args.files_per_trigger), terms, args.language.split(","), args.out,
+    relay = Relay(
+        terms, args.language.split(","), table_path(args.out, "topic_messages"),
         args.staging or f"{args.checkpoint}-staging", args.checkpoint,
-        cap=args.cap, interval_seconds=args.interval, trigger_seconds=_trigger(args), publish=publish,
+        cap=args.cap, interval_seconds=args.interval, publish=publish,
     )
-    q.awaitTermination()
+    feed = stream_table(spark, args.feed, "feed_posts", args.files_per_trigger)
+    if args.trigger_seconds:
+        relay.start(feed, args.trigger_seconds, args.delay).awaitTermination()
+    else:
+        relay.run(feed)
 
 
 def _topic_stream(spark, args):
@@ -111,51 +120,47 @@ def _topic_stream(spark, args):
     return stream_table(spark, args.topic, "topic_messages", args.files_per_trigger)
 
 
-def _await_and_register(spark, query, args):
-    """Register the count folder under ``--table`` (if given), then wait for the stream."""
-    from moodgauge.streaming.scoring import COUNTS_SCHEMA
-    from moodgauge.streaming.sinks import read_folder, register_table
+def _count(spark, args, scorer):
+    """Register the count folder under ``--table`` (if given), then score and count the topic."""
+    from moodgauge.operators.counts_table import register_stream
+    from moodgauge.streaming.scoring import start_count_stream
 
     if args.table:
-        register_table(spark, args.table, args.counts, COUNTS_SCHEMA)
-    query.awaitTermination()
-    if args.table and not read_folder(spark, args.counts, COUNTS_SCHEMA).isEmpty():
-        register_table(spark, args.table, args.counts, COUNTS_SCHEMA, recover=True)
+        register_stream(spark, args.table, args.counts)
+    keywords = args.keywords.split(",") if args.keywords else list(config.KEYWORDS)
+    start_count_stream(
+        _topic_stream(spark, args), keywords, scorer, args.counts, args.rejects or f"{args.counts}-rejects",
+        args.checkpoint, args.interval, _trigger(args), stamp=args.stamp,
+    ).awaitTermination()
 
 
 def cmd_score_stream(args):
+    from pyspark.ml import PipelineModel
+
     from moodgauge.operators.frozen_model import load_classifier
     from moodgauge.sources.tables import read_table
-    from moodgauge.streaming.scoring import frozen_scorer, start_count_stream
+    from moodgauge.streaming.scoring import frozen_scorer, pipeline_scorer
 
     spark = build_session("moodgauge-score")
-    scorer = frozen_scorer(
-        read_table(spark, args.vectors, "word_vectors"), load_classifier(read_table(spark, args.weights, "classifier_weights"))
-    )
-    keywords = args.keywords.split(",") if args.keywords else list(config.KEYWORDS)
-    q = start_count_stream(
-        _topic_stream(spark, args), keywords, scorer, args.counts, args.rejects or f"{args.counts}-rejects",
-        args.checkpoint, args.interval, _trigger(args), stamp=args.stamp,
-    )
-    _await_and_register(spark, q, args)
+    if args.model:
+        scorer = pipeline_scorer(PipelineModel.load(args.model))
+    else:
+        weights = read_table(spark, args.weights or args.vectors, "classifier_weights")
+        scorer = frozen_scorer(read_table(spark, args.vectors, "word_vectors"), load_classifier(weights))
+    _count(spark, args, scorer)
 
 
 def cmd_train_and_stream(args):
     from moodgauge.operators.model import classifier_of, fit_sentiment_model
-    from moodgauge.streaming.scoring import pipeline_scorer, refit_embedding_scorer, start_count_stream
+    from moodgauge.streaming.scoring import pipeline_scorer, refit_embedding_scorer
 
     spark = build_session("moodgauge-train-and-stream")
     params = _model_params(args)
-    model = fit_sentiment_model(_corpus(spark, args.corpus, args.name, args.quarantine), params)
+    model = fit_sentiment_model(_corpus(spark, args.corpus, args.name, args.quarantine, args.csv), params)
     if args.model:
-        model.write().overwrite().save(args.model)
-    keywords = args.keywords.split(",") if args.keywords else list(config.KEYWORDS)
+        model.write().save(args.model)
     scorer = refit_embedding_scorer(classifier_of(model), params) if args.refit_embedding else pipeline_scorer(model)
-    q = start_count_stream(
-        _topic_stream(spark, args), keywords, scorer, args.counts,
-        args.rejects or f"{args.counts}-rejects", args.checkpoint, args.interval, _trigger(args), stamp=args.stamp,
-    )
-    _await_and_register(spark, q, args)
+    _count(spark, args, scorer)
 
 
 def cmd_report(args):
@@ -176,23 +181,22 @@ def _utc(text: str) -> dt.datetime:
 
 
 def cmd_backfill(args):
-    from moodgauge.operators.counts_table import publish_version, replace_range
+    from moodgauge.operators.counts_table import publish_version, replace_range, stored_counts
     from moodgauge.plans.topic_jobs import frozen_counts_between
 
     spark = build_session("moodgauge-backfill")
-    checkpoint_root(spark)
     start, end = _utc(args.start), _utc(args.end)
     fresh = frozen_counts_between(spark, args.tables, start, end)
-    table = replace_range(spark.table(args.table), fresh, start, end).checkpoint()
-    publish_version(spark, table, args.table, args.root)
+    stored, later = stored_counts(spark, args.table)
+    publish_version(spark, replace_range(stored, fresh, start, end), args.table, args.root, later)
 
 
 def cmd_compact(args):
-    from moodgauge.operators.counts_table import compact, publish_version
+    from moodgauge.operators.counts_table import compact, publish_version, stored_counts
 
     spark = build_session("moodgauge-compact")
-    checkpoint_root(spark)
-    publish_version(spark, compact(spark.table(args.table)).checkpoint(), args.table, args.root)
+    stored, later = stored_counts(spark, args.table)
+    publish_version(spark, compact(stored), args.table, args.root, later)
 
 
 def main(argv=None) -> None:
@@ -227,6 +231,10 @@ def main(argv=None) -> None:
     p.add_argument("--interval", type=int, default=config.INGEST_INTERVAL_SECONDS)
     p.add_argument("--cap", type=int, default=config.INGEST_CAP)
     p.add_argument("--trigger-seconds", type=int)
+    p.add_argument(
+        "--delay", type=int, default=config.INGEST_INTERVAL_SECONDS,
+        help="seconds a live relay waits for late posts after a cycle's end",
+    )
     p.add_argument("--files-per-trigger", type=int, help="most files read per micro-batch from a folder (default: all that have arrived)")
     p.add_argument("--brokers", help="also publish new messages to this Kafka cluster")
     p.add_argument("--topic-name", default="project-posts")
@@ -250,8 +258,10 @@ def main(argv=None) -> None:
             help="date counts by the broker-time window (default) or by each micro-batch's trigger time",
         )
         if name == "score-stream":
-            p.add_argument("--vectors", required=True, help="folder with word_vectors")
-            p.add_argument("--weights", required=True, help="folder with classifier_weights")
+            scorer = p.add_mutually_exclusive_group(required=True)
+            scorer.add_argument("--model", help="model saved by train")
+            scorer.add_argument("--vectors", help="folder with word_vectors")
+            p.add_argument("--weights", help="folder with classifier_weights (default: that of the vectors)")
         else:
             p.add_argument("--corpus", required=True)
             p.add_argument("--name", default="stream_train")

@@ -1,9 +1,13 @@
 """Maintenance of the count table: dedupe, compaction, merge, range backfill, publishing.
 
-The count table is a folder of Parquet files registered in the catalog.  A
-rewrite never touches the files readers are scanning: the new version goes to
+A rewrite never touches the files readers are scanning: the new version goes to
 a fresh folder and the catalog entry is switched to it in one metadata
 operation, so a reader sees the old or the new version, never a mix.
+
+The catalog entry of a table that a stream appends to is a view over the folder
+of its batches, so each batch is readable as soon as it is written.  Rewriting
+such a table replaces the batches that the rewrite has read; the view adds later
+ones to the new version.
 """
 
 from __future__ import annotations
@@ -14,10 +18,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodgauge.sources.tables import COUNT_COLUMNS
+from moodgauge.sources.tables import COUNT_COLUMNS, SCHEMAS
 
 COUNT_KEY = ["keyword", "prediction", "dateTime"]
 
+# View property naming the folder a stream appends its batches to.
+BATCHES_PROPERTY = "moodgauge.batches"
+
 
 def dedupe_replays(counts: DataFrame) -> DataFrame:
     """Rows equal in all four columns kept once; differing totals all kept."""
@@ -54,16 +61,64 @@ def replace_range(target: DataFrame, fresh: DataFrame, start: dt.datetime, end:
     )
 
 
-def publish_version(spark: SparkSession, df: DataFrame, table: str, root: str) -> str:
+def register_stream(spark: SparkSession, table: str, batches: str) -> None:
+    """Make the count batches in folder ``batches`` readable as ``table``.
+
+    The database is created if missing.  A table that already shows this folder
+    stays as it is; any other table of that name is an error.
+    """
+    if "." in table:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.rsplit('.', 1)[0]}")
+    if not spark.catalog.tableExists(table):
+        # An empty batch declares the columns before the first real one arrives.
+        empty = spark.createDataFrame([], SCHEMAS["prediction_counts"])
+        empty.write.mode("ignore").parquet(f"{batches}/stream_id=none/batch_id=-1")
+        _show_batches(spark, table, batches)
+    elif _batches_of(spark, table) != batches:
+        raise ValueError(f"{table} exists and does not show the batches in {batches}")
+
+
+def stored_counts(spark: SparkSession, table: str) -> tuple[DataFrame, str | None]:
+    """The rows of ``table`` now, and a condition that selects the batches a stream adds from now on.
+
+    The condition is None for a table without a stream.
+    """
+    batches = _batches_of(spark, table)
+    if batches is None:
+        return spark.table(table), None
+    # One row per stream that has ever written to the table.
+    last = spark.read.parquet(batches).groupBy("stream_id").agg(F.max("batch_id").alias("batch_id")).collect()
+    later = " AND ".join(f"NOT (stream_id = '{r.stream_id}' AND batch_id <= {r.batch_id})" for r in last)
+    return spark.table(table).where(f"stream_id IS NULL OR NOT ({later})"), later
+
+
+def _batches_of(spark: SparkSession, table: str) -> str | None:
+    """The folder of stream batches that ``table`` shows, if any."""
+    return {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}.get(BATCHES_PROPERTY)
+
+
+def _show_batches(spark: SparkSession, table: str, batches: str, later: str = "true", version: str | None = None) -> None:
+    """Define ``table`` as the batches that meet ``later`` plus the rows of folder ``version``."""
+    columns = ", ".join(COUNT_COLUMNS)
+    select = f"SELECT {columns}, stream_id, CAST(batch_id AS BIGINT) AS batch_id FROM parquet.`{batches}` WHERE {later}"
+    if version:
+        select += f" UNION ALL SELECT {columns}, CAST(NULL AS STRING), CAST(NULL AS BIGINT) FROM parquet.`{version}`"
+    spark.sql(f"CREATE OR REPLACE VIEW {table} TBLPROPERTIES ('{BATCHES_PROPERTY}' = '{batches}') AS {select}")
+
+
+def publish_version(spark: SparkSession, df: DataFrame, table: str, root: str, later: str | None = None) -> str:
     """Write ``df`` as a new version of catalog table ``table`` and switch to it atomically.
 
     The data lands in a fresh folder under ``root``; then the table is created
     there or its location is moved there.  Earlier versions stay on storage
-    for readers still scanning them.  Returns the new folder.
+    for readers still scanning them.  ``later`` comes from :func:`stored_counts`:
+    the stream batches to show beside the new version.  Returns the new folder.
     """
     folder = f"{root.rstrip('/')}/version-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(folder)
-    if spark.catalog.tableExists(table):
+    if later is not None:
+        _show_batches(spark, table, _batches_of(spark, table), later, folder)
+    elif spark.catalog.tableExists(table):
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
         spark.sql(f"REFRESH TABLE {table}")
     else:

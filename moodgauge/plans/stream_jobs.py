@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodgauge import config
 from moodgauge.operators import report
-from moodgauge.operators.counts_table import compact
+from moodgauge.operators.counts_table import compact, register_stream
 from moodgauge.operators.frozen_model import load_classifier
 from moodgauge.plans.model_jobs import train_model
 from moodgauge.session import run_folder
-from moodgauge.sources.tables import read_table, stream_table
+from moodgauge.sources.tables import read_table, stream_table, table_path
 from moodgauge.sources.terms import load_tracked_terms
 from moodgauge.streaming import analytics, relay, scoring
-from moodgauge.streaming.sinks import read_batches, read_folder, register_table, seed_table
+from moodgauge.streaming.sinks import read_batches, seed_table
 
 
 def _terms(spark: SparkSession, base_dir: str):
@@ -90,21 +90,10 @@ def stream_keyword_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _relay(spark: SparkSession, base_dir: str, folder: str, cap: int) -> str:
     terms = _terms(spark, base_dir)
-    out = f"{folder}/topic"
-    _run(
-        relay.start_relay_stream(
-            stream_table(spark, base_dir, "feed_posts"),
-            terms.track_terms,
-            terms.languages,
-            out,
-            f"{folder}/staging",
-            f"{folder}/relay-checkpoint",
-            cap=cap,
-        )
-    )
-    if read_folder(spark, out, relay.RELAY_SCHEMA).isEmpty():
-        # Nothing passed the filters: publish an empty topic so readers find it.
-        spark.createDataFrame([], relay.RELAY_SCHEMA).write.mode("append").partitionBy("cycle_hour").parquet(out)
+    out = table_path(folder, "topic_messages")
+    relay.Relay(
+        terms.track_terms, terms.languages, out, f"{folder}/staging", f"{folder}/relay-checkpoint", cap=cap
+    ).run(stream_table(spark, base_dir, "feed_posts"))
     return out
 
 
@@ -112,28 +101,24 @@ def relay_tracked_posts(spark: SparkSession, base_dir: str, cap: int = config.IN
     """Relay filtered feed posts as JSON topic messages, at most ``cap`` per 120 s cycle."""
     folder = run_folder(spark, "relay")
     out = _relay(spark, base_dir, folder, cap)
-    return read_folder(spark, out, relay.RELAY_SCHEMA).select("cycle_start", "post_id", "created_at", "value")
+    return read_batches(spark, out, relay.RELAY_SCHEMA).select("cycle_start", "post_id", "created_at", "value")
 
 
 def relay_score_report_frozen(spark: SparkSession, base_dir: str) -> DataFrame:
     """Relay, score the relayed messages as a stream and report class shares per keyword."""
     folder = run_folder(spark, "relay-report")
-    out = _relay(spark, base_dir, folder, config.INGEST_CAP)
-    relayed = spark.readStream.schema(relay.RELAY_SCHEMA).parquet(out).selectExpr(
-        "topic", "partition", "offset", "timestamp", "key", "value"
-    )
+    _relay(spark, base_dir, folder, config.INGEST_CAP)
+    relayed = stream_table(spark, folder, "topic_messages")
     terms = _terms(spark, base_dir)
     counts = f"{folder}/counts"
+    # The report reads the count table through the catalog, as the report command does.
+    table = "relay_counts_" + folder.rsplit("-", 1)[-1]
+    register_stream(spark, table, counts)
     _run(
         scoring.start_count_stream(
             relayed, terms.keywords, _frozen(spark, base_dir), counts, f"{folder}/rejects", f"{folder}/score-checkpoint"
         )
     )
-    if read_folder(spark, counts, scoring.COUNTS_SCHEMA).isEmpty():
-        return report.keyword_sentiment_report(_read_counts(spark, counts), terms)
-    # The report reads the count table through the catalog, as the report command does.
-    table = "relay_counts_" + folder.rsplit("-", 1)[-1]
-    register_table(spark, table, counts, scoring.COUNTS_SCHEMA, recover=True)
     return report.keyword_sentiment_report(spark.table(table), terms)
 
 

@@ -16,13 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "moodgauge", master: str | None = None) -> SparkSession:
-    """Session for the command-line entry points (UTC, adaptive execution on)."""
+    """Session for the command-line entry points.
+
+    Times are in UTC, adaptive execution is on, and tables live in the Hive
+    catalog, where other processes find them.
+    """
     builder = (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        .enableHiveSupport()
     )
     if master:
         builder = builder.master(master)

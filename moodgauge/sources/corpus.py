@@ -13,7 +13,7 @@ trimming).  The first reason in that order wins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodgauge.functions.text import strip_whitespace
@@ -44,6 +44,12 @@ def _field_value(raw: Column) -> Column:
     return F.when(raw.startswith('"'), unquoted).otherwise(raw)
 
 
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``line_id, file, line`` of the CSV text files in ``path``; ids rise within a file."""
+    lines = spark.read.text(path).withColumnRenamed("value", "line")
+    return lines.select(F.monotonically_increasing_id().alias("line_id"), F.input_file_name().alias("file"), "line")
+
+
 def corpus_name(file: Column) -> Column:
     """Corpus of a file: the part of its path before the first '/'."""
     return F.substring_index(file, "/", 1)

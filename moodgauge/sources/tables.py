@@ -78,4 +78,5 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, files_per_trigge
     single_file = len(files) == 1 and files[0].rstrip("/").endswith("/" + os.path.basename(path))
     if single_file:
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(base_dir)
-    return reader.parquet(path)
+    # Folders below the table's own only group its files: their names are not columns.
+    return reader.option("recursiveFileLookup", "true").parquet(path)

@@ -1,123 +1,172 @@
 """The relay stream: raw feed in, capped JSON topic messages out.
 
-Per micro-batch the passing rows (tracked term and language) are staged
-replay-safe, partitioned by the hour of their cycle; then, for the hours whose cycles the batch touched, all staged
-rows of those hours are ranked per cycle and the first ``cap`` of each cycle
-are (re)published, replacing that hour's messages.  Publishing by hour keeps
-the number of output folders small while cycles stay the unit of the cap.  A cycle that straddles batches is therefore ranked over all
-its rows, and a restart from the checkpoint neither skips nor doubles a cycle.
+Every micro-batch stages the posts that pass the filters.  A cycle's messages
+are released once the cycle is complete: in a live run a stated delay after its
+end, by the posts' own times, and in a run over stored data when all input has
+been read.  A release keeps the first ``cap`` posts of each cycle.  A post that
+arrives after the release of its cycle takes one of the slots left there.
+
+Messages are only ever added.  Each release is one partition of the output
+folder, so a reader that streams the folder sees every message once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodgauge import config
 from moodgauge.operators import relay
-from moodgauge.session import checkpoint_root
-from moodgauge.sources.tables import FEED_COLUMNS, SCHEMAS
-from moodgauge.streaming.sinks import batch_handler, read_batches, read_folder, write_batch
+from moodgauge.streaming.sinks import batch_handler, read_batches, stream_id, write_batch
 
-# Columns of a relay output folder; ``partition``/``offset``/``timestamp``
-# give each message a position on the relay topic like a broker would.
+# ``partition``/``offset``/``timestamp`` give each message a position on the
+# relay topic like a broker would.
 RELAY_SCHEMA = (
     "cycle_start timestamp, rank int, post_id bigint, created_at timestamp, "
-    "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary, "
-    "cycle bigint, cycle_hour bigint"
+    "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary, cycle bigint"
+)
+
+STAGED_COLUMNS = [
+    "post_id", "created_at", "fetched_at", "user_id", "user_handle", "lang", "text", "hashtags",
+    "cycle_start", "cycle", "cycle_hour",
+]
+STAGED_SCHEMA = (
+    "post_id bigint, created_at timestamp, fetched_at timestamp, user_id bigint, user_handle string, lang string, "
+    "text string, hashtags array<string>, cycle_start timestamp, cycle bigint, cycle_hour bigint"
 )
 
+# Slots used per release and cycle.  One row without a cycle says from which
+# cycle on the release left posts waiting.
+RELEASES_SCHEMA = "cycle bigint, slots bigint, open_from bigint"
+
+BEFORE_ALL_CYCLES = -(2**62)
+
+
+@dataclass(frozen=True)
+class Relay:
+    """A relay's filters, cap and folders.
 
-def _staged_schema() -> str:
-    return SCHEMAS["feed_posts"] + ", cycle_start timestamp, cycle bigint, cycle_hour bigint"
-
-
-def publish_cycles(staged: DataFrame, cap: int, interval_seconds: int, topic: str) -> DataFrame:
-    """Rank staged rows per cycle, keep ``cap`` and encode them as topic messages."""
-    capped = relay.cap_per_cycle(staged, cap)
-    encoded = relay.encode_value(capped)
-    return encoded.select(
-        "cycle_start",
-        "rank",
-        "post_id",
-        "created_at",
-        F.lit(topic).alias("topic"),
-        F.lit(0).alias("partition"),
-        (F.col("cycle") / F.lit(interval_seconds) * F.lit(cap) + F.col("rank") - F.lit(1)).cast("bigint").alias("offset"),
-        F.col("created_at").alias("timestamp"),
-        F.lit(None).cast("binary").alias("key"),
-        "value",
-        "cycle",
-        "cycle_hour",
-    )
-
-
-def start_relay_stream(
-    feed_stream: DataFrame,
-    terms: Sequence[str],
-    languages: Sequence[str],
-    out_path: str,
-    staging_path: str,
-    checkpoint: str,
-    cap: int = config.INGEST_CAP,
-    interval_seconds: int = config.INGEST_INTERVAL_SECONDS,
-    topic: str = "relay",
-    trigger_seconds: int | None = None,
-    publish: Callable[[DataFrame], None] | None = None,
-) -> StreamingQuery:
-    """Start the relay; messages land in ``out_path`` partitioned by the cycle's hour.
-
-    ``publish``, when given, receives each batch's messages that were not in
-    the folder before (for an append-only sink such as a Kafka topic); a
-    replayed batch can hand some of them over again (at-least-once).
+    ``publish``, when given, receives the messages of each release (for a sink
+    such as a Kafka topic) before the release counts as done.  If it fails, the
+    next run hands over the same messages again: at least once, never less.
+    Posts without a creation time share one cycle of their own.
     """
-    if publish is not None:
-        checkpoint_root(feed_stream.sparkSession)
-    passing = relay.language_filter(relay.term_filter(feed_stream, terms), languages)
-    passing = (
-        relay.with_cycle(passing, interval_seconds)
-        .withColumn("cycle", F.unix_seconds("cycle_start"))
-        .withColumn("cycle_hour", F.col("cycle") - F.pmod(F.col("cycle"), F.lit(3600)))
-    )
-
-    def process(batch: DataFrame, batch_id: int, sid: str) -> None:
-        batch = batch.select(*FEED_COLUMNS, "cycle_start", "cycle", "cycle_hour").persist(StorageLevel.MEMORY_AND_DISK)
+
+    terms: Sequence[str]
+    languages: Sequence[str]
+    out_path: str
+    staging_path: str
+    checkpoint: str
+    cap: int = config.INGEST_CAP
+    interval_seconds: int = config.INGEST_INTERVAL_SECONDS
+    topic: str = "relay"
+    publish: Callable[[DataFrame], None] | None = None
+
+    def start(self, feed_stream: DataFrame, trigger_seconds: int, delay_seconds: int) -> StreamingQuery:
+        """Relay live; a cycle is released when posts ``delay_seconds`` younger than its end arrive."""
+
+        def process(batch: DataFrame, batch_id: int, sid: str) -> None:
+            self._stage(batch, batch_id, sid)
+            self._release(batch.sparkSession, sid, batch_id, delay_seconds)
+
+        return self._writer(feed_stream, process).trigger(processingTime=f"{trigger_seconds} seconds").start()
+
+    def run(self, feed_stream: DataFrame) -> None:
+        """Relay all stored posts, then release every cycle and stop."""
+        spark = feed_stream.sparkSession
+        self._release_staged(spark, begun_only=True)
+        self._writer(feed_stream, self._stage).trigger(availableNow=True).start().awaitTermination()
+        self._release_staged(spark)
+
+    def _writer(self, feed_stream: DataFrame, process):
+        # Readers may start before the first release.
+        empty = feed_stream.sparkSession.createDataFrame([], f"{RELAY_SCHEMA}, stream_id string, batch_id bigint")
+        empty.write.mode("append").partitionBy("stream_id", "batch_id").parquet(self.out_path)
+        passing = relay.language_filter(relay.term_filter(feed_stream, self.terms), self.languages)
+        cycles = (
+            relay.with_cycle(passing, self.interval_seconds)
+            .withColumn("cycle", F.coalesce(F.unix_seconds("cycle_start"), F.lit(0)))
+            .withColumn("cycle_hour", F.col("cycle") - F.pmod(F.col("cycle"), F.lit(3600)))
+        )
+        return (
+            cycles.select(*STAGED_COLUMNS)
+            .writeStream.foreachBatch(batch_handler(self.checkpoint, process))
+            .option("checkpointLocation", self.checkpoint)
+        )
+
+    def _stage(self, batch: DataFrame, batch_id: int, sid: str) -> None:
+        write_batch(batch, f"{self.staging_path}/posts", sid, batch_id, by=("cycle_hour",))
+
+    def _staged(self, spark: SparkSession, sid: str) -> DataFrame:
+        return read_batches(spark, f"{self.staging_path}/posts", STAGED_SCHEMA).where(F.col("stream_id") == sid)
+
+    def _releases(self, spark: SparkSession, sid: str) -> DataFrame:
+        return read_batches(spark, f"{self.staging_path}/releases", RELEASES_SCHEMA).where(F.col("stream_id") == sid)
+
+    def _released(self, spark: SparkSession, sid: str) -> DataFrame:
+        return read_batches(spark, self.out_path, RELAY_SCHEMA).where(F.col("stream_id") == sid)
+
+    def _release_staged(self, spark: SparkSession, begun_only: bool = False) -> None:
+        """Release all staged posts, or only finish a release that was interrupted."""
         try:
-            write_batch(batch, staging_path, sid, batch_id, by=("cycle_hour",))
-            hours = [r.cycle_hour for r in batch.select("cycle_hour").distinct().collect()]
-        finally:
-            batch.unpersist()
-        if not hours:
+            sid = stream_id(spark, self.checkpoint)
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
             return
-        staged = read_batches(batch.sparkSession, staging_path, _staged_schema()).where(F.col("stream_id") == sid)
-        # Static partition pruning: only the touched hours are read.
-        staged = staged.where(F.col("cycle_hour").isin(hours))
-        published = publish_cycles(staged.drop("stream_id", "batch_id"), cap, interval_seconds, topic)
-        # An hour holds at most cap x cycles-per-hour messages: one task (and
-        # one file) per hour stays small.
-        published = published.repartition("cycle_hour").persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            if publish is not None:
-                before = read_folder(batch.sparkSession, out_path, RELAY_SCHEMA).where(F.col("cycle_hour").isin(hours))
-                # Checkpointed, not cached: overwriting the folder would refresh
-                # a cached frame that reads it, and the new messages would vanish.
-                fresh = published.join(before, ["cycle", "rank", "post_id", "created_at", "value"], "left_anti").checkpoint()
-                # Before the folder is written: if publishing fails, these still
-                # count as new when the batch is run again.
-                publish(fresh)
-            (
-                published.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("cycle_hour")
-                .parquet(out_path)
-            )
-        finally:
-            published.unpersist()
-
-    writer = passing.writeStream.foreachBatch(batch_handler(checkpoint, process)).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(processingTime=f"{trigger_seconds} seconds") if trigger_seconds else writer.trigger(availableNow=True)
-    return writer.start()
+        rows = self._released(spark, sid) if begun_only else self._staged(spark, sid)
+        last = rows.agg(F.max("batch_id")).first()[0]
+        if last is not None and self._releases(spark, sid).where(F.col("batch_id") >= last).isEmpty():
+            self._release(spark, sid, last, -self.interval_seconds)
+
+    def _release(self, spark: SparkSession, sid: str, batch_id: int, delay_seconds: int) -> None:
+        """Write, publish and record the messages of the cycles complete after batch ``batch_id``."""
+        earlier = self._releases(spark, sid).where(F.col("batch_id") < batch_id)
+        done = earlier.agg(F.max("open_from").alias("open_from"), F.max("batch_id").alias("batch_id")).first()
+        done_until = BEFORE_ALL_CYCLES if done.open_from is None else done.open_from
+        done_batch = -1 if done.batch_id is None else done.batch_id
+
+        staged = self._staged(spark, sid).where(F.col("batch_id") <= batch_id)
+        arrived = F.col("batch_id") > done_batch
+        newest = staged.where(arrived).agg(F.max(F.coalesce(F.unix_seconds("created_at"), "cycle"))).first()[0]
+        if newest is None:
+            return
+        open_from = max(done_until, (newest - delay_seconds) // self.interval_seconds * self.interval_seconds)
+        # The first condition reads partition columns only, so old hours are not scanned.
+        ready = staged.where(arrived | (F.col("cycle_hour") > done_until - 3600)).where(
+            (arrived | (F.col("cycle") >= done_until)) & (F.col("cycle") < open_from)
+        )
+        # A repeated release keeps the messages it has already written.
+        messages = self._released(spark, sid).where(F.col("batch_id") == batch_id)
+        if messages.isEmpty():
+            write_batch(self._messages(ready.select(*STAGED_COLUMNS), earlier), self.out_path, sid, batch_id)
+            messages = self._released(spark, sid).where(F.col("batch_id") == batch_id)
+        if self.publish is not None:
+            self.publish(messages.drop("stream_id", "batch_id"))
+        slots = messages.groupBy("cycle").agg(F.count(F.lit(1)).alias("slots")).withColumn("open_from", F.lit(open_from))
+        mark = spark.createDataFrame([(None, 0, open_from)], RELEASES_SCHEMA)
+        write_batch(slots.unionByName(mark), f"{self.staging_path}/releases", sid, batch_id)
+
+    def _messages(self, posts: DataFrame, earlier: DataFrame) -> DataFrame:
+        """The first posts of each cycle, up to the slots that earlier releases left, as topic messages."""
+        used = earlier.where(F.col("cycle").isNotNull()).groupBy("cycle").agg(F.sum("slots").cast("int").alias("used"))
+        ranked = relay.cap_per_cycle(posts, self.cap).join(used, "cycle", "left")
+        ranked = ranked.withColumn("rank", F.col("rank") + F.coalesce("used", F.lit(0))).where(F.col("rank") <= self.cap)
+        return relay.encode_value(ranked).select(
+            "cycle_start",
+            "rank",
+            "post_id",
+            "created_at",
+            F.lit(self.topic).alias("topic"),
+            F.lit(0).alias("partition"),
+            (F.col("cycle") / F.lit(self.interval_seconds) * F.lit(self.cap) + F.col("rank") - F.lit(1)).cast("bigint").alias("offset"),
+            F.col("created_at").alias("timestamp"),
+            F.lit(None).cast("binary").alias("key"),
+            "value",
+            "cycle",
+        )

@@ -74,26 +74,6 @@ def batch_handler(checkpoint: str, fn: Callable[[DataFrame, int, str], None]) ->
     return handle
 
 
-def register_table(
-    spark: SparkSession, name: str, path: str, schema: str, by: tuple[str, ...] = (), recover: bool = False
-) -> None:
-    """Expose a batch-partitioned folder as catalog table ``name`` (created once).
-
-    Readers of the table see the batches written so far; the partition columns
-    (stream id, ``by`` and batch id) come along as ordinary columns.  With
-    ``recover``, partitions already on storage are added to catalogs that track
-    partitions (the folder must exist by then).
-    """
-    parts = ", ".join(["stream_id", *by, "batch_id"])
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({schema}, stream_id string, {', '.join(b + ' bigint' for b in by)}"
-        f"{', ' if by else ''}batch_id bigint) USING parquet PARTITIONED BY ({parts}) LOCATION '{path}'"
-    )
-    if recover:
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-    spark.sql(f"REFRESH TABLE {name}")
-
-
 def upsert_keyed(
     batch: DataFrame,
     path: str,

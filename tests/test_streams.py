@@ -332,7 +332,7 @@ def test_relay_score_report_counts_relayed_mentions(spark, sf001):
 
 def test_relay_hands_each_new_message_to_the_sink_once(spark, sf001, tmp_path):
     from moodgauge.sources.terms import load_tracked_terms
-    from moodgauge.streaming.relay import start_relay_stream
+    from moodgauge.streaming.relay import Relay
 
     feed = read_table(spark, sf001, "feed_posts")
     cut = dt.datetime(2026, 5, 6, 12, 0)
@@ -342,12 +342,10 @@ def test_relay_hands_each_new_message_to_the_sink_once(spark, sf001, tmp_path):
     sent = []
 
     def run():
-        q = start_relay_stream(
-            stream_table(spark, str(tmp_path / "src"), "feed_posts"), terms.track_terms, terms.languages,
-            str(tmp_path / "topic"), str(tmp_path / "staging"), str(tmp_path / "ck"), cap=25,
-            publish=lambda df: sent.extend((r.cycle, r["rank"], r.post_id) for r in df.collect()),
-        )
-        q.awaitTermination()
+        Relay(
+            terms.track_terms, terms.languages, str(tmp_path / "topic"), str(tmp_path / "staging"), str(tmp_path / "ck"),
+            cap=25, publish=lambda df: sent.extend((r.cycle, r["rank"], r.post_id) for r in df.collect()),
+        ).run(stream_table(spark, str(tmp_path / "src"), "feed_posts"))
 
     run()
     feed.where(F.col("created_at") >= F.lit(cut)).coalesce(1).write.mode("append").parquet(str(src))
