@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -17,8 +18,8 @@ from moodgauge.llm.shared import STRETCH, keep
 COMMON = 200_000
 # Distinct pre-tokens that a task sums up before it passes them on.
 HELD = 300_000
-# Texts that are cut up at once.
-ROWS = 500
+# Entries of texts that a task gathers before it passes them on.
+ENTRIES = 50_000
 # Unicode's white space, as a character class.
 SPACE = "\t-\r \x85\xa0  -     　"
 _PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
@@ -101,6 +102,8 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _piece_counter(tokenizer: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark runs a task per core already, and every thread would hold memory of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         model = Tokenizer.from_file(tokenizer)
         for batch in batches:
             found = model.encode_batch_fast(batch.column(0).to_pylist(), add_special_tokens=False)
@@ -113,20 +116,23 @@ def _piece_counter(tokenizer: str) -> Callable[[Iterator[pa.RecordBatch]], Itera
 def _entries(batches: Iterator[pa.RecordBatch], common: dict[str, int]) -> Iterator[pa.RecordBatch]:
     """For each text an entry with the tokens of its common pre-tokens, and one for each other pre-token."""
     names = ["row", "doc_id", "n_bytes", "piece", "times", "known"]
+    found: list[tuple] = []
     for batch in batches:
-        for start in range(0, len(batch), ROWS):
-            found: list[tuple] = []
-            for row, doc_id, size, text in zip(*batch.slice(start, ROWS).columns, strict=True):
-                row, known, rare = row.as_py(), 0, Counter()
-                for pieces in pre_tokens(text.as_py()):
-                    tokens = list(map(common.get, pieces))
-                    if None in tokens:
-                        rare.update([piece for piece, n in zip(pieces, tokens, strict=True) if n is None])
-                    known += sum(filter(None, tokens))
-                # This entry needs no count, as it occurs 0 times; a name of its own spreads such entries over tasks.
-                found.append((row, doc_id.as_py(), size.as_py(), str(row), 0, known))
-                found += [(row, None, None, piece, times, 0) for piece, times in rare.items()]
-            yield _columns(*zip(*found, strict=True), names=names)
+        for row, doc_id, size, text in zip(*batch.columns, strict=True):
+            row, known, rare = row.as_py(), 0, Counter()
+            for pieces in pre_tokens(text.as_py()):
+                tokens = list(map(common.get, pieces))
+                if None in tokens:
+                    rare.update([piece for piece, n in zip(pieces, tokens, strict=True) if n is None])
+                known += sum(filter(None, tokens))
+            # This entry needs no count, as it occurs 0 times; a name of its own spreads such entries over tasks.
+            found.append((row, doc_id.as_py(), size.as_py(), str(row), 0, known))
+            found += [(row, None, None, piece, times, 0) for piece, times in rare.items()]
+            if len(found) > ENTRIES:
+                yield _columns(*zip(*found, strict=True), names=names)
+                found = []
+    if found:
+        yield _columns(*zip(*found, strict=True), names=names)
 
 
 def _columns(*columns, names: list[str]) -> pa.RecordBatch:
