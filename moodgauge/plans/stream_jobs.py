@@ -9,6 +9,7 @@ line with a processing-time trigger.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodgauge import config
 from moodgauge.operators import report
@@ -16,7 +17,7 @@ from moodgauge.operators.counts_table import compact, register_stream
 from moodgauge.operators.frozen_model import load_classifier
 from moodgauge.plans.model_jobs import train_model
 from moodgauge.session import run_folder
-from moodgauge.sources.tables import read_table, stream_table, table_path
+from moodgauge.sources.tables import COUNT_COLUMNS, read_table, stream_table, table_path
 from moodgauge.sources.terms import load_tracked_terms
 from moodgauge.streaming import analytics, relay, scoring
 from moodgauge.streaming.sinks import read_batches, seed_table
@@ -62,14 +63,17 @@ def stream_keyword_counts_frozen(spark: SparkSession, base_dir: str) -> DataFram
     return compact(_read_counts(spark, counts))
 
 
-def append_counts_replay_safe(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The stored count table plus the scoring stream's per-batch counts, each exactly once."""
+def append_counts_replay_safe(spark: SparkSession, base_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The stored count table plus the scoring stream's counts, one new row per key.
+
+    A window cut by a batch border has its counts summed; stored rows stay as they are.
+    """
     folder = run_folder(spark, "count-table")
     counts = f"{folder}/counts"
     seed_table(read_table(spark, base_dir, "prediction_counts"), counts)
     _run(
         scoring.start_count_stream(
-            stream_table(spark, base_dir, "topic_messages"),
+            stream_table(spark, base_dir, "topic_messages", files_per_trigger),
             _terms(spark, base_dir).keywords,
             _frozen(spark, base_dir),
             counts,
@@ -77,7 +81,9 @@ def append_counts_replay_safe(spark: SparkSession, base_dir: str) -> DataFrame:
             f"{folder}/checkpoint",
         )
     )
-    return _read_counts(spark, counts)
+    rows = read_batches(spark, counts, scoring.COUNTS_SCHEMA)
+    stored = rows.where(F.col("stream_id") == "seed").select(*COUNT_COLUMNS)
+    return stored.unionByName(compact(rows.where(F.col("stream_id") != "seed")))
 
 
 def stream_keyword_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:

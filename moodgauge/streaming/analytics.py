@@ -20,7 +20,7 @@ from moodgauge.operators.keywords import tag_mentions, with_clean_text
 from moodgauge.operators.sketches import merge_summaries, misra_gries
 from moodgauge.operators.topk import top_k_per_group
 from moodgauge.sources.messages import DECODED_COLUMNS, decode_messages
-from moodgauge.streaming.sinks import batch_handler, read_batches, read_folder, upsert_keyed, write_batch
+from moodgauge.streaming.sinks import batch_handler, read_batches, write_batch
 
 
 def _start(stream: DataFrame, checkpoint: str, process, trigger_seconds: int | None) -> StreamingQuery:
@@ -154,50 +154,37 @@ def read_top_hashtags(spark: SparkSession, out_path: str, top: int = 20, counter
 
 # First copy of each post ----------------------------------------------------------------------
 
-DEDUPE_SCHEMA = "partition int, offset bigint, post_id bigint, text string"
+DEDUPE_SCHEMA = "copy_key string, partition int, offset bigint, post_id bigint, text string"
 
 
 def start_dedupe(
     topic_stream: DataFrame, out_path: str, checkpoint: str, trigger_seconds: int | None = None
 ) -> StreamingQuery:
-    """Keep one copy of each post: the accepted copy with the lowest (partition, offset).
-
-    A streaming ``min_by`` aggregation keyed by post id holds the lowest copy
-    seen so far in the state store (kept across batches and restarts).  Its
-    partial aggregation collapses copies before the shuffle, so a post re-sent
-    a million times is still one row per task.  Each batch's changed keys are
-    upserted into the output table; a later, lower copy replaces an earlier
-    pick, so the result does not depend on arrival order.  Messages without a
-    post id are all kept (each is its own key).
+    """Append each batch's first copy of every post; :func:`read_dedupe` picks the first of all.
+
+    Nothing stored is rewritten and no state is kept between batches, so the
+    cost of a batch depends on its own size only, and the result does not
+    depend on the order in which copies arrive.
     """
-    decoded = decode_messages(topic_stream).where(F.col("reason").isNull())
-    key = F.when(F.col("post_id").isNotNull(), F.concat(F.lit("p"), F.col("post_id").cast("string"))).otherwise(
-        F.concat_ws(":", F.lit("m"), F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string"))
-    )
-    lowest = (
-        decoded.withColumn("_dedupe_key", key)
-        .groupBy("_dedupe_key")
-        .agg(
-            F.min_by(
-                F.struct("partition", "offset", "post_id", "text"), F.struct("partition", "offset")
-            ).alias("_first")
-        )
-        .select("_dedupe_key", "_first.*")
-    )
 
     def process(batch: DataFrame, batch_id: int, sid: str) -> None:
-        upsert_keyed(batch, out_path, "_dedupe_key", ("partition", "offset"), keep="lowest")
+        accepted = decode_messages(batch).where(F.col("reason").isNull())
+        # A message without a post id is no copy of any other: its position is its key.
+        key = F.when(F.col("post_id").isNotNull(), F.concat(F.lit("p"), F.col("post_id").cast("string"))).otherwise(
+            F.concat_ws(":", F.lit("m"), F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string"))
+        )
+        write_batch(_first_copies(accepted.withColumn("copy_key", key)), out_path, sid, batch_id)
 
-    writer = (
-        lowest.writeStream.outputMode("update")
-        .foreachBatch(batch_handler(checkpoint, process))
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(processingTime=f"{trigger_seconds} seconds") if trigger_seconds else writer.trigger(availableNow=True)
-    return writer.start()
+    return _start(topic_stream, checkpoint, process, trigger_seconds)
 
 
 def read_dedupe(spark: SparkSession, out_path: str) -> DataFrame:
-    """The kept messages."""
-    schema = "_dedupe_key string, " + DEDUPE_SCHEMA + ", bucket int"
-    return read_folder(spark, out_path, schema).select("partition", "offset", "post_id", "text")
+    """The copy of each post with the lowest (partition, offset)."""
+    return _first_copies(read_batches(spark, out_path, DEDUPE_SCHEMA)).drop("copy_key")
+
+
+def _first_copies(messages: DataFrame) -> DataFrame:
+    """Per ``copy_key`` the message with the lowest (partition, offset)."""
+    message = F.struct("partition", "offset", "post_id", "text")
+    first = F.min_by(message, F.struct("partition", "offset")).alias("first")
+    return messages.groupBy("copy_key").agg(first).select("copy_key", "first.*")

@@ -1,4 +1,4 @@
-"""Post tables: latest version per post (upserted per batch) and the raw feed landed by day."""
+"""Post tables: latest version per post (appended per batch) and the raw feed landed by day."""
 
 from __future__ import annotations
 
@@ -7,31 +7,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 from moodgauge.sources.feed import latest_post_versions, quarantined_feed_rows, valid_feed_rows
 from moodgauge.sources.tables import FEED_COLUMNS, SCHEMAS
-from moodgauge.streaming.sinks import batch_handler, read_folder, upsert_keyed
+from moodgauge.streaming.sinks import batch_handler, read_batches, read_folder, write_batch
 
 
 def read_posts(spark: SparkSession, path: str) -> DataFrame:
-    """The post table without its bucket column."""
-    return read_folder(spark, path, SCHEMAS["feed_posts"] + ", bucket int").select(*FEED_COLUMNS)
+    """The latest version of every post in the table at ``path``."""
+    return latest_post_versions(read_batches(spark, path, SCHEMAS["feed_posts"]).select(*FEED_COLUMNS))
 
 
-def upsert_posts(batch: DataFrame, path: str) -> None:
-    """Merge ``batch`` into the post table at ``path``, keyed by post_id.
+def append_posts(batch: DataFrame, path: str, sid: str, batch_id: int) -> None:
+    """Add the latest version of each post in ``batch`` to the table at ``path``.
 
-    Re-deliveries inside the batch collapse map-side first; then the copy with
-    the greatest ``fetched_at`` wins against the stored row.  Only the hash
-    buckets the batch touches are rewritten, and re-running a batch changes
-    nothing.
+    Stored posts are not rewritten: :func:`read_posts` picks the version
+    fetched last.  Repeating a batch changes nothing.
     """
-    upsert_keyed(latest_post_versions(batch), path, "post_id", ("fetched_at",), keep="highest")
+    write_batch(latest_post_versions(batch), path, sid, batch_id)
 
 
 def start_post_upserts(feed_stream: DataFrame, path: str, checkpoint: str, trigger_seconds: int | None = None) -> StreamingQuery:
-    """Upsert every micro-batch of the feed into the post table."""
+    """Add every micro-batch of the feed to the post table."""
 
     def process(batch: DataFrame, batch_id: int, sid: str) -> None:
-        if not batch.isEmpty():
-            upsert_posts(batch, path)
+        append_posts(batch, path, sid, batch_id)
 
     writer = feed_stream.writeStream.foreachBatch(batch_handler(checkpoint, process)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=f"{trigger_seconds} seconds") if trigger_seconds else writer.trigger(availableNow=True)

@@ -72,38 +72,3 @@ def batch_handler(checkpoint: str, fn: Callable[[DataFrame, int, str], None]) ->
         fn(batch_df, batch_id, cache["sid"])
 
     return handle
-
-
-def upsert_keyed(
-    batch: DataFrame,
-    path: str,
-    key_col: str,
-    order_cols: tuple[str, ...],
-    keep: str = "lowest",
-    buckets: int = 64,
-) -> None:
-    """Merge ``batch`` into the keyed table at ``path``, keeping per key the row lowest
-    (or highest) in ``order_cols``.
-
-    The table is hash-bucketed by key; only buckets the batch touches are
-    read, merged and replaced, and the merge is idempotent, so a replayed
-    batch changes nothing and arrival order does not matter.  Lineage is cut
-    (checkpoint) before the touched buckets are overwritten.
-    """
-    spark = batch.sparkSession
-    columns = batch.columns
-    bucket = F.pmod(F.xxhash64(key_col), F.lit(buckets)).cast("int")
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in batch.schema.fields) + ", bucket int"
-    touched = batch.select(bucket.alias("bucket")).distinct()
-    current = read_folder(spark, path, schema).join(F.broadcast(touched), "bucket", "left_semi")
-    merged_input = current.select(*columns).unionByName(batch)
-    pick = F.min_by if keep == "lowest" else F.max_by
-    others = F.struct(*[c for c in columns if c != key_col])
-    merged = (
-        merged_input.groupBy(key_col)
-        .agg(pick(others, F.struct(*order_cols)).alias("_row"))
-        .select(key_col, "_row.*")
-        .withColumn("bucket", bucket)
-        .checkpoint()
-    )
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)

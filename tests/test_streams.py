@@ -66,6 +66,15 @@ def test_stream_job_equals_batch_job(spark, sf001):
     )
 
 
+def test_appended_counts_do_not_depend_on_the_number_of_files(spark, sf001, tmp_path):
+    for name in ("prediction_counts", "tracked_terms", "word_vectors", "classifier_weights"):
+        read_table(spark, sf001, name).write.parquet(str(tmp_path / f"{name}.parquet"))
+    topic = read_table(spark, sf001, "topic_messages")
+    topic.repartitionByRange(3, F.pmod("offset", F.lit(3))).write.parquet(str(tmp_path / "topic_messages.parquet"))
+    split = stream_jobs.append_counts_replay_safe(spark, str(tmp_path), files_per_trigger=1)
+    assert spark_rows(split) == spark_rows(stream_jobs.append_counts_replay_safe(spark, sf001))
+
+
 def test_append_keeps_stored_rows(spark, sf001):
     table = spark_rows(stream_jobs.append_counts_replay_safe(spark, sf001))
     stored = spark_rows(read_table(spark, sf001, "prediction_counts"))
@@ -229,16 +238,15 @@ def test_relanding_a_day_replaces_only_that_day(spark, sf001, tmp_path):
 
 
 def test_upsert_batches_are_idempotent_and_order_free(spark, sf001, tmp_path):
-    from moodgauge.streaming.posts import read_posts, upsert_posts
+    from moodgauge.streaming.posts import append_posts, read_posts
 
-    spark.sparkContext.setCheckpointDir(str(tmp_path / "ck"))
     feed = read_table(spark, sf001, "feed_posts")
     late = feed.where(F.col("fetched_at") >= F.lit("2026-05-07"))
     early = feed.where(F.col("fetched_at") < F.lit("2026-05-07"))
     a, b = str(tmp_path / "a"), str(tmp_path / "b")
-    for part in (late, early, early):
-        upsert_posts(part, a)
-    upsert_posts(feed, b)
+    for batch_id, part in ((0, late), (1, early), (1, early)):
+        append_posts(part, a, "s", batch_id)
+    append_posts(feed, b, "s", 0)
     assert spark_rows(read_posts(spark, a)) == spark_rows(read_posts(spark, b))
 
 
