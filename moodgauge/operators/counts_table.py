@@ -48,6 +48,36 @@ def merge_counts(target: DataFrame, source: DataFrame) -> DataFrame:
     return kept.unionByName(source.select(*COUNT_COLUMNS))
 
 
+def audit_counts(stored: DataFrame, recount: DataFrame) -> DataFrame:
+    """Keys whose stored total differs from a recount, with what is wrong.
+
+    ``finding`` is ``missing`` (no stored row), ``unexpected`` (nothing was
+    recounted), ``repeated`` (equal rows are stored more than once and the
+    totals agree without the repeats) or ``different``.
+    """
+    once = stored.groupBy(*COUNT_COLUMNS).agg(F.count(F.lit(1)).alias("rows"))
+    none = F.lit(0).cast("bigint")
+    # Both sides are summed in one aggregate rather than joined, so null keys match as well.
+    sides = once.select(
+        *COUNT_KEY, "rows", (F.col("rows") * F.col("total")).alias("stored"), F.col("total").alias("once"), none.alias("recounted")
+    ).unionByName(recount.select(*COUNT_KEY, none.alias("rows"), none.alias("stored"), none.alias("once"), F.col("total").alias("recounted")))
+    sums = sides.groupBy(*COUNT_KEY).agg(
+        F.sum("rows").alias("stored_rows"),
+        F.coalesce(F.sum("stored"), none).alias("stored_total"),
+        F.coalesce(F.sum("once"), none).alias("once_total"),
+        F.sum("recounted").alias("recounted_total"),
+    )
+    finding = (
+        F.when(F.col("stored_rows") == 0, "missing")
+        .when(F.col("recounted_total") == 0, "unexpected")
+        .when(F.col("once_total") == F.col("recounted_total"), "repeated")
+        .otherwise("different")
+    )
+    return sums.where(F.col("stored_total") != F.col("recounted_total")).select(
+        *COUNT_KEY, "stored_rows", "stored_total", "recounted_total", finding.alias("finding")
+    )
+
+
 def replace_range(target: DataFrame, fresh: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Stored rows outside [start, end) plus the fresh rows inside it.
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodgauge.operators import counts_table, report
+from moodgauge.plans import topic_jobs
 from moodgauge.session import run_folder
 from moodgauge.sources.tables import COUNT_COLUMNS, read_table
 from moodgauge.sources.terms import load_tracked_terms
@@ -189,10 +191,8 @@ def compact_count_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def merge_batch_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Upsert freshly computed batch counts of the topic into the count table."""
-    from moodgauge.plans.topic_jobs import count_scored_mentions
-
     name, root = _catalog_copy(spark, base_dir, "merge")
-    merged = counts_table.merge_counts(spark.table(name), count_scored_mentions(spark, base_dir))
+    merged = counts_table.merge_counts(spark.table(name), topic_jobs.count_scored_mentions(spark, base_dir))
     return _replace_table(spark, name, root, merged)
 
 
@@ -207,9 +207,14 @@ def backfill_keyword_counts(
     end: dt.datetime = BACKFILL_TO,
 ) -> DataFrame:
     """Recount the topic for [start, end) with the frozen model and replace that range of the count table."""
-    from moodgauge.plans.topic_jobs import frozen_counts_between
-
     name, root = _catalog_copy(spark, base_dir, "backfill")
-    fresh = frozen_counts_between(spark, base_dir, start, end)
+    fresh = topic_jobs.frozen_counts_between(spark, base_dir, start, end)
     replaced = counts_table.replace_range(spark.table(name), fresh, start, end)
     return _replace_table(spark, name, root, replaced)
+
+
+def audit_count_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keys of active keywords whose stored counts differ from a full recount of the topic."""
+    keywords = load_tracked_terms(read_table(spark, base_dir, "tracked_terms")).keywords
+    stored = _counts(spark, base_dir).where(F.col("keyword").isin(list(keywords)))
+    return counts_table.audit_counts(stored, topic_jobs.count_scored_mentions(spark, base_dir))

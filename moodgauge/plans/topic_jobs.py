@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -501,3 +502,30 @@ def sliding_sentiment_share(spark: SparkSession, base_dir: str, size_minutes: in
         .withColumn("positive_share", F.col("positive") / F.col("mentions"))
         .select("keyword", "window_start", "window_end", "mentions", "positive", "positive_share")
     )
+
+
+def keyword_sentiment_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each known word pushes a keyword's frozen-model scores up or down.
+
+    A word adds its vector's share of the score, divided by the number of the
+    mention's words, once per occurrence.  Occurrences are summed per keyword
+    and word before the vectors are looked up, so no single word is shuffled.
+    """
+    vectors, classifier = _model(spark, base_dir)
+    tagged = with_keywords(M.cleaned_messages(_topic(spark, base_dir)), _keywords(spark, base_dir))
+    sorted_words = M.with_base_words(tagged.where(F.size("keywords") > 0)).select(
+        "keywords", F.array_sort("base_words").alias("words")
+    )
+    # In sorted order a word's first occurrence is the one that follows a different word.
+    words = F.transform(
+        "words",
+        lambda word, i: F.struct(word.alias("word"), ((i == 0) | (F.get("words", i - 1) != word)).cast("int").alias("first")),
+    )
+    uses = (
+        sorted_words.select("keywords", F.size("words").alias("size"), F.explode(words).alias("use"))
+        .select(F.explode("keywords").alias("keyword"), "use.*", "size")
+        .groupBy("keyword", "word")
+        .agg(F.sum("first").alias("mentions"), F.sum(F.lit(1.0) / F.col("size")).alias("weight"))
+    )
+    push = replace(classifier, intercept=0.0).margin(F.col("vector"))
+    return uses.join(vectors, "word").select("keyword", "word", "mentions", (F.col("weight") * push).alias("contribution"))
