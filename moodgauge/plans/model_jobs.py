@@ -1,4 +1,8 @@
-"""Training, held-out scoring and tuning of the sentiment model."""
+"""Training, held-out scoring and tuning of the sentiment model.
+
+The jobs take :class:`ModelParams`; for a large corpus, raise its
+``embedding_partitions`` so that several tasks train the embedding.
+"""
 
 from __future__ import annotations
 
@@ -44,10 +48,10 @@ def train_model(spark: SparkSession, base_dir: str, corpus_name: str = STREAM_TR
     return model, folder
 
 
-def train_sentiment_model(spark: SparkSession, base_dir: str) -> DataFrame:
+def train_sentiment_model(spark: SparkSession, base_dir: str, params: mdl.ModelParams = mdl.ModelParams()) -> DataFrame:
     """Fit the model on the streaming training corpus; report rows, vocabulary and training accuracy."""
     _quarantine_corpus(spark, base_dir, STREAM_TRAIN)
-    model, _ = train_model(spark, base_dir)
+    model, _ = train_model(spark, base_dir, params=params)
     train = mdl.binary_training_rows(_sentences(spark, base_dir, STREAM_TRAIN))
     scored = mdl.score_sentences(model, train)
     vocab_size = mdl.vocabulary(model).select(F.count(F.lit(1))).scalar()
@@ -58,41 +62,42 @@ def train_sentiment_model(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def score_training_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+def score_training_rows(spark: SparkSession, base_dir: str, params: mdl.ModelParams = mdl.ModelParams()) -> DataFrame:
     """Score the streaming training rows with the model fitted on them."""
-    model, _ = train_model(spark, base_dir)
+    model, _ = train_model(spark, base_dir, params=params)
     train = mdl.binary_training_rows(_sentences(spark, base_dir, STREAM_TRAIN))
     return mdl.score_sentences(model, train).select(
         "line_id", F.col("label").cast("bigint").alias("label"), "probability", "prediction"
     )
 
 
-def _holdout(spark: SparkSession, base_dir: str) -> DataFrame:
-    model, _ = train_model(spark, base_dir, OFFLINE_TRAIN)
+def _holdout(spark: SparkSession, base_dir: str, params: mdl.ModelParams = mdl.ModelParams()) -> DataFrame:
+    model, _ = train_model(spark, base_dir, OFFLINE_TRAIN, params)
     return mdl.score_sentences(model, _sentences(spark, base_dir, OFFLINE_TEST))
 
 
-def train_and_score_holdout(spark: SparkSession, base_dir: str) -> DataFrame:
+def train_and_score_holdout(spark: SparkSession, base_dir: str, params: mdl.ModelParams = mdl.ModelParams()) -> DataFrame:
     """Fit on the offline training corpus, then score every held-out line with the model frozen."""
     _quarantine_corpus(spark, base_dir, OFFLINE_TRAIN, OFFLINE_TEST)
-    return _holdout(spark, base_dir).select("line_id", "label", "tweet", "probability", "prediction")
+    return _holdout(spark, base_dir, params).select("line_id", "label", "tweet", "probability", "prediction")
 
 
-def holdout_confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+def holdout_confusion_matrix(spark: SparkSession, base_dir: str, params: mdl.ModelParams = mdl.ModelParams()) -> DataFrame:
     """Held-out lines by true label and predicted class, with shares."""
-    scored = _holdout(spark, base_dir).where(F.col("label").isin(0, 1))
+    scored = _holdout(spark, base_dir, params).where(F.col("label").isin(0, 1))
     cells = scored.groupBy("label", "prediction").agg(F.count(F.lit(1)).alias("lines"))
     total = cells.select(F.sum("lines")).scalar()
     return cells.withColumn("share", F.col("lines") / total)
 
 
-def tune_classifier_regularization(spark: SparkSession, base_dir: str, grid=(0.0, 0.001, 0.01, 0.1)) -> DataFrame:
+def tune_classifier_regularization(
+    spark: SparkSession, base_dir: str, grid=(0.0, 0.001, 0.01, 0.1), params: mdl.ModelParams = mdl.ModelParams()
+) -> DataFrame:
     """Held-out accuracy of the offline model for each regularization strength.
 
     The embedding does not depend on the regularization, so it is fitted once
     and its features are reused by every classifier fit.
     """
-    params = mdl.ModelParams()
     train = mdl.binary_training_rows(_sentences(spark, base_dir, OFFLINE_TRAIN))
     test = mdl.binary_training_rows(_sentences(spark, base_dir, OFFLINE_TEST))
     embedding = Pipeline(stages=mdl.embedding_stages(params)).fit(train)
@@ -120,9 +125,8 @@ def tune_classifier_regularization(spark: SparkSession, base_dir: str, grid=(0.0
     return spark.createDataFrame(rows, "reg_param double, test_rows bigint, accuracy double")
 
 
-def fit_word_embedding(spark: SparkSession, base_dir: str) -> DataFrame:
+def fit_word_embedding(spark: SparkSession, base_dir: str, params: mdl.ModelParams = mdl.ModelParams()) -> DataFrame:
     """Learn a vector for every distinct token of the streaming training corpus; save the embedding."""
-    params = mdl.ModelParams()
     sentences = _sentences(spark, base_dir, STREAM_TRAIN)
     stages = mdl.embedding_stages(params)
     model = Pipeline(stages=stages).fit(sentences)

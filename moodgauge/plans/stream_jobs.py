@@ -15,6 +15,7 @@ from moodgauge import config
 from moodgauge.operators import report
 from moodgauge.operators.counts_table import compact, register_stream
 from moodgauge.operators.frozen_model import load_classifier
+from moodgauge.operators.model import ModelParams
 from moodgauge.plans.model_jobs import train_model
 from moodgauge.session import run_folder
 from moodgauge.sources.tables import COUNT_COLUMNS, read_table, stream_table, table_path
@@ -86,10 +87,10 @@ def append_counts_replay_safe(spark: SparkSession, base_dir: str, files_per_trig
     return stored.unionByName(compact(rows.where(F.col("stream_id") != "seed")))
 
 
-def stream_keyword_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_keyword_sentiment(spark: SparkSession, base_dir: str, params: ModelParams = ModelParams()) -> DataFrame:
     """Train on the streaming corpus at start-up, then score the topic stream with the frozen fit."""
     folder = run_folder(spark, "trained-counts")
-    model, _ = train_model(spark, base_dir, save_to=f"{folder}/model")
+    model, _ = train_model(spark, base_dir, params=params, save_to=f"{folder}/model")
     counts = _count_stream(spark, base_dir, scoring.pipeline_scorer(model), folder)
     return compact(_read_counts(spark, counts))
 
