@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import re
-from itertools import filterfalse
 
 import numpy as np
 
@@ -12,12 +11,12 @@ from moodgauge.llm.shared import word_stretches
 
 # Distinct words whose ids a task remembers: the first it meets, among them all frequent ones.
 REMEMBERED = 250_000
-# Letters and then ASCII punctuation, where a token never spans both.
-_SIMPLE = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\\[-`{-~]*)")
+# A line of letters and then ASCII punctuation, where a token never spans both, or any other line.
+_SIMPLE = re.compile("^(?:([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\\[-`{-~]*)|(.+))$", re.MULTILINE)
 
 
 class WordTokenizer:
-    """Ids by a tokenizer for lower-case words that drops white space and marks the last token of a word.
+    """Ids by a byte-level tokenizer for lower-case words that drops white space and marks the last token of a word.
 
     ``path`` names a file for the tokenizers library.  Such a tokenizer never
     looks across white space, nor from letters to the punctuation after them,
@@ -28,8 +27,12 @@ class WordTokenizer:
         # Spark runs a task per core already; the library reads this before its first batch.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
         self.tokenizer = Tokenizer.from_file(path)
+        # For lower-case parts that are split already, without the full one's search for borders.
+        self.parts = Tokenizer(self.tokenizer.model)
+        self.parts.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
         vocabulary = self.tokenizer.get_vocab()
         self.kind = np.dtype("<u2" if max(vocabulary.values()) < 1 << 16 else "<u4")
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -38,35 +41,38 @@ class WordTokenizer:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text as little-endian integers of type ``kind``."""
-        found = [[] for _ in texts]
-        for i, text in enumerate(texts):
+        get, found, gaps = self.known.get, [], []
+        for text in texts:
+            found.append([])
             for words in word_stretches(text):
-                found[i].append(words)
-        new = set()
-        for stretches in found:
-            for words in stretches:
-                new.update(filterfalse(self.known.__contains__, words))
-        self.known.update(self._tokenized(list(new)))
-        ids = [b"".join(b"".join(map(self.known.__getitem__, words)) for words in stretches) for stretches in found]
-        if len(self.known) > REMEMBERED:
-            for word in new:
-                del self.known[word]
-        return ids
+                # Unlike a list, an array isn't searched by the garbage collector again and again.
+                ids = np.fromiter(map(get, words), object, len(words))
+                found[-1].append(ids)
+                places = np.flatnonzero(np.equal(ids, None)).tolist()
+                gaps.append((ids, places, [words[i] for i in places]))
+        new = self._tokenized(list({word for *_, missing in gaps for word in missing}))
+        for ids, places, missing in gaps:
+            for i, word in zip(places, missing, strict=True):
+                ids[i] = new[word]
+        if len(self.known) + len(new) <= REMEMBERED:
+            self.known.update(new)
+        return [b"".join(map(b"".join, stretches)) for stretches in found]
 
     def _tokenized(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """The ids of new words; their parts are tokenized together as one text."""
-        texts = [word.decode("utf-8", "replace") for word in words]
-        matches = [_SIMPLE.fullmatch(text) for text in texts]
-        parts = list({part.lower() for match in matches if match for part in match.groups()} - {""})
-        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(parts)], add_special_tokens=False)[0].ids, self.kind)
+        """The ids of new words; their distinct parts are tokenized together as one text."""
+        if not words:
+            return {}
+        letters, marks, others = zip(*_SIMPLE.findall(b"\n".join(words).decode("utf-8", "replace")), strict=True)
+        letters = "\n".join(letters).lower().split("\n")
+        parts = list({*letters, *marks} - {""})
+        ids = np.array(self.parts.encode_batch_fast([" ".join(parts)], add_special_tokens=False)[0].ids, self.kind)
         ends = ((np.flatnonzero(self.closes[ids]) + 1) * self.kind.itemsize).tolist()
-        raw = ids.tobytes()
-        of = {"": b""} | {part: raw[i:j] for part, i, j in zip(parts, [0, *ends], ends, strict=False)}
         if len(ends) != len(parts):
             raise ValueError("the tokenizer doesn't mark the ends of words")
-        rest = [text for text, match in zip(texts, matches, strict=True) if not match]
-        others = iter(self.tokenizer.encode_batch_fast(rest, add_special_tokens=False))
+        raw = ids.tobytes()
+        of = {"": b""} | {part: raw[i:j] for part, i, j in zip(parts, [0, *ends], ends, strict=False)}
+        rest = iter(self.tokenizer.encode_batch_fast(list(filter(None, others)), add_special_tokens=False))
         return {
-            word: of[match[1].lower()] + of[match[2]] if match else np.array(next(others).ids, self.kind).tobytes()
-            for word, match in zip(words, matches, strict=True)
+            word: np.array(next(rest).ids, self.kind).tobytes() if other else of[a] + of[b]
+            for word, a, b, other in zip(words, letters, marks, others, strict=True)
         }
