@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from moodgauge import config
 from moodgauge.functions.labels import ratio
 from moodgauge.functions.time import epoch_floor
-from moodgauge.operators import relay
+from moodgauge.operators import post_graphs, relay
 from moodgauge.operators.feed_mentions import mentioning_posts, score_posts, with_post_keywords
 from moodgauge.operators.frozen_model import load_classifier
 from moodgauge.operators.topk import top_k_per_group
 from moodgauge.plans.topic_jobs import duckdb_clean
+from moodgauge.session import stored
 from moodgauge.sources.feed import latest_post_versions
 from moodgauge.sources.tables import FEED_COLUMNS, read_table
 from moodgauge.sources.terms import load_tracked_terms
@@ -395,3 +396,43 @@ def keyword_language_mix(spark: SparkSession, base_dir: str) -> DataFrame:
         .groupBy("keyword", "lang")
         .agg(F.count(F.lit(1)).alias("posts"))
     )
+
+
+def keyword_reply_depth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long the reply chains under the posts that mention each keyword grow."""
+    latest = _latest(spark, base_dir, "reply_to_id")
+    posts = stored(
+        with_post_keywords(latest, _terms(spark, base_dir).keywords).select("post_id", "reply_to_id", "keywords"), "post-keywords"
+    )
+    replies = posts.where("reply_to_id is not null").select("post_id", F.col("reply_to_id").alias("parent_id"))
+    present = posts.select(F.col("post_id").alias("parent_id"))
+    depths = post_graphs.reply_depths(replies.join(present, "parent_id", "left_semi").select("post_id", "parent_id"))
+    mentions = posts.join(depths, "post_id", "left").select(
+        F.explode("keywords").alias("keyword"), F.coalesce("depth", F.lit(0)).alias("depth")
+    )
+    return mentions.groupBy("keyword").agg(
+        F.count("*").alias("posts"),
+        F.count_if(F.col("depth") > 0).alias("answered_posts"),
+        F.max("depth").alias("max_depth"),
+        F.avg("depth").alias("mean_depth"),
+    )
+
+
+def account_influence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts that carry the tracked topics: a repost counts for more if its author is reposted a lot."""
+    latest = _latest(spark, base_dir, "user_id", "repost_of_id")
+    posts = stored(
+        with_post_keywords(latest, _terms(spark, base_dir).keywords)
+        .select("post_id", "user_id", "repost_of_id", (F.size("keywords") > 0).alias("mentions")),
+        "post-mentions",
+    )
+    originals = posts.where("mentions").select(F.col("post_id").alias("repost_of_id"), F.col("user_id").alias("author_id"))
+    reposts = stored(
+        posts.where("repost_of_id is not null").join(originals, "repost_of_id").where("user_id <> author_id")
+        .groupBy("user_id", "author_id").agg(F.count("*").alias("reposts")),
+        "reposts",
+    )
+    received = reposts.groupBy(F.col("author_id").alias("user_id")).agg(F.sum("reposts").alias("reposts_received"))
+    return post_graphs.account_influence(reposts).join(received, "user_id", "left").select(
+        "user_id", F.coalesce("reposts_received", F.lit(0)).alias("reposts_received"), "influence"
+    )

@@ -60,3 +60,14 @@ def quarantine(spark: SparkSession, rejects: DataFrame, job: str) -> str:
     folder = run_folder(spark, f"{job}-quarantine")
     rejects.write.mode("errorifexists").parquet(folder)
     return folder
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write ``rows`` to a new folder under the checkpoint root and read them from there.
+
+    Loops that build on their own result use it, so that plans stay short and a
+    lost executor costs one step only.
+    """
+    folder = run_folder(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
