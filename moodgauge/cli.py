@@ -2,6 +2,7 @@
 
     python -m moodgauge train        --corpus DIR --model OUT
     python -m moodgauge holdout      --corpus DIR --model OUT --scores OUT
+    python -m moodgauge retrain      --tables DIR --registry DIR
     python -m moodgauge relay        --feed DIR --out DIR --checkpoint DIR
     python -m moodgauge score-stream --topic DIR --model DIR --counts DIR --checkpoint DIR --table DB.TABLE
     python -m moodgauge train-and-stream --corpus DIR --topic DIR --counts DIR --checkpoint DIR
@@ -41,8 +42,12 @@ def _model_params(args):
     )
 
 
-def _add_model_args(p):
+def _add_corpus_args(p):
     p.add_argument("--csv", action="store_true", help="the corpus folder holds one folder of CSV text files per corpus name")
+    _add_model_args(p)
+
+
+def _add_model_args(p):
     p.add_argument("--vector-size", type=int, default=config.EMBEDDING_SIZE)
     p.add_argument("--min-count", type=int, default=config.EMBEDDING_MIN_COUNT)
     p.add_argument("--seed", type=int, default=config.EMBEDDING_SEED)
@@ -87,6 +92,13 @@ def cmd_holdout(args):
     scored.select("line_id", "label", "tweet", "probability", "prediction").write.mode("errorifexists").parquet(args.scores)
 
 
+def cmd_retrain(args):
+    from moodgauge.plans.model_jobs import retrain_and_promote_model
+
+    spark = build_session("moodgauge-retrain")
+    retrain_and_promote_model(spark, args.tables, args.registry, _model_params(args)).show(truncate=False)
+
+
 def _trigger(args):
     return args.trigger_seconds or None
 
@@ -139,7 +151,7 @@ def cmd_score_stream(args):
 
     from moodgauge.operators.frozen_model import load_classifier
     from moodgauge.sources.tables import read_table
-    from moodgauge.streaming.scoring import frozen_scorer, pipeline_scorer
+    from moodgauge.streaming.scoring import frozen_scorer, pipeline_scorer, scorer_in_use
 
     spark = build_session("moodgauge-score")
     if args.model:
@@ -147,6 +159,8 @@ def cmd_score_stream(args):
     else:
         weights = read_table(spark, args.weights or args.vectors, "classifier_weights")
         scorer = frozen_scorer(read_table(spark, args.vectors, "word_vectors"), load_classifier(weights))
+        if args.registry:
+            scorer = scorer_in_use(spark, args.registry, scorer)
     _count(spark, args, scorer)
 
 
@@ -208,7 +222,7 @@ def main(argv=None) -> None:
     p.add_argument("--name", default="stream_train")
     p.add_argument("--model", required=True)
     p.add_argument("--quarantine")
-    _add_model_args(p)
+    _add_corpus_args(p)
     p.set_defaults(fn=cmd_train)
 
     p = sub.add_parser("holdout", help="fit on the offline corpus and score the held-out corpus")
@@ -218,9 +232,15 @@ def main(argv=None) -> None:
     p.add_argument("--model", required=True)
     p.add_argument("--scores", required=True)
     p.add_argument("--quarantine")
-    _add_model_args(p)
+    _add_corpus_args(p)
     p.set_defaults(fn=cmd_holdout)
 
+    p = sub.add_parser("retrain", help="fit a new model and promote it if it errs less than the one in use")
+    p.add_argument("--tables", required=True)
+    p.add_argument("--registry", required=True, help="folder of promoted models")
+    _add_model_args(p)
+    p.set_defaults(fn=cmd_retrain)
+
     p = sub.add_parser("relay", help="relay filtered feed posts as capped topic messages")
     p.add_argument("--feed", required=True)
     p.add_argument("--out", required=True)
@@ -261,6 +281,7 @@ def main(argv=None) -> None:
             scorer = p.add_mutually_exclusive_group(required=True)
             scorer.add_argument("--model", help="model saved by train")
             scorer.add_argument("--vectors", help="folder with word_vectors")
+            p.add_argument("--registry", help="folder of promoted models; the last one replaces the vectors")
             p.add_argument("--weights", help="folder with classifier_weights (default: that of the vectors)")
         else:
             p.add_argument("--corpus", required=True)
@@ -271,7 +292,7 @@ def main(argv=None) -> None:
                 "--refit-embedding", action="store_true",
                 help="fit a new embedding on every batch under the fixed classifier",
             )
-            _add_model_args(p)
+            _add_corpus_args(p)
         p.set_defaults(fn=fn)
 
     p = sub.add_parser("report", help="keyword sentiment report from the count table in the catalog")

@@ -6,6 +6,7 @@ The jobs take :class:`ModelParams`; for a large corpus, raise its
 
 from __future__ import annotations
 
+import uuid
 from multiprocessing.pool import ThreadPool
 
 from pyspark import StorageLevel
@@ -14,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodgauge.operators import model as mdl
-from moodgauge.operators.frozen_model import embed_tokens
+from moodgauge.operators.frozen_model import embed_tokens, load_classifier
 from moodgauge.operators.mentions import with_base_words
 from moodgauge.session import quarantine, run_folder
 from moodgauge.sources import corpus
 from moodgauge.sources.tables import read_table
+from moodgauge.streaming.scoring import Scorer, frozen_scorer, pipeline_scorer, promote, scorer_in_use
 
 STREAM_TRAIN = "stream_train"
 OFFLINE_TRAIN = "offline_train"
@@ -147,3 +149,37 @@ def fit_classifier_frozen_features(spark: SparkSession, base_dir: str) -> DataFr
         [([float(x) for x in lr.coefficients.toArray()], float(lr.intercept), iterations, iterations < params.max_iter)],
         "coefficients array<double>, intercept double, iterations int, converged boolean",
     )
+
+
+def _errors(scorer: Scorer, lines: DataFrame) -> tuple[int, int]:
+    """How many lines with label 0 are predicted 1, and the other way round."""
+    scored = scorer(lines, ["line_id"], ["label"])
+    wrong = lambda label: F.count_if((F.col("label") == label) & (F.col("prediction") == 1 - label))
+    return tuple(scored.agg(wrong(0), wrong(1)).first())
+
+
+def retrain_and_promote_model(
+    spark: SparkSession, base_dir: str, registry: str | None = None, params: mdl.ModelParams = mdl.ModelParams()
+) -> DataFrame:
+    """Retrain the model and promote it if it errs less on the held-out lines than the one in use.
+
+    ``registry`` is the folder from which scoring streams load the model in
+    use; the frozen tables are in use as long as nothing was promoted there.
+    A tie keeps the model in use.
+    """
+    registry = registry or run_folder(spark, "models")
+    frozen = frozen_scorer(
+        read_table(spark, base_dir, "word_vectors"), load_classifier(read_table(spark, base_dir, "classifier_weights"))
+    )
+    lines = mdl.binary_training_rows(_sentences(spark, base_dir, OFFLINE_TEST)).select("line_id", "label", F.col("sentence").alias("text"))
+    current = _errors(scorer_in_use(spark, registry, frozen), lines)
+    model, folder = train_model(spark, base_dir, OFFLINE_TRAIN, params, f"{registry}/model-{uuid.uuid4().hex}")
+    candidate = _errors(pipeline_scorer(model), lines)
+    promoted = sum(candidate) < sum(current)
+    if promoted:
+        promote(spark, registry, folder)
+    return spark.createDataFrame(
+        [(lines.count(), *current, *candidate, promoted)],
+        "lines long, current_false_positives long, current_false_negatives long, "
+        "candidate_false_positives long, candidate_false_negatives long, promoted boolean",
+    )

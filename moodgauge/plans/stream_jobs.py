@@ -8,20 +8,24 @@ line with a processing-time trigger.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodgauge import config
 from moodgauge.operators import report
 from moodgauge.operators.counts_table import compact, register_stream
 from moodgauge.operators.frozen_model import load_classifier
-from moodgauge.operators.model import ModelParams
+from moodgauge.operators.model import ModelParams, fit_sentiment_model
 from moodgauge.plans.model_jobs import train_model
-from moodgauge.session import run_folder
+from moodgauge.session import quarantine, run_folder
+from moodgauge.sources import corpus
 from moodgauge.sources.tables import COUNT_COLUMNS, read_table, stream_table, table_path
 from moodgauge.sources.terms import load_tracked_terms
 from moodgauge.streaming import analytics, relay, scoring
-from moodgauge.streaming.sinks import read_batches, seed_table
+from moodgauge.streaming.sinks import read_batches, read_folder, seed_table
 
 
 def _terms(spark: SparkSession, base_dir: str):
@@ -113,17 +117,42 @@ def relay_tracked_posts(spark: SparkSession, base_dir: str, cap: int = config.IN
 
 def relay_score_report_frozen(spark: SparkSession, base_dir: str) -> DataFrame:
     """Relay, score the relayed messages as a stream and report class shares per keyword."""
-    folder = run_folder(spark, "relay-report")
+    return _relay_score_report(spark, base_dir, run_folder(spark, "relay-report"), _frozen(spark, base_dir))
+
+
+def run_sentiment_service(
+    spark: SparkSession, base_dir: str, csv_folder: str, folder: str | None = None, params: ModelParams = ModelParams()
+) -> DataFrame:
+    """The whole service: train on CSV files, relay the feed, score the relayed stream and report class shares.
+
+    ``folder`` holds the model, the relayed messages, the counts and the
+    streams' checkpoints.  After a stop, a run with the same folder goes on
+    where the last one ended, with the same model.
+    """
+    folder = folder or run_folder(spark, "service")
+    saved = f"{folder}/model"
+    # Written last, so that a model cut short is fitted again.
+    mark = f"{folder}/model-ready"
+    if read_folder(spark, mark, "model string").isEmpty():
+        parsed = corpus.parse_lines(corpus.read_csv_lines(spark, csv_folder))
+        quarantine(spark, corpus.rejected_lines(parsed).select("line_id", "file", "line", "reason"), "corpus")
+        fit_sentiment_model(corpus.accepted_lines(parsed), params).write().overwrite().save(saved)
+        spark.createDataFrame([(saved,)], "model string").write.mode("append").parquet(mark)
+    shares = _relay_score_report(spark, base_dir, folder, scoring.pipeline_scorer(PipelineModel.load(saved)))
+    return shares.withColumn("keyword_total", F.sum("total").over(Window.partitionBy("keyword")))
+
+
+def _relay_score_report(spark: SparkSession, base_dir: str, folder: str, scorer: scoring.Scorer) -> DataFrame:
     _relay(spark, base_dir, folder, config.INGEST_CAP)
     relayed = stream_table(spark, folder, "topic_messages")
     terms = _terms(spark, base_dir)
     counts = f"{folder}/counts"
     # The report reads the count table through the catalog, as the report command does.
-    table = "relay_counts_" + folder.rsplit("-", 1)[-1]
+    table = "relay_counts_" + uuid.uuid5(uuid.NAMESPACE_URL, folder).hex
     register_stream(spark, table, counts)
     _run(
         scoring.start_count_stream(
-            relayed, terms.keywords, _frozen(spark, base_dir), counts, f"{folder}/rejects", f"{folder}/score-checkpoint"
+            relayed, terms.keywords, scorer, counts, f"{folder}/rejects", f"{folder}/score-checkpoint"
         )
     )
     return report.keyword_sentiment_report(spark.table(table), terms)

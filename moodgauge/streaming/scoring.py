@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,7 +23,7 @@ from moodgauge.operators.frozen_model import Classifier
 from moodgauge.operators.keywords import with_clean_text, with_keywords
 from moodgauge.sources.messages import DECODED_COLUMNS, decode_messages
 from moodgauge.sources.tables import COUNT_COLUMNS
-from moodgauge.streaming.sinks import batch_handler, write_batch
+from moodgauge.streaming.sinks import batch_handler, read_folder, write_batch
 
 # A scorer maps rows with key columns and a cleaned ``text`` column to the same
 # rows plus ``probability`` and ``prediction``.
@@ -152,3 +152,19 @@ def start_count_stream(
     )
     writer = writer.trigger(processingTime=f"{trigger_seconds} seconds") if trigger_seconds else writer.trigger(availableNow=True)
     return writer.start()
+
+
+PROMOTIONS_SCHEMA = "promoted_at timestamp, model string"
+
+
+def promote(spark: SparkSession, registry: str, model: str) -> None:
+    """Make the model saved at ``model`` the one that scorers load next from ``registry``."""
+    row = spark.range(1).select(F.current_timestamp().alias("promoted_at"), F.lit(model).alias("model"))
+    row.write.mode("append").parquet(f"{registry}/promotions")
+
+
+def scorer_in_use(spark: SparkSession, registry: str, otherwise: Scorer) -> Scorer:
+    """The model promoted last in ``registry``, or ``otherwise`` if there is none."""
+    promotions = read_folder(spark, f"{registry}/promotions", PROMOTIONS_SCHEMA)
+    last = promotions.agg(F.max_by("model", "promoted_at")).first()[0]
+    return pipeline_scorer(PipelineModel.load(last)) if last else otherwise
