@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 
@@ -15,6 +16,24 @@ REMEMBERED = 250_000
 _SIMPLE = re.compile("^(?:([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\\[-`{-~]*)|(.+))$", re.MULTILINE)
 
 
+@lru_cache(maxsize=1)
+def _load(path: str) -> tuple:
+    """The tokenizer, one for parts of words, the type of an id, and which ids close a word; a worker's tasks share them."""
+    # Spark runs a task per core already; the library reads this before its first batch.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+    from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
+
+    tokenizer = Tokenizer.from_file(path)
+    # For lower-case parts that are split already, without the full one's search for borders.
+    parts = Tokenizer(tokenizer.model)
+    parts.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+    vocabulary, suffix = tokenizer.get_vocab(), tokenizer.model.end_of_word_suffix
+    closes = np.zeros(max(vocabulary.values()) + 1, bool)
+    closes[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+    return tokenizer, parts, np.dtype("<u2" if len(closes) <= 1 << 16 else "<u4"), closes
+
+
 class WordTokenizer:
     """Ids by a byte-level tokenizer for lower-case words that drops white space and marks the last token of a word.
 
@@ -24,19 +43,7 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str):
-        # Spark runs a task per core already; the library reads this before its first batch.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-        from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
-
-        self.tokenizer = Tokenizer.from_file(path)
-        # For lower-case parts that are split already, without the full one's search for borders.
-        self.parts = Tokenizer(self.tokenizer.model)
-        self.parts.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
-        vocabulary = self.tokenizer.get_vocab()
-        self.kind = np.dtype("<u2" if max(vocabulary.values()) < 1 << 16 else "<u4")
-        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.closes[[i for token, i in vocabulary.items() if token.endswith(self.tokenizer.model.end_of_word_suffix)]] = True
+        self.tokenizer, self.parts, self.kind, self.closes = _load(path)
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
