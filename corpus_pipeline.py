@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodgauge.llm import jobs
@@ -28,14 +28,17 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group with equal texts."""
-    return _only(docs, exact_groups(docs).where("kept"))
+    """Keep one row of each group with equal texts: the longest, of equally long ones that with the smallest doc_id."""
+    rows = _numbered(docs)
+    groups = exact_groups(_texts(rows)).select(F.col("doc_id").alias("number"), F.col("keep_id").alias("group"))
+    return _first_of_each(rows, groups, -F.coalesce(F.char_length("doc.text"), F.lit(0)))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group with close fingerprints."""
-    groups = simhash_groups(docs, shingle_words=4, max_bits=4)
-    return _only(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    """Keep one row of each group with close fingerprints: that with the smallest doc_id."""
+    rows = _numbered(docs)
+    groups = simhash_groups(_texts(rows), shingle_words=4, max_bits=4)
+    return _first_of_each(rows, groups.select(F.col("doc_id").alias("number"), F.col("component_id").alias("group")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,7 +72,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The documents whose doc_id is among the chosen ones; null matches null."""
-    chosen = chosen.select(F.col("doc_id").alias("chosen_id"))
-    return docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["chosen_id"]), "left_semi")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Each row as ``doc`` with a stored ``number`` of its own, since a doc_id can be missing or occur twice."""
+    return keep(docs.select(F.monotonically_increasing_id().alias("number"), F.struct(*docs.columns).alias("doc")), "numbered-rows")
+
+
+def _texts(rows: DataFrame) -> DataFrame:
+    """The texts of numbered rows, with the number in place of the doc_id."""
+    return rows.select(F.col("number").alias("doc_id"), F.col("doc.text").alias("text"))
+
+
+def _first_of_each(rows: DataFrame, groups: DataFrame, *order: Column) -> DataFrame:
+    """Exactly one row of each ``group``: the first by ``order``, then by doc_id with nulls last, then by ``number``."""
+    doc_id = F.col("doc.doc_id")
+    places = rows.select("number", F.struct(*order, doc_id.isNull(), doc_id, "number").alias("place"))
+    first = groups.join(places, "number").groupBy("group").agg(F.min("place").alias("place")).select("place.number")
+    return rows.join(first, "number", "left_semi").select("doc.*")
