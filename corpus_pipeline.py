@@ -21,8 +21,11 @@ from moodgauge.llm.simhash import simhash_groups
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any recognisable language; fill in missing language codes."""
-    found = language_finder(learn_languages(docs))("text")["lang_pred"].alias("found")
+    """Drop documents without any letter; fill in missing language codes if any labelled text teaches a language."""
+    sample = learn_languages(docs)
+    if not sample:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_finder(sample)("text")["lang_pred"].alias("found")
     judged = docs.select(F.struct(*docs.columns).alias("doc"), found).where(F.col("found") != UNDETERMINED)
     return judged.select("doc.*", "found").withColumn("lang", F.coalesce("lang", "found")).select(*docs.columns)
 

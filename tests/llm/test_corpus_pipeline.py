@@ -28,3 +28,11 @@ def test_dedup_keeps_one_row_of_each_group(spark):
     assert stage_rows(spark, corpus_pipeline.drop_near_copies, rows) == wanted
     longer = [(1, APPLES, "en"), (5, APPLES + "  ", "en")]
     assert stage_rows(spark, corpus_pipeline.drop_exact_copies, longer) == Counter(longer[1:])
+
+
+def test_documents_without_any_label_stay(spark):
+    rows = [(1, APPLES, None), (2, "日本語", None), (3, None, None), (4, " 12, 5%\n", None), (5, "...", "en")]
+    assert stage_rows(spark, corpus_pipeline.identify_language, rows) == Counter(rows[:2])
+    labelled = [*rows, (6, BOATS, "en")]
+    wanted = Counter([(1, APPLES, "en"), (2, "日本語", "en"), (6, BOATS, "en")])
+    assert stage_rows(spark, corpus_pipeline.identify_language, labelled) == wanted
