@@ -15,7 +15,9 @@ from moodgauge.operators.topk import top_k_per_group
 
 # Bounds of what is learned of each language: texts drawn, and letters taken of them in all.
 SAMPLE_TEXTS = 200
-SAMPLE_LETTERS = 12_000
+SAMPLE_LETTERS = 24_000
+# Letters in a row by which repeated text is recognised.
+RUN = 20
 UNDETERMINED = "und"
 # Letters of a text that are parsed side by side, and letters parsed at once.
 SEGMENT = 256
@@ -26,18 +28,47 @@ def learn_languages(labelled: DataFrame, texts: int = SAMPLE_TEXTS, letters: int
     """Sample text of each language in ``labelled`` (``text``, ``lang``).
 
     At most ``texts`` distinct texts per language, drawn by their hash, and of
-    them at most ``letters`` letters and gaps.  Only this bounded sample comes
-    to the driver.  Rows with a null text or language teach nothing.
+    them at most ``letters`` letters and gaps.  Each text gives one snippet that
+    starts anywhere in it, also by its hash.  A snippet that mostly repeats
+    earlier ones is left out, and the others share ``letters`` evenly.  Only this
+    bounded sample comes to the driver.  Rows with a null text or language
+    teach nothing.
     """
     rows = labelled.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("draw"))
     drawn = top_k_per_group(rows.select("lang", "draw").distinct(), ["lang"], [F.col("draw")], texts, "draw").drop("rank")
     # At most ``texts`` narrow rows per language.
     chosen = rows.join(F.broadcast(drawn), ["lang", "draw"], "left_semi").dropDuplicates(["lang", "draw"])
-    sample: dict[str, str] = {}
+    # More than an even share, as short texts leave some of theirs to others.
     each = letters // max(1, texts // 4)
-    for lang, text in sorted(chosen.select("lang", F.substring("text", 1, 4 * each)).collect()):
-        sample[lang] = f"{sample.get(lang, '')} {_plain(text)[:each]}"[:letters]
-    return {lang: text for lang, text in sorted(sample.items()) if text.strip()}
+    written = chosen.select("lang", "draw", F.regexp_replace("text", r"\P{L}+", " ").alias("text"))
+    start = F.pmod("draw", F.greatest(F.char_length("text") - each, F.lit(0)) + 1).cast("int") + 1
+    snippets: dict[str, list[str]] = {}
+    for lang, _, text in sorted(written.select("lang", "draw", F.substring("text", start, F.lit(each))).collect()):
+        snippets.setdefault(lang, []).append(_plain(text)[:each])
+    sample = {lang: _even_shares(_without_repeats(found), letters) for lang, found in snippets.items()}
+    return {lang: text for lang, text in sample.items() if text}
+
+
+def _without_repeats(snippets: list[str]) -> list[str]:
+    """The snippets of which at least half the runs of letters are new."""
+    seen: set[str] = set()
+    fresh = []
+    for text in filter(None, snippets):
+        runs = {text[i : i + RUN] for i in range(max(1, len(text) - RUN + 1))}
+        if 2 * len(runs & seen) <= len(runs):
+            fresh.append(text)
+        seen |= runs
+    return fresh
+
+
+def _even_shares(snippets: list[str], letters: int) -> str:
+    """The snippets in one text of at most ``letters``, the longest cut to equal lengths."""
+    parts: list[str] = []
+    left = letters
+    for i, text in enumerate(sorted(snippets, key=len)):
+        parts.append(text[: max(0, left // (len(snippets) - i) - 1)])
+        left -= len(parts[-1]) + 1
+    return " ".join(parts).strip()
 
 
 def language_finder(sample: dict[str, str]) -> Callable[[Column | str], Column]:

@@ -13,7 +13,7 @@ from moodgauge.llm import token_counts
 from moodgauge.llm.components import connected_components
 from moodgauge.llm.embedding_dedup import embedding_groups
 from moodgauge.llm.exact_dedup import exact_groups, text_names
-from moodgauge.llm.language import language_finder, learn_languages
+from moodgauge.llm.language import SAMPLE_LETTERS, language_finder, learn_languages
 from moodgauge.llm.line_dedup import LineRuns, drop_repeated_lines
 from moodgauge.llm.mixing import mix_counts
 from moodgauge.llm.packing import pack_documents
@@ -137,6 +137,16 @@ def test_languages_of_held_out_texts(spark, data_root, documents):
     assert {r[0] for r in documents.select(nothing("text")["lang_pred"]).collect()} == {"und"}
 
 
+def test_languages_are_learned_from_all_drawn_texts(spark):
+    # Made-up texts: each repeats a word of its own, and a third begin with the same long header.
+    names = [f"m{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(200)]
+    header = " ".join(f"a{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(300))
+    texts = [(header * (i % 3 == 0) + f" {name}" * 300, "en") for i, name in enumerate(names)]
+    sample = learn_languages(spark.createDataFrame(texts, "text string, lang string"))["en"]
+    assert len(sample) <= SAMPLE_LETTERS and sample.count(header[:100]) <= 2
+    assert len(set(names) & set(sample.split())) >= 160
+
+
 def test_mixture_meets_its_targets(spark, empty):
     texts = [(i, "word " * (i % 50), [None, "a", "b", "ü", "c"][min(i % 9, 4)]) for i in range(3_000)]
     frame = spark.createDataFrame(texts, "doc_id long, text string, source string")
