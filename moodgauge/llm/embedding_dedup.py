@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -14,8 +16,10 @@ MIN_COSINE = 0.95
 # Vectors that the rotation is learned from, at most.
 SAMPLE = 20_000
 ROUNDS = 50
+# Codes of each vector, and their bits.  Each further code finds most of the pairs that those before it miss.
+CODES = 2
 BITS = 64
-# Index tables, each over a third of the code, and the bits that may differ in one of them.
+# Index tables of each code, each over a third of it, and the bits that may differ in one of them.
 TABLES = 3
 SEED = 42
 
@@ -73,24 +77,24 @@ def _close_pairs(distinct: DataFrame, min_cosine: float, sample: int) -> DataFra
     sizes = drawn.map(len)
     models = {n: learn_rotation(np.stack(drawn[sizes == n])) for n in sizes.unique()}
 
-    @F.pandas_udf("long")
+    @F.pandas_udf("array<long>")
     def code(vectors: pd.Series) -> pd.Series:
-        lengths = vectors.map(len)
-        codes = pd.Series(0, vectors.index, dtype="int64")
-        for n in lengths.unique():
-            same = lengths == n
-            codes[same] = binary_codes(np.stack(vectors[same]), models.get(n))
-        return codes
+        lengths = vectors.map(len).to_numpy()
+        codes = np.zeros((len(vectors), CODES), np.int64)
+        for n in np.unique(lengths):
+            codes[lengths == n] = binary_codes(np.stack(vectors[lengths == n]), models.get(n))
+        return pd.Series(list(codes), vectors.index)
 
     @F.pandas_udf("double")
     def cosine(x: pd.Series, y: pd.Series) -> pd.Series:
         return pd.Series([a @ b / np.sqrt((a @ a) * (b @ b)) for a, b in zip(x, y, strict=True)], dtype="float64")
 
-    coded = keep(distinct.select("vector", F.size("embedding").alias("length"), code("embedding").alias("code")), "codes")
+    coded = keep(distinct.select("vector", F.size("embedding").alias("length"), code("embedding").alias("codes")), "codes")
+    met = [index_pairs(coded.select("vector", "length", F.col("codes")[i].alias("code"))) for i in range(CODES)]
     vectors = distinct.select("vector", "embedding")
     return (
-        index_pairs(coded).join(vectors.toDF("x", "u"), "x").join(vectors.toDF("y", "v"), "y")
-        .where(cosine("u", "v") >= min_cosine).select("x", "y")
+        reduce(DataFrame.union, met).join(vectors.toDF("x", "u"), "x").join(vectors.toDF("y", "v"), "y")
+        .where(cosine("u", "v") >= min_cosine).select("x", "y").distinct()
     )
 
 
@@ -100,29 +104,32 @@ def learn_rotation(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     Directions are centred and reduced to their principal axes, at most
     ``BITS``.  Then the rotation that brings them closest to their own signs
     is found by turns: take the signs, solve for the rotation, and repeat.
+    Rotations from further random starts follow until all bits of all codes
+    are in use, also for short vectors.
     """
     directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     mean = directions.mean(axis=0)
     centred = directions - mean
     axes = np.linalg.eigh(centred.T @ centred)[1][:, ::-1][:, :BITS]
     reduced = centred @ axes
-    rotation = np.linalg.qr(np.random.default_rng(SEED).normal(size=(axes.shape[1],) * 2))[0]
-    for _ in range(ROUNDS):
-        signs = np.where(reduced @ rotation >= 0, 1.0, -1.0)
-        left, _, right = np.linalg.svd(signs.T @ reduced)
-        rotation = (left @ right).T
-    return mean, axes @ rotation
+    draw, projections = np.random.default_rng(SEED), []
+    for _ in range(-(-CODES * BITS // axes.shape[1])):
+        rotation = np.linalg.qr(draw.normal(size=(axes.shape[1],) * 2))[0]
+        for _ in range(ROUNDS):
+            signs = np.where(reduced @ rotation >= 0, 1.0, -1.0)
+            left, _, right = np.linalg.svd(signs.T @ reduced)
+            rotation = (left @ right).T
+        projections.append(axes @ rotation)
+    return mean, np.hstack(projections)[:, : CODES * BITS]
 
 
 def binary_codes(vectors: np.ndarray, model: tuple[np.ndarray, np.ndarray] | None) -> np.ndarray:
-    """The signs of the rotated directions as signed 64-bit integers; zero for a length that wasn't sampled."""
+    """The signs of the rotated directions, a row of signed 64-bit integers each; zeros for a length that wasn't sampled."""
     if model is None:
-        return np.zeros(len(vectors), np.int64)
+        return np.zeros((len(vectors), CODES), np.int64)
     mean, projection = model
     bits = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True) - mean) @ projection >= 0
-    padded = np.zeros((len(vectors), BITS), np.uint8)
-    padded[:, : bits.shape[1]] = bits
-    return np.packbits(padded, axis=1).view(">i8").ravel().astype(np.int64)
+    return np.packbits(bits, axis=1).view(">i8").astype(np.int64)
 
 
 def index_pairs(coded: DataFrame) -> DataFrame:

@@ -100,6 +100,20 @@ def test_embedding_groups(spark):
     assert not rows(embedding_groups(frame.limit(0)))
 
 
+def test_close_vectors_with_a_common_direction_are_found(spark):
+    draw = np.random.default_rng(3)
+    base = draw.normal(size=(1_500, 64)) * np.sqrt(0.51 / 64) + np.eye(64)[0] * 0.7
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    across = draw.normal(size=base.shape)
+    across -= (across * base).sum(axis=1, keepdims=True) * base
+    across /= np.linalg.norm(across, axis=1, keepdims=True)
+    cosine = draw.uniform(0.951, 0.97, size=(len(base), 1))
+    vectors = np.vstack([base, cosine * base + np.sqrt(1 - cosine**2) * across])
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    links = embedding_groups(frame).agg(F.sum("n_links")).first()[0]
+    assert 0.97 * len(vectors) <= links <= len(vectors)
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(i, None if i == 3 else f"http://www.h{i % 3}.example.org/p?q={i}", html) for i, html in enumerate(TEXTS)]
     pages += [(90, "not a url\r\n", "WARC/1.1\r\n\r\n\r\n"), (91, "http://[bad", TEXTS[5])]
