@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodgauge.llm.collocations import collocations
 from moodgauge.llm.embedding_dedup import embedding_groups
 from moodgauge.llm.exact_dedup import exact_groups
 from moodgauge.llm.language import language_finder, learn_languages
@@ -23,6 +24,7 @@ from moodgauge.llm.packing import pack_documents
 from moodgauge.llm.simhash import simhash_groups
 from moodgauge.llm.token_counts import count_tokens
 from moodgauge.llm.warc import capture_index, write_archives
+from moodgauge.llm.whitening import whiten
 from moodgauge.session import run_folder
 
 TOKEN_LIMIT = 1024
@@ -112,3 +114,13 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return count_tokens(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json")).withColumn(
         "over_limit", F.col("n_tokens") > TOKEN_LIMIT
     )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings on their first 16 principal components, each scaled to variance 1."""
+    return whiten(_table(spark, folder, "embeddings")).withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stick together most."""
+    return collocations(_table(spark, folder, "documents"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import math
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -132,3 +133,58 @@ def checksum(ids):
 
 def close(a, b):
     return math.isclose(a, b, rel_tol=1e-9)
+
+
+def collocations(documents, min_count, top, max_words=5):
+    """Ranked phrases per language, all counts by brute force."""
+    times, sizes = defaultdict(Counter), Counter()
+    for lang, text in documents:
+        lang = lang or "und"
+        for piece in re.split(r"[.,;:!?\n\x0b\x0c\r]", (text or "").translate(_LOWER)):
+            words = [w for w in re.split("[ \t]", piece) if w]
+            sizes[lang] += len(words)
+            times[lang].update(tuple(words[i : i + k]) for k in range(1, max_words + 1) for i in range(len(words) - k + 1))
+    result = set()
+    for lang, count in times.items():
+        found = []
+        chosen = {p: a for p, a in count.items() if len(p) > 1 and a >= min_count}
+        around = Counter()
+        for p, a in chosen.items():
+            for part in {p[i:j] for i in range(len(p)) for j in range(i + 2, len(p) + 1) if j - i < len(p)}:
+                around[part] = max(around[part], a)
+        for p, a in chosen.items():
+            if around[p] < a:
+                cuts = [(1000 * a * sizes[lang] // (count[p[:k]] * count[p[k:]]), k) for k in range(1, len(p))]
+                score, k = min(cuts)
+                found.append((-score, -a, " ".join(p).encode(), count[p[:k]], count[p[k:]]))
+        for rank, (score, a, phrase, left, right) in enumerate(sorted(found)[:top], 1):
+            result.add((lang, rank, phrase.decode(), -a, left, right, sizes[lang], -score))
+    return result
+
+
+def whitened(vectors, components=16, steps=64):
+    """Exact deviations and principal components of the distinct rounded vectors, by numpy's eigenvectors."""
+    x = np.floor(np.array(vectors, np.float64) * steps).astype(np.int64)
+    fit = np.unique(x, axis=0)
+    n, total = len(fit), fit.sum(axis=0)
+    centred = fit - total / n
+    variance, axes = np.linalg.eigh(centred.T @ centred / n)
+    order = np.argsort(-variance)[:components]
+    deviation = [sum((n * int(a) - int(b)) ** 2 for a, b in zip(v, total, strict=True)) for v in x]
+    return n, deviation, (x - total / n) @ axes[:, order] / np.sqrt(variance[order]), variance[order] / variance.sum()
+
+
+def without_repeats(documents, length):
+    """Bytes left of each document once all that an earlier string of ``length`` bytes covers are removed."""
+    seen, result = set(), []
+    for i, text in sorted(documents, key=lambda d: (d[0] is None, d[0] or 0)):
+        data = (text or "").encode()
+        gone = np.zeros(len(data), bool)
+        for at in range(len(data) - length + 1):
+            if (part := data[at : at + length]) in seen:
+                gone[at : at + length] = True
+            seen.add(part)
+        spans = int(np.count_nonzero(gone & ~np.append(False, gone)[:-1])) if len(gone) else 0
+        rest = bytes(b for b, g in zip(data, gone, strict=True) if not g)
+        result.append((i, len(data), int(gone.sum()), spans, hashlib.sha256(rest).hexdigest()))
+    return result
