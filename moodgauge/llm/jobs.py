@@ -21,6 +21,7 @@ from moodgauge.llm.language import language_finder, learn_languages
 from moodgauge.llm.line_dedup import drop_repeated_lines
 from moodgauge.llm.mixing import mix_counts
 from moodgauge.llm.packing import pack_documents
+from moodgauge.llm.passage_dedup import drop_repeated_passages
 from moodgauge.llm.simhash import simhash_groups
 from moodgauge.llm.token_counts import count_tokens
 from moodgauge.llm.warc import capture_index, write_archives
@@ -124,3 +125,10 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 phrases of each language whose words stick together most."""
     return collocations(_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes removed from each document because 100 bytes around them also start earlier, and a digest of what stays."""
+    return drop_repeated_passages(_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("rest", 256).alias("kept_sha256")
+    )
