@@ -163,10 +163,10 @@ def _shared(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
             table = pa.Table.from_batches(held).combine_chunks()
             leader = table["leader"].to_numpy()
             # The last leader's blocks may go on in the next batch.
-            whole = int(np.searchsorted(leader != leader[-1], False)) if leader[0] == leader[-1] else int(np.flatnonzero(leader != leader[-1])[-1]) + 1
-            if whole:
-                yield _shared_parts(table.slice(0, whole), length)
-            held = table.slice(whole).combine_chunks().to_batches()
+            others = np.flatnonzero(leader != leader[-1])
+            if len(others):
+                yield _shared_parts(table.slice(0, others[-1] + 1), length)
+                held = table.slice(others[-1] + 1).combine_chunks().to_batches()
     if held:
         yield _shared_parts(pa.Table.from_batches(held), length)
 
@@ -202,7 +202,7 @@ def _shared_parts(table: pa.Table, length: int) -> pa.RecordBatch:
     again = again[np.argsort(start[again])]
     places, block = within[again], block[again]
     new = np.flatnonzero((np.diff(block, prepend=-1) != 0) | (np.diff(places, prepend=-2) != 1))
-    last = np.append(new[1:], len(again)) - 1
+    last = np.append(new, len(again))[1:] - 1
     owner = block[new]
     columns = [doc[owner], version[owner], (spot[owner] >> 14) + places[new], places[last] - places[new] + length]
     return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc", "version", "start", "length"])
