@@ -22,11 +22,15 @@ _PLACE = np.uint64((1 << 20) - 1)
 HELD = 1 << 21
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
+# Blocks with the same leader whose suffixes one task sorts, at most.
+LARGE = 2_000
+# Repeated blocks that a task remembers.
+REMEMBERED = 100_000
 # The place of a document without doc_id: after all others.
 LAST = 2**63 - 1
 
 
-def drop_repeated_passages(documents: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
+def drop_repeated_passages(documents: DataFrame, length: int = LENGTH, gram: int = GRAM, large: int = LARGE) -> DataFrame:
     """Remove each byte that is covered by a string of ``length`` bytes which also starts earlier.
 
     Earlier means in a document with a smaller doc_id, or further up in the
@@ -43,6 +47,11 @@ def drop_repeated_passages(documents: DataFrame, length: int = LENGTH, gram: int
     block.  A block that occurs again is removed whole where it is not first.
     Only distinct blocks whose leader also leads others can still share
     strings: their suffixes are sorted, and equal neighbours found.
+
+    Each task passes on only the first of the equal blocks that it meets, so a
+    passage of very many documents doesn't gather in one task.  Where a leader
+    has more than ``large`` distinct blocks, their strings are dealt out by
+    their own hashes instead.
     """
     spark = documents.sparkSession
     shared = stored(documents.groupBy(F.col("doc_id").cast("long").alias("id")).count().where("count > 1").select("id"), "shared-ids")
@@ -53,29 +62,42 @@ def drop_repeated_passages(documents: DataFrame, length: int = LENGTH, gram: int
         F.coalesce("text", F.lit("")).cast("binary").alias("text"),
     )
     blocks = texts.select("doc", "version", "text").mapInArrow(
-        lambda batches: _blocks(batches, length, gram), "leader long, hash long, doc long, version long, spot long"
+        lambda batches: _blocks(batches, length, gram), "leader long, hash long, doc long, version long, spot long, known boolean"
     )
     order = ["doc", "version", "spot"]
-    same = Window.partitionBy("leader", "hash").orderBy(*order)
-    led = Window.partitionBy("leader")
+    same = Window.partitionBy("known", "leader", "hash").orderBy(*order)
+    led = Window.partitionBy("known", "leader")
     judged = stored(
-        blocks.repartition("leader").sortWithinPartitions("leader", "hash", *order)
-        .withColumn("again", F.rank().over(same) > 1)
+        blocks.repartition("known", "leader").sortWithinPartitions("known", "leader", "hash", *order)
+        .withColumn("again", F.col("known") | (F.rank().over(same) > 1))
         .withColumn("mixed", F.min("hash").over(led) != F.max("hash").over(led))
         .where("again or mixed").select("leader", *order, "again"),
         "repeated-blocks",
     )
     # Where a block begins, how many strings begin in it, and how far in its leader is.
-    first = judged.where("not again").groupBy("doc", "version").agg(F.collect_set(F.struct("spot", "leader")).alias("spots"))
+    first = judged.where("not again")
+    crowded = stored(first.groupBy("leader").agg((F.count("*") > large).alias("crowded")).where("crowded"), "crowded-leaders")
+    first = first.join(crowded, "leader", "left").groupBy("doc", "version").agg(
+        F.collect_set(F.struct("spot", "leader", F.col("crowded").isNotNull().alias("crowded"))).alias("spots")
+    )
     doubtful = (
         texts.select("doc", "version", "text").join(first, ["doc", "version"]).select("doc", "version", "text", F.explode("spots").alias("s"))
-        .select("s.leader", "doc", "version", "s.spot",
+        .select("s.leader", "s.crowded", "doc", "version", "s.spot",
                 F.substring("text", (F.shiftright("s.spot", 14) + 1).cast("int"),
                             (F.shiftright("s.spot", 7).bitwiseAND(F.lit(127)) + length).cast("int")).alias("block"))
     )
     ranges = "doc long, version long, start long, length long"
+    columns = ["leader", *order, "block"]
+    doubtful = stored(doubtful, "doubtful-blocks")
+    strings = stored(
+        doubtful.where("crowded").select(*columns).mapInArrow(
+            lambda batches: _strings(batches, length), "leader long, doc long, version long, spot long, block binary, known boolean"
+        ),
+        "crowded-strings",
+    )
+    doubtful = doubtful.where("not crowded").select(*columns).union(strings.where("not known").select(*columns))
     partly = doubtful.repartition("leader").sortWithinPartitions("leader").mapInArrow(lambda batches: _shared(batches, length), ranges)
-    whole = judged.where("again").select(
+    whole = judged.where("again").select(*order).union(strings.where("known").select(*order)).select(
         "doc", "version", F.shiftright("spot", 14).alias("start"), (F.shiftright("spot", 7).bitwiseAND(F.lit(127)) + length).alias("length")
     )
     cuts = whole.union(partly).groupBy("doc", "version").agg(
@@ -106,22 +128,65 @@ class Prefixes:
 def _blocks(batches: Iterator[pa.RecordBatch], length: int, gram: int) -> Iterator[pa.RecordBatch]:
     """The blocks of all texts, some texts or a part of a long one at a time."""
     held: list[tuple[int, int, int, bytes]] = []
-    size = 0
+    size, repeats = 0, Repeats()
     for batch in batches:
         for doc, version, text in zip(*batch.columns, strict=True):
             text = text.as_py()
             for at in range(0, max(1, len(text) - length + 1), STRETCH // 2):
                 part = text[at : at + STRETCH // 2 + length - 1]
                 if size + len(part) > STRETCH - 1:
-                    yield _cut_up(held, length, gram)
+                    yield _cut_up(held, length, gram, repeats)
                     held, size = [], 0
                 if len(part) >= length:
                     held.append((doc.as_py(), version.as_py(), at, part))
                     size += len(part)
-    yield _cut_up(held, length, gram)
+    yield _cut_up(held, length, gram, repeats)
+
+
+class Repeats:
+    """Tells which of the equal things that a task meets can't be the first of all."""
+
+    def __init__(self) -> None:
+        self.first: dict[tuple[int, int], tuple[int, int, int]] = {}
 
+    def known(self, high: np.ndarray, low: np.ndarray, doc: np.ndarray, version: np.ndarray, spot: np.ndarray) -> np.ndarray:
+        """Where an equal pair of hashes with an earlier place was seen, now or before."""
+        known = np.zeros(len(high), bool)
+        if not len(high):
+            return known
+        order = np.lexsort((spot, version, doc, low, high))
+        new = (np.diff(high[order], prepend=high[order[0]]) != 0) | (np.diff(low[order], prepend=low[order[0]]) != 0)
+        new[0] = True
+        first = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+        known[order] = (doc[order] != doc[first]) | (version[order] != version[first]) | (spot[order] != spot[first])
+        if self.first:
+            left = np.flatnonzero(~known)
+            places = zip(doc[left].tolist(), version[left].tolist(), spot[left].tolist(), strict=True)
+            pairs = zip(high[left].tolist(), low[left].tolist(), strict=True)
+            known[left] = [pair in self.first and self.first[pair] < place for pair, place in zip(pairs, places, strict=True)]
+        for i in set(first[known[order]].tolist()):
+            if len(self.first) < REMEMBERED and not known[i]:
+                self.first[int(high[i]), int(low[i])] = int(doc[i]), int(version[i]), int(spot[i])
+        return known
 
-def _cut_up(held: list[tuple[int, int, int, bytes]], length: int, gram: int) -> pa.RecordBatch:
+
+def _strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Each string of the blocks as a block of its own, led by its own hash."""
+    repeats = Repeats()
+    for batch in batches:
+        rows = [
+            (doc, version, (spot >> 14) + i << 14, block[i : i + length])
+            for doc, version, spot, block in zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True)
+            for i in range(len(block) - length + 1)
+        ]
+        if rows:
+            doc, version, spot = (np.array(c, np.int64) for c in list(zip(*rows, strict=True))[:3])
+            high, low = (np.array([xxhash.xxh64_intdigest(r[3], seed) for r in rows], np.uint64).view(np.int64) for seed in (0, 1))
+            columns = [high, doc, version, spot, pa.array([r[3] for r in rows], pa.binary()), repeats.known(high, low, doc, version, spot)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["leader", "doc", "version", "spot", "block", "known"])
+
+
+def _cut_up(held: list[tuple[int, int, int, bytes]], length: int, gram: int, repeats: Repeats) -> pa.RecordBatch:
     text = b"".join(part for *_, part in held)
     ends = np.cumsum([len(part) for *_, part in held], dtype=np.int64)
     begins = np.append(0, ends)[:-1].astype(np.int64)
@@ -151,7 +216,9 @@ def _cut_up(held: list[tuple[int, int, int, bytes]], length: int, gram: int) ->
         hashes = np.array([xxhash.xxh64_intdigest(text[i:j]) for i, j in zip(low.tolist(), (high + length).tolist(), strict=True)], np.uint64)
         spot = ((about[:, 2] + low - begins[owner]) << 14) | ((high - low) << 7) | (leader - low)
         columns = [grams[leader].view(np.int64), hashes.view(np.int64), about[:, 0], about[:, 1], spot]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["leader", "hash", "doc", "version", "spot"])
+    return pa.RecordBatch.from_arrays(
+        [pa.array(c) for c in (*columns, repeats.known(*columns))], ["leader", "hash", "doc", "version", "spot", "known"]
+    )
 
 
 def _shared(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
