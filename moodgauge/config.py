@@ -21,9 +21,10 @@ SCORING_INTERVAL_SECONDS = 60
 EMBEDDING_SIZE = 3
 EMBEDDING_MIN_COUNT = 0
 EMBEDDING_SEED = 42
-# Tasks that train the embedding.  With more than one, a fit with the same seed
-# no longer repeats exactly, as tasks on one machine update shared vectors.
-EMBEDDING_PARTITIONS = 1
+# Tasks that train the embedding, each on a part of the corpus; their vectors
+# are merged.  Raise it with the corpus.  Only with a single task does a fit with
+# the same seed repeat exactly, as tasks on one machine update shared vectors.
+EMBEDDING_PARTITIONS = 4
 
 # Logistic-regression settings.
 CLASSIFIER_MAX_ITER = 1000

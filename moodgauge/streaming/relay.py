@@ -2,8 +2,9 @@
 
 Every micro-batch stages the posts that pass the filters.  A cycle's messages
 are released once the cycle is complete: in a live run a stated delay after its
-end, by the posts' own times, and in a run over stored data when all input has
-been read.  A release keeps the first ``cap`` posts of each cycle.  A post that
+end, and in a run over stored data when all input has been read.  A live run
+tells the time by the posts' own times and goes on by a clock while the feed is
+silent, so the last posts are sent as well.  A release keeps the first ``cap`` posts of each cycle.  A post that
 arrives after the release of its cycle takes one of the slots left there.
 
 Messages are only ever added.  Each release is one partition of the output
@@ -37,7 +38,7 @@ STAGED_COLUMNS = [
 ]
 STAGED_SCHEMA = (
     "post_id bigint, created_at timestamp, fetched_at timestamp, user_id bigint, user_handle string, lang string, "
-    "text string, hashtags array<string>, cycle_start timestamp, cycle bigint, cycle_hour bigint"
+    "text string, hashtags array<string>, cycle_start timestamp, cycle bigint, cycle_hour bigint, arrived_at timestamp"
 )
 
 # Slots used per release and cycle.  One row without a cycle says from which
@@ -68,13 +69,15 @@ class Relay:
     publish: Callable[[DataFrame], None] | None = None
 
     def start(self, feed_stream: DataFrame, trigger_seconds: int, delay_seconds: int) -> StreamingQuery:
-        """Relay live; a cycle is released when posts ``delay_seconds`` younger than its end arrive."""
+        """Relay live; a cycle is released ``delay_seconds`` after its end, whether or not more posts arrive."""
 
         def process(batch: DataFrame, batch_id: int, sid: str) -> None:
-            self._stage(batch, batch_id, sid)
-            self._release(batch.sparkSession, sid, batch_id, delay_seconds)
+            now = batch.agg(F.max(F.unix_seconds("arrived_at"))).first()[0]
+            self._stage(batch.where("cycle IS NOT NULL"), batch_id, sid)
+            self._release(batch.sparkSession, sid, batch_id, delay_seconds, now)
 
-        return self._writer(feed_stream, process).trigger(processingTime=f"{trigger_seconds} seconds").start()
+        writer = self._writer(feed_stream, process, ticking=True)
+        return writer.trigger(processingTime=f"{trigger_seconds} seconds").start()
 
     def run(self, feed_stream: DataFrame) -> None:
         """Relay all stored posts, then release every cycle and stop."""
@@ -83,7 +86,7 @@ class Relay:
         self._writer(feed_stream, self._stage).trigger(availableNow=True).start().awaitTermination()
         self._release_staged(spark)
 
-    def _writer(self, feed_stream: DataFrame, process):
+    def _writer(self, feed_stream: DataFrame, process, ticking: bool = False):
         # Readers may start before the first release.
         empty = feed_stream.sparkSession.createDataFrame([], f"{RELAY_SCHEMA}, stream_id string, batch_id bigint")
         empty.write.mode("append").partitionBy("stream_id", "batch_id").parquet(self.out_path)
@@ -93,9 +96,14 @@ class Relay:
             .withColumn("cycle", F.coalesce(F.unix_seconds("cycle_start"), F.lit(0)))
             .withColumn("cycle_hour", F.col("cycle") - F.pmod(F.col("cycle"), F.lit(3600)))
         )
+        rows = cycles.select(*STAGED_COLUMNS, F.current_timestamp().alias("arrived_at"))
+        if ticking:
+            # A row without a cycle every second: batches then run also while no posts arrive.
+            ticks = feed_stream.sparkSession.readStream.format("rate").option("rowsPerSecond", 1).load()
+            empty = [F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in STAGED_COLUMNS]
+            rows = rows.unionByName(ticks.select(*empty, F.current_timestamp().alias("arrived_at")))
         return (
-            cycles.select(*STAGED_COLUMNS)
-            .writeStream.foreachBatch(batch_handler(self.checkpoint, process))
+            rows.writeStream.foreachBatch(batch_handler(self.checkpoint, process))
             .option("checkpointLocation", self.checkpoint)
         )
 
@@ -124,8 +132,12 @@ class Relay:
         if last is not None and self._releases(spark, sid).where(F.col("batch_id") >= last).isEmpty():
             self._release(spark, sid, last, -self.interval_seconds)
 
-    def _release(self, spark: SparkSession, sid: str, batch_id: int, delay_seconds: int) -> None:
-        """Write, publish and record the messages of the cycles complete after batch ``batch_id``."""
+    def _release(self, spark: SparkSession, sid: str, batch_id: int, delay_seconds: int, now: int | None = None) -> None:
+        """Write, publish and record the messages of the cycles complete after batch ``batch_id``.
+
+        The feed's time is that of its newest post, plus what has passed from
+        its arrival until ``now``.
+        """
         earlier = self._releases(spark, sid).where(F.col("batch_id") < batch_id)
         done = earlier.agg(F.max("open_from").alias("open_from"), F.max("batch_id").alias("batch_id")).first()
         done_until = BEFORE_ALL_CYCLES if done.open_from is None else done.open_from
@@ -133,14 +145,17 @@ class Relay:
 
         staged = self._staged(spark, sid).where(F.col("batch_id") <= batch_id)
         arrived = F.col("batch_id") > done_batch
-        newest = staged.where(arrived).agg(F.max(F.coalesce(F.unix_seconds("created_at"), "cycle"))).first()[0]
+        recent = staged.where(arrived | (F.col("cycle_hour") > done_until - 3600))
+        written = F.coalesce(F.unix_seconds("created_at"), "cycle")
+        newest = recent.agg(F.max(F.struct(written.alias("at"), (-F.unix_seconds("arrived_at")).alias("before"))).alias("post")).first().post
         if newest is None:
             return
-        open_from = max(done_until, (newest - delay_seconds) // self.interval_seconds * self.interval_seconds)
+        feed_time = newest.at if now is None or newest.before is None else newest.at + max(0, now + newest.before)
+        open_from = max(done_until, (feed_time - delay_seconds) // self.interval_seconds * self.interval_seconds)
         # The first condition reads partition columns only, so old hours are not scanned.
-        ready = staged.where(arrived | (F.col("cycle_hour") > done_until - 3600)).where(
-            (arrived | (F.col("cycle") >= done_until)) & (F.col("cycle") < open_from)
-        )
+        ready = recent.where((arrived | (F.col("cycle") >= done_until)) & (F.col("cycle") < open_from))
+        if ready.isEmpty() and (now is not None or recent.where(arrived).isEmpty()):
+            return
         # A repeated release keeps the messages it has already written.
         messages = self._released(spark, sid).where(F.col("batch_id") == batch_id)
         if messages.isEmpty():

@@ -1,6 +1,8 @@
 """The relay only adds messages: failed publishes, late posts, new checkpoints and live runs."""
 
 import datetime as dt
+import os
+import time
 
 import pytest
 
@@ -92,20 +94,52 @@ def test_cycles_split_over_batches_are_capped_as_a_whole(spark, tmp_path):
     assert _ids(spark.read.parquet(f"{folder}/topic_messages.parquet")) == [1, 3, 4]
 
 
+def _until(query, condition):
+    """Wait for a live query; its clock ticks on, so it never runs out of input."""
+    for _ in range(300):
+        if condition():
+            return True
+        if query.exception():
+            raise query.exception()
+        time.sleep(0.2)
+    return False
+
+
+def _staged(spark, relay):
+    posts = f"{relay.staging_path}/posts"
+    return spark.read.parquet(posts).count() if os.path.isdir(posts) and any("=" in name for name in os.listdir(posts)) else 0
+
+
 def test_live_relay_waits_for_a_cycle_to_be_complete(spark, tmp_path):
     folder = str(tmp_path)
     sent = []
-    relay = _relay(folder, publish=lambda df: sent.extend(_ids(df)))
-    _add_posts(spark, folder, [(1, 10), (2, 125)])
-    query = relay.start(stream_table(spark, folder, "feed_posts"), trigger_seconds=1, delay_seconds=60)
+    relay = _relay(folder, interval_seconds=1200, publish=lambda df: sent.extend(_ids(df)))
+    _add_posts(spark, folder, [(1, 10), (2, 1250)])
+    query = relay.start(stream_table(spark, folder, "feed_posts"), trigger_seconds=1, delay_seconds=600)
+    try:
+        assert _until(query, lambda: _staged(spark, relay) == 2) and sent == []
+        _add_posts(spark, folder, [(3, 5), (4, 1810)])
+        assert _until(query, lambda: sorted(sent) == [1, 3])
+        _add_posts(spark, folder, [(5, 4000)])
+        assert _until(query, lambda: sorted(sent) == [1, 2, 3, 4])
+    finally:
+        query.stop()
+
+
+def test_live_relay_sends_the_last_posts_of_a_silent_feed(spark, tmp_path):
+    folder = str(tmp_path)
+    sent = []
+    relay = _relay(folder, interval_seconds=2, publish=lambda df: sent.extend(_ids(df)))
+    _add_posts(spark, folder, [(1, 0)])
+    query = relay.start(stream_table(spark, folder, "feed_posts"), trigger_seconds=1, delay_seconds=3)
     try:
-        query.processAllAvailable()
-        assert sent == []
-        _add_posts(spark, folder, [(3, 5), (4, 181)])
-        query.processAllAvailable()
-        assert sorted(sent) == [1, 3]
-        _add_posts(spark, folder, [(5, 400)])
-        query.processAllAvailable()
-        assert sorted(sent) == [1, 2, 3, 4]
+        assert _until(query, lambda: sent == [1])
+        _add_posts(spark, folder, [(2, 100)])
+        assert _until(query, lambda: sent == [1, 2])
+        # Batches of the clock alone leave no folders behind.
+        releases = lambda: len(list((tmp_path / "staging" / "releases").glob("stream_id=*/batch_id=*/*.parquet")))
+        assert _until(query, lambda: releases() >= 2)
+        time.sleep(3)
+        assert releases() == 2
     finally:
         query.stop()
