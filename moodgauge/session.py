@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,6 +64,27 @@ def quarantine(spark: SparkSession, rejects: DataFrame, job: str) -> str:
     return folder
 
 
+# Lists to which the folders of stored tables are added while they are written.
+_noting: list[list[str]] = []
+
+
+@contextmanager
+def tables_noted(folders: list[str]) -> Iterator[None]:
+    """Add to ``folders`` each folder that :func:`stored` makes inside the block."""
+    _noting.append(folders)
+    try:
+        yield
+    finally:
+        _noting.remove(folders)
+
+
+def delete_tables(spark: SparkSession, folders: list[str]) -> None:
+    """Delete the noted folders of tables that nothing reads any more, and empty the list."""
+    while folders:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folders.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """Write ``rows`` to a new folder under the checkpoint root and read them from there.
 
@@ -70,4 +93,6 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     """
     folder = run_folder(rows.sparkSession, name)
     rows.write.parquet(folder)
+    for folders in _noting:
+        folders.append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
