@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodgauge.llm.shared import keep
+from moodgauge.session import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,21 +19,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     a count and a checksum.
     """
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    links, before = keep(links, "links"), None
+    links, before = stored(links, "links"), None
     while (now := _state(links)) != before:
         before = now
         upward = links.select(F.col("b").alias("a"), F.col("a").alias("b"))
         links, _ = _hang(links.union(upward), upward)
         links, least = _hang(links, links)
-        links = keep(links.union(least).where("a <> b").distinct(), "links")
+        links = stored(links.union(least).where("a <> b").distinct(), "links")
     return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
 
 def _hang(around: DataFrame, moved: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Link every ``b`` of ``moved`` to the smallest node around its ``a``; also give each a's smallest node."""
-    least = keep(around.groupBy("a").agg(F.min("b").alias("b")).select("a", F.least("a", "b").alias("b")), "least")
+    least = stored(around.groupBy("a").agg(F.min("b").alias("b")).select("a", F.least("a", "b").alias("b")), "least")
     hung = moved.join(least.withColumnRenamed("b", "least"), "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-    return keep(hung.where("a <> b").distinct(), "links"), least
+    return stored(hung.where("a <> b").distinct(), "links"), least
 
 
 def _state(links: DataFrame) -> tuple:

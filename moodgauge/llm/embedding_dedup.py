@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodgauge.llm.components import connected_components
-from moodgauge.llm.shared import keep
+from moodgauge.session import stored
 
 MIN_COSINE = 0.95
 # Vectors that the rotation is learned from, at most.
@@ -43,13 +43,13 @@ def embedding_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE, sample:
     squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x)
     usable = (squares > 0) & (squares < float("inf")) & ~F.isnan(squares)
     rows = rows.withColumn("embedding", F.when(usable, F.col("embedding")))
-    distinct = keep(
+    distinct = stored(
         rows.where("embedding is not null").groupBy("embedding")
         .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
         .withColumn("vector", F.monotonically_increasing_id()),
         "vectors",
     )
-    pairs = keep(_close_pairs(distinct, min_cosine, sample), "vector-links")
+    pairs = stored(_close_pairs(distinct, min_cosine, sample), "vector-links")
     ends = pairs.select("x", "y").union(pairs.select("y", "x"))
     counted = (
         ends.join(distinct.select(F.col("vector").alias("y"), "copies"), "y").groupBy("x").agg(F.sum("copies").alias("near"))
@@ -58,7 +58,7 @@ def embedding_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE, sample:
     groups = connected_components(
         pairs.join(ids.toDF("x", "a"), "x").join(ids.toDF("y", "b"), "y").select("a", "b")
     )
-    named = keep(
+    named = stored(
         distinct.join(counted, distinct.vector == counted.x, "left").join(groups, distinct.vec_id == groups.node, "left")
         .select("embedding", (F.col("copies") - 1 + F.coalesce("near", F.lit(0))).alias("n_links"),
                 F.coalesce("component", "vec_id").alias("component_id")),
@@ -89,7 +89,7 @@ def _close_pairs(distinct: DataFrame, min_cosine: float, sample: int) -> DataFra
     def cosine(x: pd.Series, y: pd.Series) -> pd.Series:
         return pd.Series([a @ b / np.sqrt((a @ a) * (b @ b)) for a, b in zip(x, y, strict=True)], dtype="float64")
 
-    coded = keep(distinct.select("vector", F.size("embedding").alias("length"), code("embedding").alias("codes")), "codes")
+    coded = stored(distinct.select("vector", F.size("embedding").alias("length"), code("embedding").alias("codes")), "codes")
     met = [index_pairs(coded.select("vector", "length", F.col("codes")[i].alias("code"))) for i in range(CODES)]
     vectors = distinct.select("vector", "embedding")
     return (

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodgauge.llm.shared import BLANKS, keep
+from moodgauge.llm.shared import BLANKS
+from moodgauge.session import stored
 
 # Bytes of a text block.
 BLOCK = 16_384
@@ -21,7 +22,7 @@ def exact_groups(documents: DataFrame) -> DataFrame:
     repeated row counts in the group size; repeats of the row that stays are
     all marked as kept.  A row without doc_id stays only if its group has none.
     """
-    facts = keep(
+    facts = stored(
         documents.select(
             F.col("doc_id").cast("long"),
             F.coalesce(F.char_length("text"), F.lit(0)).alias("points"),
@@ -31,7 +32,7 @@ def exact_groups(documents: DataFrame) -> DataFrame:
         "text-facts",
     )
     # Equal texts have equal lengths and hashes, so a text alone with its own has no copy.
-    shared = keep(facts.groupBy("bytes", "hint").count().where("count > 1").drop("count"), "shared-hints")
+    shared = stored(facts.groupBy("bytes", "hint").count().where("count > 1").drop("count"), "shared-hints")
     bodies = (
         documents.select(F.col("doc_id").cast("long"), squeezed().alias("body"))
         .select("doc_id", "body", F.octet_length("body").alias("bytes"), F.xxhash64("body").alias("hint"))
@@ -40,8 +41,8 @@ def exact_groups(documents: DataFrame) -> DataFrame:
     names = text_names(bodies.select(F.struct("doc_id", "hint").alias("owner"), F.col("body").cast("binary").alias("body")))
     names = names.select("owner.*", "name")
     same = F.col("f.doc_id").eqNullSafe(F.col("n.doc_id")) & (F.col("f.hint") == F.col("n.hint"))
-    named = keep(facts.alias("f").join(names.alias("n"), same, "left").select("f.*", "n.name"), "named-texts")
-    groups = keep(
+    named = stored(facts.alias("f").join(names.alias("n"), same, "left").select("f.*", "n.name"), "named-texts")
+    groups = stored(
         named.where("name is not null").groupBy("name").agg(
             F.count("*").alias("group_size"), F.max(F.struct("points", (-F.col("doc_id")).alias("turned"))).alias("best")
         ).select("name", "group_size", (-F.col("best.turned")).alias("keep_id")),
@@ -93,4 +94,4 @@ def _numbered(rows: DataFrame) -> DataFrame:
         rows.select("a", "b").distinct().repartitionByRange(F.xxhash64("a", "b")).sortWithinPartitions("a", "b")
         .withColumn("name", F.monotonically_increasing_id())
     )
-    return keep(rows.join(distinct, ["a", "b"]).select("owner", "place", "name"), "block-names")
+    return stored(rows.join(distinct, ["a", "b"]).select("owner", "place", "name"), "block-names")

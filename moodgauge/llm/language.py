@@ -75,7 +75,8 @@ def language_finder(sample: dict[str, str]) -> Callable[[Column | str], Column]:
     """A function that gives the language of a text column, as a struct of ``lang_pred`` and ``score``.
 
     Each whole text is cut greedily into the longest phrases that occur in a
-    language's sample.  The language that needs the fewest bits of phrases per
+    language's sample; phrases end after every 256 letters at the latest, where
+    parts of a text that are parsed side by side meet.  The language that needs the fewest bits of phrases per
     letter wins, on a tie the first by name.  ``score`` is the share of bits
     that it saves against the runner-up.  A text that is null or has no letter
     is ``und`` with score 0, and so is every text if nothing was learned.
@@ -159,22 +160,26 @@ class CrossParser:
         codes = np.concatenate([c for _, c in held])
         active = np.searchsorted(-length, -np.arange(SEGMENT), side="left")
         columns = [codes[start[:n] + t].astype(np.int32) for t, n in enumerate(active) if n]
-        for k, steps in enumerate(self.steps):
+        for k, (offsets, owners, targets, fresh) in enumerate(self.steps):
             state, count = np.zeros(len(start), np.int32), np.ones(len(start), np.int32)
             for column in columns:
                 n = len(column)
-                step = steps[state[:n] + column]
-                count[:n] += step & 1
-                state[:n] = step >> 1
+                entry = offsets[state[:n]] + column
+                goes_on = owners[entry] == state[:n]
+                count[:n] += ~goes_on
+                state[:n] = np.where(goes_on, targets[entry], fresh[column])
             phrases[:, k] += np.bincount(owner, count, len(phrases))
 
 
-def parse_table(text: list[int], width: int) -> np.ndarray:
-    """The text's suffix automaton as a table of steps for greedy parsing.
+def parse_table(text: list[int], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The text's suffix automaton as tables of steps for greedy parsing.
 
-    A state is the offset of its row.  The entry at state plus letter is twice
-    the next state, plus 1 if no phrase of the text goes on with that letter,
-    so that a new phrase begins there.
+    Returns ``offsets``, ``owners``, ``targets`` and ``fresh``.  The steps of all
+    states share one table, at most three per letter of the text, so it stays
+    small for large alphabets.  If the entry at a state's offset plus a letter
+    is owned by the state, its target is the next state.  Otherwise no phrase of
+    the text goes on with that letter, and a new one begins in the state that
+    ``fresh`` has for the letter.
     """
     moves: list[dict[int, int]] = [{}]
     link, longest, last = [-1], [0], 0
@@ -200,11 +205,30 @@ def parse_table(text: list[int], width: int) -> np.ndarray:
             else:
                 link[new] = q
         last = new
-    fresh = np.ones(width, np.int32)
-    for letter, to in moves[0].items():
-        fresh[letter] = 2 * to * width + 1
-    table = np.tile(fresh, (len(moves), 1))
+    # States with several steps look for a place where all of them are free, or go to the end.
+    draw, end = np.random.default_rng(0), 2 * width
+    taken = np.zeros(8 * width + 4 * len(moves), bool)
+    offsets = np.zeros(len(moves), np.int32)
+    for state in sorted((s for s in range(len(moves)) if len(moves[s]) > 1), key=lambda s: -len(moves[s])):
+        letters = np.fromiter(moves[state], np.int64, len(moves[state]))
+        tries = draw.integers(0, end, 32)
+        fitting = np.flatnonzero(~taken[tries[:, None] + letters].any(axis=1))
+        at = int(tries[fitting[0]]) if len(fitting) else end
+        end = max(end, at + int(letters.max()) + 1)
+        if end + 2 * width >= len(taken):
+            taken = np.append(taken, np.zeros_like(taken))
+        taken[at + letters] = True
+        offsets[state] = at
+    # States with one step fill the gaps.
+    single = [s for s in range(len(moves)) if len(moves[s]) == 1]
+    letters = np.array([next(iter(moves[s])) for s in single], np.int64)
+    gaps = np.flatnonzero(~np.append(taken, np.zeros(len(single), bool))[width:])[: len(single)] + width
+    offsets[single] = gaps - letters
+    size = max(end, int(gaps.max(initial=0)) + 1, int(offsets.max()) + 1) + width
+    owners, targets, fresh = np.full(size, -1, np.int32), np.zeros(size, np.int32), np.zeros(width, np.int32)
     for state, out in enumerate(moves):
         for letter, to in out.items():
-            table[state, letter] = 2 * to * width
-    return table.ravel()
+            owners[offsets[state] + letter], targets[offsets[state] + letter] = state, to
+    for letter, to in moves[0].items():
+        fresh[letter] = to
+    return offsets, owners, targets, fresh

@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodgauge.llm.shared import BLANKS, keep
+from moodgauge.llm.shared import BLANKS
+from moodgauge.session import stored
 
 MIN_CHARS = 20
 MIN_DOCUMENTS = 3
@@ -37,7 +38,7 @@ class LineRuns:
     def _put(self, level: int, entries: DataFrame) -> None:
         if level == len(self.levels):
             self.levels.append([])
-        self.levels[level].append(keep(entries.sortWithinPartitions("high", "low"), f"line-run-{level}"))
+        self.levels[level].append(stored(entries.sortWithinPartitions("high", "low"), f"line-run-{level}"))
         if len(self.levels[level]) == FAN_IN:
             runs, self.levels[level] = self.levels[level], []
             self._put(level + 1, _merged(runs))
@@ -73,7 +74,7 @@ def drop_repeated_lines(
     """
     rows = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     rows = rows.withColumn("hint", F.xxhash64("text"))
-    lines = keep(
+    lines = stored(
         rows.where("doc_id is not null")
         .select("doc_id", "hint", F.posexplode(F.split("text", "\n", -1)).alias("place", "line"))
         .withColumn("line", line_key("line")).where(F.char_length("line") >= min_chars)
@@ -84,7 +85,7 @@ def drop_repeated_lines(
     runs = LineRuns()
     for batch in range(batches):
         runs.add(lines.where(F.col("batch") == batch))
-    frequent = keep(runs.entries().where(F.col("documents") >= min_documents), "frequent-lines")
+    frequent = stored(runs.entries().where(F.col("documents") >= min_documents), "frequent-lines")
     dropped = (
         lines.join(frequent, ["high", "low"]).where("doc_id <> last")
         .groupBy("doc_id", "hint").agg(F.collect_set("place").alias("places"))
@@ -92,7 +93,7 @@ def drop_repeated_lines(
     split = F.split("text", "\n", -1)
     kept = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "places")
     return (
-        rows.join(keep(dropped, "dropped-lines"), ["doc_id", "hint"], "left").withColumn("lines", split)
+        rows.join(stored(dropped, "dropped-lines"), ["doc_id", "hint"], "left").withColumn("lines", split)
         .select(
             "doc_id",
             F.when(F.col("places").isNull(), F.col("text"))

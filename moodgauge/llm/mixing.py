@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodgauge.llm.shared import keep, running_total, uniform
+from moodgauge.llm.shared import running_total, uniform
+from moodgauge.session import stored
 
 # Weights that sources take in turn, in order of their names.
 WEIGHTS = (3.0, 1.0, 2.0)
@@ -47,8 +48,8 @@ def mix_counts(
         best = quality.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max(F.col("weight").cast("double")).alias("weight"))
         rows, weight = rows.join(best, "doc_id", "left"), F.coalesce("weight", F.lit(1.0))
     # The largest of u ** (1 / weight) comes first: the order of exponential keys -ln(u) / weight.
-    rows = keep(rows.select("row", "doc_id", "source", "queue", "size", (1 - F.pow("draw", 1 / weight)).alias("place")), "sizes")
-    targets = keep(source_targets(rows, weights, budget, most), "targets")
+    rows = stored(rows.select("row", "doc_id", "source", "queue", "size", (1 - F.pow("draw", 1 / weight)).alias("place")), "sizes")
+    targets = stored(source_targets(rows, weights, budget, most), "targets")
     ranked = running_total(rows, "queue", "place", "size", ["doc_id", "row"]).join(targets, "queue")
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     rest = F.col("target") - epochs * F.col("source_size")

@@ -9,12 +9,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodgauge.llm.shared import keep, running_total, uniform
+from moodgauge.llm.shared import running_total, uniform
 from moodgauge.llm.tokens import WordTokenizer
+from moodgauge.session import stored
 
 LENGTH = 4096
 END_ID = 2
-# Sequences of a window, over which the mixture holds.
+# Sequences of a window, in which every source has its turn.
 WINDOW_SEQUENCES = 64
 # Texts tokenized at once.
 ROWS = 500
@@ -33,57 +34,44 @@ def pack_documents(
     Repeated rows are packed as often as they occur.  Null is a source of its own.
 
     Documents queue up by source, in an order drawn by hash.  Each window of
-    ``window_sequences`` sequences serves every queue in turn with its quantum
-    of tokens, which is in proportion to the queue's tokens times its rate
-    (``rates`` by source, else 1).  Fractions of a token that a window still owes are
-    carried to the next, so every window holds the target mixture to a token
-    per source, until a queue with a higher rate runs dry.  Windows are laid
-    out independently; only a window's last sequence can be short.
+    about ``window_sequences`` sequences serves every queue in turn with its
+    quantum of tokens, which is in proportion to the queue's tokens times its
+    rate (``rates`` by source, else 1).  A document goes whole into the window
+    in which its turn begins; what it takes over the quantum its queue lacks in
+    the next windows, so a source's share of all tokens so far is never more
+    than a document off its target, until a queue with a higher rate runs dry.
+    The windows are laid end to end and cut into sequences, so only the last
+    sequence is short, and a document is cut at the borders of sequences only.
     """
-    tokens = keep(tokenized(documents, tokenizer, end_id).withColumn("row", F.monotonically_increasing_id()), "tokens")
+    tokens = stored(tokenized(documents, tokenizer, end_id).withColumn("row", F.monotonically_increasing_id()), "tokens")
     queued = running_total(tokens.select("row", "queue", "tokens", uniform("row").alias("place")), "queue", "place", "tokens", ["row"])
     rate = F.lit(1.0)
     for source, value in (rates or {}).items():
         rate = F.when(F.col("queue") == f"={source}", float(value)).otherwise(rate)
     everything = Window.partitionBy()
-    weight = F.sum("tokens") * F.first(rate)
-    quanta = keep(
-        tokens.groupBy("queue").agg(weight.alias("weight"))
-        .select("queue", (F.col("weight") / F.sum("weight").over(everything) * window_sequences * length).alias("quantum"),
-                F.count("*").over(everything).alias("queues")),
-        "quanta",
+    quanta = (
+        tokens.groupBy("queue").agg(F.sum("tokens").alias("total"), (F.sum("tokens") * F.first(rate)).alias("weight"))
+        .select("queue", "total", (F.col("weight") / F.sum("weight").over(everything) * window_sequences * length).alias("quantum"))
+        .select("queue", "quantum", (F.max(F.col("total") / F.col("quantum")).over(everything) + 1).alias("windows"))
     )
-    # Window w serves a queue's tokens from ceil(w * quantum) on.
-    end = F.col("before") + F.col("tokens")
-    served = queued.join(quanta, "queue").select(
-        "*", F.floor(F.col("before") / F.col("quantum")).alias("first"), F.floor((end - 1) / F.col("quantum")).alias("last")
-    ).withColumn("window", F.explode(F.sequence("first", "last")))
-    edge = lambda w: F.least(F.greatest(F.ceil(w * F.col("quantum")), "before"), end)
-    start = F.when(F.col("window") == F.col("first"), F.col("before")).otherwise(edge(F.col("window")))
-    stop = F.when(F.col("window") == F.col("last"), end).otherwise(edge(F.col("window") + 1))
-    turns = served.select("row", "queue", "queues", "window", (start - F.col("before")).alias("start"), (stop - start).alias("length"),
-                          "before").where("length > 0")
-    earlier = Window.partitionBy("window").orderBy("queue", "before", "start").rowsBetween(Window.unboundedPreceding, -1)
-    place = F.coalesce(F.sum("length").over(earlier), F.lit(0))
-    # Rounding adds less than a token per queue to a window.
-    most = window_sequences + 1 + F.ceil(F.col("queues") / length)
-    cut = (
-        turns.withColumn("place", place)
-        .withColumn("sequence", F.explode(F.sequence(F.floor(F.col("place") / length), F.floor((F.col("place") + F.col("length") - 1) / length))))
-        .withColumn("from", F.greatest("place", F.col("sequence") * length))
-        .withColumn("to", F.least(F.col("place") + F.col("length"), (F.col("sequence") + 1) * length))
-        .select("row", F.struct(
-            (F.col("start") + F.col("from") - F.col("place")).alias("start"), (F.col("to") - F.col("from")).alias("length"),
-            (F.col("window") * most + F.col("sequence")).alias("sequence_id"), (F.col("from") % length).alias("offset"),
-        ).alias("piece"))
+    # A document's turn begins in the window that serves its first token.
+    turns = stored(
+        queued.join(stored(quanta, "quanta"), "queue").select(
+            "row", "tokens", "queue", "before", F.floor(F.col("before") / F.col("quantum")).alias("window"), "windows"
+        ).select("row", "tokens", "queue", "before", "window", (F.col("window") / F.col("windows")).alias("place"), F.lit(0).alias("all")),
+        "turns",
     )
-    pieces = cut.groupBy("row").agg(F.collect_list("piece").alias("pieces"))
+    placed = running_total(turns.withColumnRenamed("before", "turn"), "all", "place", "tokens", ["window", "queue", "turn"])
+    first, end = F.col("before"), F.col("before") + F.col("tokens")
+    sequence = F.explode(F.sequence(F.floor(first / length), F.floor((end - 1) / length)))
+    start = F.greatest(first, F.col("sequence_id") * length)
     return (
-        tokens.select("row", "doc_id", "ids", "tokens", "width").join(pieces, "row")
-        .select("doc_id", "ids", "width", F.col("tokens").alias("doc_tokens"), F.inline("pieces"))
-        .select("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset",
-                F.substring("ids", (F.col("start") * F.col("width") + 1).cast("int"), (F.col("length") * F.col("width")).cast("int")).alias("ids"),
-                "width")
+        tokens.select("row", "doc_id", "ids", F.col("tokens").alias("doc_tokens"), "width").join(placed.select("row", "tokens", "before"), "row")
+        .withColumn("sequence_id", sequence)
+        .select("doc_id", (start - first).alias("start"), (F.least(end, (F.col("sequence_id") + 1) * length) - start).alias("length"),
+                "doc_tokens", "sequence_id", (start % length).alias("offset"), "ids", "width")
+        .withColumn("ids", F.substring("ids", (F.col("start") * F.col("width") + 1).cast("int"), (F.col("length") * F.col("width")).cast("int")))
+        .select("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids", "width")
     )
 
 

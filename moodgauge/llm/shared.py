@@ -8,8 +8,6 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodgauge.session import run_folder
-
 # ASCII white space, the only separators between words: space and U+0009 to U+000D.
 BLANKS = " \t\n\x0b\x0c\r"
 _BLANK = re.compile(rb"[ \t\n\x0b\x0c\r]")
@@ -17,17 +15,6 @@ _BLANK = re.compile(rb"[ \t\n\x0b\x0c\r]")
 STRETCH = 1 << 20
 
 
-def keep(rows: DataFrame, name: str) -> DataFrame:
-    """Write ``rows`` to a new folder in the shared checkpoint folder and read them from there.
-
-    Cuts the lineage, so that later steps survive lost executors without
-    repeating earlier ones, and fixes values such as row numbers.
-    """
-    folder = run_folder(rows.sparkSession, name)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def uniform(*columns: Column | str) -> Column:
     """A repeatable pseudo-random number above 0 and below 1, drawn from the columns' hash."""
     return (F.shiftrightunsigned(F.xxhash64(*columns), 12).cast("double") + 0.5) / F.lit(float(2**52))

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodgauge.llm.components import connected_components
-from moodgauge.llm.shared import keep, word_stretches
+from moodgauge.llm.shared import word_stretches
+from moodgauge.session import stored
 
 HASH_SEED = 42
 PIVOTS = 16
@@ -29,10 +30,10 @@ def simhash_groups(documents: DataFrame, shingle_words: int = 4, max_bits: int =
     share a doc_id count as linked.  A row without doc_id has a fingerprint and
     the group of its fingerprint, which is null if no row there has a doc_id.
     """
-    prints = keep(fingerprints(documents, shingle_words), "fingerprints")
-    distinct = keep(prints.groupBy("bits").agg(F.min("doc_id").alias("doc_id")), "distinct-fingerprints")
+    prints = stored(fingerprints(documents, shingle_words), "fingerprints")
+    distinct = stored(prints.groupBy("bits").agg(F.min("doc_id").alias("doc_id")), "distinct-fingerprints")
     groups = connected_components(fingerprint_links(distinct, max_bits))
-    named = keep(
+    named = stored(
         distinct.join(groups, distinct.doc_id == groups.node, "left")
         .select("bits", F.coalesce("component", "doc_id").alias("component_id")),
         "fingerprint-groups",

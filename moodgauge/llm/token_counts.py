@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from moodgauge.llm.shared import STRETCH, keep
+from moodgauge.llm.shared import STRETCH
+from moodgauge.session import stored
 
 # The most frequent pre-tokens, whose counts every task holds: about 10 MB.
 COMMON = 200_000
@@ -41,7 +42,7 @@ def count_tokens(documents: DataFrame, tokenizer: str, common: int = COMMON) ->
     their counts.  No token ids are kept.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    counts = keep(
+    counts = stored(
         texts.select("text").mapInArrow(_frequencies, "piece string, times long")
         .groupBy("piece").agg(F.sum("times").alias("times"))
         .mapInArrow(_piece_counter(tokenizer), "piece string, times long, tokens long"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodgauge.llm.shared import keep
+from moodgauge.session import stored
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     subdomains, a path start covers whole path segments.  A capture without
     URL or fetch time is never blocked.  Repeated rows give repeated results.
     """
-    rows = keep(
+    rows = stored(
         captures.select(F.monotonically_increasing_id().alias("row"), F.col("page_id").cast("long"), "url",
                         F.col("fetched_at").cast("timestamp")),
         "captures",
@@ -49,7 +49,7 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
         "row", "fetched_at", F.explode(possible_rules("url")).alias("rule")
     )
     holds = (F.col("fetched_at") >= F.col("since")) & (F.col("until").isNull() | (F.col("fetched_at") < F.col("until")))
-    intervals = keep(validity_intervals(entries), "list-intervals")
+    intervals = stored(validity_intervals(entries), "list-intervals")
     found = (
         asked.join(intervals, "rule").where(holds).groupBy("row")
         .agg(F.array_sort(F.collect_set("list")).alias("lists"),

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodgauge.llm.shared import keep
+from moodgauge.session import stored
 
 ENTRY = (
     "url_key string, captured_at string, page_id long, archive string, position long, url string, "
@@ -48,7 +48,7 @@ def write_archives(
         F.col("page_id").cast("long"), F.coalesce("url", F.lit("")).alias("url"), payload.alias("payload"),
         F.date_format(taken, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"), F.sha1(payload.cast("binary")).alias("digest"),
     )
-    first = keep(
+    first = stored(
         pages.select(F.col("page_id").cast("long"), F.sha1(payload.cast("binary")).alias("digest"))
         .groupBy("digest").agg(F.min("page_id").alias("first")),
         "payloads",
@@ -99,7 +99,7 @@ def capture_index(spark: SparkSession, folder: str) -> DataFrame:
     cut into ranges, and a range's slices merged; the ranges follow each other.
     """
     archives = spark.read.format("binaryFile").load(folder).select("path", "content")
-    runs = keep(archives.mapInArrow(_read_runs, ENTRY), "index-runs")
+    runs = stored(archives.mapInArrow(_read_runs, ENTRY), "index-runs")
     ranged = runs.repartitionByRange("url_key", "captured_at", "page_id", "archive", "position")
     return ranged.sortWithinPartitions("archive", "url_key", "captured_at", "page_id", "position").mapInArrow(_merge_range, ENTRY)
 

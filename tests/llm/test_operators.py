@@ -6,6 +6,7 @@ import os
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from moodgauge.llm import token_counts
 from moodgauge.llm.components import connected_components
 from moodgauge.llm.embedding_dedup import embedding_groups
 from moodgauge.llm.exact_dedup import exact_groups, text_names
-from moodgauge.llm.language import SAMPLE_LETTERS, language_finder, learn_languages
+from moodgauge.llm.language import SAMPLE_LETTERS, CrossParser, language_finder, learn_languages
 from moodgauge.llm.line_dedup import LineRuns, drop_repeated_lines
 from moodgauge.llm.mixing import mix_counts
 from moodgauge.llm.packing import pack_documents
@@ -203,6 +204,55 @@ def test_packing(documents, empty):
     assert not rows(pack_documents(empty, path))
 
 
+def test_packing_leaves_documents_whole_and_mixes_sources(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    # Made-up texts: a rare source with short documents, a common one with a very long text.
+    texts = [(i, "green hills " * (9000 if i == 5 else 5 + i % 90), "rare" if i % 25 == 0 else ["b", "c", "c"][i % 3]) for i in range(2_000)]
+    frame = spark.createDataFrame(texts, "doc_id long, text string, source string").repartition(3)
+    pieces = pack_documents(frame, path, length=512, window_sequences=8).collect()
+    sources, cuts = {i: s for i, _, s in texts}, Counter(p.doc_id for p in pieces)
+    assert all(cuts[p.doc_id] <= (p.doc_tokens + 510) // 512 + 1 for p in pieces)
+    tokens = {p.doc_id: p.doc_tokens for p in pieces}
+    whole = sum(tokens.values())
+    assert len({p.sequence_id for p in pieces}) == -(-whole // 512)
+    share = Counter()
+    for i, n in tokens.items():
+        share[sources[i]] += n
+    # At the end of each window, a source has had its share of all tokens so far, give or take a document and a window.
+    longest = {s: max(tokens[i] for i in tokens if sources[i] == s) for s in share}
+    taken, done = Counter(), 0
+    for p in sorted(pieces, key=lambda p: (p.sequence_id, p.offset)):
+        taken[sources[p.doc_id]] += p.length
+        done += p.length
+        assert abs(taken[sources[p.doc_id]] - done * share[sources[p.doc_id]] / whole) <= max(longest.values()) + 8 * 512
+
+
+def test_large_alphabets_take_little_memory():
+    draw = np.random.default_rng(2)
+    sample = {name: "".join(map(chr, first + draw.integers(0, size, 24_000))) for name, first, size in (("x", 0x4E00, 7_000), ("y", 0xAC00, 5_000))}
+    parser = CrossParser(sample)
+    assert sum(table.nbytes for tables in parser.steps for table in tables) < 20_000_000
+    found, _ = parser.identify(pd.Series([text[300:700].encode() for text in sample.values()]))
+    assert found == ["x", "y"]
+
+
+def test_cross_parsing_counts_phrases():
+    sample = "abcabdacbbca abba"
+    parser = CrossParser({"x": sample})
+    draw = np.random.default_rng(1)
+    for _ in range(50):
+        text = "".join(draw.choice(list("abcd "), 40)).strip()
+        text, phrases, at = " ".join(text.split()), 0, 0
+        while at < len(text):
+            length = 1
+            while at + length < len(text) and text[at : at + length + 1] in sample:
+                length += 1
+            at, phrases = at + length, phrases + 1
+        counted, letters = np.zeros((1, 1)), np.zeros(1, np.int64)
+        parser._count([(0, parser._coded(text))], counted, letters)
+        assert counted[0, 0] == phrases and letters[0] == len(text.replace(" ", ""))
+
+
 def test_url_lists_hold_for_their_time_only(spark):
     entries = spark.createDataFrame([
         ("spam", "Bad.example", "2026-05-02 00:00:00", True), ("spam", "bad.example", "2026-05-04 00:00:00", False),
