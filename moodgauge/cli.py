@@ -151,7 +151,7 @@ def cmd_score_stream(args):
 
     from moodgauge.operators.frozen_model import load_classifier
     from moodgauge.sources.tables import read_table
-    from moodgauge.streaming.scoring import frozen_scorer, pipeline_scorer, scorer_in_use
+    from moodgauge.streaming.scoring import frozen_scorer, pipeline_scorer, scorer_in_force, start_sql_stream
 
     spark = build_session("moodgauge-score")
     if args.model:
@@ -159,8 +159,14 @@ def cmd_score_stream(args):
     else:
         weights = read_table(spark, args.weights or args.vectors, "classifier_weights")
         scorer = frozen_scorer(read_table(spark, args.vectors, "word_vectors"), load_classifier(weights))
-        if args.registry:
-            scorer = scorer_in_use(spark, args.registry, scorer)
+    if args.registry:
+        scorer = scorer_in_force(args.registry, scorer, interval_seconds=args.interval if args.stamp == "window" else 0)
+    if args.sql:
+        keywords = args.keywords.split(",") if args.keywords else list(config.KEYWORDS)
+        start_sql_stream(
+            _topic_stream(spark, args), keywords, scorer, args.sql, args.counts, args.checkpoint, args.interval, _trigger(args)
+        ).awaitTermination()
+        return
     _count(spark, args, scorer)
 
 
@@ -281,7 +287,8 @@ def main(argv=None) -> None:
             scorer = p.add_mutually_exclusive_group(required=True)
             scorer.add_argument("--model", help="model saved by train")
             scorer.add_argument("--vectors", help="folder with word_vectors")
-            p.add_argument("--registry", help="folder of promoted models; the last one replaces the vectors")
+            p.add_argument("--registry", help="folder of promoted models; each holds from its promotion on, also while the stream runs")
+            p.add_argument("--sql", help="SQL statement on the table scored_mentions of each batch, whose rows --counts then gets instead of counts")
             p.add_argument("--weights", help="folder with classifier_weights (default: that of the vectors)")
         else:
             p.add_argument("--corpus", required=True)

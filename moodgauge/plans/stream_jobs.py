@@ -9,6 +9,7 @@ line with a processing-time trigger.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -99,6 +100,70 @@ def stream_keyword_sentiment(spark: SparkSession, base_dir: str, params: ModelPa
     return compact(_read_counts(spark, counts))
 
 
+def count_across_releases(
+    spark: SparkSession, base_dir: str, registry: str, otherwise: scoring.Scorer, load: Callable[[str], scoring.Scorer],
+    folder: str | None = None, files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Count the topic stream's mentions, each window under the model that ``registry`` had in force when it began.
+
+    A run with the same ``folder`` goes on where the last one ended.
+    """
+    folder = folder or run_folder(spark, "releases")
+    counts = f"{folder}/counts"
+    _run(
+        scoring.start_count_stream(
+            stream_table(spark, base_dir, "topic_messages", files_per_trigger), _terms(spark, base_dir).keywords,
+            scoring.scorer_in_force(registry, otherwise, load), counts, f"{folder}/rejects", f"{folder}/checkpoint", by=["model"],
+        )
+    )
+    rows = read_batches(spark, counts, f"{scoring.COUNTS_SCHEMA}, model string")
+    return rows.groupBy("keyword", "prediction", "dateTime", "model").agg(F.sum("total").alias("total"))
+
+
+def score_stream_with_refit(
+    spark: SparkSession, base_dir: str, files_per_trigger: int | None = None, params: ModelParams = ModelParams()
+) -> DataFrame:
+    """How far each keyword's positive share moves if every batch learns its own word vectors."""
+    folder = run_folder(spark, "refit")
+    classifier = load_classifier(read_table(spark, base_dir, "classifier_weights"))
+    _run(
+        scoring.start_refit_comparison(
+            stream_table(spark, base_dir, "topic_messages", files_per_trigger), _terms(spark, base_dir).keywords,
+            read_table(spark, base_dir, "word_vectors"), classifier, f"{folder}/out", f"{folder}/checkpoint", params,
+        )
+    )
+    counts = ["mentions", "frozen_positive", "refit_positive", "changed"]
+    sums = read_batches(spark, f"{folder}/out", scoring.COMPARISON_SCHEMA).groupBy("keyword").agg(*(F.sum(c).alias(c) for c in counts))
+    share = lambda c: F.bround((F.col(c) * 100).cast("decimal(20,0)") / F.col("mentions").cast("decimal(18,0)"), 1).cast("double")
+    return sums.select(
+        "keyword", "mentions", "frozen_positive", share("frozen_positive").alias("frozen_pct"),
+        "refit_positive", share("refit_positive").alias("refit_pct"), "changed",
+    )
+
+
+UNSURE_MENTIONS_SQL = """
+SELECT partition, offset, keyword, text, dateTime, probability, prediction
+FROM scored_mentions
+WHERE probability BETWEEN 0.49 AND 0.51
+"""
+UNSURE_MENTIONS_SCHEMA = (
+    "partition int, offset bigint, keyword string, text string, dateTime timestamp, probability double, prediction double"
+)
+
+
+def unsure_mentions(spark: SparkSession, base_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The mentions that the model is unsure about, collected by an SQL statement on each scored batch."""
+    folder = run_folder(spark, "sql-stream")
+    _run(
+        scoring.start_sql_stream(
+            stream_table(spark, base_dir, "topic_messages", files_per_trigger), _terms(spark, base_dir).keywords,
+            _frozen(spark, base_dir), UNSURE_MENTIONS_SQL, f"{folder}/out", f"{folder}/checkpoint",
+        )
+    )
+    rows = read_batches(spark, f"{folder}/out", UNSURE_MENTIONS_SCHEMA)
+    return rows.drop("stream_id", "batch_id")
+
+
 def _relay(spark: SparkSession, base_dir: str, folder: str, cap: int) -> str:
     terms = _terms(spark, base_dir)
     out = table_path(folder, "topic_messages")

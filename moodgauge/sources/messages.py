@@ -18,6 +18,9 @@ from moodgauge.functions.once import with_columns_once
 
 _ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}(:?\d{2})?)$"
 
+# Put after each value to see that nothing else follows it.
+_END = "end-of-message-5c1d7a3e90b24f6881"
+
 DECODED_COLUMNS = [
     "topic", "partition", "offset", "timestamp", "post_id", "ts", "lang", "user_id", "handle",
     "text", "hashtags",
@@ -35,12 +38,11 @@ def decode_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
     # Of a repeated key the last value counts, as in most JSON readers.
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     value_text = F.col(value_col).cast("string")
-    # The parser ignores what follows a value.  As the first of exactly two
-    # elements of an array, a value can't be followed by anything.
-    pair = F.try_parse_json(F.when(F.is_valid_utf8(value_text), F.concat(F.lit("["), value_text, F.lit(",0]"))))
+    # The parser ignores what follows a value.  In an array that ends with a
+    # text no message holds, a value that isn't alone has something else beside it.
+    pair = F.try_parse_json(F.when(F.is_valid_utf8(value_text), F.concat(F.lit("["), value_text, F.lit(f',"{_END}"]'))))
     paired = with_columns_once(messages, {"_pair": pair})
-    second, third = (F.expr(f"try_variant_get(_pair, '$[{i}]', 'variant')") for i in (1, 2))
-    alone = second.isNotNull() & third.isNull()
+    alone = F.expr("try_variant_get(_pair, '$[1]', 'string')").eqNullSafe(F.lit(_END))
     parsed = with_columns_once(
         paired,
         {"_json": F.when(alone, F.expr("try_variant_get(_pair, '$[0]', 'variant')")),

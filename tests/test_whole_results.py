@@ -45,6 +45,7 @@ def test_only_a_single_json_value_is_accepted(spark):
         b'{"text":"hi"}': None, b' {"text":"hi"}\n': None, b'{"text":"no","text":"hi"}': None, b'{"text":"hi"} xyz': "corrupt",
         b'{"text":"hi"}{"text":"hi"}': "corrupt", b'{"text":"hi"},{"text":"hi"}': "corrupt", b'{"text":"\xff"}': "corrupt",
         b"": "corrupt", b"[1]": "not_object", b"1": "not_object", b"{}": "no_text", b'{"text":1}': "bad_text", b'{"text":"hi"}],[0': "corrupt",
+        b'{"text":"maga"},0]': "corrupt", b'{"text":"maga"},0] x': "corrupt", b'{"text":"maga"}]': "corrupt",
     }
     rows = decode_messages(spark.createDataFrame([(bytearray(v),) for v in values], "value binary")).collect()
     assert {bytes(r.value): r.reason for r in rows} == values
