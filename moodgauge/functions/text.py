@@ -31,16 +31,14 @@ _CASE_IGNORABLE = (
     r"[\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}'.:\u00B7\u0387\u055F\u05F4\u2018\u2019\u2024\u2027"
     r"\uFE13\uFE52\uFE55\uFF07\uFF0E\uFF1A]"
 )
-# The sigma is matched first, so the look-behind runs only at sigmas.
-_FINAL_SIGMA = (
-    "\u03a3(?<=" + _CASED + _CASE_IGNORABLE + "{0,64}\u03a3)(?!" + _CASE_IGNORABLE + "*" + _CASED + ")"
-)
+# The letter before the sigma and what lies between are matched as well and put back.
+_FINAL_SIGMA = "(" + _CASED + _CASE_IGNORABLE + "*+)\u03a3(?!" + _CASE_IGNORABLE + "*" + _CASED + ")"
 
 
 def final_sigma_sql(col: str) -> str:
     """The final-sigma rule as a Spark SQL expression over column ``col``."""
     pattern = _FINAL_SIGMA.replace("\\", "\\\\").replace("'", "\\'")
-    return "replace(regexp_replace(" + col + ", '" + pattern + "', '\u03c2'), '\u03a3', '\u03c3')"
+    return "replace(regexp_replace(" + col + ", '" + pattern + "', '$1\u03c2'), '\u03a3', '\u03c3')"
 
 
 def unicode_lower(c: Column | str) -> Column:
@@ -95,24 +93,10 @@ def clean_text(
     return F.array_join(drop_prefixed_tokens(split_whitespace(text), prefixes), " ")
 
 
-def contains_any(text: Column, terms: Sequence[str]) -> Column:
-    """True when ``text`` contains any of ``terms`` as a substring."""
-    if not terms:
-        return F.lit(False)
-    return F.exists(F.array(*[F.lit(t) for t in terms]), lambda t: F.contains(text, t))
-
-
-def matching_terms(text: Column, terms: Sequence[str]) -> Column:
-    """Array of the terms (in the given order) that occur in ``text``."""
-    if not terms:
-        return F.array().cast("array<string>")
-    return F.filter(F.array(*[F.lit(t) for t in terms]), lambda t: F.contains(text, t))
-
-
 def final_sigma(c: Column | str) -> Column:
     """Lower-case capital sigmas by the Unicode rule (final or medial form), leaving all else as is."""
     text = _col(c)
-    mapped = F.replace(F.regexp_replace(text, _FINAL_SIGMA, "\u03c2"), F.lit("\u03a3"), F.lit("\u03c3"))
+    mapped = F.replace(F.regexp_replace(text, _FINAL_SIGMA, "$1\u03c2"), F.lit("\u03a3"), F.lit("\u03c3"))
     return F.when(text.contains("\u03a3"), mapped).otherwise(text)
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodgauge.functions.once import with_columns_once
-from moodgauge.functions.text import clean_text, contains_any, matching_terms
+from moodgauge.functions.terms import contains_any, matching_terms
+from moodgauge.functions.text import clean_text
 
 
 def with_clean_text(df: DataFrame, text_col: str = "text", out_col: str = "text") -> DataFrame:

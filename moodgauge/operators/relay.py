@@ -8,14 +8,17 @@ them as JSON topic messages; every step is a DataFrame operation.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodgauge import config
-from moodgauge.functions.text import contains_any
+from moodgauge.functions.terms import contains_any, matching_terms
+from moodgauge.functions.text import unicode_lower
 from moodgauge.functions.time import epoch_floor, iso_utc_millis
 from moodgauge.operators.topk import top_k_per_group
+from moodgauge.session import stored
 
 CYCLE_ORDER = ("created_at", "post_id", "fetched_at")
 
@@ -27,6 +30,38 @@ def term_filter(feed: DataFrame, terms: Sequence[str], text_col: str = "text") -
     return feed.where(text.isNotNull() & contains_any(F.lower(text), lowered))
 
 
+# Terms of a watch list that are looked for in one pass over the posts.
+TERMS_PER_PASS = 100_000
+
+
+def preview_terms(posts: DataFrame, terms: DataFrame, tracked: Sequence[str], per_pass: int = TERMS_PER_PASS) -> DataFrame:
+    """How many ``posts`` each ``term`` of a watch list is in, and how many of these no tracked term is in.
+
+    Returns ``term``, ``posts`` and ``new_posts`` for every distinct term, also
+    without any post.  ``posts`` has one row per post.  Texts are lower-cased,
+    the terms taken as they are.  All terms of a pass are found at once, so a
+    post is read once per ``per_pass`` terms.
+    """
+    terms = stored(
+        terms.select("term").where("term is not null").distinct().repartitionByRange("term").sortWithinPartitions("term")
+        .withColumn("number", F.monotonically_increasing_id()),
+        "watch-list",
+    )
+    lowered = posts.select(unicode_lower("text").alias("text")).where("text is not null")
+    lowered = stored(lowered.withColumn("missed", ~contains_any(F.col("text"), [t.lower() for t in tracked if t])), "lowered-posts")
+    found, after = [], -1
+    while block := terms.where(F.col("number") > after).orderBy("number").limit(per_pass).collect():
+        hits = lowered.select("missed", F.explode(matching_terms(F.col("text"), [r.term for r in block])).alias("term"))
+        found.append(hits.groupBy("term").agg(F.count(F.lit(1)).alias("posts"), F.count_if("missed").alias("new_posts")))
+        after = block[-1].number
+    if not found:
+        return terms.select("term", F.lit(0).cast("bigint").alias("posts"), F.lit(0).cast("bigint").alias("new_posts"))
+    none = F.lit(0).cast("bigint")
+    return terms.join(reduce(DataFrame.unionAll, found), "term", "left").select(
+        "term", F.coalesce("posts", none).alias("posts"), F.coalesce("new_posts", none).alias("new_posts")
+    )
+
+
 def language_filter(feed: DataFrame, languages: Sequence[str], lang_col: str = "lang") -> DataFrame:
     """Rows whose language code equals one of ``languages`` exactly (case-sensitive)."""
     return feed.where(F.col(lang_col).isin(list(languages)))

@@ -155,6 +155,13 @@ def term_filter_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     return relay.term_filter(_feed(spark, base_dir), _terms(spark, base_dir).track_terms).select(*FEED_COLUMNS)
 
 
+def preview_watch_list(spark: SparkSession, base_dir: str, terms: DataFrame) -> DataFrame:
+    """Before the terms of a watch list go live: the posts each would bring in, and those the relay misses today."""
+    active = _terms(spark, base_dir)
+    posts = relay.language_filter(_latest(spark, base_dir, "lang"), active.languages)
+    return relay.preview_terms(posts, terms, active.track_terms)
+
+
 def language_filter_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feed rows whose language code equals a tracked language exactly."""
     return relay.language_filter(_feed(spark, base_dir), _terms(spark, base_dir).languages).select(*FEED_COLUMNS)
