@@ -22,7 +22,7 @@ SAMPLE = 1 / 6
 SLACK = 0.2
 SEED = 42
 # Words that a task counts before it passes the counts on.
-HELD = 1_500_000
+HELD = 1_000_000
 # Bits of the filter of proposed phrases: 16 MB in every task, whatever the size of the corpus.
 FILTER_BITS = 27
 # A-Z in lower case, and a full stop for all characters that end a piece.
