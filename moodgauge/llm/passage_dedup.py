@@ -216,9 +216,10 @@ def _cut_up(held: list[tuple[int, int, int, bytes]], length: int, gram: int, rep
         hashes = np.array([xxhash.xxh64_intdigest(text[i:j]) for i, j in zip(low.tolist(), (high + length).tolist(), strict=True)], np.uint64)
         spot = ((about[:, 2] + low - begins[owner]) << 14) | ((high - low) << 7) | (leader - low)
         columns = [grams[leader].view(np.int64), hashes.view(np.int64), about[:, 0], about[:, 1], spot]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(c) for c in (*columns, repeats.known(*columns))], ["leader", "hash", "doc", "version", "spot", "known"]
-    )
+    known = repeats.known(*columns)
+    # Known repeats need no task of their leader any more, so they are spread evenly.
+    columns[0] = np.where(known, columns[1] ^ columns[2] * 0x9E3779B1 ^ columns[4] * 0x85EBCA77, columns[0])
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in (*columns, known)], ["leader", "hash", "doc", "version", "spot", "known"])
 
 
 def _shared(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
