@@ -46,7 +46,7 @@ def write_archives(
     taken = F.current_timestamp() if captured_at is None else captured_at
     rows = pages.select(
         F.col("page_id").cast("long"), F.coalesce("url", F.lit("")).alias("url"), payload.alias("payload"),
-        F.date_format(taken, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"), F.sha1(payload.cast("binary")).alias("digest"),
+        F.date_format(F.to_utc_timestamp(taken, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"), F.sha1(payload.cast("binary")).alias("digest"),
     )
     first = stored(
         pages.select(F.col("page_id").cast("long"), F.sha1(payload.cast("binary")).alias("digest"))

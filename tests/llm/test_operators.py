@@ -129,6 +129,17 @@ def test_archives_round_trip(spark, tmp_path):
     assert not rows(capture_index(spark, str(tmp_path / "b")))
 
 
+def test_archives_hold_times_in_utc(spark, tmp_path):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        pages = spark.createDataFrame([(1, "http://a.example/", "x")], "page_id long, url string, html string")
+        write_archives(pages, str(tmp_path / "a"), F.timestamp_seconds(F.lit(1_000_000_000)))
+        assert capture_index(spark, str(tmp_path / "a")).first().captured_at == "2001-09-09T01:46:40Z"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_merging_many_runs_loses_nothing(spark, tmp_path):
     entries = [(f"k{i * 7919 % 1000:04}", "t", i, "a", i) for i in range(2_000)]
     runs = [sorted(entries[i::7], key=_order) for i in range(7)] + [[]]
