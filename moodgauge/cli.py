@@ -134,15 +134,17 @@ def _topic_stream(spark, args):
 
 def _count(spark, args, scorer):
     """Register the count folder under ``--table`` (if given), then score and count the topic."""
-    from moodgauge.operators.counts_table import register_stream
+    from moodgauge.operators.counts_table import BatchMerger, register_stream
     from moodgauge.streaming.scoring import start_count_stream
 
+    merger = None
     if args.table:
         register_stream(spark, args.table, args.counts)
+        merger = BatchMerger(args.table, args.merge_every)
     keywords = args.keywords.split(",") if args.keywords else list(config.KEYWORDS)
     start_count_stream(
         _topic_stream(spark, args), keywords, scorer, args.counts, args.rejects or f"{args.counts}-rejects",
-        args.checkpoint, args.interval, _trigger(args), stamp=args.stamp,
+        args.checkpoint, args.interval, _trigger(args), stamp=args.stamp, merger=merger,
     ).awaitTermination()
 
 
@@ -207,16 +209,16 @@ def cmd_backfill(args):
     spark = build_session("moodgauge-backfill")
     start, end = _utc(args.start), _utc(args.end)
     fresh = frozen_counts_between(spark, args.tables, start, end)
-    stored, later = stored_counts(spark, args.table)
-    publish_version(spark, replace_range(stored, fresh, start, end), args.table, args.root, later)
+    stored, read = stored_counts(spark, args.table)
+    publish_version(spark, replace_range(stored, fresh, start, end), args.table, args.root, read)
 
 
 def cmd_compact(args):
     from moodgauge.operators.counts_table import compact, publish_version, stored_counts
 
     spark = build_session("moodgauge-compact")
-    stored, later = stored_counts(spark, args.table)
-    publish_version(spark, compact(stored), args.table, args.root, later)
+    stored, read = stored_counts(spark, args.table)
+    publish_version(spark, compact(stored), args.table, args.root, read)
 
 
 def main(argv=None) -> None:
@@ -273,6 +275,7 @@ def main(argv=None) -> None:
         p.add_argument("--topic-name", default="project-posts")
         p.add_argument("--counts", required=True, help="folder of the count table")
         p.add_argument("--table", help="catalog name to register the count table under")
+        p.add_argument("--merge-every", type=int, default=config.MERGE_EVERY, help="stored batches of --table that are merged into one folder")
         p.add_argument("--rejects")
         p.add_argument("--checkpoint", required=True)
         p.add_argument("--keywords")

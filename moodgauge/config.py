@@ -47,3 +47,6 @@ WHITESPACE_CLASS = (
     "\\t-\\r\\x1c-\\x20\\x85\\xa0\\u1680\\u2000-\\u200a"
     "\\u2028\\u2029\\u202f\\u205f\\u3000"
 )
+
+# Stored count batches, and merged runs of a level, that are merged into one.
+MERGE_EVERY = 20

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from moodgauge import config
 from moodgauge.operators import mentions as M
+from moodgauge.operators.counts_table import BatchMerger
 from moodgauge.operators.frozen_model import Classifier
 from moodgauge.operators.keywords import with_clean_text, with_keywords
 from moodgauge.operators.model import ModelParams, embedding_stages
@@ -125,6 +126,7 @@ def start_count_stream(
     trigger_seconds: int | None = None,
     stamp: str = "window",
     by: Sequence[str] = (),
+    merger: BatchMerger | None = None,
 ) -> StreamingQuery:
     """Start the scoring stream.
 
@@ -133,6 +135,7 @@ def start_count_stream(
     by the 60 s window of the broker time (independent of batching);
     ``stamp="processing"`` dates them by the micro-batch's own trigger time,
     which the checkpoint keeps stable when a batch is replayed.
+    ``merger`` keeps the number of stored batches small.
     """
     if stamp not in ("window", "processing"):
         raise ValueError("stamp must be 'window' or 'processing'")
@@ -148,6 +151,8 @@ def start_count_stream(
             accepted = decoded.where(F.col("reason").isNull()).select(*DECODED_COLUMNS, *([time_col] if time_col else []))
             counts = count_batch(accepted, keywords, scorer, interval_seconds, time_col, by)
             write_batch(counts, counts_path, sid, batch_id)
+            if merger:
+                merger.batch_written(batch.sparkSession, sid, batch_id)
         finally:
             decoded.unpersist()
 

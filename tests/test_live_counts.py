@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from moodgauge.cli import main
-from moodgauge.operators.counts_table import register_stream
+from moodgauge.operators.counts_table import BatchMerger, register_stream
 from moodgauge.plans.topic_jobs import count_scored_mentions
 from moodgauge.sources.tables import SCHEMAS, read_table
 from moodgauge.streaming.sinks import write_batch
@@ -56,6 +56,38 @@ def test_table_shows_each_batch_and_survives_rewrites(spark, sf001, tmp_path):
         register_stream(spark, table, str(tmp_path / "other"))
 
 
+def test_merged_batches_leave_few_folders_and_every_total_right(spark, tmp_path):
+    # Made-up counts: batch i adds 2 to the power of i, so a total tells which batches it holds.
+    counts, table = tmp_path / "counts", "merged_counts.prediction_counts"
+    register_stream(spark, table, str(counts))
+    merger = BatchMerger(table, every=3)
+    for batch in range(20):
+        if batch == 9:
+            main(["compact", "--table", table, "--root", str(tmp_path / "versions")])
+        if batch == 14:
+            merger = BatchMerger(table, every=3)  # the stream restarts and repeats its last batch
+        for i in [13, 14] if batch == 14 else [batch]:
+            write_batch(spark.createDataFrame([("swamp", 1.0, TIME, 2**i)], SCHEMAS["prediction_counts"]), str(counts), "stream-a", i)
+            merger.batch_written(spark, "stream-a", i)
+        assert _totals(spark, table) == {"swamp": 2 ** (batch + 1) - 1}
+    assert len(list((counts / "stream_id=stream-a").iterdir())) <= 15
+    assert len(list((tmp_path / "counts-runs").iterdir())) <= 10
+
+
+def test_a_stream_merges_its_batches(spark, sf0001, tmp_path):
+    folder = tmp_path / "topic" / "topic_messages.parquet"
+    read_table(spark, sf0001, "topic_messages").repartition(6).write.parquet(str(folder))
+    main([
+        "score-stream", "--topic", str(tmp_path / "topic"), "--vectors", sf0001, "--counts", str(tmp_path / "counts"),
+        "--checkpoint", str(tmp_path / "score"), "--table", "merging.prediction_counts", "--files-per-trigger", "1", "--merge-every", "2",
+    ])
+    want = Counter()
+    for r in count_scored_mentions(spark, sf0001).collect():
+        want[r.keyword] += r.total
+    assert _totals(spark, "merging.prediction_counts") == want
+    assert list((tmp_path / "counts-runs").iterdir())
+
+
 def test_commands_from_csv_files_to_the_report(spark, sf0001, tmp_path):
     corpus = read_table(spark, sf0001, "corpus_lines").where("file LIKE 'stream_train/%'")
     corpus.orderBy("line_id").select("line").coalesce(1).write.text(str(tmp_path / "csv" / "stream_train"))
