@@ -6,9 +6,10 @@ embedding does not know add nothing but still count in the divisor; no token
 ``z = w . features + b``, ``p = 1 / (1 + e^-z)`` and predicts 1.0 when
 ``p > threshold``.
 
-Plan shape: tokens are exploded in place, looked up with a hash join against
-the vocabulary (broadcast when its size is proven small, shuffled otherwise),
-and summed back per text.  The sum is a partial aggregate, so each task
+Plan shape: tokens are exploded in place, looked up in the vocabulary and summed
+back per text.  Spark broadcasts a small vocabulary.  Of a large one only the
+vectors of frequent words are broadcast and all other words are joined by key,
+so that no task gets all mentions of a common word.  The sum is a partial aggregate, so each task
 combines all tokens of a text before the shuffle: the exchange carries one row
 per text, never one per token.
 """
@@ -23,6 +24,9 @@ from pyspark.sql import functions as F
 
 from moodgauge import config
 
+# Words whose vectors every task holds if the vocabulary is too large for that.
+FREQUENT_WORDS = 10_000
+
 
 @dataclass(frozen=True)
 class Classifier:
@@ -72,7 +76,7 @@ def embed_tokens(
     """
     vocab = word_vectors.select(F.col("word").alias("_tok"), F.col("vector").alias("_vec"))
     exploded = df.select(*key_cols, *carry_cols, F.explode_outer(F.col(tokens_col)).alias("_tok"))
-    joined = exploded.join(vocab, on="_tok", how="left")
+    joined = _with_split_lookup(exploded, vocab) if _exceeds_broadcast(vocab) else exploded.join(vocab, on="_tok", how="left")
     sums = [F.sum(F.col("_vec")[i]).alias(f"_s{i}") for i in range(dim)]
     # Carried columns depend on the key, so grouping by them changes nothing
     # but keeps the aggregate a hash aggregate (no sort of token rows).
@@ -84,6 +88,28 @@ def embed_tokens(
     return agg.select(*key_cols, *carry_cols, features.alias("features"))
 
 
+def _exceeds_broadcast(table: DataFrame) -> bool:
+    """Whether Spark estimates ``table`` above its size limit for broadcast joins."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) > limit
+
+
+def _with_split_lookup(tokens: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Left join of ``_tok`` with a large vocabulary: frequent words by broadcast, all others by key.
+
+    The most frequent words are counted in ``tokens`` itself, so any word
+    joined by key makes up less than one in ``FREQUENT_WORDS`` of all tokens.
+    Words that the vocabulary lacks can be frequent as well.
+    """
+    counts = tokens.where("_tok IS NOT NULL").groupBy("_tok").count()
+    frequent = counts.orderBy(F.desc("count"), "_tok").limit(FREQUENT_WORDS).select("_tok", F.lit(True).alias("_frequent"))
+    marked = tokens.join(F.broadcast(frequent.join(vocab, on="_tok", how="left")), on="_tok", how="left")
+    # Rows without any token need no lookup; as null keys they would all meet in one task.
+    done = F.col("_frequent").isNotNull() | F.col("_tok").isNull()
+    rest = marked.where(~done).drop("_vec").join(vocab, on="_tok", how="left")
+    return marked.where(done).unionByName(rest).drop("_frequent")
+
+
 def classify(df: DataFrame, classifier: Classifier, features_col: str = "features") -> DataFrame:
     """Add ``raw_margin``, ``probability`` and ``prediction`` from ``features_col``."""
     margin = classifier.margin(F.col(features_col))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodgauge.functions.text import default_stop_words
+from moodgauge.operators import frozen_model
 from moodgauge.operators.topk import top_k_per_group
 from moodgauge.plans import topic_jobs
 from moodgauge.sources.tables import read_table
@@ -61,6 +62,25 @@ def test_embedding_and_classifier_match_numpy(spark, sf001, frozen, messages):
         assert cls[k].prediction == (1.0 if p > t else 0.0)
 
 
+def test_large_vocabularies_are_looked_up_in_two_parts(spark, monkeypatch):
+    # Made-up texts: "the" is in all of them, "zz" is frequent but unknown, and one text is empty.
+    texts = [(i, ["the", "zz", f"w{i % 7}", "the"] if i else []) for i in range(60)]
+    rows = spark.createDataFrame(texts, "id long, words array<string>")
+    known = {"the": [1.0, 2.0, 3.0]} | {f"w{i}": [float(i), 0.5, -1.0] for i in range(5)}
+    vectors = spark.createDataFrame(list(known.items()), "word string, vector array<double>")
+    monkeypatch.setattr(frozen_model, "FREQUENT_WORDS", 2)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = {r.id: r.features for r in frozen_model.embed_tokens(rows, ["id"], "words", vectors).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert found.keys() == {i for i, _ in texts}
+    for i, words in texts:
+        want = np.sum([known.get(w, [0.0] * 3) for w in words] or [[0.0] * 3], axis=0) / max(len(words), 1)
+        assert np.allclose(found[i], want)
+
+
 def test_counts_are_mention_counts(spark, sf001, frozen, messages):
     vectors, w, b, t = frozen
     stop = set(default_stop_words())
