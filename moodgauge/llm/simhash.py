@@ -17,6 +17,8 @@ from moodgauge.session import stored
 
 HASH_SEED = 42
 PIVOTS = 16
+# Whole blocks in which two close fingerprints agree at least; their bits are the join key.
+AGREEING = 4
 
 
 def simhash_groups(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
@@ -89,33 +91,43 @@ def fingerprint_links(distinct: DataFrame, max_bits: int) -> DataFrame:
     are computed once.  Two fingerprints can't be closer than their distances
     to any pivot differ, so a pair is discarded on its largest difference, and
     only survivors are compared bit by bit.  The pairs themselves come from an
-    equality join: cut into ``max_bits + 2`` blocks, close fingerprints agree
-    in at least two whole blocks.
+    equality join: cut into ``max_bits + 4`` blocks, close fingerprints agree
+    in at least four whole blocks (half of all bits for four differing ones).
+    Of the fours that two fingerprints share, only the first one links them.
     """
     seeds = [int(np.uint64(xxhash.xxh64_intdigest(bytes([i]), HASH_SEED)).astype(np.int64)) for i in range(PIVOTS)]
     table = distinct.select("doc_id", "bits", *(_packed(seeds[i : i + 8]).alias(f"pivots{i // 8}") for i in range(0, PIVOTS, 8)))
-    edges = [round(i * 64 / (max_bits + 2)) for i in range(max_bits + 3)]
+    count = max_bits + AGREEING
+    edges = [round(i * 64 / count) for i in range(count + 1)]
     masks = [(1 << j) - (1 << i) for i, j in zip(edges, edges[1:], strict=False)]
-    both = [int(np.uint64(p | q).astype(np.int64)) for p, q in combinations(masks, 2)]
-    blocks = table.select("*", F.posexplode(F.array(*(F.col("bits").bitwiseAND(F.lit(m)) for m in both))).alias("blocks", "value"))
+    fours = [(four[-1], _signed(sum(masks[i] for i in four))) for four in combinations(range(count), AGREEING)]
+    keys = F.array(*(F.struct(F.lit(top).alias("top"), F.lit(mask).alias("mask"), F.col("bits").bitwiseAND(F.lit(mask)).alias("value")) for top, mask in fours))
+    blocks = table.select("*", F.inline(keys))
     x, y = blocks.alias("x"), blocks.alias("y")
     near = [
         F.abs(_lane(f"x.pivots{i // 8}", i % 8) - _lane(f"y.pivots{i // 8}", i % 8)) <= max_bits for i in range(PIVOTS)
     ]
+    # No block below the last of the four agrees besides them.
+    differ = F.col("x.bits").bitwiseXOR(F.col("y.bits"))
+    agreeing = sum((((F.col("x.top") >= i) & (differ.bitwiseAND(F.lit(_signed(mask))) == 0)).cast("int") for i, mask in enumerate(masks)), F.lit(0))
     survives = near[0]
     for condition in near[1:]:
         survives = survives & condition
     return (
         x.join(
             y,
-            (F.col("x.blocks") == F.col("y.blocks")) & (F.col("x.value") == F.col("y.value"))
+            (F.col("x.mask") == F.col("y.mask")) & (F.col("x.value") == F.col("y.value"))
             & (F.col("x.bits") < F.col("y.bits")) & survives
-            & (F.bit_count(F.col("x.bits").bitwiseXOR(F.col("y.bits"))) <= max_bits),
+            & (F.bit_count(differ) <= max_bits) & (agreeing == AGREEING),
         )
         .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
     )
 
 
+def _signed(bits: int) -> int:
+    return bits - (1 << 64) if bits >> 63 else bits
+
+
 def _packed(pivots: list[int]) -> Column:
     """Distances to up to eight pivots, a byte each, in one integer."""
     packed = F.lit(0).cast("long")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -18,7 +20,7 @@ from moodgauge.llm.language import SAMPLE_LETTERS, CrossParser, language_finder,
 from moodgauge.llm.line_dedup import LineRuns, drop_repeated_lines
 from moodgauge.llm.mixing import mix_counts
 from moodgauge.llm.packing import pack_documents
-from moodgauge.llm.simhash import simhash_groups
+from moodgauge.llm.simhash import fingerprint_links, simhash_groups
 from moodgauge.llm.url_filters import filter_captures
 from moodgauge.llm.warc import _order, capture_index, merge_runs, write_archives
 from tests.llm import plain
@@ -83,12 +85,33 @@ def test_repeated_lines(documents, empty):
 
 def test_runs_are_compacted_by_level(spark):
     runs = LineRuns()
-    for batch in range(5):
+    for batch in range(4, -1, -1):
         runs.add(spark.createDataFrame([(batch, 1, 1), (batch, batch, 2)], "doc_id long, high long, low long"))
     assert [len(level) for level in runs.levels] == [1, 1]
     assert (1, 1, 5, 4) in rows(runs.entries())
 
 
+@pytest.mark.parametrize("batches", [1, 9])
+def test_number_of_line_batches_changes_nothing(spark, batches):
+    # Made-up texts: line k is in every k-th document, some documents hold it twice, and one row comes twice.
+    texts = [(i * 7, "\n".join(f"a line that repeats, number {k}" for k in [*range(1, 30), 5] if i % k == 0)) for i in range(60)]
+    frame = spark.createDataFrame([*texts, texts[8]], "doc_id long, text string")
+    found = drop_repeated_lines(frame, batches=batches).select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256))
+    want = Counter(plain.line_rest(texts))
+    assert rows(found) == want + Counter([x for x in want if x[0] == texts[8][0]])
+
+
+def test_fingerprint_links_are_complete_and_single(spark):
+    draw = random.Random(5)
+    prints = [draw.getrandbits(64) for _ in range(40)]
+    prints += [bits ^ sum(1 << i for i in draw.sample(range(64), draw.randrange(1, 7))) for bits in prints for _ in range(4)]
+    signed = [bits - (1 << 64) if bits >> 63 else bits for bits in prints]
+    frame = spark.createDataFrame(list(enumerate(signed)), "doc_id long, bits long")
+    for most in (0, 4):
+        near = [(i, j) for i, j in combinations(range(len(prints)), 2) if 0 < (prints[i] ^ prints[j]).bit_count() <= most]
+        assert Counter(tuple(sorted(x)) for x in fingerprint_links(frame, most).collect()) == Counter(near)
+
+
 def test_embedding_groups(spark):
     draw = np.random.default_rng(1)
     base = draw.normal(size=(60, 16))
