@@ -15,8 +15,9 @@ from tokenizers import Tokenizer
 from moodgauge.llm.shared import STRETCH
 from moodgauge.session import stored
 
-# The most frequent pre-tokens, whose counts every task holds: about 10 MB.
+# The most frequent pre-tokens, whose counts every task holds, and their bytes at most: 13 MB of text.
 COMMON = 200_000
+COMMON_BYTES = 64
 # Distinct pre-tokens that a task sums up before it passes them on.
 HELD = 300_000
 # Entries of texts that a task gathers before it passes them on.
@@ -36,9 +37,9 @@ def count_tokens(documents: DataFrame, tokenizer: str, common: int = COMMON) ->
     it, as is the case for byte-level BPE.
 
     A pre-token is a word with the white space before it.  Each distinct one is
-    tokenized once for the whole corpus.  The counts of the most frequent ones,
-    at most ``common``, go to every task, which sums them up within each
-    document; each document's frequencies of all others are joined to
+    tokenized once for the whole corpus.  The counts of the most frequent ones
+    of up to ``COMMON_BYTES`` bytes, at most ``common``, go to every task, which
+    sums them up within each document; each document's frequencies of all others are joined to
     their counts.  No token ids are kept.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
@@ -48,7 +49,7 @@ def count_tokens(documents: DataFrame, tokenizer: str, common: int = COMMON) ->
         .mapInArrow(_piece_counter(tokenizer), "piece string, times long, tokens long"),
         "pre-tokens",
     )
-    frequent = most_frequent(counts, common).select("piece", "tokens").toArrow()
+    frequent = most_frequent(counts.where(F.octet_length("piece") <= COMMON_BYTES), common).select("piece", "tokens").toArrow()
     known = documents.sparkSession.sparkContext.broadcast(dict(zip(*(c.to_pylist() for c in frequent.columns), strict=True)))
     numbered = texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.octet_length("text").alias("n_bytes"), "text")
     entries = numbered.mapInArrow(
