@@ -87,14 +87,18 @@ def _close_pairs(distinct: DataFrame, min_cosine: float, sample: int) -> DataFra
 
     @F.pandas_udf("double")
     def cosine(x: pd.Series, y: pd.Series) -> pd.Series:
-        return pd.Series([a @ b / np.sqrt((a @ a) * (b @ b)) for a, b in zip(x, y, strict=True)], dtype="float64")
+        found, lengths = np.zeros(len(x)), x.map(len).to_numpy()
+        for n in np.unique(lengths):
+            a, b = np.stack(x[lengths == n]), np.stack(y[lengths == n])
+            found[lengths == n] = np.einsum("ij,ij->i", a, b) / np.sqrt(np.einsum("ij,ij->i", a, a) * np.einsum("ij,ij->i", b, b))
+        return pd.Series(found, x.index)
 
     coded = stored(distinct.select("vector", F.size("embedding").alias("length"), code("embedding").alias("codes")), "codes")
     met = [index_pairs(coded.select("vector", "length", F.col("codes")[i].alias("code"))) for i in range(CODES)]
     vectors = distinct.select("vector", "embedding")
     return (
-        reduce(DataFrame.union, met).join(vectors.toDF("x", "u"), "x").join(vectors.toDF("y", "v"), "y")
-        .where(cosine("u", "v") >= min_cosine).select("x", "y").distinct()
+        reduce(DataFrame.union, met).distinct().join(vectors.toDF("x", "u"), "x").join(vectors.toDF("y", "v"), "y")
+        .where(cosine("u", "v") >= min_cosine).select("x", "y")
     )
 
 
