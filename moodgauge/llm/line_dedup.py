@@ -16,8 +16,6 @@ BATCHES = 4
 # Runs of a level that are compacted into one of the next.
 FAN_IN = 4
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-
-
 KEY = ["high", "low"]
 
 
