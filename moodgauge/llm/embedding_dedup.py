@@ -43,12 +43,13 @@ def embedding_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE, sample:
     squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x)
     usable = (squares > 0) & (squares < float("inf")) & ~F.isnan(squares)
     rows = rows.withColumn("embedding", F.when(usable, F.col("embedding")))
+    # Small files can hold many narrow rows, so no join with these tables is a broadcast.
     distinct = stored(
         rows.where("embedding is not null").groupBy("embedding")
         .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
         .withColumn("vector", F.monotonically_increasing_id()),
         "vectors",
-    )
+    ).hint("merge")
     pairs = stored(_close_pairs(distinct, min_cosine, sample), "vector-links")
     ends = pairs.select("x", "y").union(pairs.select("y", "x"))
     counted = (
@@ -63,7 +64,7 @@ def embedding_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE, sample:
         .select("embedding", (F.col("copies") - 1 + F.coalesce("near", F.lit(0))).alias("n_links"),
                 F.coalesce("component", "vec_id").alias("component_id")),
         "vector-groups",
-    )
+    ).hint("merge")
     component = F.when(F.col("vec_id").isNotNull(), F.coalesce("component_id", "vec_id"))
     return rows.join(named, "embedding", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),
@@ -73,7 +74,7 @@ def embedding_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE, sample:
 
 def _close_pairs(distinct: DataFrame, min_cosine: float, sample: int) -> DataFrame:
     """Pairs ``x`` < ``y`` of distinct vectors that the index finds and whose cosine is high enough."""
-    drawn = distinct.select("embedding").orderBy(F.xxhash64("embedding"), "vector").limit(sample).toPandas()["embedding"]
+    drawn = draw_vectors(distinct, sample)
     sizes = drawn.map(len)
     models = {n: learn_rotation(np.stack(drawn[sizes == n])) for n in sizes.unique()}
 
@@ -102,6 +103,15 @@ def _close_pairs(distinct: DataFrame, min_cosine: float, sample: int) -> DataFra
     )
 
 
+def draw_vectors(distinct: DataFrame, sample: int) -> pd.Series:
+    """The vectors with the smallest hashes, at most ``sample``; few others are ranked with them."""
+    share = 1.1 * sample / max(distinct.count(), 1)
+    ranked = distinct.select("embedding", "vector", F.xxhash64("embedding").alias("hash"))
+    if share < 1:
+        ranked = ranked.where(F.col("hash") < int((share - 0.5) * 2**64))
+    return ranked.orderBy("hash", "vector").limit(sample).select("embedding").toArrow()["embedding"].to_pandas()
+
+
 def learn_rotation(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Mean direction and projection whose signs give balanced codes, by iterative quantisation.
 
@@ -142,7 +152,8 @@ def index_pairs(coded: DataFrame) -> DataFrame:
     A vector is listed in each table under its part of the code and under that
     part with any one bit flipped, so vectors two bits apart meet under a key
     between them.  Of the keys and tables where a pair meets, the conditions
-    let only one through.
+    let only one through.  The lists are much larger than the table they come
+    from, by which Spark would judge whether to broadcast them, so both are sorted.
     """
     edges = [round(i * BITS / TABLES) for i in range(TABLES + 1)]
     parts = [range(i, j) for i, j in zip(edges, edges[1:], strict=False)]
@@ -151,7 +162,7 @@ def index_pairs(coded: DataFrame) -> DataFrame:
     listed = coded.select("*", F.explode(F.array(*(
         F.struct(F.lit(t).alias("slot"), F.lit(flip).alias("flip"),
                  F.col("code").bitwiseAND(F.lit(masks[t])).bitwiseXOR(F.lit(flip)).alias("key")) for t, flip in flips
-    ))).alias("entry")).select("vector", "length", "code", "entry.*")
+    ))).alias("entry")).select("vector", "length", "code", "entry.*").hint("merge")
     x, y = listed.alias("x"), listed.alias("y")
     differ = F.col("x.code").bitwiseXOR(F.col("y.code"))
     once = (F.col("x.flip") == 0) | ((F.col("y.flip") != 0) & (F.col("x.flip") < F.col("y.flip")))

@@ -37,7 +37,7 @@ def simhash_groups(documents: DataFrame, shingle_words: int = 4, max_bits: int =
         distinct.join(groups, distinct.doc_id == groups.node, "left")
         .select("bits", F.coalesce("component", "doc_id").alias("component_id")),
         "fingerprint-groups",
-    )
+    ).hint("merge")
     return prints.join(named, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )
@@ -90,14 +90,15 @@ def fingerprint_links(distinct: DataFrame, max_bits: int) -> DataFrame:
     to any pivot differ, so a pair is discarded on its largest difference, and
     only survivors are compared bit by bit.  The pairs themselves come from an
     equality join: cut into ``max_bits + 2`` blocks, close fingerprints agree
-    in at least two whole blocks.
+    in at least two whole blocks.  Both sides are sorted, never broadcast: they
+    are much larger than the table they come from, by which Spark would judge.
     """
     seeds = [int(np.uint64(xxhash.xxh64_intdigest(bytes([i]), HASH_SEED)).astype(np.int64)) for i in range(PIVOTS)]
     table = distinct.select("doc_id", "bits", *(_packed(seeds[i : i + 8]).alias(f"pivots{i // 8}") for i in range(0, PIVOTS, 8)))
     edges = [round(i * 64 / (max_bits + 2)) for i in range(max_bits + 3)]
     masks = [(1 << j) - (1 << i) for i, j in zip(edges, edges[1:], strict=False)]
     both = [int(np.uint64(p | q).astype(np.int64)) for p, q in combinations(masks, 2)]
-    blocks = table.select("*", F.posexplode(F.array(*(F.col("bits").bitwiseAND(F.lit(m)) for m in both))).alias("blocks", "value"))
+    blocks = table.select("*", F.posexplode(F.array(*(F.col("bits").bitwiseAND(F.lit(m)) for m in both))).alias("blocks", "value")).hint("merge")
     x, y = blocks.alias("x"), blocks.alias("y")
     near = [
         F.abs(_lane(f"x.pivots{i // 8}", i % 8) - _lane(f"y.pivots{i // 8}", i % 8)) <= max_bits for i in range(PIVOTS)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from moodgauge.llm import token_counts
 from moodgauge.llm.components import connected_components
-from moodgauge.llm.embedding_dedup import embedding_groups
+from moodgauge.llm.embedding_dedup import draw_vectors, embedding_groups, index_pairs
 from moodgauge.llm.exact_dedup import exact_groups, text_names
 from moodgauge.llm.language import SAMPLE_LETTERS, CrossParser, language_finder, learn_languages
 from moodgauge.llm.line_dedup import LineRuns, drop_repeated_lines
@@ -138,6 +138,20 @@ def test_close_vectors_with_a_common_direction_are_found(spark):
     assert 0.97 * len(vectors) <= links <= len(vectors)
 
 
+def test_lists_that_outgrow_their_table_are_not_broadcast(spark):
+    table = spark.range(9).selectExpr("id vector", "64 length", "id code", "id doc_id", "id bits", "id node")
+    groups = connected_components(spark.range(9).selectExpr("id a", "id + 1 b"))
+    for joined in (index_pairs(table), fingerprint_links(table, 4), table.join(groups, "node")):
+        assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_drawn_vectors_have_the_smallest_hashes(spark):
+    table = spark.range(3_000).selectExpr("id vector", "array(double(id), 1.0D) embedding").withColumn("hash", F.xxhash64("embedding"))
+    for sample in (500, 5_000):
+        want = [row.embedding for row in table.orderBy("hash").limit(sample).collect()]
+        assert [v.tolist() for v in draw_vectors(table, sample)] == want
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(i, None if i == 3 else f"http://www.h{i % 3}.example.org/p?q={i}", html) for i, html in enumerate(TEXTS)]
     pages += [(90, "not a url\r\n", "WARC/1.1\r\n\r\n\r\n"), (91, "http://[bad", TEXTS[5])]
