@@ -96,12 +96,13 @@ def account_influence(reposts: DataFrame, damping: float = DAMPING, error: float
     hold, is shared evenly.  Influences sum to 1.  As even shares only scale
     the result, it is the sum of what one unit per account passes on in 0, 1,
     2, ... steps.  Steps end when all later ones together add less than ``error``.
+    Joins are no broadcasts, which would pass through the driver in every step.
     """
-    made = reposts.groupBy("user_id").agg(F.sum("reposts").alias("made"))
+    made = reposts.groupBy("user_id").agg(F.sum("reposts").alias("made")).hint("merge")
     shares = stored(
         reposts.join(made, "user_id").select("user_id", "author_id", (F.col("reposts") * damping / F.col("made")).alias("share")),
         "repost-shares",
-    )
+    ).hint("merge")
     accounts = shares.select(F.explode(F.array("user_id", "author_id")).alias("user_id")).distinct()
     passed = [stored(accounts.withColumn("gain", F.lit(1.0)), "influence")]
     while (passed[-1].agg(F.sum("gain")).first()[0] or 0.0) * damping / (1 - damping) > error:

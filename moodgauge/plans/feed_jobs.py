@@ -428,17 +428,18 @@ def keyword_reply_depth(spark: SparkSession, base_dir: str) -> DataFrame:
 def account_influence(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accounts that carry the tracked topics: a repost counts for more if its author is reposted a lot."""
     latest = _latest(spark, base_dir, "user_id", "repost_of_id")
+    # Both tables grow with the feed while their files stay small, so their joins are no broadcasts.
     posts = stored(
         with_post_keywords(latest, _terms(spark, base_dir).keywords)
         .select("post_id", "user_id", "repost_of_id", (F.size("keywords") > 0).alias("mentions")),
         "post-mentions",
-    )
+    ).hint("merge")
     originals = posts.where("mentions").select(F.col("post_id").alias("repost_of_id"), F.col("user_id").alias("author_id"))
     reposts = stored(
         posts.where("repost_of_id is not null").join(originals, "repost_of_id").where("user_id <> author_id")
         .groupBy("user_id", "author_id").agg(F.count("*").alias("reposts")),
         "reposts",
-    )
+    ).hint("merge")
     received = reposts.groupBy(F.col("author_id").alias("user_id")).agg(F.sum("reposts").alias("reposts_received"))
     return post_graphs.account_influence(reposts).join(received, "user_id", "left").select(
         "user_id", F.coalesce("reposts_received", F.lit(0)).alias("reposts_received"), "influence"

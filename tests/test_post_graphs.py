@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from moodgauge.operators import post_graphs
 from moodgauge.operators.post_graphs import account_influence, reply_depths
 from moodgauge.plans import feed_jobs
 from moodgauge.sources.tables import read_table
@@ -78,3 +79,16 @@ def test_jobs_on_the_feed(spark, data_root, name):
         received[author] += n
     assert {row.user_id: row.reposts_received for row in got} == received
     assert sum(row.influence for row in got) == pytest.approx(1)
+
+
+def test_influence_is_not_broadcast(spark, sf0001, monkeypatch):
+    plans = []
+
+    def noted(rows, name, store=post_graphs.stored):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return store(rows, name)
+
+    monkeypatch.setattr(post_graphs, "stored", noted)
+    monkeypatch.setattr(feed_jobs, "stored", noted)
+    plans.append(feed_jobs.account_influence(spark, sf0001)._jdf.queryExecution().executedPlan().toString())
+    assert len(plans) > 5 and not any("Broadcast" in plan for plan in plans)
