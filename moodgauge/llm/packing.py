@@ -6,6 +6,7 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,8 +18,8 @@ LENGTH = 4096
 END_ID = 2
 # Sequences of a window, in which every source has its turn.
 WINDOW_SEQUENCES = 64
-# Texts tokenized at once.
-ROWS = 500
+# Bytes of texts tokenized at once, or else a single text.
+TEXT_BYTES = 1 << 24
 
 
 def pack_documents(
@@ -82,12 +83,15 @@ def tokenized(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
         words = WordTokenizer(tokenizer)
         end, width = np.array([end_id], words.kind).tobytes(), words.kind.itemsize
         for batch in batches:
-            for i in range(0, len(batch), ROWS):
-                rows = batch.slice(i, ROWS)
-                ids = [found + end for found in words.encode([text or b"" for text in rows.column(2).to_pylist()])]
-                sizes = pa.array([len(x) // width for x in ids], pa.int64())
+            ends, start = np.cumsum(pc.fill_null(pc.binary_length(batch.column(2)), 0).to_numpy(), dtype=np.int64), 0
+            while start < len(batch):
+                most = TEXT_BYTES + (ends[start - 1] if start else 0)
+                rows = batch.slice(start, max(1, int(np.searchsorted(ends, most, "right")) - start))
+                start += len(rows)
+                ids = pc.binary_join_element_wise(words.encode(rows.column(2)), end, b"")
+                sizes = pa.array(pc.binary_length(ids).to_numpy() // width, pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), rows.column(1), sizes, pa.array(ids, pa.binary()), pa.array([width] * len(ids), pa.int32())],
+                    [rows.column(0), rows.column(1), sizes, ids, pa.array(np.full(len(ids), width, np.int32))],
                     ["doc_id", "queue", "tokens", "ids", "width"],
                 )
 

@@ -1,19 +1,18 @@
-"""Token ids of whole texts, with most words looked up instead of tokenized again."""
+"""Token ids of whole texts, in which each distinct word of a batch is tokenized once."""
 
 from __future__ import annotations
 
 import os
-import re
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from moodgauge.llm.shared import word_stretches
-
-# Distinct words whose ids a task remembers: the first it meets, among them all frequent ones.
-REMEMBERED = 250_000
-# A line of letters and then ASCII punctuation, where a token never spans both, or any other line.
-_SIMPLE = re.compile("^(?:([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\\[-`{-~]*)|(.+))$", re.MULTILINE)
+# Parts of words tokenized at once.
+PARTS = 20_000
+# Letters and then ASCII punctuation: a token never spans both.
+_SIMPLE = "^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!-/:-@\\[-`{-~]*)$"
 
 
 @lru_cache(maxsize=1)
@@ -39,47 +38,55 @@ class WordTokenizer:
 
     ``path`` names a file for the tokenizers library.  Such a tokenizer never
     looks across white space, nor from letters to the punctuation after them,
-    so texts are put together from parts that were tokenized once.
+    so texts are put together from parts that are tokenized once a batch.
     """
 
     def __init__(self, path: str):
         self.tokenizer, self.parts, self.kind, self.closes = _load(path)
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each UTF-8 text as little-endian integers of type ``kind``."""
-        get, found, gaps = self.known.get, [], []
-        for text in texts:
-            found.append([])
-            for words in word_stretches(text):
-                # Unlike a list, an array isn't searched by the garbage collector again and again.
-                ids = np.fromiter(map(get, words), object, len(words))
-                found[-1].append(ids)
-                places = np.flatnonzero(np.equal(ids, None)).tolist()
-                gaps.append((ids, places, [words[i] for i in places]))
-        new = self._tokenized(list({word for *_, missing in gaps for word in missing}))
-        for ids, places, missing in gaps:
-            for i, word in zip(places, missing, strict=True):
-                ids[i] = new[word]
-        if len(self.known) + len(new) <= REMEMBERED:
-            self.known.update(new)
-        return [b"".join(map(b"".join, stretches)) for stretches in found]
-
-    def _tokenized(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """The ids of new words; their distinct parts are tokenized together as one text."""
-        if not words:
-            return {}
-        letters, marks, others = zip(*_SIMPLE.findall(b"\n".join(words).decode("utf-8", "replace")), strict=True)
-        letters = "\n".join(letters).lower().split("\n")
-        parts = list({*letters, *marks} - {""})
-        ids = np.array(self.parts.encode_batch_fast([" ".join(parts)], add_special_tokens=False)[0].ids, self.kind)
-        ends = ((np.flatnonzero(self.closes[ids]) + 1) * self.kind.itemsize).tolist()
-        if len(ends) != len(parts):
-            raise ValueError("the tokenizer doesn't mark the ends of words")
-        raw = ids.tobytes()
-        of = {"": b""} | {part: raw[i:j] for part, i, j in zip(parts, [0, *ends], ends, strict=False)}
-        rest = iter(self.tokenizer.encode_batch_fast(list(filter(None, others)), add_special_tokens=False))
-        return {
-            word: np.array(next(rest).ids, self.kind).tobytes() if other else of[a] + of[b]
-            for word, a, b, other in zip(words, letters, marks, others, strict=True)
-        }
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each UTF-8 text as little-endian integers of type ``kind``; a null has none."""
+        words = pc.ascii_split_whitespace(pc.fill_null(texts, b"").view(pa.string()))
+        coded = words.flatten().dictionary_encode()
+        ids = self._word_ids(coded.dictionary).take(coded.indices)
+        # The ids of a text's words lie side by side already.
+        starts = words.offsets.to_numpy() - words.offsets[0].as_py()
+        return _binary(_offsets(ids)[starts], ids.buffers()[2])
+
+    def _word_ids(self, words: pa.StringArray) -> pa.Array:
+        """The ids of distinct words; those of letters and punctuation are put together from their parts."""
+        try:
+            words.validate(full=True)
+        except pa.ArrowInvalid:
+            words = pa.array([word.decode("utf-8", "replace") for word in words.view(pa.binary()).to_pylist()], pa.string())
+        letters, marks = pc.extract_regex(words, _SIMPLE).flatten()
+        parts = pa.concat_arrays([pc.utf8_lower(letters), marks]).dictionary_encode()
+        ids = self._part_ids(parts.dictionary).take(parts.indices)
+        ids = pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], b"")
+        others = words.filter(ids.is_null()).to_pylist()
+        found = [np.array(x.ids, self.kind).tobytes() for x in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)]
+        return pc.replace_with_mask(ids, ids.is_null(), pa.array(found, pa.binary()))
+
+    def _part_ids(self, parts: pa.StringArray) -> pa.Array:
+        """The ids of distinct lower-case parts, many of them tokenized as one text; an empty part has none."""
+        filled = pc.binary_length(parts).to_numpy(zero_copy_only=False) > 0
+        texts, found, sizes = parts.filter(pa.array(filled)).to_pylist(), [], []
+        for i in range(0, len(texts), PARTS):
+            some = texts[i : i + PARTS]
+            ids = np.array(self.parts.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, self.kind)
+            ends = np.flatnonzero(self.closes[ids]) + 1
+            if len(ends) != len(some):
+                raise ValueError("the tokenizer doesn't mark the ends of words")
+            found.append(ids.tobytes())
+            sizes.append(np.diff(ends, prepend=0) * self.kind.itemsize)
+        offsets = np.zeros(len(parts) + 1, np.int64)
+        offsets[1:][filled] = np.concatenate([[], *sizes])
+        return _binary(offsets.cumsum(), pa.py_buffer(b"".join(found)))
+
+
+def _binary(offsets: np.ndarray, data: pa.Buffer) -> pa.Array:
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), data])
+
+
+def _offsets(values: pa.Array) -> np.ndarray:
+    return np.frombuffer(values.buffers()[1], np.int32)[values.offset : values.offset + len(values) + 1]

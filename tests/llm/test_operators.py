@@ -9,6 +9,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from moodgauge.llm.line_dedup import LineRuns, drop_repeated_lines
 from moodgauge.llm.mixing import mix_counts
 from moodgauge.llm.packing import pack_documents
 from moodgauge.llm.simhash import fingerprint_links, simhash_groups
+from moodgauge.llm.tokens import WordTokenizer
 from moodgauge.llm.url_filters import filter_captures
 from moodgauge.llm.warc import _order, capture_index, merge_runs, write_archives
 from tests.llm import plain
@@ -252,6 +254,19 @@ def test_packing(documents, empty):
     assert not rows(pack_documents(empty, path))
 
 
+def test_words_of_a_batch_are_tokenized_once(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    # Made-up texts, one with broken UTF-8.
+    texts = [*((t or "").encode() for t in TEXTS), b"x\xff\xfe y\xc3", b"Stop, stop! STOP?"]
+    words, seen = WordTokenizer(path), []
+    part_ids = words._part_ids
+    monkeypatch.setattr(words, "_part_ids", lambda parts: seen.extend(parts.to_pylist()) or part_ids(parts))
+    found = words.encode(pa.array([b"left out", *texts, None])[1:]).to_pylist()
+    assert [np.frombuffer(x, words.kind).tolist() for x in found] == [plain.token_ids(path, t.decode("utf-8", "replace")) for t in [*texts, b""]]
+    seen = [part for part in seen if part]
+    assert seen.count("stop") == 1 and len(seen) == len(set(seen))
+
+
 def test_packing_leaves_documents_whole_and_mixes_sources(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     # Made-up texts: a rare source with short documents, a common one with a very long text.
