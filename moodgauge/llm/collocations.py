@@ -28,7 +28,7 @@ FILTER_BITS = 27
 # A-Z in lower case, and a full stop for all characters that end a piece.
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz.........")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-COUNTS = "lang string, phrase string, words int, times long, proposed boolean"
+COUNTS = "mark long, lang string, phrase string, times long"
 
 
 def collocations(
@@ -87,9 +87,10 @@ def frequent_phrases(documents: DataFrame, min_count: int, max_words: int, sampl
 
     The phrases frequent in a sample are proposed.  A full pass counts them and
     their negative border: all phrases that are not proposed though both
-    phrases a word shorter in them are.  A frequent phrase in the border shows
-    that the sample missed something; it is proposed too, and another pass
-    counts what this adds to the border, until no pass finds any more.
+    phrases a word shorter in them are.  The border is far larger and hardly
+    ever frequent, so it is counted by 64-bit marks without its words.  A
+    frequent mark there shows that the sample missed something; it is proposed
+    too, and another pass counts what this adds, until no pass finds any more.
 
     Proposed phrases are marked in a filter of a fixed size.  Where it is
     full or two phrases share a mark, more than the border is counted, but a
@@ -106,9 +107,8 @@ def frequent_phrases(documents: DataFrame, min_count: int, max_words: int, sampl
     known = []
     while True:
         counted = _counted(spark, texts, max_words, passed, current, min_count)
-        known.append(counted)
-        missed = counted.where(f"not proposed and words < {max_words} and words > 0")
-        more = _filter(missed.mapInArrow(_marks, "mark long"), filter_bits)
+        known.append(counted.where("phrase is not null").drop("mark"))
+        more = _filter(counted.where("phrase is null"), filter_bits)
         if not more.any():
             break
         passed, current = current, current | more
@@ -121,12 +121,16 @@ def frequent_phrases(documents: DataFrame, min_count: int, max_words: int, sampl
 def _counted(
     spark: SparkSession, texts: DataFrame, max_words: int, passed: np.ndarray | None, current: np.ndarray, min_count: int
 ) -> DataFrame:
-    """A full pass: phrases inside ``current`` and its border that an earlier pass with ``passed`` has not counted."""
+    """A full pass: phrases inside ``current`` and its border that an earlier pass with ``passed`` has not counted.
+
+    Rows of the border have a ``mark`` only.
+    """
     filters = spark.sparkContext.broadcast((passed, current))
     found = texts.mapInArrow(_phrase_counter(max_words, filters), COUNTS)
+    counts = found.groupBy("mark", "lang", "phrase").agg(F.sum("times").alias("times"))
+    words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
     return stored(
-        found.groupBy("lang", "phrase", "words", "proposed").agg(F.sum("times").alias("times"))
-        .where((F.col("times") >= min_count) | (F.col("words") == 0)),
+        counts.where((F.col("times") >= min_count) | (F.col("phrase") == "")).select("mark", "lang", "phrase", words.alias("words"), "times"),
         "phrase-counts",
     )
 
@@ -244,7 +248,7 @@ def _phrase_counter(max_words: int, filters) -> Callable[[Iterator[pa.RecordBatc
             earlier = stretch.levels(max_words, inside(passed)) if passed is not None else None
             for length, (ids, marks, whole) in enumerate(stretch.levels(max_words, inside(current)), 1):
                 if length == 1 and earlier is None:
-                    yield _columns(lang, pa.array([""]), 0, np.array([np.count_nonzero(whole)]), np.array([True]))
+                    yield _counts(lang=pa.array([lang]), phrase=pa.array([""]), times=np.array([np.count_nonzero(whole)]))
                 # Phrases of a length are numbered by their first part's number and their last word.
                 place = np.flatnonzero(whole)
                 pairs = ids[place] if length == 1 else names[place] * len(words) + ids[place + length - 1]
@@ -252,32 +256,20 @@ def _phrase_counter(max_words: int, filters) -> Callable[[Iterator[pa.RecordBatc
                 names = np.zeros(len(ids), np.int64)
                 names[place] = number
                 start = place[first]
+                proposed = inside(current)(marks[start])
                 if earlier is not None:
-                    fresh = ~next(earlier)[2][start]
-                    start, times = start[fresh], times[fresh]
+                    # Counted before, unless it was in the border then and is proposed now.
+                    fresh = ~next(earlier)[2][start] | (inside(passed)(marks[start]) != proposed)
+                    start, times, proposed = start[fresh], times[fresh], proposed[fresh]
+                yield _counts(mark=pa.array(marks[start[~proposed]].view(np.int64)), times=times[~proposed])
+                start = start[proposed]
                 phrases = pc.binary_join_element_wise(*(words.take(pa.array(ids[start + i])) for i in range(length)), " ")
-                yield _columns(lang, phrases, length, times, inside(current)(marks[start]))
+                yield _counts(lang=pa.repeat(lang, len(phrases)), phrase=phrases, times=times[proposed])
 
     return count
 
 
-def _columns(lang: str, phrases: pa.Array, length: int, times: np.ndarray, proposed: np.ndarray) -> pa.RecordBatch:
-    size = len(phrases)
-    return pa.RecordBatch.from_arrays(
-        [pa.repeat(lang, size), phrases, pa.array(np.full(size, length, np.int32)),
-         pa.array(times.astype(np.int64)), pa.array(proposed)],
-        ["lang", "phrase", "words", "times", "proposed"],
-    )
-
-
-def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The marks of the phrases of counted rows."""
-    for batch in batches:
-        found = []
-        for lang, phrase in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            stretch = _Stretch(lang)
-            stretch.add(phrase.encode())
-            length = phrase.count(" ") + 1
-            *_, (_, marks, _) = stretch.levels(length, lambda marks: np.ones(len(marks), bool))
-            found.append(marks[:1])
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found or [np.zeros(0, np.uint64)]).view(np.int64))], ["mark"])
+def _counts(times: np.ndarray, **keys: pa.Array) -> pa.RecordBatch:
+    """Rows of ``COUNTS``; keys that are not given are null."""
+    columns = {"mark": pa.nulls(len(times), pa.int64()), "lang": pa.nulls(len(times), pa.string()), "phrase": pa.nulls(len(times), pa.string())}
+    return pa.RecordBatch.from_pydict(columns | keys | {"times": pa.array(times.astype(np.int64))})
