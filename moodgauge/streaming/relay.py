@@ -127,35 +127,50 @@ class Relay:
             if "PATH_NOT_FOUND" not in str(err):
                 raise
             return
-        rows = self._released(spark, sid) if begun_only else self._staged(spark, sid)
-        last = rows.agg(F.max("batch_id")).first()[0]
+        if not begun_only:
+            self._release(spark, sid, None, -self.interval_seconds)
+            return
+        last = self._released(spark, sid).agg(F.max("batch_id")).first()[0]
         if last is not None and self._releases(spark, sid).where(F.col("batch_id") >= last).isEmpty():
             self._release(spark, sid, last, -self.interval_seconds)
 
-    def _release(self, spark: SparkSession, sid: str, batch_id: int, delay_seconds: int, now: int | None = None) -> None:
+    def _release(self, spark: SparkSession, sid: str, batch_id: int | None, delay_seconds: int, now: int | None = None) -> None:
         """Write, publish and record the messages of the cycles complete after batch ``batch_id``.
 
+        Without a ``batch_id`` it is the last staged batch, unless that one is released already.
         The feed's time is that of its newest post, plus what has passed from
         its arrival until ``now``.
         """
-        earlier = self._releases(spark, sid).where(F.col("batch_id") < batch_id)
+        earlier, staged = self._releases(spark, sid), self._staged(spark, sid)
+        if batch_id is not None:
+            earlier, staged = earlier.where(F.col("batch_id") < batch_id), staged.where(F.col("batch_id") <= batch_id)
         done = earlier.agg(F.max("open_from").alias("open_from"), F.max("batch_id").alias("batch_id")).first()
         done_until = BEFORE_ALL_CYCLES if done.open_from is None else done.open_from
         done_batch = -1 if done.batch_id is None else done.batch_id
 
-        staged = self._staged(spark, sid).where(F.col("batch_id") <= batch_id)
         arrived = F.col("batch_id") > done_batch
+        # This condition reads partition columns only, so old hours are not scanned.
         recent = staged.where(arrived | (F.col("cycle_hour") > done_until - 3600))
         written = F.coalesce(F.unix_seconds("created_at"), "cycle")
-        newest = recent.agg(F.max(F.struct(written.alias("at"), (-F.unix_seconds("arrived_at")).alias("before"))).alias("post")).first().post
+        waiting = arrived | (F.col("cycle") >= done_until)
+        # All that is asked about the staged posts, in one scan.
+        seen = recent.agg(
+            F.max(F.struct(written.alias("at"), (-F.unix_seconds("arrived_at")).alias("before"))).alias("newest"),
+            F.min(F.when(waiting, F.col("cycle"))).alias("first_cycle"), F.max("batch_id").alias("batch_id"),
+        ).first()
+        newest = seen.newest
         if newest is None:
             return
+        any_arrived = seen.batch_id > done_batch
+        if batch_id is None and not any_arrived:
+            return
+        batch_id = seen.batch_id if batch_id is None else batch_id
         feed_time = newest.at if now is None or newest.before is None else newest.at + max(0, now + newest.before)
         open_from = max(done_until, (feed_time - delay_seconds) // self.interval_seconds * self.interval_seconds)
-        # The first condition reads partition columns only, so old hours are not scanned.
-        ready = recent.where((arrived | (F.col("cycle") >= done_until)) & (F.col("cycle") < open_from))
-        if ready.isEmpty() and (now is not None or recent.where(arrived).isEmpty()):
+        none_ready = seen.first_cycle is None or seen.first_cycle >= open_from
+        if none_ready and (now is not None or not any_arrived):
             return
+        ready = recent.where(waiting & (F.col("cycle") < open_from))
         # A repeated release keeps the messages it has already written.
         messages = self._released(spark, sid).where(F.col("batch_id") == batch_id)
         if messages.isEmpty():

@@ -7,6 +7,7 @@ import time
 import pytest
 
 from moodgauge.sources.tables import SCHEMAS, stream_table
+from moodgauge.streaming import relay as relay_stream
 from moodgauge.streaming.relay import Relay
 
 START = dt.datetime(2026, 5, 4, 12, 0)
@@ -94,6 +95,19 @@ def test_cycles_split_over_batches_are_capped_as_a_whole(spark, tmp_path):
     assert _ids(spark.read.parquet(f"{folder}/topic_messages.parquet")) == [1, 3, 4]
 
 
+def test_a_stored_run_asks_for_the_staged_posts_once(spark, tmp_path, monkeypatch):
+    folder, asked, read_batches = str(tmp_path), [], relay_stream.read_batches
+    monkeypatch.setattr(relay_stream, "read_batches", lambda spark, path, schema: asked.append(path) or read_batches(spark, path, schema))
+    # Repeated posts, and one without a creation time.
+    _add_posts(spark, folder, [(1, 0), (1, 0), (2, 130)])
+    untimed = spark.read.schema(SCHEMAS["feed_posts"]).parquet(f"{folder}/feed_posts.parquet").where("post_id = 2")
+    untimed.selectExpr("3L AS post_id", "CAST(NULL AS TIMESTAMP) AS created_at", *untimed.columns[2:]).write.parquet(f"{folder}/untimed")
+    spark.read.parquet(f"{folder}/untimed").write.mode("append").parquet(f"{folder}/feed_posts.parquet")
+    _relay(folder).run(stream_table(spark, folder, "feed_posts"))
+    assert asked.count(f"{folder}/staging/posts") == 1
+    assert _ids(spark.read.parquet(f"{folder}/topic_messages.parquet")) == [1, 1, 2, 3]
+
+
 def _until(query, condition):
     """Wait for a live query; its clock ticks on, so it never runs out of input."""
     for _ in range(300):
