@@ -132,7 +132,7 @@ def _topic_stream(spark, args):
     return stream_table(spark, args.topic, "topic_messages", args.files_per_trigger)
 
 
-def _count(spark, args, scorer):
+def _count(spark, args, scorer, rereads=False):
     """Register the count folder under ``--table`` (if given), then score and count the topic."""
     from moodgauge.operators.counts_table import BatchMerger, register_stream
     from moodgauge.streaming.scoring import start_count_stream
@@ -144,7 +144,7 @@ def _count(spark, args, scorer):
     keywords = args.keywords.split(",") if args.keywords else list(config.KEYWORDS)
     start_count_stream(
         _topic_stream(spark, args), keywords, scorer, args.counts, args.rejects or f"{args.counts}-rejects",
-        args.checkpoint, args.interval, _trigger(args), stamp=args.stamp, merger=merger,
+        args.checkpoint, args.interval, _trigger(args), stamp=args.stamp, merger=merger, rereads=rereads,
     ).awaitTermination()
 
 
@@ -169,7 +169,7 @@ def cmd_score_stream(args):
             _topic_stream(spark, args), keywords, scorer, args.sql, args.counts, args.checkpoint, args.interval, _trigger(args)
         ).awaitTermination()
         return
-    _count(spark, args, scorer)
+    _count(spark, args, scorer, rereads=bool(args.registry))
 
 
 def cmd_train_and_stream(args):

score_across_model_promotion: clean and tag each batch once

Symptom: When several releases score the topic, each batch's texts were cleaned and searched for keywords about twice.
Evidence: The scorer first asks for the earliest and latest window and then scores each release's span; every one of these reads started again from the decoded messages.
Fix: Messages are cleaned and tagged before they are kept for the batch, and only rejects and messages with keywords are kept, without their raw values. The command line does the same when it scores with a registry of releases.
Effect: at 1 GB of input CPU 833 -> 581 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 2.17 GB, longest task 19 -> 32 s, peak JVM execution memory of a task 110 -> 110 MB; at 6 GB of input CPU 3651 -> 2276 s, shuffle 0.89 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 29.03 -> 13.10 GB, longest task 44 -> 75 s, peak JVM execution memory of a task 303 -> 303 MB; with hot keys, at 1 GB of input CPU 846 -> 673 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 2.17 GB, longest task 19 -> 40 s, peak JVM execution memory of a task 110 -> 110 MB.

@@ -114,6 +114,7 @@ def count_across_releases(
         scoring.start_count_stream(
             stream_table(spark, base_dir, "topic_messages", files_per_trigger), _terms(spark, base_dir).keywords,
             scoring.scorer_in_force(registry, otherwise, load), counts, f"{folder}/rejects", f"{folder}/checkpoint", by=["model"],
+            rereads=True,
         )
     )
     rows = read_batches(spark, counts, f"{scoring.COUNTS_SCHEMA}, model string")

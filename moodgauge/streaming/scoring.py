@@ -103,9 +103,11 @@ def count_batch(
 
     The batch time is the end of the epoch-aligned window holding the broker
     timestamp, or the value of ``batch_time_col`` when given.  Columns in
-    ``by``, which the scorer must add, are counted apart.
+    ``by``, which the scorer must add, are counted apart.  Messages that have
+    ``keywords`` already are taken as cleaned and tagged.
     """
-    tagged = with_keywords(with_clean_text(messages), keywords).where(F.size("keywords") > 0)
+    tagged = messages if "keywords" in messages.columns else with_keywords(with_clean_text(messages), keywords)
+    tagged = tagged.where(F.size("keywords") > 0)
     if batch_time_col:
         tagged = tagged.withColumn("dateTime", F.col(batch_time_col))
     else:
@@ -127,6 +129,7 @@ def start_count_stream(
     stamp: str = "window",
     by: Sequence[str] = (),
     merger: BatchMerger | None = None,
+    rereads: bool = False,
 ) -> StreamingQuery:
     """Start the scoring stream.
 
@@ -135,7 +138,9 @@ def start_count_stream(
     by the 60 s window of the broker time (independent of batching);
     ``stamp="processing"`` dates them by the micro-batch's own trigger time,
     which the checkpoint keeps stable when a batch is replayed.
-    ``merger`` keeps the number of stored batches small.
+    ``merger`` keeps the number of stored batches small.  With ``rereads``, for
+    a scorer that reads its rows several times, each batch is cleaned and
+    tagged once, and only rejects and messages with keywords are kept for it.
     """
     if stamp not in ("window", "processing"):
         raise ValueError("stamp must be 'window' or 'processing'")
@@ -144,11 +149,17 @@ def start_count_stream(
         topic_stream = topic_stream.withColumn(time_col, F.current_timestamp())
 
     def process(batch: DataFrame, batch_id: int, sid: str) -> None:
-        decoded = decode_messages(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        columns = [*DECODED_COLUMNS, *([time_col] if time_col else [])]
+        decoded = decode_messages(batch)
+        if rereads:
+            columns.append("keywords")
+            tagged = with_keywords(with_clean_text(decoded), keywords)
+            decoded = tagged.where("reason IS NOT NULL OR size(keywords) > 0").select("reason", *columns)
+        decoded.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rejects = decoded.where(F.col("reason").isNotNull()).select("partition", "offset", "reason")
             write_batch(rejects, rejects_path, sid, batch_id)
-            accepted = decoded.where(F.col("reason").isNull()).select(*DECODED_COLUMNS, *([time_col] if time_col else []))
+            accepted = decoded.where(F.col("reason").isNull()).select(*columns)
             counts = count_batch(accepted, keywords, scorer, interval_seconds, time_col, by)
             write_batch(counts, counts_path, sid, batch_id)
             if merger:

@@ -58,6 +58,18 @@ def test_each_window_counts_under_the_model_of_its_time(spark, tables, mentions,
     assert Counter({(r.keyword, r.prediction, r.dateTime, r.model): r.total for r in count().collect()}) == wanted
 
 
+def test_releases_score_texts_that_are_cleaned_once(spark, tables, tmp_path):
+    model, plans = _models(spark, tables)["A"], []
+
+    def noted(rows, *columns):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return model(rows, *columns)
+
+    stream_jobs.count_across_releases(spark, tables, str(tmp_path / "registry"), noted, {}.__getitem__)
+    # Texts are cleaned and tagged by generators; none is left between the kept rows and the scorer.
+    assert plans and all("InMemoryRelation" in p and "Generate" not in p.split("InMemoryRelation")[0] for p in plans)
+
+
 def test_a_promotion_needs_no_restart_and_leaves_earlier_windows_alone(spark, tables, tmp_path):
     models, registry = _models(spark, tables), str(tmp_path / "registry")
     score = scoring.scorer_in_force(registry, models["A"], models.__getitem__)
